@@ -1,0 +1,35 @@
+"""Plain SQL statements of the named queries, in DuckDB's dialect, which the tests compare them with.
+
+Each `.sql` file lies beside its query and is named for what it computes. It may select from the input tables, or
+from what another file computes, by that file's name. A line `-- use A as B` makes every step of the statement read
+A in place of B, which applies the same rules to other run times or other input.
+"""
+
+import re
+from functools import cache
+from graphlib import TopologicalSorter
+from pathlib import Path
+
+
+@cache
+def _statements() -> dict[str, str]:
+    return {file.stem: file.read_text("utf-8").strip() for file in sorted(Path(__file__).parent.glob("*/*.sql"))}
+
+
+def stated_names() -> list[str]:
+    """The names that have a statement."""
+    return list(_statements())
+
+
+def statement(name: str) -> str:
+    """One self-contained statement over the input tables."""
+    known = _statements()
+    known = known | {usual: known[other] for other, usual in re.findall(r"^-- use (\w+) as (\w+)$", known[name], re.M)}
+    needs, pending = {}, [name]
+    while pending:
+        current = pending.pop()
+        if current not in needs:
+            needs[current] = sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", known[current])) & known.keys())
+            pending += needs[current]
+    steps = (f"{step} AS MATERIALIZED (\n{known[step]}\n)" for step in TopologicalSorter(needs).static_order())
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

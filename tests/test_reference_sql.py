@@ -1,0 +1,13 @@
+"""Every named query that SQL can state gives exactly the rows of that SQL."""
+
+import pytest
+
+from lanecast.plans import named_queries, reference_sql
+from tests.comparison import assert_same_rows, stated_result
+
+STATED = sorted(named_queries().keys() & reference_sql.stated_names())
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(spark, tables, name):
+    assert_same_rows(named_queries()[name](spark, tables).toArrow(), stated_result(name, tables))
