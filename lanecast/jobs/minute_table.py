@@ -8,6 +8,7 @@ from lanecast.operators.history import road_minutes
 from lanecast.operators.minutes import final_values, has_minute_key, merge_minutes, minute_averages
 from lanecast.operators.sketches import daily_speed_sketches
 from lanecast.sources import layouts
+from lanecast.sources.files import cached
 from lanecast.sources.inputs import read_history
 from lanecast.sources.tables import conform
 from lanecast.sources.topics import Topic
@@ -33,11 +34,8 @@ def merge_backlog(spark: SparkSession, topic: Topic, output: str) -> None:
     Different backlogs must not share messages.
     """
     messages, table = topic.retained(spark), layouts.stored_minutes(output)
-    fresh = minute_averages(readings(messages)).persist()
-    try:
+    with cached(minute_averages(readings(messages))) as fresh:
         table.upsert(fresh, lambda stored, new: conform(merge_minutes(stored, new), table.schema), _identity(messages))
-    finally:
-        fresh.unpersist()
 
 
 def _identity(messages: DataFrame) -> str:

@@ -11,7 +11,7 @@ from lanecast.sources import layouts
 from lanecast.sources.files import workspace
 from lanecast.sources.tables import StoredTable
 from lanecast.sources.topics import Topic
-from lanecast.streaming import alerts, dedup, detail, monitors, speeds, thinning, weather_join
+from lanecast.streaming import alerts, dedup, detail, forecasts, monitors, speeds, thinning, weather_join
 from lanecast.streaming.runner import StreamRun
 
 
@@ -86,3 +86,9 @@ def forecast_monitor_stream(spark: SparkSession, tables: str) -> DataFrame:
     sources = traffic_topic(tables), inputs.path(tables, "issued_forecasts")
     checks = _drained(spark, monitors.check_forecasts, layouts.forecast_checks, *sources)
     return checks.select("road_id", "ts", "readings", "live_speed", "pred_speed", "error", "verdict")
+
+
+def continuous_forecast_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reporting road's latest 1-minute forecast, refreshed by every batch and refitted once an hour."""
+    sources = traffic_topic(tables), inputs.path(tables, "speed_history"), inputs.path(tables, "road_list")
+    return _drained(spark, forecasts.refresh_forecasts, layouts.live_forecasts, *sources).drop("shard")

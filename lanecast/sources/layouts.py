@@ -104,6 +104,13 @@ forecast_warnings = _layout(
     "road_id string, granularity string, fallback_reason string, samples bigint, missing_rate double, run string",
     partition_by=("run",),
 )
+live_forecasts = _layout(f"run_time timestamp_ntz, {FORECAST}, shard string", partition_by=("shard",))
+live_models = _layout(
+    """road_id string, run_time timestamp_ntz, road_name string, history_free_flow double, median_speed double,
+        p90_speed double, std_speed double, lags array<struct<yesterday_speed: double, lastweek_speed: double>>,
+        context array<double>, coefficients array<double>, fallback_reason string, shard string""",
+    partition_by=("shard",),
+)
 latest_forecasts = _layout(f"{FORECAST}, logged_dt string", partition_by=("dt", "granularity"))
 model_log = _layout(_MODEL, partition_by=("granularity", "model_version"))
 model_registry = _layout(f"{_MODEL}, outcome string", partition_by=("granularity",))

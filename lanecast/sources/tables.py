@@ -93,7 +93,8 @@ class StoredTable:
         """
         spark = changes.sparkSession
         change_id = change_id or uuid.uuid4().hex
-        if self.is_applied(spark, change_id):
+        self.recover(spark)
+        if files.exists(spark, self._receipt(change_id)):
             return
         staging = files.Staging(spark, self._staging_root, change_id)
         merge(self.read_partitions(changes), changes).select(*self.columns).write.parquet(staging.path)
@@ -101,13 +102,12 @@ class StoredTable:
         self._publish(spark, staging.path, change_id)
         staging.discard()
 
-    def is_applied(self, spark: SparkSession, change_id: str) -> bool:
-        """Complete any interrupted upsert, then tell whether the table holds this change."""
+    def recover(self, spark: SparkSession) -> None:
+        """Complete an upsert that was interrupted while it replaced partitions."""
         for name in files.list_names(spark, self._staging_root):
             staged, staged_id = f"{self._staging_root}/{name}", files.Staging.label_of(name)
             if files.exists(spark, f"{staged}/_READY") and not files.exists(spark, self._receipt(staged_id)):
                 self._publish(spark, staged, staged_id)
-        return files.exists(spark, self._receipt(change_id))
 
     @property
     def _staging_root(self) -> str:

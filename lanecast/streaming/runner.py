@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanecast.sources.files import cached
 from lanecast.sources.tables import Merge, StoredTable
 
 log = logging.getLogger(__name__)
@@ -91,12 +92,9 @@ def each_change(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        changes = summarise(batch).persist()
-        try:
+        with cached(summarise(batch)) as changes:
             if changes.count():
                 apply(changes, f"{query_id}-{batch_id}")
-        finally:
-            changes.unpersist()
 
     return stream.writeStream.foreachBatch(write)
 
