@@ -1,5 +1,6 @@
 """Check that the streams' output folders exist and hold data."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ def _located_rows(spark: SparkSession, name: str, table: StoredTable, time: str)
     )
 
 
-def exit_code(report: DataFrame, strict: bool = True) -> int:
-    """0 if every sink of an audit holds data; otherwise 1, or 2 when not strict."""
-    if report.where(F.col("status") == "empty").isEmpty():
+def exit_code(statuses: Collection[str], strict: bool = True) -> int:
+    """0 if an audit found data in every sink; otherwise 1, or 2 when not strict."""
+    if "empty" not in statuses:
         return PASSED
     return FAILED if strict else WARNED

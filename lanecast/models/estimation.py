@@ -1,5 +1,6 @@
 """Estimators of seasonal ARIMA coefficients."""
 
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -10,9 +11,12 @@ from lanecast.models.solver import minimise_squares
 
 COEFFICIENT_LIMIT = 0.98
 
-# Where the search starts, as the first ar and ma coefficient. The two cancel along ar = -ma, which often leaves a
-# separate minimum at either end of that ridge.
-_STARTS = ((0.0, 0.0), (0.7, -0.9), (0.9, -0.7), (-0.8, 0.7))
+# Candidates for the first ar and ma coefficient; the search starts from the best. The two cancel along ar = -ma,
+# which often leaves a separate minimum at either end of that ridge.
+_STARTS = tuple(product((0.0, -0.5, 0.5, 0.9), (0.0, -0.9, -0.5, 0.5)))
+
+# Differencing by season usually overshoots, which a strongly negative seasonal ma takes back.
+_SEASONAL_MA_START = -0.8
 
 
 class Fit(NamedTuple):
@@ -38,8 +42,11 @@ def least_squares(series: np.ndarray, order: ArimaOrder) -> Fit:
     starts = np.zeros((len(_STARTS) if order.p and order.q else 1, order.coefficient_count))
     if len(starts) > 1:
         starts[:, [0, order.p]] = _STARTS
-    minima = [minimise_squares(lambda each: order.errors(series, each), start, COEFFICIENT_LIMIT) for start in starts]
-    return evaluate(series, order, min(minima, key=lambda minimum: minimum[1])[0])
+    if order.seasonal_d and order.seasonal_q:
+        starts[:, -order.seasonal_q] = _SEASONAL_MA_START
+    start = min(starts, key=lambda each: np.square(order.errors(series, each)).sum())
+    best, _ = minimise_squares(lambda each: order.errors(series, each), start, COEFFICIENT_LIMIT)
+    return evaluate(series, order, best)
 
 
 def nested_least_squares(series: np.ndarray, p: int, q: int) -> Fit:
@@ -97,11 +104,22 @@ def _expected_errors(
     if not reach:
         return weights, errors, 0.0
     response = undo_all(on_errors, impulse(len(errors)))
-    delayed = sliding_window_view(np.pad(response, (reach - 1, 0)), reach)[:, ::-1].copy()
-    carried = sliding_window_view(np.pad(weights, (0, reach - 1)), reach).copy()
-    precision = np.eye(reach) + carried @ (delayed.T @ delayed) @ carried
-    earlier = np.linalg.solve(precision, carried @ (errors @ delayed))
-    return earlier, errors - delayed @ (carried @ earlier), np.linalg.slogdet(precision)[1]
+    padding = np.zeros(reach - 1)
+
+    def hankel(values: np.ndarray) -> np.ndarray:
+        return sliding_window_view(np.concatenate((values, padding)), reach).copy()
+
+    def at_delays(values: np.ndarray) -> np.ndarray:
+        return np.correlate(np.concatenate((values, padding)), response)
+
+    # The products of delayed responses are their autocorrelation, less what the delay pushes past the series' end.
+    delays = np.arange(reach)
+    overhang = hankel(np.concatenate((padding, response, [0.0]))[-reach:])[:, ::-1].copy()
+    products = at_delays(response)[np.abs(delays[:, None] - delays)] - overhang.T @ overhang
+    carried = hankel(weights)
+    precision = np.eye(reach) + carried @ products @ carried
+    earlier = np.linalg.solve(precision, carried @ at_delays(errors))
+    return earlier, errors - np.convolve(response, carried @ earlier)[: len(errors)], np.linalg.slogdet(precision)[1]
 
 
 def _invertible(order: ArimaOrder, coefficients: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 _DIFFERENCE_STEP = 1e-6
 _MAX_ITERATIONS = 60
 _MAX_DAMPING = 1e8
-_SETTLED = 1e-6
+_SETTLED = 1e-5
 
 
 def minimise_squares(

@@ -14,7 +14,8 @@ def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     generator, so the columns are produced by one that yields a single row.
     """
     single = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(single))
+    replaced = ", ".join(name for name in rows.columns if name in columns)
+    return rows.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(single))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

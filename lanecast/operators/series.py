@@ -16,7 +16,7 @@ Columns of a series frame:
     road_name, history_free_flow     the road's earliest name and latest free-flow speed in the history
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lanecast.functions import arrays
 from lanecast.functions.clock import MINUTES_PER_DAY, epoch_minute, from_epoch_minute, plus_minutes, wall_clock
-from lanecast.functions.columns import lookup
+from lanecast.functions.columns import let, lookup
 from lanecast.functions.numeric import clip
 from lanecast.operators.history import rows_between
 from lanecast.operators.relational import computed_once
@@ -102,7 +102,7 @@ def pack_series(minutes: DataFrame, settings: ForecastSettings) -> DataFrame:
         F.min("first_named")["road_name"].alias("road_name"),
         F.max("last_rated")["free_flow_speed"].alias("history_free_flow"),
     )
-    return computed_once(packed, observed=F.transform("bins", placed)).select(
+    return packed.select(
         *grid,
         lookup("bin_minutes", {each.minutes: each.name for each in settings.granularities}).alias("granularity"),
         lookup("bin_minutes", {each.minutes: each.steps for each in settings.granularities}).alias("steps"),
@@ -110,25 +110,25 @@ def pack_series(minutes: DataFrame, settings: ForecastSettings) -> DataFrame:
         from_epoch_minute((F.col("first_bin") + F.col("samples") - 1) * F.col("bin_minutes")).alias("last_ts"),
         "samples",
         (bin_number("run_time") - F.col("first_bin")).cast("int").alias("run_offset"),
-        "observed",
+        F.transform("bins", placed).alias("observed"),
         ((F.col("samples") - F.size("bins")) / F.col("samples")).alias("missing_rate"),
         F.coalesce("road_name", "road_id").alias("road_name"),
         "history_free_flow",
     )
 
 
-def _stretches(anchors: str) -> Column:
-    """Cut a series at the given bins: a struct of `offset`, `length`, and the anchors `left` and `right` of each part.
+def _between(anchors: str, part: Callable[[Column, Column], Column]) -> Column:
+    """Cut a series at the given bins, and apply `part(left, right)` to the anchors at the ends of each part.
 
     The first part, which may be empty, has no left anchor; the last has no right one.
     """
+    return F.zip_with(F.concat(F.array(F.lit(None)), F.col(anchors)), anchors, part)
 
-    def stretch(left: Column, right: Column) -> Column:
-        start = F.coalesce(left["offset"], F.lit(0))
-        length = F.coalesce(right["offset"], F.col("samples").cast("int")) - start
-        return F.struct(start.alias("offset"), length.alias("length"), left.alias("left"), right.alias("right"))
 
-    return F.zip_with(F.concat(F.array(F.lit(None)), F.col(anchors)), anchors, stretch)
+def _extent(left: Column, right: Column) -> tuple[Column, Column]:
+    """The `offset` and `length` of the part between two anchors."""
+    start = F.coalesce(left["offset"], F.lit(0))
+    return start.alias("offset"), (F.coalesce(right["offset"], F.col("samples").cast("int")) - start).alias("length")
 
 
 def _bins_of_parts(series: DataFrame, parts: Column) -> DataFrame:
@@ -140,8 +140,9 @@ def _bins_of_parts(series: DataFrame, parts: Column) -> DataFrame:
 
 def observed_bins(series: DataFrame) -> DataFrame:
     """One row per bin, with a null speed in the gaps."""
-    own = F.when(F.col("position") == 0, F.col("left"))
-    return _bins_of_parts(series, _stretches("observed")).select(
+    parts = _between("observed", lambda left, right: F.struct(*_extent(left, right), left.alias("first")))
+    own = F.when(F.col("position") == 0, F.col("first"))
+    return _bins_of_parts(series, parts).select(
         *SERIES_KEY, "ts", own["speed"].alias("speed"), F.coalesce(own["minutes"], F.lit(0)).alias("observed_minutes")
     )
 
@@ -149,53 +150,58 @@ def observed_bins(series: DataFrame) -> DataFrame:
 def where_observed(values: str) -> Column:
     """An array with a value for every bin, made null at the bins that were not observed."""
 
-    def masked(part: Column) -> Column:
-        own = F.when(part["left"].isNotNull(), F.get(values, part["offset"]))
-        return F.transform(F.array_repeat(own, part["length"]), lambda value, n: F.when(n == 0, value))
+    def masked(left: Column, right: Column) -> Column:
+        _, length = _extent(left, right)
+        return F.transform(F.array_repeat(F.get(values, left["offset"]), length), lambda own, n: F.when(n == 0, own))
 
-    return F.flatten(F.transform(_stretches("observed"), masked))
+    return F.flatten(_between("observed", masked))
 
 
-def _with_lines(series: DataFrame) -> DataFrame:
-    """Add `lines`: the filled series as straight pieces, each starting at a known bin.
+def _with_known(series: DataFrame) -> DataFrame:
+    """Add `known`: the bins that were observed, or else whose bin one or else seven days earlier was.
 
-    A bin is known if it was observed, or if the bin one or else seven days earlier was. Only observations are
-    shifted, so a filled value is never carried further, and the work follows the observations rather than the grid.
+    Only observations are shifted, so a filled value is never carried further, and the work follows the number of
+    observations rather than the length of the grid.
     """
 
     def shifted(days: int) -> Column:
         lag = bins_in_days(days)
+        inside = F.filter("observed", lambda each: each["offset"] + lag < F.col("samples")) if days else "observed"
         return F.transform(
-            F.filter("observed", lambda each: each["offset"] + lag < F.col("samples")),
+            inside,
             lambda each: F.struct(
                 (each["offset"] + lag).alias("offset"), F.lit(days).alias("age"), each["speed"].alias("speed")
             ),
         )
 
-    def is_youngest(candidate: Column, index: Column) -> Column:
-        return ~candidate["offset"].eqNullSafe(F.get("candidates", index - 1)["offset"])
-
-    def line(part: Column) -> Column:
-        left, right = part["left"]["speed"], part["right"]["speed"]
-        return F.struct(
-            part["offset"].alias("offset"),
-            part["length"].alias("length"),
-            F.coalesce(left, right, F.lit(0.0)).alias("speed"),
-            F.coalesce(F.try_divide(right - left, part["length"]), F.lit(0.0)).alias("slope"),
-            part["left"]["age"].alias("age"),
-            (left.isNotNull().cast("int") + right.isNotNull().cast("int")).alias("known_ends"),
-        )
+    def youngest(candidates: Column) -> Column:
+        return F.filter(candidates, lambda each, n: ~each["offset"].eqNullSafe(F.get(candidates, n - 1)["offset"]))
+
+    return computed_once(series, known=let(F.sort_array(F.concat(*map(shifted, _COPY_RULES.values()))), youngest))
 
-    series = computed_once(series, candidates=F.sort_array(F.concat(*map(shifted, _COPY_RULES.values()))))
-    series = computed_once(series, known=F.filter("candidates", is_youngest)).drop("candidates")
-    return series.withColumn("lines", F.transform(_stretches("known"), line)).drop("known")
+
+def _line(left: Column, right: Column) -> list[Column]:
+    """The straight line from one known bin to the next. It is level before the first and after the last."""
+    offset, length = _extent(left, right)
+    slope = (right["speed"] - left["speed"]) / (right["offset"] - left["offset"])
+    return [
+        offset,
+        length,
+        F.coalesce(left["speed"], right["speed"], F.lit(0.0)).alias("speed"),
+        F.coalesce(slope, F.lit(0.0)).alias("slope"),
+    ]
 
 
 def filled_bins(series: DataFrame) -> DataFrame:
     """One row per bin with its filled `speed`, and the rule that gave it as `fill_source`."""
+
+    def labelled_line(left: Column, right: Column) -> Column:
+        known_ends = left.isNotNull().cast("int") + right.isNotNull().cast("int")
+        return F.struct(*_line(left, right), left["age"].alias("age"), known_ends.alias("known_ends"))
+
     copied = lookup("age", {days: rule for rule, days in _COPY_RULES.items()})
     drawn = lookup("known_ends", {2: "interpolated", 1: "edge", 0: "zero"})
-    return _bins_of_parts(_with_lines(series), F.col("lines")).select(
+    return _bins_of_parts(_with_known(series), _between("known", labelled_line)).select(
         *SERIES_KEY,
         "ts",
         (F.col("speed") + F.col("slope") * F.col("position")).alias("speed"),
@@ -206,12 +212,16 @@ def filled_bins(series: DataFrame) -> DataFrame:
 def fill_gaps(series: DataFrame) -> DataFrame:
     """Add `speeds`, the speeds of `filled_bins` as one array, with their `median_speed` and `p90_speed`."""
 
-    def points(line: Column) -> Column:
+    def along(line: Column) -> Column:
         return F.transform(F.array_repeat(line["slope"], line["length"]), lambda slope, n: line["speed"] + slope * n)
 
-    series = computed_once(_with_lines(series), speeds=F.flatten(F.transform("lines", points))).drop("lines")
-    levels = computed_once(series, levels=arrays.quantiles("speeds", median_speed=0.5, p90_speed=0.9))
-    return levels.select(*series.columns, "levels.*")
+    def speeds(left: Column, right: Column) -> Column:
+        adjacent = right["offset"] == left["offset"] + 1
+        return F.when(adjacent, F.array(left["speed"])).otherwise(let(F.struct(*_line(left, right)), along))
+
+    filled = computed_once(_with_known(series), speeds=F.flatten(_between("known", speeds)))
+    levels = computed_once(filled, levels=arrays.quantiles("speeds", median_speed=0.5, p90_speed=0.9))
+    return levels.select("*", "levels.*").drop("known", "levels")
 
 
 def with_spread(filled: DataFrame) -> DataFrame:

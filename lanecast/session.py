@@ -1,5 +1,8 @@
 """A Spark session with the settings that the command line uses. The library itself works in any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -10,8 +13,6 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Minute rows compress to a few bytes each, so even a small file is worth splitting over several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # Merge a busy road's session windows before the shuffle instead of in one task after it.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Recording a Python call site for every column expression dominates the time to build a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +22,16 @@ def build_session(app_name: str, master: str | None = None, overrides: dict[str,
     """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName(app_name).config(map=DEFAULTS | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within a `with` block, apply those of the settings that the session's owner has not set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

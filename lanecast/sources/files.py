@@ -26,6 +26,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on the machine's own file system."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

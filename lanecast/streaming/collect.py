@@ -24,7 +24,7 @@ def collect_traffic(
     landed = stream_parquet(spark, responses, LANDED_TRAFFIC)
     events = traffic_events(landed, read_road_list(spark, road_list))
     return run_streams(
-        run, publish=topic.publisher(as_payloads(events, TRAFFIC_EVENT)), unreadable=_set_aside(landed, unreadable)
+        spark, run, publish=topic.publisher(as_payloads(events, TRAFFIC_EVENT)), unreadable=_set_aside(landed, unreadable)
     )
 
 
@@ -46,6 +46,7 @@ def collect_weather(
         landed.where(is_readable("body")), "site", "collected_at", ["collected_at", "response_id"], interval_seconds
     )
     return run_streams(
+        spark,
         run,
         throttle=ledger.stream_writer(weather_events(spaced)),
         publish=topic.publisher(as_payloads(ledger.stream(spark), WEATHER_EVENT)),

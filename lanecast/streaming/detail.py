@@ -26,4 +26,4 @@ def _land(
     spark: SparkSession, topic: Topic, schema: StructType, subject: str, table: StoredTable, run: StreamRun
 ) -> list[BatchReport]:
     events = parse_events(topic.stream(spark), schema, table.columns).dropna(subset=[subject, "collect_time", "dt"])
-    return run_streams(run, detail=table.stream_writer(events.observe("landing", F.count("*").alias("landed"))))
+    return run_streams(spark, run, detail=table.stream_writer(events.observe("landing", F.count("*").alias("landed"))))

@@ -50,9 +50,9 @@ def append_closed(rows: DataFrame, table: StoredTable, run: StreamRun, *topics:
     elif run.close:
         # The marker may share a batch with the last messages, but must not come before them.
         if any(topic.batch_limit for topic in topics):
-            reports = run_streams(run, windows=writer)
+            reports = run_streams(spark, run, windows=writer)
         files.write_marker(spark, marker, "closed")
-    return reports + run_streams(run, windows=writer)
+    return reports + run_streams(spark, run, windows=writer)
 
 
 def pauses(rows: DataFrame, key: str, time: str, longer_than_seconds: int, *carried: str) -> DataFrame:

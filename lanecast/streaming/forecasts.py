@@ -75,7 +75,7 @@ def refresh_forecasts(
             layouts.live_forecasts(output).upsert(fresh, _replace_roads, change_id)
 
     stream = readings(topic.stream(spark)).where(F.col("collect_ts") <= F.col("arrived_at"))
-    return run_streams(run, forecasts=each_change(stream, live_minute_changes, apply))
+    return run_streams(spark, run, forecasts=each_change(stream, live_minute_changes, apply))
 
 
 def _replace_roads(stored: DataFrame, fresh: DataFrame) -> DataFrame:

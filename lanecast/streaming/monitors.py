@@ -39,7 +39,7 @@ def track_road_states(
         return with_congestion(current, read_road_list(fresh.sparkSession, road_list))
 
     stream = readings(topic.stream(spark)).where(F.col("collect_ts") <= F.col("arrived_at"))
-    return run_streams(run, states=upsert_writer(stream, layouts.road_states(output), summarise, merge))
+    return run_streams(spark, run, states=upsert_writer(stream, layouts.road_states(output), summarise, merge))
 
 
 def _verdict() -> Column:
@@ -69,4 +69,4 @@ def check_forecasts(spark: SparkSession, topic: Topic, forecasts: str, output: s
         return pooled.withColumns({"error": F.col("pred_speed") - F.col("live_speed"), "verdict": _verdict()})
 
     stream = readings(topic.stream(spark))
-    return run_streams(run, checks=upsert_writer(stream, layouts.forecast_checks(output), summarise, merge))
+    return run_streams(spark, run, checks=upsert_writer(stream, layouts.forecast_checks(output), summarise, merge))

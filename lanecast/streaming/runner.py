@@ -2,19 +2,32 @@
 
 import logging
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from lanecast.sources.files import cached
+from lanecast.session import temporary_defaults
+from lanecast.sources.files import cached, is_local
 from lanecast.sources.tables import Merge, StoredTable
 
 log = logging.getLogger(__name__)
 
 _REPORTS_KEPT = 1000
 
+# Merge a busy road's session windows before the shuffle instead of in one task after it.
+_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# On a local disk, the default checkpoint writer starts several processes per file and checksums each file twice.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -47,28 +60,34 @@ class BatchReport:
     dropped_rows: int
 
 
-def run_streams(run: StreamRun, **writers: DataStreamWriter) -> list[BatchReport]:
+def run_streams(spark: SparkSession, run: StreamRun, **writers: DataStreamWriter) -> list[BatchReport]:
     """Run the named queries, log every batch, and return the latest reports.
 
     Queries that only catch up run one after the other, so a later one sees all that an earlier one wrote.
     """
-    trigger = {"availableNow": True} if run.every_seconds is None else {"processingTime": f"{run.every_seconds} seconds"}
     groups = [[name] for name in writers] if run.every_seconds is None else [list(writers)]
     reports = deque(maxlen=_REPORTS_KEPT)
     for names in groups:
         queries = {}
         try:
             for name in names:
-                queries[name] = writers[name].trigger(**trigger).start(checkpointLocation=f"{run.checkpoint}/{name}")
-            _watch(queries, reports)
+                queries[name] = _start(spark, writers[name], f"{run.checkpoint}/{name}", run.every_seconds)
+            reports.extend(_watch(queries))
         finally:
             for query in queries.values():
                 query.stop()
     return list(reports)
 
 
-def _watch(queries: dict[str, StreamingQuery], reports: deque) -> None:
-    """Report batches until a query ends; raises if it failed."""
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every_seconds: int | None) -> StreamingQuery:
+    trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
+    # A query copies the session's settings when it starts.
+    with temporary_defaults(spark, _SETTINGS | (_LOCAL_DISK_SETTINGS if is_local(spark, checkpoint) else {})):
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+def _watch(queries: dict[str, StreamingQuery]) -> Iterator[BatchReport]:
+    """Log and yield a report of every batch until one of the queries ends. Raises if that one failed."""
     reported, ended = dict.fromkeys(queries, -1), False
     while not ended:
         for name, query in queries.items():
@@ -76,10 +95,15 @@ def _watch(queries: dict[str, StreamingQuery], reports: deque) -> None:
             for progress in query.recentProgress:
                 if progress.batchId > reported[name] and "addBatch" in progress.durationMs:
                     reported[name] = progress.batchId
-                    counts = {key: n or 0 for row in progress.observedMetrics.values() for key, n in row.asDict().items()}
-                    dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                    reports.append(BatchReport(name, progress.batchId, progress.numInputRows, counts, dropped))
-                    log.log(logging.WARNING if dropped else logging.INFO, "%s", reports[-1])
+                    report = _report(name, progress)
+                    log.log(logging.WARNING if report.dropped_rows else logging.INFO, "%s", report)
+                    yield report
+
+
+def _report(name: str, progress: StreamingQueryProgress) -> BatchReport:
+    counts = {key: count or 0 for row in progress.observedMetrics.values() for key, count in row.asDict().items()}
+    dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+    return BatchReport(name, progress.batchId, progress.numInputRows, counts, dropped)
 
 
 def each_change(

@@ -31,7 +31,7 @@ def track_minute_speeds(spark: SparkSession, topic: Topic, output: str, run: Str
     """Keep one current average per road and minute in a CSV table. A late reading always revises its minute."""
     stream = readings(topic.stream(spark))
     return run_streams(
-        run, minutes=upsert_writer(stream, layouts.live_minutes(output), live_minute_changes, merge_live_minutes)
+        spark, run, minutes=upsert_writer(stream, layouts.live_minutes(output), live_minute_changes, merge_live_minutes)
     )
 
 

@@ -62,4 +62,4 @@ def thin_weather(
     usable = events.where(F.isnotnull("city") & (F.col("collect_ts") <= F.col("arrived_at")))
     kept = thinned(usable, "city", "collect_ts", ["arrived_at", "message_id"], interval_seconds)
     writer = layouts.thinned_weather(output).stream_writer(kept.withColumn("dt", format_date("collect_ts")))
-    return run_streams(run, thinning=writer)
+    return run_streams(spark, run, thinning=writer)
