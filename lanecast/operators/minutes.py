@@ -66,4 +66,6 @@ def final_values(history: DataFrame) -> DataFrame:
         *MINUTE_KEY, *(parse_decimal(name).alias(name) for name in ("avg_speed", "free_flow_speed")), *COUNTS
     )
     rank = ["record_count", "avg_speed", "api_count", "estimated_count", "free_flow_speed"]
-    return greatest_row(rows, MINUTE_KEY, rank, F.count("*").alias("versions"))
+    # This aggregate sorts its input. Leading with a hash spares it from comparing six texts that all start alike.
+    hashed = rows.withColumn("key_hash", F.xxhash64(*MINUTE_KEY))
+    return greatest_row(hashed, ["key_hash", *MINUTE_KEY], rank, F.count("*").alias("versions")).drop("key_hash")

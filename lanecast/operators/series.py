@@ -8,7 +8,7 @@ models and forecasts run without another exchange or self-join.
 Columns of a series frame:
 
     road_id, run_time, granularity   the key
-    bin_minutes, steps               the bin width, and how many bins ahead to forecast
+    bin_minutes, day_bins, steps     the bin width, the bins in a day, and how many bins ahead to forecast
     first_ts, last_ts, samples       the starts of the first and last bin, and the number of bins, gaps included
     run_offset                       the position of the run time's bin, counted from the first bin
     observed                         offset, speed and number of minutes of each bin that has a speed
@@ -41,7 +41,7 @@ _COPY_RULES = {"observed": 0, "yesterday": 1, "lastweek": 7}
 
 def bins_in_days(days: int) -> Column:
     """How many of a series' bins make up that many days."""
-    return (F.lit(days * MINUTES_PER_DAY) / F.col("bin_minutes")).cast("int")
+    return F.col("day_bins") if days == 1 else F.col("day_bins") * days
 
 
 def bin_time(offset: Column) -> Column:
@@ -96,6 +96,7 @@ def pack_series(minutes: DataFrame, settings: ForecastSettings) -> DataFrame:
         F.max(dated("free_flow_speed")).alias("last_rated"),
     )
     packed = bins.groupBy(*grid).agg(
+        F.first((MINUTES_PER_DAY / F.col("bin_minutes")).cast("int")).alias("day_bins"),
         F.min("bin").alias("first_bin"),
         (F.max("bin") - F.min("bin") + 1).alias("samples"),
         F.sort_array(F.collect_list(F.when(F.isnotnull("speed"), F.struct("bin", "speed", "minutes")))).alias("bins"),
@@ -106,6 +107,7 @@ def pack_series(minutes: DataFrame, settings: ForecastSettings) -> DataFrame:
         *grid,
         lookup("bin_minutes", {each.minutes: each.name for each in settings.granularities}).alias("granularity"),
         lookup("bin_minutes", {each.minutes: each.steps for each in settings.granularities}).alias("steps"),
+        "day_bins",
         from_epoch_minute(F.col("first_bin") * F.col("bin_minutes")).alias("first_ts"),
         from_epoch_minute((F.col("first_bin") + F.col("samples") - 1) * F.col("bin_minutes")).alias("last_ts"),
         "samples",

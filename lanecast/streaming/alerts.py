@@ -26,10 +26,7 @@ def report_congestion(
 ) -> list[BatchReport]:
     """Append each spell of sustained congestion on a road once it has ended."""
     timely = on_time(readings(topic.stream(spark)), max_delay_seconds, run)
-    congested = (F.col("free_flow_speed") > 0) & is_congested("final_speed", "free_flow_speed")
-    # Flowing traffic must advance the watermark too, or the last spell of a rush hour would stay open until the
-    # next. A condition that names the event time is not moved ahead of the watermark.
-    slow = timely.where(F.when(congested, F.col("event_time")).isNotNull())
+    slow = timely.where((F.col("free_flow_speed") > 0) & is_congested("final_speed", "free_flow_speed"))
     spells = slow.groupBy("road_id", F.session_window("event_time", f"{max_gap_seconds} seconds")).agg(
         F.min("collect_ts").alias("first_ts"),
         F.max("collect_ts").alias("last_ts"),

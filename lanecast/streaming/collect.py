@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lanecast.functions.clock import format_date
 from lanecast.operators.responses import as_payloads, is_readable, traffic_events, weather_events
 from lanecast.sources import layouts
+from lanecast.sources.files import checkpointed
 from lanecast.sources.inputs import read_road_list
 from lanecast.sources.schemas import LANDED_TRAFFIC, LANDED_WEATHER, TRAFFIC_EVENT, WEATHER_EVENT
 from lanecast.sources.topics import Topic, stream_parquet
@@ -20,9 +21,12 @@ from lanecast.streaming.thinning import WEATHER_INTERVAL_SECONDS, thinned
 def collect_traffic(
     spark: SparkSession, responses: str, road_list: str, topic: Topic, unreadable: str, run: StreamRun
 ) -> list[BatchReport]:
-    """Publish one message per road section of each traffic response, and set unreadable responses aside."""
+    """Publish one message per road section of each traffic response, and set unreadable responses aside.
+
+    The job works from a copy of the road list, so edits take effect when it is next started.
+    """
     landed = stream_parquet(spark, responses, LANDED_TRAFFIC)
-    events = traffic_events(landed, read_road_list(spark, road_list))
+    events = traffic_events(landed, checkpointed(read_road_list(spark, road_list)))
     return run_streams(
         spark, run, publish=topic.publisher(as_payloads(events, TRAFFIC_EVENT)), unreadable=_set_aside(landed, unreadable)
     )

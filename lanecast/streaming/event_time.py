@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import seconds_between, to_event_time
+from lanecast.operators.relational import computed_once
 from lanecast.sources import files
 from lanecast.sources.tables import StoredTable
 from lanecast.sources.topics import Topic
@@ -37,7 +38,10 @@ def watermarked(rows: DataFrame, time: str, max_delay_seconds: int, run: StreamR
     files.make_folder(spark, _marker_folder(run))
     marker = spark.readStream.text(_marker_folder(run)).select(end_of_time.alias("event_time"))
     both = rows.withColumn("event_time", to_event_time(time)).unionByName(marker, allowMissingColumns=True)
-    return both.withWatermark("event_time", f"{max_delay_seconds + 1} seconds").where(F.col("event_time") < end_of_time)
+    real = both.withWatermark("event_time", f"{max_delay_seconds + 1} seconds").where(F.col("event_time") < end_of_time)
+    # Keep later filters, stated or inferred from a join, from moving ahead of the watermark: they would remove the
+    # marker, and the rows that show time passing.
+    return computed_once(real, **{name: F.col(name) for name in rows.columns})
 
 
 def append_closed(rows: DataFrame, table: StoredTable, run: StreamRun, *topics: Topic) -> list[BatchReport]:

@@ -1,0 +1,5 @@
+import os
+
+# Threaded OpenBLAS can deadlock in a process that has forked, as this one does to start Spark. Spark's own Python
+# workers run it single-threaded too.
+os.environ["OPENBLAS_NUM_THREADS"] = "1"

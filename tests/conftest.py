@@ -4,13 +4,18 @@ from pathlib import Path
 import pytest
 
 from lanecast.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     overrides = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Tests run many tiny jobs, for which quick compilation and cheap process starts matter most.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+        ),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone with daylight saving and an odd offset: wall-clock results must not depend on it.
@@ -26,10 +31,13 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def tables(request, data_dir) -> str:
-    """The sample tables, and their copy with extra nulls and repeats where that is present."""
-    folder = data_dir / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("no copy of the tables with odd rows")
-    return str(folder)
+@pytest.fixture(scope="session")
+def tables(data_dir) -> str:
+    """The sample tables."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    """Small tables that are dense with ties, boundaries and damaged values."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

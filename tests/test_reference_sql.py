@@ -9,5 +9,10 @@ STATED = sorted(named_queries().keys() & reference_sql.stated_names())
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, tables, name):
+def test_on_sample_tables(spark, tables, name):
     assert_same_rows(named_queries()[name](spark, tables).toArrow(), stated_result(name, tables))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(spark, awkward_tables, name):
+    assert_same_rows(named_queries()[name](spark, awkward_tables).toArrow(), stated_result(name, awkward_tables))
