@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lanecast.jobs import archive, audit, chain, forecast, minute_table
+from lanecast.jobs import archive, audit, chain, forecast, learning, minute_table
 from lanecast.models.arima import ArimaOrder
 from lanecast.plans import named_queries
 from lanecast.session import build_session
@@ -30,16 +30,12 @@ def check_sinks(
     return audit.exit_code([day.status for day in report], strict)
 
 
-def run_query(spark: SparkSession, name: str, tables: str, output: str | None = None, show: int = 5) -> None:
-    """Run a named query on a folder of tables, and write its result to a new Parquet folder or show its first rows."""
+def run_query(spark: SparkSession, name: str, tables: str) -> DataFrame:
+    """Run a named query on a folder of tables."""
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"Unknown query {name!r}. Choose one of: {', '.join(sorted(queries))}")
-    result = queries[name](spark, tables)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=False)
+    return queries[name](spark, tables)
 
 
 JOBS: dict[str, Callable] = {
@@ -69,11 +65,15 @@ JOBS: dict[str, Callable] = {
     "promote-models": forecast.promote_models,
     "serve-forecasts": forecast.serve_forecasts,
     "backtest": forecast.run_backtest,
+    "speed-model": learning.run_speed_model,
+    "onset-model": learning.run_onset_model,
     "chain": chain.run_chain,
     "audit": check_sinks,
     "query": run_query,
 }
 
+_TIME = {"type": datetime.fromisoformat, "metavar": "'YYYY-MM-DD HH:MM:SS'"}
+
 _PLAIN_SETTINGS = (
     "history_days",
     "min_samples",
@@ -92,6 +92,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
     flag = "--" + name.replace("_", "-")
     if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help="default: %(default)s")
+    elif kind is datetime:
+        parser.add_argument(flag, required=True, **_TIME)
+    elif kind == Sequence[datetime]:
+        parser.add_argument(flag, "--now", nargs="+", required=default is inspect.Parameter.empty, default=(), **_TIME)
     elif default is inspect.Parameter.empty:
         parser.add_argument(flag, required=True, help=open_topic.__doc__ if kind is Topic else None)
     else:
@@ -113,7 +117,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--band-quantiles", type=float, nargs=2, default=DEFAULT_SETTINGS.band_quantiles)
     parser.add_argument("--estimator", choices=ESTIMATORS, default=DEFAULT_SETTINGS.estimator)
     for each in DEFAULT_SETTINGS.granularities:
-        parser.add_argument(f"--steps-{each.name}", type=int, default=each.steps, help="0 for none; default: %(default)s")
+        _add_option(parser, f"steps_{each.name}", int, each.steps)
         parser.add_argument(f"--order-{each.name}", type=_order, default=each.order, metavar="p,d,q[,P,D,Q,s]")
 
 
@@ -126,6 +130,14 @@ def _settings(options: dict) -> ForecastSettings:
     return ForecastSettings(granularities, band_quantiles=tuple(options["band_quantiles"]), **plain)
 
 
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="where progress is kept between runs")
+    parser.add_argument("--batch-limit", type=int, help="the most files (Kafka: messages) per batch of a topic")
+    ending = parser.add_mutually_exclusive_group()
+    ending.add_argument("--every-seconds", type=int, help="keep running; by default the job stops once caught up")
+    ending.add_argument("--close", action="store_true", help="the input is complete: emit the open windows too")
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(job).parameters.values() if each.annotation is not SparkSession]
 
@@ -141,19 +153,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for parameter in _parameters(job):
             if parameter.annotation is StreamRun:
-                command.add_argument("--checkpoint", required=True, help="where progress is kept between runs")
-                command.add_argument("--batch-limit", type=int, help="most files (Kafka: messages) per batch of a topic")
-                ending = command.add_mutually_exclusive_group()
-                ending.add_argument("--every-seconds", type=int, help="keep running; by default stop once caught up")
-                ending.add_argument("--close", action="store_true", help="the input is complete: emit open windows")
+                _add_stream_options(command)
             elif parameter.annotation is ForecastSettings:
                 _add_settings(command)
-            elif parameter.name == "run_times":
-                required = parameter.default is inspect.Parameter.empty
-                times = {"type": datetime.fromisoformat, "nargs": "+", "metavar": "'YYYY-MM-DD HH:MM:SS'"}
-                command.add_argument("--run-times", "--now", required=required, default=(), **times)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument("--output", help="a new folder for the result, as Parquet")
+            command.add_argument("--show", type=int, default=5, help="without --output: how many rows to print")
     return parser
 
 
@@ -173,7 +180,7 @@ def job_arguments(options: dict) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return its exit code. Forecast runs print their summaries as JSON lines."""
+    """Run one job and return its exit code. Run summaries and batch reports are printed as JSON lines."""
     options = vars(build_parser().parse_args(argv))
     arguments = job_arguments(options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -182,7 +189,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     result = JOBS[options["job"]](spark, **arguments)
     if isinstance(result, int):
         return result
-    for summary in result or ():
-        if isinstance(summary, forecast.RunSummary):
-            print(json.dumps(asdict(summary), default=str, ensure_ascii=False))
+    if isinstance(result, DataFrame) and options["output"]:
+        result.write.parquet(options["output"])
+    elif isinstance(result, DataFrame):
+        result.show(options["show"], truncate=False)
+    else:
+        for report in result or ():
+            print(json.dumps(asdict(report), default=str, ensure_ascii=False))
     return 0

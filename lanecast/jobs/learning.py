@@ -7,14 +7,18 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import wall_clock
 from lanecast.functions.numeric import clip
 from lanecast.functions.traffic import SPEED_MAX, SPEED_MIN
-from lanecast.operators.learning import ONSET_HORIZON_MINUTES
+from lanecast.operators.history import quarter_speeds, road_minutes, with_congestion
+from lanecast.operators.learning import ONSET_HORIZON_MINUTES, onset_cases, speed_cases
+from lanecast.operators.weather import observations
 from lanecast.sources import files
+from lanecast.sources.inputs import read_calendar, read_history, read_road_list
+from lanecast.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +26,40 @@ log = logging.getLogger(__name__)
 _RIDGE = 1e-4
 
 
+def run_speed_model(
+    spark: SparkSession,
+    history: str,
+    weather: Topic,
+    calendar: str,
+    models: str,
+    cutoff: datetime,
+    version: str | None = None,
+) -> DataFrame:
+    """Predict speeds an hour ahead from the cutoff on, with a saved `version` or a model trained up to the cutoff."""
+    quarters = quarter_speeds(road_minutes(read_history(spark, history)))
+    cases = speed_cases(quarters, observations(weather.retained(spark)), read_calendar(spark, calendar))
+    cases = files.checkpointed(cases)
+    model = f"{models}/{version}" if version else train_speed_model(cases, models, cutoff)
+    return predict_speeds(cases.where(F.col("ts") >= wall_clock(cutoff)), model)
+
+
+def run_onset_model(
+    spark: SparkSession,
+    history: str,
+    road_list: str,
+    calendar: str,
+    models: str,
+    cutoff: datetime,
+    version: str | None = None,
+) -> DataFrame:
+    """Predict jams half an hour ahead from the cutoff on, with a saved `version` or a model trained up to then."""
+    quarters = quarter_speeds(road_minutes(read_history(spark, history)))
+    cases = onset_cases(with_congestion(quarters, read_road_list(spark, road_list)), read_calendar(spark, calendar))
+    cases = files.checkpointed(cases)
+    model = f"{models}/{version}" if version else train_onset_model(cases, models, cutoff)
+    return predict_onsets(cases.where(F.col("ts") >= wall_clock(cutoff)), model)
+
+
 def train_speed_model(cases: DataFrame, models: str, cutoff: datetime) -> str:
     """Fit `speed_cases` from before the cutoff in one pass, and return the location of that version of the model."""
     return _train(LinearRegression(solver="normal", regParam=_RIDGE), cases, cutoff, _version(models, cutoff))
@@ -60,6 +98,7 @@ def _train(estimator: Estimator, cases: DataFrame, before: datetime, location: s
     training = cases.where(F.col("ts") < wall_clock(before))
     if training.agg(F.min("label") < F.max("label")).first()[0]:
         estimator.fit(training).save(location)
+        log.info("Saved the model as %s", location)
     else:
         log.warning("The cases before %s are all alike or absent, so %s holds no model", before, location)
         files.write_marker(cases.sparkSession, f"{location}/_UNTRAINED")

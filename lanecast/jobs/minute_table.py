@@ -31,7 +31,7 @@ def merge_backlog(spark: SparkSession, topic: Topic, output: str) -> None:
     """Merge messages that were never counted into the days that they belong to.
 
     A backlog is recognised by its message ids and arrival times, so submitting the same one again changes nothing.
-    Different backlogs must not share messages.
+    Different backlogs must not share messages. Compacting or backfilling a day afterwards replaces what was merged.
     """
     messages, table = topic.retained(spark), layouts.stored_minutes(output)
     with cached(minute_averages(readings(messages))) as fresh:

@@ -1,5 +1,6 @@
 """Estimators of seasonal ARIMA coefficients."""
 
+from collections.abc import Callable
 from itertools import product
 from typing import NamedTuple
 
@@ -44,8 +45,10 @@ def least_squares(series: np.ndarray, order: ArimaOrder) -> Fit:
         starts[:, [0, order.p]] = _STARTS
     if order.seasonal_d and order.seasonal_q:
         starts[:, -order.seasonal_q] = _SEASONAL_MA_START
-    start = min(starts, key=lambda each: np.square(order.errors(series, each)).sum())
-    best, _ = minimise_squares(lambda each: order.errors(series, each), start, COEFFICIENT_LIMIT)
+    # The last digits depend on the order of summation. Without them, a flat series is not fitted to its noise.
+    rounded = series.round(10)
+    start = min(starts, key=lambda each: np.square(order.errors(rounded, each)).sum())
+    best, _ = minimise_squares(lambda each: order.errors(rounded, each), start, COEFFICIENT_LIMIT)
     return evaluate(series, order, best)
 
 
@@ -90,6 +93,33 @@ def likelihood(series: np.ndarray, order: ArimaOrder) -> Fit:
     return Fit(best, errors, _log_likelihood(cost, len(errors)))
 
 
+def model_series(
+    series: np.ndarray,
+    order: ArimaOrder,
+    estimate: Callable[[np.ndarray, ArimaOrder], Fit],
+    steps: int,
+    skipped: int = 0,
+    coefficients: list[float] | None = None,
+    inputs: np.ndarray | None = None,
+) -> dict:
+    """The fields of a `Fit` with the forecast `path` of `steps` values after `skipped` ones, or else a `failure`."""
+    if len(series) < order.min_length:
+        return {"failure": "too_short"}
+    effects, explained = None, np.zeros(len(series) + skipped + steps)
+    if coefficients is not None:
+        fit = evaluate(series, order, np.array(coefficients))
+    elif inputs is not None:
+        effects, fit = with_inputs(series, inputs[:, : len(series)], order)
+        explained = effects @ inputs
+    else:
+        fit = estimate(series, order)
+    unexplained = series - explained[: len(series)]
+    path = order.forecast(unexplained, fit.errors, fit.coefficients, skipped + steps)[skipped:] + explained[-steps:]
+    if not np.isfinite([fit.log_likelihood, *path]).all():
+        return {"failure": "not_finite"}
+    return {**fit._asdict(), "path": path, "effects": effects}
+
+
 def _expected_errors(
     series: np.ndarray, order: ArimaOrder, coefficients: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:

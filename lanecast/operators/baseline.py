@@ -61,7 +61,8 @@ def future_steps(series: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 def fallback_prediction(settings: ForecastSettings) -> Column:
     """For a future step: yesterday, else last week, else the median, within a band of one standard deviation."""
-    speed = clip(F.coalesce("yesterday_speed", "lastweek_speed", "median_speed"), settings.speed_min, settings.speed_max)
+    seasonal = F.coalesce("yesterday_speed", "lastweek_speed", "median_speed")
+    speed = clip(seasonal, settings.speed_min, settings.speed_max)
     return F.struct(
         speed.alias("pred_speed"),
         (speed - F.col("std_speed")).alias("lower_ci"),

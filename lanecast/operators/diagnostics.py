@@ -31,7 +31,8 @@ def best_weights(filled: DataFrame, settings: ForecastSettings, divisions: int =
         return F.avg(F.abs(F.col("speed") - (weight * F.col("yesterday") + (1 - weight) * F.col("lastweek"))))
 
     configured = settings.weights[0]
-    by_preference = sorted((step / divisions for step in range(divisions + 1)), key=lambda w: round(abs(w - configured), 9))
+    weights = (step / divisions for step in range(divisions + 1))
+    by_preference = sorted(weights, key=lambda weight: round(abs(weight - configured), 9))
     bins = filled.select(*SERIES_KEY, F.inline(F.transform("observed", with_lags))).dropna()
     scored = bins.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("bins"),

@@ -68,10 +68,9 @@ def lead_lag(
     enough = computed_once(series.where(F.size("observed") >= min_matches), values=where_observed("residuals"))
     first_bin = (epoch_minute("first_ts") / F.col("bin_minutes")).cast("int")
     roads = checkpointed(enough.select("road_id", "bin_minutes", first_bin.alias("first_bin"), "values"))
-    others = roads.select(*(F.col(name).alias(f"neighbour_{name}") for name in ("road_id", "first_bin", "values")))
-    both = pairs.join(roads.hint("merge"), "road_id").join(
-        others.withColumnRenamed("neighbour_road_id", "neighbour_id").hint("merge"), "neighbour_id"
-    )
+    others = roads.drop("bin_minutes").toDF("neighbour_id", "neighbour_first_bin", "neighbour_values")
+    # Size estimates take every array for short, so these sides must not be left to be broadcast.
+    both = pairs.join(roads.hint("merge"), "road_id").join(others.hint("merge"), "neighbour_id")
 
     def overlap(lag: Column) -> Column:
         shift = F.col("first_bin") + lag - F.col("neighbour_first_bin")

@@ -20,7 +20,8 @@ def daily_profiles(minutes: DataFrame) -> DataFrame:
     days = hourly.groupBy("road_id").agg(F.sort_array(F.collect_list(F.struct("hour", "speed")))["speed"].alias("day"))
     days = computed_once(days.where(F.size("day") == len(_HOURS)), level=arrays.mean("day")).where(F.col("level") > 0)
     # Rounding makes profiles equal that differ only by the order of summation.
-    return days.select("road_id", F.transform("day", lambda speed: F.round(speed / F.col("level"), 12)).alias("profile"))
+    profile = F.transform("day", lambda speed: F.round(speed / F.col("level"), 12))
+    return days.select("road_id", profile.alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:

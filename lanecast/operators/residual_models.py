@@ -7,7 +7,7 @@ residuals are:
     errors           the one-step errors over the history
     path             the residuals forecast for the series' steps
     log_likelihood   Gaussian, of the values that have an error
-    failure          why the series has no model, in which case the other fields are null
+    failure          why the series has no model, in which case the other fields mean nothing
 """
 
 import math
@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from lanecast.functions import arrays
 from lanecast.functions.columns import lookup
-from lanecast.functions.numeric import NOISE
+from lanecast.functions.numeric import NOISE, is_finite
 from lanecast.models import estimation
 from lanecast.operators.relational import computed_once
 from lanecast.operators.series import DEFAULT_SPREAD, SERIES_KEY
@@ -70,7 +70,7 @@ def fit_ar1(series: DataFrame, settings: ForecastSettings) -> DataFrame:
         "errors",
         path.alias("path"),
         (-0.5 * count * (F.log(2 * math.pi * variance) + 1)).alias("log_likelihood"),
-        F.lit(None).cast(TEXT).alias("failure"),
+        F.when(~F.forall(path, is_finite), "not_finite").alias("failure"),
     )
     return computed_once(fitted, model=F.when(F.isnotnull("residuals"), model)).select(*series.columns, "model")
 
@@ -89,50 +89,30 @@ def fit_arima(
     estimate = getattr(estimation, settings.estimator)
     result_type = to_arrow_type(_MODEL)
 
-    def model_one(order, residuals, given, explanatory, skipped, steps) -> dict:
-        if len(residuals) < order.min_length:
-            return {"failure": "too_short"}
-        effects, explained = None, np.zeros(len(residuals) + skipped + steps)
-        if given is not None:
-            fit = estimation.evaluate(residuals, order, np.array(given))
-        elif explanatory is not None:
-            effects, fit = estimation.with_inputs(residuals, explanatory[:, : len(residuals)], order)
-            explained = effects @ explanatory
-        else:
-            fit = estimate(residuals, order)
-        left = residuals - explained[: len(residuals)]
-        path = order.forecast(left, fit.errors, fit.coefficients, skipped + steps)[skipped:] + explained[-steps:]
-        if not np.isfinite([fit.log_likelihood, *path]).all():
-            return {"failure": "not_finite"}
-        return {**fit._asdict(), "path": path, "effects": effects}
+    def model_one(request: pa.StructScalar) -> dict:
+        arguments = {name: request[name].as_py() for name in ("steps", "skipped", "coefficients")}
+        if request["inputs"].is_valid:
+            arguments["inputs"] = np.array([each.values.to_numpy() for each in request["inputs"].values])
+        residuals, order = request["residuals"].values.to_numpy(), orders[request["granularity"].as_py()]
+        try:
+            with np.errstate(all="ignore"):
+                return estimation.model_series(residuals, order, estimate, **arguments)
+        except (ArithmeticError, ValueError) as error:
+            return {"failure": f"model_error: {error}"}
 
     @F.arrow_udf(_MODEL)
-    def model_batch(
-        granularities: pa.Array, histories: pa.Array, stored: pa.Array, extras: pa.Array, skip: pa.Array, ahead: pa.Array
-    ) -> pa.Array:
-        models = []
-        scalars = (column.to_pylist() for column in (granularities, stored, skip, ahead))
-        for history, extra, name, given, skipped, steps in zip(histories, extras, *scalars, strict=True):
-            if not history.is_valid:
-                models.append(None)
-                continue
-            try:
-                explanatory = np.array([each.values.to_numpy() for each in extra.values]) if extra.is_valid else None
-                with np.errstate(all="ignore"):
-                    models.append(model_one(orders[name], history.values.to_numpy(), given, explanatory, skipped, steps))
-            except (ArithmeticError, ValueError) as error:
-                models.append({"failure": f"model_error: {error}"})
-        return pa.array(models, result_type)
-
-    model = model_batch(
+    def model_batch(requests: pa.Array) -> pa.Array:
+        return pa.array([model_one(request) if request.is_valid else None for request in requests], result_type)
+
+    request = F.struct(
         "granularity",
         "residuals",
-        F.lit(None).cast(_NUMBERS) if coefficients is None else coefficients,
-        F.lit(None).cast(ArrayType(_NUMBERS)) if inputs is None else inputs,
-        _skipped_steps(settings),
         "steps",
+        _skipped_steps(settings).alias("skipped"),
+        F.lit(coefficients).cast(_NUMBERS).alias("coefficients"),
+        F.lit(inputs).cast(ArrayType(_NUMBERS)).alias("inputs"),
     )
-    return computed_once(series, model=model)
+    return computed_once(series, model=model_batch(F.when(F.isnotnull("residuals"), request)))
 
 
 def with_calibration(modelled: DataFrame, settings: ForecastSettings) -> DataFrame:

@@ -154,10 +154,9 @@ def polling_report(responses: DataFrame) -> DataFrame:
         sections = parse_fields(road, schemas.TRAFFIC_ROAD)["congestion_sections"]
         return rows + F.greatest(F.array_size(sections), F.lit(1))
 
-    calls = computed_once(
-        computed_once(responses, reply=parse_object("body", schemas.TRAFFIC_RESPONSE)),
-        rows=F.coalesce(F.aggregate(reply["road_traffic"], F.lit(0), add_rows), F.lit(0)),
-    )
+    outline = schemas.record(status=schemas.LONG, road_traffic=schemas.TRAFFIC_RESPONSE["road_traffic"].dataType)
+    calls = computed_once(responses, reply=parse_object("body", outline))
+    calls = computed_once(calls, rows=F.coalesce(F.aggregate(reply["road_traffic"], F.lit(0), add_rows), F.lit(0)))
     outcome = (
         F.when(reply.isNull(), "unreadable")
         .when(F.col("rows") > 0, "productive")

@@ -67,7 +67,9 @@ def observed_series(history: DataFrame, run_times: Sequence[datetime], settings:
         for granularity in settings.granularities_at(run_time)
     ]
     grid_type = "array<struct<run_time: timestamp_ntz, history_start: timestamp_ntz, bin_minutes: int>>"
-    minutes = minute_values(rows, settings).repartition("road_id")
+    # These rows are small but much work follows, so a partition count keeps Spark from merging partitions by size.
+    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    minutes = minute_values(rows, settings).repartition(partitions, "road_id")
     on_grids = minutes.select("*", F.inline(F.array(*grids).cast(grid_type)))
     return pack_series(on_grids.where(F.col("ts").between(F.col("history_start"), F.col("run_time"))), settings)
 
@@ -82,8 +84,9 @@ def pack_series(minutes: DataFrame, settings: ForecastSettings) -> DataFrame:
     def bin_number(ts: str) -> Column:
         return F.floor(epoch_minute(ts) / F.col("bin_minutes"))
 
-    def dated(name: str) -> Column:
-        return F.when(F.isnotnull(name), F.struct("ts", name))
+    def first_name_and_last_free_flow(order: str) -> list[Column]:
+        picks = {"road_name": F.min_by, "free_flow_speed": F.max_by}
+        return [pick(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name, pick in picks.items()]
 
     def placed(each: Column) -> Column:
         offset = (each["bin"] - F.col("first_bin")).cast("int")
@@ -92,16 +95,14 @@ def pack_series(minutes: DataFrame, settings: ForecastSettings) -> DataFrame:
     bins = minutes.groupBy(*grid, bin_number("ts").alias("bin")).agg(
         F.avg("speed").alias("speed"),
         F.count("speed").cast("int").alias("minutes"),
-        F.min(dated("road_name")).alias("first_named"),
-        F.max(dated("free_flow_speed")).alias("last_rated"),
+        *first_name_and_last_free_flow("ts"),
     )
     packed = bins.groupBy(*grid).agg(
         F.first((MINUTES_PER_DAY / F.col("bin_minutes")).cast("int")).alias("day_bins"),
         F.min("bin").alias("first_bin"),
         (F.max("bin") - F.min("bin") + 1).alias("samples"),
         F.sort_array(F.collect_list(F.when(F.isnotnull("speed"), F.struct("bin", "speed", "minutes")))).alias("bins"),
-        F.min("first_named")["road_name"].alias("road_name"),
-        F.max("last_rated")["free_flow_speed"].alias("history_free_flow"),
+        *first_name_and_last_free_flow("bin"),
     )
     return packed.select(
         *grid,
@@ -115,7 +116,7 @@ def pack_series(minutes: DataFrame, settings: ForecastSettings) -> DataFrame:
         F.transform("bins", placed).alias("observed"),
         ((F.col("samples") - F.size("bins")) / F.col("samples")).alias("missing_rate"),
         F.coalesce("road_name", "road_id").alias("road_name"),
-        "history_free_flow",
+        F.col("free_flow_speed").alias("history_free_flow"),
     )
 
 
@@ -219,11 +220,12 @@ def fill_gaps(series: DataFrame) -> DataFrame:
 
     def speeds(left: Column, right: Column) -> Column:
         adjacent = right["offset"] == left["offset"] + 1
-        return F.when(adjacent, F.array(left["speed"])).otherwise(let(F.struct(*_line(left, right)), along))
+        _, length, speed, slope = _line(left, right)
+        return F.when(adjacent, F.array(speed)).otherwise(let(F.struct(length, speed, slope), along))
 
     filled = computed_once(_with_known(series), speeds=F.flatten(_between("known", speeds)))
-    levels = computed_once(filled, levels=arrays.quantiles("speeds", median_speed=0.5, p90_speed=0.9))
-    return levels.select("*", "levels.*").drop("known", "levels")
+    levels = {name: arrays.sorted_quantile("ascending", q) for name, q in (("median_speed", 0.5), ("p90_speed", 0.9))}
+    return filled.withColumn("ascending", F.sort_array("speeds")).withColumns(levels).drop("known", "ascending")
 
 
 def with_spread(filled: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def frequent_sections(messages: DataFrame, min_share: float = 0.002) -> DataFram
     reports = events.where(F.col("section_status").isin(CONGESTED, SEVERE)).dropna(subset=section)
     most, tracked = math.ceil(2 / min_share), math.ceil(32 / min_share)
     top = F.call_function("approx_top_k", F.to_json(F.array(*section)), F.lit(most), F.lit(tracked))
-    counted = reports.agg(F.count("*").alias("total_reports"), top.alias("top")).select("total_reports", F.inline("top"))
+    sketched = reports.agg(F.count("*").alias("total_reports"), top.alias("top"))
+    counted = sketched.select("total_reports", F.inline("top"))
     names = F.from_json("item", "array<string>")
     return counted.where(F.col("count") > 0.75 * min_share * F.col("total_reports")).select(
         *(names[index].alias(name) for index, name in enumerate(section)),

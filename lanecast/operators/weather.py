@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.columns import ColumnOrName
 from lanecast.operators.events import timed_events
-from lanecast.operators.relational import greatest_row
 from lanecast.operators.regression import least_squares_by_group
+from lanecast.operators.relational import greatest_row
 from lanecast.operators.timeline import latest_by_minute
 from lanecast.operators.workdays import REST_DAY_TYPES
 from lanecast.sources.schemas import WEATHER_EVENT
@@ -46,6 +46,7 @@ def daily_summary(weather: DataFrame) -> DataFrame:
     """Temperature, rain, visibility and air quality per city and day.
 
     Each observation reports the rain of the past hour, so they overlap; a day's rain is the sum of hourly means.
+    A city's day holds at most one observation per second.
     """
     day = ["city", "cal_date"]
     dated = weather.withColumn("cal_date", F.col("observed_ts").cast("date")).repartition(*day)
@@ -68,7 +69,12 @@ def daily_summary(weather: DataFrame) -> DataFrame:
 def with_weather(minutes: DataFrame, weather: DataFrame, valid_minutes: int = VALID_MINUTES) -> DataFrame:
     """Attach to each row with a `city` and a whole minute `ts` the latest observation that is still valid then."""
     wanted = weather.select(
-        "city", F.col("observed_ts").alias("weather_ts"), "weather_text", "temperature", "precipitation_1h", "visibility"
+        "city",
+        F.col("observed_ts").alias("weather_ts"),
+        "weather_text",
+        "temperature",
+        "precipitation_1h",
+        "visibility",
     )
     joined = minutes.join(latest_by_minute(wanted, "city", "weather_ts", valid_minutes), ["city", "ts"], "left")
     return joined.select(*minutes.columns, *wanted.columns[1:])

@@ -55,6 +55,12 @@ def forecast_run_summary(spark: SparkSession, tables: str, run_time: datetime =
     return forecast.run_summary(checkpointed(outlooks))
 
 
+def forecast_warnings(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every series that falls back in a default run, with the reason and the figures behind it."""
+    outlooks = forecast.outlooks_at(inputs.history(spark, tables), [run_time], DEFAULT_SETTINGS)
+    return forecast.fallback_warnings(outlooks).drop("run_time")
+
+
 def responses_to_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole chain from landed traffic responses through events and minute averages to forecasts."""
     root = workspace(spark, "chain")
@@ -170,7 +176,8 @@ def model_order_selection(spark: SparkSession, tables: str, run_time: datetime =
     """Six small ARMA orders for each eligible road's 15-minute residuals, compared by AIC."""
     terms = {"ar1": F.get("ar", 0), "ar2": F.get("ar", 1), "ma1": F.get("ma", 0)}
     orders = compare_orders(_model_inputs(spark, tables, run_time, QUARTER_HOUR_SETTINGS))
-    return orders.withColumns(terms).fillna(0.0, list(terms)).select("road_id", "p", "q", *terms, "mse", "aic", "chosen")
+    padded = orders.withColumns(terms).fillna(0.0, list(terms))
+    return padded.select("road_id", "p", "q", *terms, "mse", "aic", "chosen")
 
 
 def _saved_models(spark: SparkSession, tables: str) -> DataFrame:
@@ -189,6 +196,7 @@ def model_registry_upsert(spark: SparkSession, tables: str, run_time: datetime =
     """The registry of current models after a run's fresh fits have replaced or joined the stored ones."""
     output = workspace(spark, "registry")
     register_models(registry.current_models(_saved_models(spark, tables)), output)
-    register_models(registry.model_records(_fitted(spark, tables, run_time, DEFAULT_SETTINGS), DEFAULT_SETTINGS), output)
+    fitted = _fitted(spark, tables, run_time, DEFAULT_SETTINGS)
+    register_models(registry.model_records(fitted, DEFAULT_SETTINGS), output)
     stored = layouts.model_registry(output).read(spark)
     return stored.withColumns({name: F.get(name, 0) for name in registry.TERMS}).drop("aic")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanecast.operators.history import road_minutes, with_congestion
 from lanecast.operators.series import observed_series
 from lanecast.settings import DEFAULT_SETTINGS, MINUTE, QUARTER_HOUR, ForecastSettings
-from lanecast.sources.inputs import read_forecasts, read_history, read_road_list
+from lanecast.sources.inputs import read_calendar, read_forecasts, read_history, read_road_list
 from lanecast.sources.topics import MessageTable
 
 # The time that the named queries treat as now, unless they are given another.
@@ -38,7 +38,7 @@ def issued_forecasts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def calendar(spark: SparkSession, tables: str) -> DataFrame:
-    return table(spark, tables, "calendar_days")
+    return read_calendar(spark, path(tables, "calendar_days"))
 
 
 def traffic_topic(tables: str) -> MessageTable:

@@ -3,16 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanecast.functions.clock import wall_clock
-from lanecast.jobs.learning import predict_onsets, predict_speeds, train_onset_model, train_speed_model
-from lanecast.operators.history import quarter_speeds, with_congestion
-from lanecast.operators.learning import onset_cases, speed_cases
+from lanecast.jobs.learning import run_onset_model, run_speed_model
 from lanecast.operators.profiles import cluster_profiles, daily_profiles
-from lanecast.operators.weather import observations
 from lanecast.plans import inputs
-from lanecast.sources.files import checkpointed, workspace
+from lanecast.sources.files import workspace
 
 # Models learn from what was known before this time and are scored from it on.
 TRAINING_CUTOFF = datetime(2025, 10, 20)
@@ -25,16 +20,12 @@ def road_profile_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 def pooled_speed_model(spark: SparkSession, tables: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Speed an hour ahead, predicted by one model for all roads from recent speeds, weather and calendar."""
-    quarters = quarter_speeds(inputs.minutes(spark, tables))
-    weather = observations(inputs.weather_topic(tables).retained(spark))
-    cases = checkpointed(speed_cases(quarters, weather, inputs.calendar(spark, tables)))
-    model = train_speed_model(cases, workspace(spark, "speed-models"), cutoff)
-    return predict_speeds(cases.where(F.col("ts") >= wall_clock(cutoff)), model)
+    history, calendar = (inputs.path(tables, name) for name in ("speed_history", "calendar_days"))
+    models = workspace(spark, "speed-models")
+    return run_speed_model(spark, history, inputs.weather_topic(tables), calendar, models, cutoff)
 
 
 def congestion_onset_model(spark: SparkSession, tables: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The probability that a road which is flowing now will be jammed in half an hour."""
-    quarters = with_congestion(quarter_speeds(inputs.minutes(spark, tables)), inputs.road_list(spark, tables))
-    cases = checkpointed(onset_cases(quarters, inputs.calendar(spark, tables)))
-    model = train_onset_model(cases, workspace(spark, "onset-models"), cutoff)
-    return predict_onsets(cases.where(F.col("ts") >= wall_clock(cutoff)), model)
+    sources = (inputs.path(tables, name) for name in ("speed_history", "road_list", "calendar_days"))
+    return run_onset_model(spark, *sources, workspace(spark, "onset-models"), cutoff)

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop its own intermediate checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Minute rows compress to a few bytes each, so even a small file is worth splitting over several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording a Python call site for every column expression dominates the time to build a large plan.

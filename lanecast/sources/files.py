@@ -31,10 +31,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, fetched as they are needed; none if it does not exist."""
     system, location = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+    if system.exists(location):
+        for entry in system.listStatus(location):
+            yield entry.getPath().getName()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

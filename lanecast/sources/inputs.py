@@ -1,4 +1,4 @@
-"""Readers of the inputs that people and other systems keep: the road list, the minute history, issued forecasts."""
+"""Readers of the inputs that people and other systems keep, each from CSV or Parquet."""
 
 import logging
 
@@ -17,6 +17,8 @@ HISTORY = """road_id string, road_name string, city string, district string, dt
     avg_speed string, record_count bigint, api_count bigint, estimated_count bigint, free_flow_speed string"""
 HISTORY_REQUIRED = ("minute_bucket", "road_id", "avg_speed")
 
+CALENDAR = "cal_date date, day_type string"
+
 FORECAST = """road_id string, road_name string, predict_time string, horizon_minute int, granularity string,
     pred_speed double, pred_congestion_index double, lower_ci double, upper_ci double, model_version string,
     fallback_used boolean, dt string"""
@@ -70,3 +72,8 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Issued forecasts, from the CSV folder that forecast runs append to or from a Parquet table."""
     return conform(read_table(spark, path), FORECAST)
+
+
+def read_calendar(spark: SparkSession, path: str) -> DataFrame:
+    """The working calendar, one row per date, from CSV or Parquet."""
+    return conform(read_table(spark, path), CALENDAR)

@@ -1,7 +1,7 @@
 """Partitioned tables in plain folders, with writes that are safe to repeat."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -30,6 +30,13 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def _partition_folders(spark: SparkSession, parent: str) -> Iterator[tuple[str, str]]:
+    """The value and path of each partition folder directly inside `parent`."""
+    for name in files.list_names(spark, parent):
+        if "=" in name:
+            yield unquote(name.partition("=")[2]).replace(_EMPTY_PARTITION, ""), f"{parent}/{name}"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A folder of data files. The `partition_by` columns are text and never null."""
@@ -39,13 +46,17 @@ class StoredTable:
     partition_by: tuple[str, ...]
     file_format: FileFormat = PARQUET
 
+    def __post_init__(self):
+        if not self.partition_by:
+            raise ValueError("A stored table needs partitions; without them a write would replace the whole folder")
+
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current content; no rows if nothing has been written yet."""
-        return self._load(spark, [self.path] if self._partition_folders(spark, self.path) else [])
+        return self._load(spark, [self.path] if self._has_partitions(spark) else [])
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of an append-only table as they are committed."""
@@ -55,29 +66,10 @@ class StoredTable:
         fields = sorted(StructType.fromDDL(self.schema), key=lambda field: field.name in self.partition_by)
         return reader.schema(StructType(fields)).load(self.path).select(*self.columns)
 
-    def read_partitions(self, rows: DataFrame) -> DataFrame:
-        """The stored content of the partitions that `rows` fall in. No other partition is even listed."""
-        spark = rows.sparkSession
-        if not self._partition_folders(spark, self.path):
-            return self._load(spark, [])
-        wanted = [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
-        found = {(): self.path}
-        for depth in range(1, len(self.partition_by) + 1):
-            prefixes = {values[:depth] for values in wanted}
-            found = {
-                (*prefix, value): folder
-                for prefix, parent in found.items()
-                for value, folder in self._partition_folders(spark, parent).items()
-                if (*prefix, value) in prefixes
-            }
-        return self._load(spark, list(found.values()))
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions they fall in. Others stay, and no rows write no data."""
-        # Rebalancing gives few files for a small partition and spreads a large one over many tasks.
-        balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
-        writer = balanced.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.partitionBy(*self.partition_by).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self.recover(rows.sparkSession)
+        self._write(rows)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """An exactly-once sink that appends a stream's rows."""
@@ -92,12 +84,18 @@ class StoredTable:
         submitted; merges that add counts need one. `changes` is read twice. A table has one writer at a time.
         """
         spark = changes.sparkSession
-        change_id = change_id or uuid.uuid4().hex
         self.recover(spark)
-        if files.exists(spark, self._receipt(change_id)):
+        if change_id and files.exists(spark, self._receipt(change_id)):
             return
+        folders = self._folders_holding(changes)
+        merged = merge(self._load(spark, folders), changes)
+        if not folders and not change_id:
+            # There is nothing to lose and nothing to count twice.
+            self._write(merged)
+            return
+        change_id = change_id or uuid.uuid4().hex
         staging = files.Staging(spark, self._staging_root, change_id)
-        merge(self.read_partitions(changes), changes).select(*self.columns).write.parquet(staging.path)
+        merged.select(*self.columns).write.parquet(staging.path)
         files.write_marker(spark, f"{staging.path}/_READY")
         self._publish(spark, staging.path, change_id)
         staging.discard()
@@ -117,13 +115,35 @@ class StoredTable:
         return f"{self.path}/_applied/{change_id}"
 
     def _publish(self, spark: SparkSession, staged: str, change_id: str) -> None:
-        self.replace_partitions(spark.read.schema(self.schema).parquet(staged))
+        self._write(spark.read.schema(self.schema).parquet(staged))
         files.write_marker(spark, self._receipt(change_id))
 
-    @staticmethod
-    def _partition_folders(spark: SparkSession, parent: str) -> dict[str, str]:
-        names = (name for name in files.list_names(spark, parent) if "=" in name)
-        return {unquote(name.partition("=")[2]).replace(_EMPTY_PARTITION, ""): f"{parent}/{name}" for name in names}
+    def _write(self, rows: DataFrame) -> None:
+        # Rebalancing gives few files for a small partition and spreads a large one over many tasks.
+        balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
+        writer = balanced.write.format(self.file_format.name).options(**self.file_format.write_options)
+        writer.partitionBy(*self.partition_by).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def _has_partitions(self, spark: SparkSession) -> bool:
+        return any(_partition_folders(spark, self.path))
+
+    def _folders_holding(self, rows: DataFrame) -> list[str]:
+        """The existing folders of the partitions that `rows` fall in. No other partition is even listed."""
+        spark = rows.sparkSession
+        if not self._has_partitions(spark):
+            return []
+        # One row per folder that is about to be written.
+        wanted = [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
+        found = {(): self.path}
+        for depth in range(1, len(self.partition_by) + 1):
+            prefixes = {values[:depth] for values in wanted}
+            found = {
+                (*prefix, value): folder
+                for prefix, parent in found.items()
+                for value, folder in _partition_folders(spark, parent)
+                if (*prefix, value) in prefixes
+            }
+        return list(found.values())
 
     def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         if not folders:

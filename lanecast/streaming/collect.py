@@ -27,9 +27,8 @@ def collect_traffic(
     """
     landed = stream_parquet(spark, responses, LANDED_TRAFFIC)
     events = traffic_events(landed, checkpointed(read_road_list(spark, road_list)))
-    return run_streams(
-        spark, run, publish=topic.publisher(as_payloads(events, TRAFFIC_EVENT)), unreadable=_set_aside(landed, unreadable)
-    )
+    publish = topic.publisher(as_payloads(events, TRAFFIC_EVENT))
+    return run_streams(spark, run, publish=publish, unreadable=_set_aside(landed, unreadable))
 
 
 def collect_weather(

@@ -25,7 +25,7 @@ def drop_resends(
     forgotten one block later. `disorder_seconds` is how far the topic's partitions may run apart.
     """
     messages = watermarked(topic.stream(spark).where(F.isnotnull("payload")), "arrived_at", disorder_seconds, run)
-    digest = F.unhex(F.sha2("payload", 256))
-    edges = pauses(messages.withColumn("digest", digest), "digest", "arrived_at", interval_seconds, "message_id", "payload")
+    hashed = messages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    edges = pauses(hashed, "digest", "arrived_at", interval_seconds, "message_id", "payload")
     kept = edges.where(F.isnotnull("after")).select("after.*").withColumn("dt", format_date("arrived_at"))
     return append_closed(kept, layouts.unique_messages(output), run, topic)

@@ -32,7 +32,8 @@ def track_road_states(
         return newest.withColumn("shard", layouts.road_shard())
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return latest(batch.select("road_id", "collect_ts", F.lit(1).alias("readings"), batch.final_speed.alias("speed")))
+        speeds = batch.select("road_id", "collect_ts", F.col("final_speed").alias("speed"))
+        return latest(speeds.withColumn("readings", F.lit(1)))
 
     def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         current = latest(stored.select(*fresh.columns).unionByName(fresh))
@@ -52,7 +53,9 @@ def _verdict() -> Column:
     )
 
 
-def check_forecasts(spark: SparkSession, topic: Topic, forecasts: str, output: str, run: StreamRun) -> list[BatchReport]:
+def check_forecasts(
+    spark: SparkSession, topic: Topic, forecasts: str, output: str, run: StreamRun
+) -> list[BatchReport]:
     """Keep a table that compares each forecast quarter-hour with the live speed and says if it left the band."""
 
     def summarise(batch: DataFrame) -> DataFrame:

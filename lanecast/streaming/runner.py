@@ -17,8 +17,15 @@ log = logging.getLogger(__name__)
 
 _REPORTS_KEPT = 1000
 
-# Merge a busy road's session windows before the shuffle instead of in one task after it.
-_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SETTINGS = {
+    # Merge a busy road's session windows before the shuffle instead of in one task after it.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Keep state on disk: catching up on a backlog opens far more windows than fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # On a local disk, the default checkpoint writer starts several processes per file and checksums each file twice.
 _LOCAL_DISK_SETTINGS = {

@@ -58,7 +58,8 @@ def thin_weather(
     spark: SparkSession, topic: Topic, output: str, run: StreamRun, interval_seconds: int = WEATHER_INTERVAL_SECONDS
 ) -> list[BatchReport]:
     """Append at most one weather event per city and interval. An event stamped after its arrival is ignored."""
-    events = timed_events(topic.stream(spark), WEATHER_EVENT, ["city", "weather_text", "temperature", "precipitation_1h"])
+    fields = ["city", "weather_text", "temperature", "precipitation_1h"]
+    events = timed_events(topic.stream(spark), WEATHER_EVENT, fields)
     usable = events.where(F.isnotnull("city") & (F.col("collect_ts") <= F.col("arrived_at")))
     kept = thinned(usable, "city", "collect_ts", ["arrived_at", "message_id"], interval_seconds)
     writer = layouts.thinned_weather(output).stream_writer(kept.withColumn("dt", format_date("collect_ts")))

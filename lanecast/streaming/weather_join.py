@@ -60,11 +60,8 @@ def _timelines(observed: DataFrame, valid_minutes: int) -> DataFrame:
     )
     seconds = observed.groupBy("city", F.window("event_time", "1 second"))
     seconds = seconds.agg(F.max_by(observation, "message_id").alias("observation"))
-    reach = F.window("window", f"{valid_minutes + _SLOT_MINUTES} minutes", f"{_SLOT_MINUTES} minutes", _shift(valid_minutes))
+    # Each window ends with its slot and reaches `valid_minutes` further back.
+    length, start = valid_minutes + _SLOT_MINUTES, -valid_minutes % _SLOT_MINUTES
+    reach = F.window("window", f"{length} minutes", f"{_SLOT_MINUTES} minutes", f"{start} minutes")
     timelines = seconds.groupBy("city", reach).agg(F.collect_list("observation").alias("timeline"))
     return timelines.select(F.col("city").alias("weather_city"), F.window_time("window").alias("slot_end"), "timeline")
-
-
-def _shift(valid_minutes: int) -> str:
-    """Where windows must start for them to end with a slot."""
-    return f"{-valid_minutes % _SLOT_MINUTES} minutes"

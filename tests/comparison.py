@@ -1,4 +1,4 @@
-"""Running the reference SQL, and comparing results regardless of row order."""
+"""Running the plain SQL, and comparing results regardless of row order."""
 
 from pathlib import Path
 
@@ -6,16 +6,16 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from lanecast.plans import reference_sql
+from lanecast.plans import plain_sql
 
 
 def stated_result(name: str, tables: str) -> pa.Table:
-    """What the reference SQL of that name gives on the tables of a folder."""
+    """What the plain SQL of that name gives on the tables of a folder."""
     with duckdb.connect() as database:
         for table in Path(tables).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return database.sql(reference_sql.statement(name)).to_arrow_table()
+        return database.sql(plain_sql.statement(name)).to_arrow_table()
 
 
 def _in_order(rows: pa.Table) -> pa.Table:

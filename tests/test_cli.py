@@ -33,7 +33,7 @@ def test_every_job_has_help_and_gets_its_own_defaults(name, capsys):
 
 def test_forecast_options():
     assert arguments(*FORECAST)["settings"] == DEFAULT_SETTINGS
-    options = ["--now", "2025-10-22 08:30:00", "--order-15m", "2,0,1", "--steps-1m", "0", "--peak-windows", "06:00-10:00"]
+    options = ["--now", "2025-10-22 08:30:00", "--order-15m=2,0,1", "--steps-1m=0", "--peak-windows=06:00-10:00"]
     given = arguments(*FORECAST, *options, "--dt-slack-days", "1", "--align-to-run-time")
     (granularity,) = given["settings"].granularities_at(T0)
     assert (given["run_times"], given["dt_slack_days"]) == ([datetime(2025, 10, 22, 8, 30)], 1)

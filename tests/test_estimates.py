@@ -39,14 +39,20 @@ def test_sketched_quantiles_have_nearly_the_right_rank(spark, tables):
 def test_distinct_counts_are_close_at_every_scope(spark, tables):
     rows = stated("typed_history", tables).fillna({"city": "?"})
     estimates = result(spark, "approx_reporting_roads", tables).fillna("?").set_index(["scope", "city", "dt"])
-    scopes = [rows.assign(scope="city_day"), rows.assign(scope="city", dt="?"), rows.assign(scope="network", city="?", dt="?")]
+    scopes = [
+        rows.assign(scope="city_day"),
+        rows.assign(scope="city", dt="?"),
+        rows.assign(scope="network", city="?", dt="?"),
+    ]
     groups = pd.concat(scopes).assign(pair=lambda r: r.road_id + r.minute_bucket).groupby(["scope", "city", "dt"])
     assert estimates.row_count.to_dict() == groups.size().to_dict()
-    np.testing.assert_allclose(estimates.sort_index()[["roads", "road_minutes"]], groups[["road_id", "pair"]].nunique(), rtol=0.03)
+    exact = groups[["road_id", "pair"]].nunique()
+    np.testing.assert_allclose(estimates.sort_index()[["roads", "road_minutes"]], exact, rtol=0.03)
 
 
 def test_repeated_rows_do_not_move_a_distinct_count(spark):
-    rows = spark.range(60_000).selectExpr("string(id) AS road_id", f"'{T0}' AS minute_bucket", "'Elm' AS city", "'d' AS dt")
+    same = f"'{T0}' AS minute_bucket", "'Elm' AS city", "'d' AS dt"
+    rows = spark.range(60_000).selectExpr("string(id) AS road_id", *same)
     repeated = rows.union(rows.orderBy(F.desc("road_id"))).repartition(7)
     assert rows_of(reporting_roads(rows).drop("row_count")) == rows_of(reporting_roads(repeated).drop("row_count"))
     assert reporting_roads(rows.limit(0)).isEmpty()
@@ -57,7 +63,8 @@ def test_frequent_sections_on_the_sample_tables(spark, tables):
     exact = events.groupby(["road_id", "section_desc"]).size()
     found = result(spark, "approx_frequent_sections", tables).set_index(["road_id", "section_desc"])
     assert set(found.total_reports) == {exact.sum()}
-    assert set(exact.index[exact > 0.002 * exact.sum()]) <= set(found.index) <= set(exact.index[exact >= 0.001 * exact.sum()])
+    shares = exact / exact.sum()
+    assert set(shares.index[shares > 0.002]) <= set(found.index) <= set(shares.index[shares >= 0.001])
     assert found.reports.to_dict() == exact[found.index].to_dict()
 
 
@@ -68,7 +75,8 @@ def test_frequent_sections_among_more_than_the_sketch_can_hold(spark):
         F.coalesce(section, F.col("id").cast("string")).alias("section_desc"),
         F.lit(3).alias("section_status"),
     )
-    messages = spark.range(90_000).withColumns({"message_id": F.col("id"), "arrived_at": F.lit(None), "payload": F.to_json(event)})
+    columns = {"message_id": F.col("id"), "arrived_at": F.lit(None), "payload": F.to_json(event)}
+    messages = spark.range(90_000).withColumns(columns)
     found = dict(rows_of(frequent_sections(messages), "section_desc", "reports"))
     assert found == pytest.approx({"hot": 30_000, "warm": 200}, abs=30)
     assert frequent_sections(messages.limit(0)).isEmpty()
@@ -129,7 +137,8 @@ def test_the_pooled_model_beats_persistence_on_later_days(spark, tables):
 
 
 def test_the_onset_model_ranks_coming_jams_first_on_later_days(spark, tables):
-    cases = later_quarters(tables, 30).query("speed > free_flow_speed / 2 + 1e-9").loc[lambda r: r.ts >= TRAINING_CUTOFF]
+    flowing = later_quarters(tables, 30).query("speed > free_flow_speed / 2 + 1e-9")
+    cases = flowing[flowing.ts >= TRAINING_CUTOFF]
     scored = result(spark, "congestion_onset_model", tables).sort_values(["road_id", "ts"])
     assert list(scored.onset) == list(cases.speed_later <= cases.free_flow_speed / 2 + 1e-9)
     assert list(scored.ts) == list(cases.ts) and scored.probability.between(0, 1).all()
@@ -143,7 +152,8 @@ def small_inputs(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     quarters = with_congestion(quarter_speeds(inputs.minutes(spark, folder)), inputs.road_list(spark, folder))
     weather = named_queries()["weather_observations"](spark, folder)
-    return [spark.createDataFrame(rows.toArrow(), rows.schema) for rows in (quarters, weather, inputs.calendar(spark, folder))]
+    computed = quarters, weather, inputs.calendar(spark, folder)
+    return [spark.createDataFrame(rows.toArrow(), rows.schema) for rows in computed]
 
 
 def test_features_never_look_ahead(small_inputs):
@@ -156,7 +166,8 @@ def test_features_never_look_ahead(small_inputs):
         known = cases.where(f"ts < {moment} + INTERVAL {ahead} MINUTES").orderBy("road_id", "ts")
         return [row.features for row in known.collect()]
 
-    assert features(speed_cases(quarters, weather, calendar), 60) == features(speed_cases(other_speeds, other_weather, calendar), 60)
+    changed = speed_cases(other_speeds, other_weather, calendar)
+    assert features(speed_cases(quarters, weather, calendar), 60) == features(changed, 60)
     assert features(onset_cases(quarters, calendar), 0) == features(onset_cases(other_speeds, calendar), 0)
 
 

@@ -1,4 +1,4 @@
-"""The queries that fit or apply ARIMA models, against brute force on residuals that the reference SQL computes."""
+"""The queries that fit or apply ARIMA models, against brute force on residuals that the plain SQL computes."""
 
 from datetime import datetime, timedelta
 from itertools import product
@@ -16,7 +16,7 @@ from lanecast.operators.forecast import outlooks_at, predictions
 from lanecast.operators.registry import TERMS, import_models, usable_models
 from lanecast.plans import named_queries
 from lanecast.settings import AR1, DEFAULT_SETTINGS, MINUTE, QUARTER_HOUR
-from lanecast.sources.inputs import HISTORY
+from lanecast.sources.inputs import CALENDAR, HISTORY
 from tests import brute_force
 from tests.builders import frame, history_row, rows_of
 from tests.comparison import stated_result
@@ -116,7 +116,8 @@ def test_the_default_run_follows_from_its_coefficients(ours, stated, residuals,
             band, version = fallbacks[key][BAND], "fallback"
         np.testing.assert_allclose(steps[BAND], band, atol=1e-6)
         assert set(zip(steps.model_version, steps.fallback_used, strict=True)) == {(version, key not in fresh)}
-        np.testing.assert_allclose(steps.pred_congestion_index, (1 - steps.pred_speed / free_flow[key]).clip(0, 1), atol=1e-9)
+        congestion = (1 - steps.pred_speed / free_flow[key]).clip(0, 1)
+        np.testing.assert_allclose(steps.pred_congestion_index, congestion, atol=1e-9)
 
 
 def test_saved_models_are_applied_as_they_are(ours, stated, residuals, fittable, saved):
@@ -126,7 +127,8 @@ def test_saved_models_are_applied_as_they_are(ours, stated, residuals, fittable,
         coefficients = [(model["coef"] or {}).get(name) for name in TERMS[: ORDERS[key[1]].coefficient_count]]
         if key in fittable and all(value is not None and abs(value) <= 1 for value in coefficients):
             usable[key] = model["model_version"], coefficients
-    forecasts, baselines = by_series(ours["saved_model_forecast"], "step"), by_series(stated["baseline_forecast"], "step")
+    forecasts = by_series(ours["saved_model_forecast"], "step")
+    baselines = by_series(stated["baseline_forecast"], "step")
     assert usable and forecasts.keys() == usable.keys()
     for key, (version, coefficients) in usable.items():
         assert set(forecasts[key].model_version) == {version}
@@ -190,7 +192,8 @@ def test_likelihood_fits_report_their_exact_likelihood(ours, residuals, fittable
 def test_methods_are_scored_on_the_same_bins(ours, stated):
     step = [*SERIES, "predict_ts"]
     run = ours["forecast_run"].query("not fallback_used").assign(predict_ts=lambda r: pd.to_datetime(r.predict_time))
-    observed = [stated["quarter_speeds"].assign(granularity="15m"), stated["road_minute_speeds"].assign(granularity="1m")]
+    sources = {"15m": "quarter_speeds", "1m": "road_minute_speeds"}
+    observed = [stated[name].assign(granularity=granularity) for granularity, name in sources.items()]
     actual = pd.concat(each.rename(columns={"ts": "predict_ts"})[[*step, "speed"]] for each in observed)
     pairs = run.merge(actual, on=step).set_index(step)
     speeds = {
@@ -223,7 +226,7 @@ def test_inputs_let_the_model_foresee_a_holiday(spark):
     speeds = 50 - 3 * rain + 10 * resting + 0.3 * brute_force.simulate(AR1, [0.5], len(times))
     history = frame(spark, HISTORY, [history_row("r1", *each, city="Elm") for each in zip(times, speeds, strict=True)])
     weather = frame(spark, "observed_ts timestamp_ntz, precipitation_1h double", list(zip(times, rain, strict=True)))
-    calendar = frame(spark, "cal_date date, day_type string", [(now.replace(day=d).date(), "holiday") for d in holidays])
+    calendar = frame(spark, CALENDAR, [(now.replace(day=day).date(), "holiday") for day in holidays])
     settings = DEFAULT_SETTINGS.only(QUARTER_HOUR)
 
     with_inputs = outlooks_with_inputs(history, weather.withColumn("city", F.lit("Elm")), calendar, now, settings)

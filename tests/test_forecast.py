@@ -185,7 +185,8 @@ def test_repeating_a_run_keeps_earlier_runs_and_writes_none_twice(spark, tmp_pat
     history = write_table(tmp_path / "history.parquet", HISTORY, minutes_ending(NOW, [30]))
     noon, later = NOW.replace(hour=12), NOW.replace(hour=12, second=1)
     for run_times in ([noon, later], [later]):
-        run_forecast(spark, history, f"{tmp_path}/no.csv", f"{tmp_path}/out", f"{tmp_path}/models", run_times, AR1_SETTINGS)
+        locations = (f"{tmp_path}/{name}" for name in ("none.csv", "out", "models"))
+        run_forecast(spark, history, *locations, run_times, AR1_SETTINGS)
     runs = layouts.forecast_log(f"{tmp_path}/out").read(spark).groupBy("run").count()
     assert rows_of(runs) == [("20260417123000", 8), ("20260417123001", 8)]
 

@@ -82,7 +82,8 @@ def test_a_road_without_sections_gives_one_row_and_no_road_none(spark):
 def test_traffic_is_published_once_as_single_line_json(spark, tmp_path):
     (tmp_path / "roads.csv").write_text("road_id,road_name,city\nr1,Listed name,Elm\n")
     body = json.dumps(REPLY, indent=2)
-    deliveries = [[(1, "r1", T0, body), (2, "r1", T0, "<html>"), (3, "unlisted", T0, body)], [(4, "r1", at(60), body)], []]
+    first = [(1, "r1", T0, body), (2, "r1", T0, "<html>"), (3, "unlisted", T0, body)]
+    deliveries = [first, [(4, "r1", at(60), body)], []]
     for responses in deliveries:
         collect_traffic(
             spark,
@@ -169,7 +170,8 @@ def test_compaction_sets_bad_rows_aside_and_can_be_repeated(spark, tmp_path, com
 def test_a_backlog_is_merged_once(spark, compacted, backlog):
     for _ in range(2):
         merge_backlog(spark, backlog, compacted.path)
-    assert [row[1:] for row in rows_of(compacted.read(spark), "minute_bucket", "avg_speed", "record_count", "outcome")] == [
+    merged = rows_of(compacted.read(spark), "minute_bucket", "avg_speed", "record_count", "outcome")
+    assert [row[1:] for row in merged] == [
         (55, 1, None),
         (30, 4, "combined"),
         (60, 1, "replaced"),

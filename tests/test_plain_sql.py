@@ -2,10 +2,10 @@
 
 import pytest
 
-from lanecast.plans import named_queries, reference_sql
+from lanecast.plans import named_queries, plain_sql
 from tests.comparison import assert_same_rows, stated_result
 
-STATED = sorted(named_queries().keys() & reference_sql.stated_names())
+STATED = sorted(named_queries().keys() & plain_sql.stated_names())
 
 
 @pytest.mark.parametrize("name", STATED)

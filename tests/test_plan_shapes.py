@@ -41,7 +41,8 @@ def test_rankings_are_cut_before_the_shuffle(spark, tables, plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["road_neighbours", "speed_with_weather", "forecast_vs_actual", "calendar_baseline_forecast", "road_map_snapshot"]
+    "name",
+    ["road_neighbours", "speed_with_weather", "forecast_vs_actual", "calendar_baseline_forecast", "road_map_snapshot"],
 )
 def test_joins_are_on_keys_and_need_no_broadcast(spark, tables, plan_of, name):
     with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

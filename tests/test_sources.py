@@ -73,7 +73,8 @@ def test_text_survives_storage_exactly(spark, tmp_path, file_format):
     rows = frame(spark, COUNTS, [(each, n, day) for n, each in enumerate(texts) for day in days])
     table = StoredTable(str(tmp_path), COUNTS, ("dt",), file_format)
     table.replace_partitions(rows)
-    assert rows_of(table.read(spark)) == rows_of(table.read_partitions(rows)) == rows_of(rows)
+    table.upsert(rows, lambda stored, fresh: stored.unionByName(fresh))
+    assert rows_of(table.read(spark)) == rows_of(rows.union(rows))
 
 
 def test_no_rows_write_no_data(spark, tmp_path):
@@ -95,7 +96,7 @@ def test_upsert_applies_a_change_once_and_leaves_other_days(spark, tmp_path):
 
 
 def test_an_interrupted_upsert_loses_nothing(spark, tmp_path, monkeypatch):
-    table, write = StoredTable(str(tmp_path), COUNTS, ("dt",)), StoredTable.replace_partitions
+    table, write = StoredTable(str(tmp_path), COUNTS, ("dt",)), StoredTable._write
     table.replace_partitions(frame(spark, COUNTS, [("a", 1, "d1"), ("b", 1, "d1")]))
     change = frame(spark, COUNTS, [("a", 5, "d1")])
 
@@ -104,7 +105,7 @@ def test_an_interrupted_upsert_loses_nothing(spark, tmp_path, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "replace_partitions", write_half_then_stop)
+        patch.setattr(StoredTable, "_write", write_half_then_stop)
         table.upsert(change, add_counts, "first")
     table.upsert(change, add_counts, "second")
     table.upsert(change, add_counts, "first")
@@ -122,7 +123,7 @@ def test_topics_are_opened_by_their_location():
 
 def test_kafka_records_become_messages(spark):
     positions = frame(spark, "partition int, offset bigint, at timestamp_ntz", [(0, 1, T0), (1, 0, T0), (1, 1, at(5))])
-    records = positions.select("*", F.col("at").cast("timestamp").alias("timestamp"), F.lit("路".encode()).alias("value"))
+    records = positions.withColumns({"timestamp": F.col("at").cast("timestamp"), "value": F.lit("路".encode())})
     assert rows_of(KafkaTopic.as_messages(records)) == [(1, T0, "路"), (65536, T0, "路"), (65537, at(5), "路")]
 
 

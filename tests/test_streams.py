@@ -49,7 +49,8 @@ def feed(spark, tmp_path):
 
     def deliver_and_run(job, messages, *inputs, close=False, **options):
         topic = MessageTable(deliver(tmp_path / "topic", arrow_table(MESSAGES, messages)))
-        return job(spark, topic, *inputs, f"{tmp_path}/out", StreamRun(f"{tmp_path}/checkpoint", close=close), **options)
+        run = StreamRun(f"{tmp_path}/checkpoint", close=close)
+        return job(spark, topic, *inputs, f"{tmp_path}/out", run, **options)
 
     return deliver_and_run
 
@@ -65,7 +66,8 @@ def test_batches_and_restarts_do_not_change_the_result(spark, awkward_tables, tm
                 messages = pq.read_table(source).sort_by([("arrived_at", "ascending"), ("message_id", "ascending")])
                 size = messages.num_rows // 4 + 1
                 for quarter in quarters:
-                    source = MessageTable(deliver(tmp_path / table, messages.slice(quarter * size, size)), batch_limit=1)
+                    deliver(tmp_path / table, messages.slice(quarter * size, size))
+                source = MessageTable(str(tmp_path / table), batch_limit=1)
             sources.append(source)
         reports = job(spark, *sources, f"{tmp_path}/out", StreamRun(f"{tmp_path}/checkpoint", close=close))
         assert sum(report.input_rows > 2 for report in reports) == 2
