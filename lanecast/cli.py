@@ -42,6 +42,8 @@ JOBS: dict[str, Callable] = {
     "collect-traffic": collect.collect_traffic,
     "collect-weather": collect.collect_weather,
     "archive": archive.archive_responses,
+    "archive-files": archive.archive_files,
+    "unarchive": archive.archived_responses,
     "quarantine": archive.quarantine_messages,
     "traffic-detail": detail.land_traffic,
     "weather-detail": detail.land_weather,

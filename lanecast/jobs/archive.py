@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.clock import format_date
 from lanecast.operators.events import rejects
-from lanecast.operators.responses import archive_entries
+from lanecast.operators.responses import archive_entries, document_entries
 from lanecast.sources import layouts
-from lanecast.sources.inputs import read_road_list
+from lanecast.sources.inputs import read_documents, read_road_list
 from lanecast.sources.schemas import LANDED_TRAFFIC, LANDED_WEATHER
 from lanecast.sources.tables import Merge
 from lanecast.sources.topics import Topic
@@ -34,6 +34,12 @@ def archive_responses(
         layouts.response_archive(output).upsert(entries, _add_missing("kind", "response_id"))
 
 
+def archive_files(spark: SparkSession, folder: str, road_list: str, output: str) -> None:
+    """Add responses that were saved as one JSON file per call to the archive, from which they can be replayed."""
+    entries = document_entries(read_documents(spark, folder), read_road_list(spark, road_list))
+    layouts.response_archive(output).upsert(entries, _add_missing("kind", "response_id"))
+
+
 def archived_responses(spark: SparkSession, archive: str, kind: str) -> DataFrame:
     """The `traffic` or `weather` responses of an archive, in the form in which they were landed."""
     landed = {"traffic": LANDED_TRAFFIC, "weather": LANDED_WEATHER}[kind]

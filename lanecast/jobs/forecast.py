@@ -19,7 +19,7 @@ from lanecast.operators.forecast import (
     with_free_flow,
 )
 from lanecast.operators.history import restrict_days
-from lanecast.operators.registry import model_records, outlooks_from_models, replace_models
+from lanecast.operators.registry import current_models, model_records, outlooks_from_models, replace_models
 from lanecast.operators.series import observed_series
 from lanecast.operators.serving import freshest
 from lanecast.settings import DEFAULT_SETTINGS, ForecastSettings
@@ -110,6 +110,11 @@ def _summarise(outlooks: DataFrame, run_time: datetime) -> RunSummary:
     return summary
 
 
+def start_registry(models: DataFrame, registry: str) -> None:
+    """Begin a registry with the latest of each series' model records."""
+    layouts.model_registry(registry).replace_partitions(current_models(models).withColumn("outcome", F.lit("kept")))
+
+
 def register_models(models: DataFrame, registry: str) -> None:
     """Make these model records the current models of their series, keeping those of all other series."""
     layouts.model_registry(registry).upsert(checkpointed(models), replace_models)

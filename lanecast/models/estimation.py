@@ -19,6 +19,9 @@ _STARTS = tuple(product((0.0, -0.5, 0.5, 0.9), (0.0, -0.9, -0.5, 0.5)))
 # Differencing by season usually overshoots, which a strongly negative seasonal ma takes back.
 _SEASONAL_MA_START = -0.8
 
+# The prior standard deviation of an input's effect, in km/h per unit.
+_TYPICAL_EFFECT = 3.0
+
 
 class Fit(NamedTuple):
     """Coefficients, the one-step errors that they leave, and the Gaussian log-likelihood."""
@@ -66,13 +69,18 @@ def nested_least_squares(series: np.ndarray, p: int, q: int) -> Fit:
 def with_inputs(series: np.ndarray, inputs: np.ndarray, order: ArimaOrder) -> tuple[np.ndarray, Fit]:
     """Regress a series on the rows of `inputs` with ARIMA errors: the effects, and the fit of what they leave.
 
-    An input that does not vary keeps the effect 0.
+    Effects are drawn towards 0 as far as the series leaves them uncertain, so an input that hardly varies cannot
+    get a wild one.
     """
-    count = len(inputs)
-    start = np.concatenate((np.zeros(count), least_squares(series, order).coefficients))
+    count, plain = len(inputs), least_squares(series, order)
+    shrinkage = max(np.sqrt(np.mean(plain.errors**2)), 1e-6) / _TYPICAL_EFFECT
+
+    def misfit(parameters: np.ndarray) -> np.ndarray:
+        effects, coefficients = parameters[:count], parameters[count:]
+        return np.concatenate((order.errors(series - effects @ inputs, coefficients), shrinkage * effects))
+
     limit = np.repeat([np.inf, COEFFICIENT_LIMIT], [count, order.coefficient_count])
-    limit[:count][np.ptp(inputs, axis=1) < 1e-9] = 0
-    best, _ = minimise_squares(lambda each: order.errors(series - each[:count] @ inputs, each[count:]), start, limit)
+    best, _ = minimise_squares(misfit, np.concatenate((np.zeros(count), plain.coefficients)), limit)
     return best[:count], evaluate(series - best[:count] @ inputs, order, best[count:])
 
 

@@ -58,7 +58,9 @@ def pair_with_actuals(issued: DataFrame, history: DataFrame, settings: ForecastS
             **{name: finite(name) for name in ("pred_speed", "lower_ci", "upper_ci")},
         }
     )
-    paired = forecasts.dropna(subset=_BIN_KEY).join(_actual_speeds(history, settings), _BIN_KEY, "left")
+    # History from before the first forecast, which is usually most of it, is dropped before it is parsed.
+    relevant = history.where(F.col("minute_bucket") >= issued.agg(F.min("predict_time")).scalar())
+    paired = forecasts.dropna(subset=_BIN_KEY).join(_actual_speeds(relevant, settings), _BIN_KEY, "left")
     actual, lower, upper = F.col("actual_speed"), F.col("lower_ci"), F.col("upper_ci")
     return paired.select(
         "road_id",

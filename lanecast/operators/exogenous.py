@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import epoch_minute, from_epoch_minute, is_peak, wall_clock
+from lanecast.models.arima import ArimaOrder
 from lanecast.operators.baseline import blend, days_before
 from lanecast.operators.forecast import outlooks_at
 from lanecast.operators.history import restrict, typed_rows
@@ -20,6 +21,9 @@ from lanecast.settings import ForecastSettings
 # The inputs, in the order of a model's `effects`.
 EFFECTS = ("rain_effect", "rest_day_effect", "rest_peak_effect")
 
+# The baseline and the inputs leave residuals around zero, so differencing them would only add noise.
+RECOMMENDED_ORDER = ArimaOrder(1, 0, 1, 0, 0, 1, 96)
+
 
 def outlooks_with_inputs(
     history: DataFrame, weather: DataFrame, calendar: DataFrame, run_time: datetime, settings: ForecastSettings

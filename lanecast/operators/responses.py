@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanecast.functions.clock import format_date, format_stamp, format_time
+from lanecast.functions.clock import format_date, format_stamp, format_time, parse_time
 from lanecast.functions.documents import compact, json_message, parse_fields, parse_object, unescaped
 from lanecast.functions.text import safe_name
 from lanecast.operators.relational import computed_once, join_lookup
 from lanecast.operators.roads import active_lines, latest_lines
 from lanecast.sources import schemas
 
+_ARCHIVE_NAME = r"^(traffic|weather)_(?:(.+)_)?(\d{8}_\d{6})\.json\z"
+
 # Event fields by their place in a weather reply.
 _WEATHER_FIELDS = {
     "api_status": "status",
@@ -117,11 +119,15 @@ def as_payloads(events: DataFrame, event_schema: StructType) -> DataFrame:
     return events.select(message.alias("payload"))
 
 
+def _road_labels(road_list: DataFrame) -> DataFrame:
+    """The `label` by which file names refer to each active road that has a name."""
+    names = latest_lines(active_lines(road_list).select("road_id", "road_name", "line_no"))
+    return names.where(F.col("road_name") != "").select("road_id", safe_name("road_name").alias("label"))
+
+
 def archive_entries(traffic: DataFrame, weather: DataFrame, road_list: DataFrame) -> DataFrame:
     """Every body that was received, readable or not, with a safe name made of its road and time."""
-    names = latest_lines(active_lines(road_list).select("road_id", "road_name", "line_no"))
-    labels = names.where(F.col("road_name") != "").select("road_id", safe_name("road_name").alias("label"))
-    named_traffic = join_lookup(traffic, labels, "road_id").withColumns(
+    named_traffic = join_lookup(traffic, _road_labels(road_list), "road_id").withColumns(
         {"kind": F.lit("traffic"), "label": F.coalesce("label", F.lit("unknown_road"))}
     )
     both = named_traffic.unionByName(weather.withColumn("kind", F.lit("weather")), allowMissingColumns=True)
@@ -137,6 +143,28 @@ def archive_entries(traffic: DataFrame, weather: DataFrame, road_list: DataFrame
     )
 
 
+def document_entries(documents: DataFrame, road_list: DataFrame) -> DataFrame:
+    """Archive entries for responses that were saved one per file, under the names that `archive_entries` gives.
+
+    Kind, time and road are read from the name. The road is null if no road, or more than one, has that label.
+    Files with other names are ignored.
+    """
+    kind, label, stamp = (F.regexp_extract("file_name", _ARCHIVE_NAME, group) for group in (1, 2, 3))
+    written = F.regexp_replace(stamp, r"(....)(..)(..)_(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
+    named = documents.withColumns({"kind": kind, "label": label, "collected_at": parse_time(written)})
+    only_road = F.when(F.count("*") == 1, F.min("road_id"))
+    roads = _road_labels(road_list).groupBy("label").agg(only_road.alias("asked_for"))
+    return join_lookup(named.where(F.isnotnull("collected_at")), roads, "label").select(
+        "kind",
+        F.xxhash64("path").alias("response_id"),
+        "asked_for",
+        "collected_at",
+        F.col("file_name").alias("archive_name"),
+        "body",
+        format_date("collected_at").alias("dt"),
+    )
+
+
 def archive_listing(entries: DataFrame) -> DataFrame:
     """Each archived body's size, and how many bodies share its name."""
     shared = entries.groupBy("archive_name").agg(F.count("*").alias("same_name")).where(F.col("same_name") > 1)

@@ -16,6 +16,9 @@ _KLL_SIZE = 400
 # A theta sketch of 2^14 hashes counts exactly up to that many and to within 0.8% (one sigma) beyond.
 _THETA_LOG_SIZE = 14
 
+# The tasks' sketches are first merged in this many groups, so that no single task has to read them all.
+_MERGE_GROUPS = 512
+
 
 def daily_speed_sketches(minutes: DataFrame) -> DataFrame:
     """A quantile sketch of each road's minute speeds per day."""
@@ -64,9 +67,13 @@ def frequent_sections(messages: DataFrame, min_share: float = 0.002) -> DataFram
     section = ["road_id", "section_desc"]
     events = parse_events(messages, TRAFFIC_EVENT, [*section, "section_status"])
     reports = events.where(F.col("section_status").isin(CONGESTED, SEVERE)).dropna(subset=section)
-    most, tracked = math.ceil(2 / min_share), math.ceil(32 / min_share)
-    top = F.call_function("approx_top_k", F.to_json(F.array(*section)), F.lit(most), F.lit(tracked))
-    sketched = reports.agg(F.count("*").alias("total_reports"), top.alias("top"))
+    most, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(32 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.array(*section)), tracked)
+    parts = reports.withColumn("part", F.spark_partition_id() % _MERGE_GROUPS).groupBy("part")
+    parts = parts.agg(F.count("*").alias("reports"), sketch.alias("sketch"))
+    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), most)
+    # Spark cannot combine zero sketches, which an aggregate without a key would try in every empty partition.
+    sketched = parts.groupBy(F.lit("all")).agg(F.sum("reports").alias("total_reports"), top.alias("top"))
     counted = sketched.select("total_reports", F.inline("top"))
     names = F.from_json("item", "array<string>")
     return counted.where(F.col("count") > 0.75 * min_share * F.col("total_reports")).select(

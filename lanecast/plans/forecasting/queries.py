@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.jobs.chain import run_chain
-from lanecast.jobs.forecast import register_models, run_forecast
+from lanecast.jobs.forecast import register_models, run_forecast, start_registry
 from lanecast.operators import baseline, forecast, registry
 from lanecast.operators.residual_models import coefficient_parts, compare_orders, lag_bins
 from lanecast.operators.series import bin_rows, fill_gaps, with_spread
@@ -195,7 +195,7 @@ def saved_model_forecast(spark: SparkSession, tables: str, run_time: datetime =
 def model_registry_upsert(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The registry of current models after a run's fresh fits have replaced or joined the stored ones."""
     output = workspace(spark, "registry")
-    register_models(registry.current_models(_saved_models(spark, tables)), output)
+    start_registry(_saved_models(spark, tables), output)
     fitted = _fitted(spark, tables, run_time, DEFAULT_SETTINGS)
     register_models(registry.model_records(fitted, DEFAULT_SETTINGS), output)
     stored = layouts.model_registry(output).read(spark)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the command line uses. The library itself works in any session."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(app_name: str, master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
@@ -29,11 +32,12 @@ def build_session(app_name: str, master: str | None = None, overrides: dict[str,
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Within a `with` block, apply those of the settings that the session's owner has not set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -77,3 +77,12 @@ def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
 def read_calendar(spark: SparkSession, path: str) -> DataFrame:
     """The working calendar, one row per date, from CSV or Parquet."""
     return conform(read_table(spark, path), CALENDAR)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `.json` file below a folder as one row: its `path`, its `file_name` and its whole text as `body`."""
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    # The name comes percent-encoded as in a URI, where unlike in a form a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return texts.select(path.alias("path"), file_name.alias("file_name"), F.col("value").alias("body"))

@@ -9,6 +9,10 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from lanecast.operators.registry import TERMS
 from lanecast.sources.inputs import FORECAST, HISTORY, ROAD_LIST
 from tests.builders import MESSAGES, TRAFFIC_RESPONSES, WEATHER_RESPONSES, event, history_row, write_table
 
@@ -38,6 +42,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     }
     for name, (schema, rows) in tables.items():
         write_table(folder / f"{name}.parquet", schema, draw.sample(rows, len(rows)))
+    pq.write_table(pa.Table.from_pylist(_saved_models(draw)), folder / "saved_models.parquet")
     return str(folder)
 
 
@@ -198,6 +203,25 @@ def _responses(draw: random.Random, asked_for: list, reply) -> list[tuple]:
     ]
 
 
+def _saved_models(draw: random.Random) -> list[dict]:
+    values = [0.5, -0.7, 0.0, 1.0, -1.0] * 4 + [1.5, math.nan, None]
+    models = [
+        {
+            "road_id": road,
+            "granularity": granularity,
+            "model_version": f"202510{day}000000",
+            "freq": f"{granularity}in",
+            "samples": 100,
+            "missing_rate": 0.0,
+            "coef": {term: draw.choice(values) for term in TERMS} if draw.random() < 0.9 else None,
+        }
+        for road in ("a", "dense", "daily", "stuck", "环𠮷", "retired")
+        for granularity in ("15m", "1m", "5m")
+        for day in (10, 20, 30)
+    ]
+    return models + models[:9]
+
+
 def _calendar(draw: random.Random) -> list[tuple]:
     days = (date(2025, 9, 25) + timedelta(days=n) for n in range(30))
     kinds = ["workday", "weekend", "holiday", "makeup_workday"]

@@ -14,6 +14,7 @@ from lanecast.operators.profiles import cluster_profiles
 from lanecast.operators.sketches import frequent_sections, reporting_roads
 from lanecast.plans import inputs, named_queries
 from lanecast.plans.learning.queries import TRAINING_CUTOFF
+from lanecast.session import temporary_defaults
 from tests.builders import T0, frame, rows_of
 from tests.comparison import stated_result
 
@@ -77,7 +78,8 @@ def test_frequent_sections_among_more_than_the_sketch_can_hold(spark):
     )
     columns = {"message_id": F.col("id"), "arrived_at": F.lit(None), "payload": F.to_json(event)}
     messages = spark.range(90_000).withColumns(columns)
-    found = dict(rows_of(frequent_sections(messages), "section_desc", "reports"))
+    with temporary_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = dict(rows_of(frequent_sections(messages.coalesce(2)), "section_desc", "reports"))
     assert found == pytest.approx({"hot": 30_000, "warm": 200}, abs=30)
     assert frequent_sections(messages.limit(0)).isEmpty()
 

@@ -163,6 +163,11 @@ def test_the_registry_holds_fresh_fits_and_keeps_the_rest(ours, fresh, saved):
         np.testing.assert_allclose(row[list(TERMS)].astype(float), np.array(expected[2], float), atol=1e-6)
 
 
+def test_a_run_that_fits_nothing_keeps_the_whole_registry(spark, tables):
+    registry = named_queries()["model_registry_upsert"](spark, tables, datetime(2000, 1, 1))
+    assert rows_of(registry.select("outcome").distinct()) == [("kept",)]
+
+
 def test_orders_are_compared_on_the_same_bins(ours, residuals):
     roads = dict(list(ours["model_order_selection"].sort_values(["p", "q"]).groupby("road_id")))
     assert roads.keys() == {road for road, granularity in residuals if granularity == "15m"}

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from lanecast.jobs.archive import archive_responses, archived_responses, quarantine_messages
+from lanecast.jobs.archive import archive_files, archive_responses, archived_responses, quarantine_messages
 from lanecast.jobs.minute_table import backfill_minutes, compact_history, merge_backlog
 from lanecast.operators.events import assess
 from lanecast.operators.responses import flatten_traffic
@@ -132,6 +132,18 @@ def test_the_archive_gives_back_every_body_once(spark, awkward_tables, tmp_path)
         assert rows_of(archived_responses(spark, str(tmp_path), kind)) == rows_of(landed)
 
 
+def test_responses_saved_as_files_are_read_whole(spark, tmp_path):
+    (tmp_path / "roads.csv").write_text("road_id,road_name\nr1,环 路\nr2,Twin\nr3,Twin\n", "utf-8")
+    (tmp_path / "raw").mkdir()
+    body = json.dumps(REPLY, indent=2, ensure_ascii=False)
+    for stem in ("traffic_环_路_20251020_080000", "traffic_Twin_20251020_080100", "weather_20251020_080200", "a+b%"):
+        (tmp_path / "raw" / f"{stem}.json").write_text(body, "utf-8")
+    archive_files(spark, f"{tmp_path}/raw", f"{tmp_path}/roads.csv", f"{tmp_path}/out")
+    traffic, weather = (archived_responses(spark, f"{tmp_path}/out", kind) for kind in ("traffic", "weather"))
+    assert rows_of(traffic.drop("response_id")) == [(None, at(60), body), ("r1", T0, body)]
+    assert rows_of(weather.drop("response_id")) == [(None, at(120), body)]
+
+
 def test_the_quarantine_keeps_what_the_topic_has_forgotten(spark, tmp_path):
     for name, ids in {"earlier": (1, 2), "later": (2, 3)}.items():
         topic = MessageTable(write_table(tmp_path / f"{name}.parquet", MESSAGES, [(n, T0, None) for n in ids]))

@@ -1,18 +1,44 @@
-"""Every named query that SQL can state gives exactly the rows of that SQL."""
+"""Every named query that SQL can state gives exactly the rows of that SQL, and the others survive awkward input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from lanecast.plans import named_queries, plain_sql
 from tests.comparison import assert_same_rows, stated_result
 
-STATED = sorted(named_queries().keys() & plain_sql.stated_names())
+QUERIES = named_queries()
+STATED = sorted(QUERIES.keys() & plain_sql.stated_names())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, tables, name):
-    assert_same_rows(named_queries()[name](spark, tables).toArrow(), stated_result(name, tables))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, run a few at a time: on small tables one alone spends most of its time planning."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("folder", ["tables", "awkward_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_same_rows(named_queries()[name](spark, awkward_tables).toArrow(), stated_result(name, awkward_tables))
+def test_a_query_equals_its_sql(request, results, name, folder):
+    assert_same_rows(results[name, folder].result(), stated_result(name, request.getfixturevalue(folder)))
+
+
+@pytest.mark.parametrize("folder", ["awkward_tables"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
+def test_a_query_without_sql_gives_finite_numbers(results, name, folder):
+    rows = results[name, folder].result()
+    assert rows.num_rows
+    for column in rows.columns:
+        assert not pa.types.is_floating(column.type) or pc.all(pc.is_finite(column), min_count=0).as_py()
