@@ -5,8 +5,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
-from datetime import datetime
+from dataclasses import asdict, fields, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,12 +30,21 @@ def check_sinks(
     return audit.exit_code([day.status for day in report], strict)
 
 
-def run_query(spark: SparkSession, name: str, tables: str) -> DataFrame:
-    """Run a named query on a folder of tables."""
+def run_query(spark: SparkSession, name: str, tables: str, run_times: Sequence[datetime] = ()) -> DataFrame:
+    """Run a named query on a folder of tables.
+
+    Run times replace the default of a query that has a run time, several of them, or a training cutoff.
+    """
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"Unknown query {name!r}. Choose one of: {', '.join(sorted(queries))}")
-    return queries[name](spark, tables)
+    accepted = inspect.signature(queries[name]).parameters.keys()
+    if run_times and "run_times" in accepted:
+        return queries[name](spark, tables, tuple(run_times))
+    most = len(accepted & {"run_time", "cutoff"})
+    if len(run_times) > most:
+        raise SystemExit(f"The query {name!r} takes {'one' if most else 'no'} run time")
+    return queries[name](spark, tables, *run_times)
 
 
 JOBS: dict[str, Callable] = {
@@ -64,6 +73,7 @@ JOBS: dict[str, Callable] = {
     "sketch-speeds": minute_table.sketch_speeds,
     "forecast": forecast.run_forecast,
     "forecast-saved": forecast.forecast_from_models,
+    "forecast-weather": forecast.forecast_with_weather,
     "promote-models": forecast.promote_models,
     "serve-forecasts": forecast.serve_forecasts,
     "backtest": forecast.run_backtest,
@@ -75,19 +85,14 @@ JOBS: dict[str, Callable] = {
 }
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "'YYYY-MM-DD HH:MM:SS'"}
+_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
-_PLAIN_SETTINGS = (
-    "history_days",
-    "min_samples",
-    "max_missing_rate",
-    "speed_min",
-    "speed_max",
-    "yesterday_weight",
-    "lastweek_weight",
-    "bias_window_minutes",
-    "peak_windows",
-    "align_to_run_time",
-)
+# The settings that are a single free value; the others get options of their own.
+_PLAIN_SETTINGS = {
+    each.name: each
+    for each in fields(ForecastSettings)
+    if each.name not in ("granularities", "band_quantiles", "estimator")
+}
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
@@ -101,7 +106,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
     elif default is inspect.Parameter.empty:
         parser.add_argument(flag, required=True, help=open_topic.__doc__ if kind is Topic else None)
     else:
-        convert = next(each for each in (int, float, str) if issubclass(each, kind))
+        convert = next(parse for each, parse in _PARSERS.items() if issubclass(each, kind))
         parser.add_argument(flag, type=convert, default=default, help="default: %(default)s")
 
 
@@ -113,9 +118,8 @@ def _order(text: str) -> ArimaOrder:
 
 
 def _add_settings(parser: argparse.ArgumentParser) -> None:
-    for name in _PLAIN_SETTINGS:
-        default = getattr(DEFAULT_SETTINGS, name)
-        _add_option(parser, name, type(default), default)
+    for setting in _PLAIN_SETTINGS.values():
+        _add_option(parser, setting.name, setting.type, setting.default)
     parser.add_argument("--band-quantiles", type=float, nargs=2, default=DEFAULT_SETTINGS.band_quantiles)
     parser.add_argument("--estimator", choices=ESTIMATORS, default=DEFAULT_SETTINGS.estimator)
     for each in DEFAULT_SETTINGS.granularities:

@@ -3,13 +3,15 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import format_stamp, wall_clock
 from lanecast.operators import evaluation
+from lanecast.operators.exogenous import outlooks_with_inputs
 from lanecast.operators.forecast import (
     fallback_warnings,
     forecast_records,
@@ -18,14 +20,16 @@ from lanecast.operators.forecast import (
     run_summary,
     with_free_flow,
 )
-from lanecast.operators.history import restrict_days
+from lanecast.operators.history import days_since
 from lanecast.operators.registry import current_models, model_records, outlooks_from_models, replace_models
 from lanecast.operators.series import observed_series
 from lanecast.operators.serving import freshest
+from lanecast.operators.weather import observations
 from lanecast.settings import DEFAULT_SETTINGS, ForecastSettings
 from lanecast.sources import layouts
 from lanecast.sources.files import checkpointed
-from lanecast.sources.inputs import read_forecasts, read_history, read_road_list
+from lanecast.sources.inputs import read_calendar, read_forecasts, read_history, read_road_list
+from lanecast.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +56,6 @@ def run_forecast(
     run_times: Sequence[datetime] = (),
     settings: ForecastSettings = DEFAULT_SETTINGS,
     warnings: str | None = None,
-    dt_slack_days: int | None = None,
 ) -> list[RunSummary]:
     """Forecast every road of the history, add the forecasts to `output` and the fitted models to `models`.
 
@@ -61,21 +64,12 @@ def run_forecast(
     Args:
         run_times: The times to forecast from, all in one pass over the history. The default is now.
         warnings: Where to store every series that fell back, with the reason.
-        dt_slack_days: If the history's `dt` is known to be at most this far from the date of its minute, day
-            folders outside the window are not read.
     """
-    run_times = sorted({moment.replace(microsecond=0) for moment in run_times or [datetime.now()]})
-    rows = read_history(spark, history)
-    if dt_slack_days is not None:
-        rows = restrict_days(rows, settings.history_start(run_times[0]), run_times[-1], dt_slack_days)
+    run_times = _run_times(run_times)
     # Keeping the outlooks, one small row per series, means that no model is fitted twice.
-    outlooks = checkpointed(outlooks_at(rows, run_times, settings))
-
-    steps = predictions(with_free_flow(outlooks, read_road_list(spark, road_list), settings), settings)
+    outlooks = checkpointed(outlooks_at(read_history(spark, history), run_times, settings))
     layouts.model_log(models).replace_partitions(model_records(outlooks, settings))
-    _append_runs(forecast_records(steps), output)
-    if warnings:
-        layouts.forecast_warnings(warnings).replace_partitions(_with_run(fallback_warnings(outlooks)))
+    _publish(outlooks, road_list, output, warnings, settings)
     return [_summarise(outlooks, run_time) for run_time in run_times]
 
 
@@ -87,22 +81,69 @@ def forecast_from_models(
     models: str,
     run_times: Sequence[datetime] = (),
     settings: ForecastSettings = DEFAULT_SETTINGS,
+    warnings: str | None = None,
+) -> list[RunSummary]:
+    """Forecast every road with the models of earlier runs, without fitting anything.
+
+    `models` is the folder that runs store their models in, or a registry. A series without a usable one falls back.
+    """
+    run_times = _run_times(run_times)
+    series = observed_series(read_history(spark, history), run_times, settings)
+    outlooks = checkpointed(outlooks_from_models(series, layouts.model_log(models).read(spark), settings))
+    _publish(outlooks, road_list, output, warnings, settings, F.col("model_version"))
+    return [_summarise(outlooks, run_time) for run_time in run_times]
+
+
+def forecast_with_weather(
+    spark: SparkSession,
+    history: str,
+    road_list: str,
+    weather: Topic,
+    calendar: str,
+    output: str,
+    run_times: Sequence[datetime] = (),
+    settings: ForecastSettings = DEFAULT_SETTINGS,
+    warnings: str | None = None,
+) -> list[RunSummary]:
+    """Forecast every road with models that also take rain and rest days as inputs.
+
+    The inputs leave little trend to remove, so an order without differencing, such as 1,0,1,0,0,1,96, suits them.
+    """
+    run_times = _run_times(run_times)
+    sources = read_history(spark, history), observations(weather.retained(spark)), read_calendar(spark, calendar)
+    parts = (
+        outlooks_with_inputs(*sources, run_time, settings.only(granularity))
+        for run_time in run_times
+        for granularity in settings.granularities_at(run_time)
+    )
+    outlooks = checkpointed(reduce(DataFrame.unionByName, parts))
+    _publish(outlooks, road_list, output, warnings, settings)
+    return [_summarise(outlooks, run_time) for run_time in run_times]
+
+
+def _run_times(given: Sequence[datetime]) -> list[datetime]:
+    """The distinct times in whole seconds, which is how runs are named; now if none is given."""
+    return sorted({moment.replace(microsecond=0) for moment in given or [datetime.now()]})
+
+
+def _publish(
+    outlooks: DataFrame,
+    road_list: str,
+    output: str,
+    warnings: str | None,
+    settings: ForecastSettings,
+    version: Column | None = None,
 ) -> None:
-    """Forecast the series for which an earlier run stored a model in `models`, without fitting anything."""
-    series = observed_series(read_history(spark, history), run_times or [datetime.now()], settings)
-    outlooks = outlooks_from_models(series, layouts.model_log(models).read(spark), settings)
-    steps = predictions(with_free_flow(outlooks, read_road_list(spark, road_list), settings), settings)
-    _append_runs(forecast_records(steps, F.col("model_version")), output)
+    rated = with_free_flow(outlooks, read_road_list(outlooks.sparkSession, road_list), settings)
+    layouts.forecast_log(output).replace_partitions(_with_run(forecast_records(predictions(rated, settings), version)))
+    if warnings:
+        layouts.forecast_warnings(warnings).replace_partitions(_with_run(fallback_warnings(outlooks)))
 
 
 def _with_run(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run", format_stamp("run_time"))
 
 
-def _append_runs(records: DataFrame, output: str) -> None:
-    layouts.forecast_log(output).replace_partitions(_with_run(records))
-
-
 def _summarise(outlooks: DataFrame, run_time: datetime) -> RunSummary:
     counters = run_summary(outlooks.where(F.col("run_time") == wall_clock(run_time))).first()
     summary = RunSummary(run_time, **counters.asDict())
@@ -125,8 +166,11 @@ def promote_models(spark: SparkSession, models: str, version: str, registry: str
     register_models(layouts.model_log(models).read(spark).where(F.col("model_version") == version), registry)
 
 
-def serve_forecasts(spark: SparkSession, forecasts: str, output: str) -> None:
-    """Fold issued forecasts into a table with the freshest one for each road and bin."""
+def serve_forecasts(spark: SparkSession, forecasts: str, output: str, since: date | None = None) -> None:
+    """Fold issued forecasts into a table with the freshest one for each road and bin.
+
+    With `since`, earlier days of the log are not read, so a regular run costs only what is new.
+    """
 
     # A bin must always meet its rivals in the same partition, whatever date the log gave it.
     def filed_by_bin(rows: DataFrame) -> DataFrame:
@@ -135,7 +179,7 @@ def serve_forecasts(spark: SparkSession, forecasts: str, output: str) -> None:
     def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return filed_by_bin(freshest(as_logged(stored.unionByName(fresh))))
 
-    layouts.latest_forecasts(output).upsert(filed_by_bin(read_forecasts(spark, forecasts)), merge)
+    layouts.latest_forecasts(output).upsert(filed_by_bin(days_since(read_forecasts(spark, forecasts), since)), merge)
 
 
 def as_logged(served: DataFrame) -> DataFrame:

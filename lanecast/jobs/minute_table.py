@@ -1,10 +1,12 @@
 """Maintenance of the stored minute table: rebuild it, compact appended history into it, merge a backlog."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.operators.events import readings
-from lanecast.operators.history import road_minutes
+from lanecast.operators.history import days_since, road_minutes
 from lanecast.operators.minutes import final_values, has_minute_key, merge_minutes, minute_averages
 from lanecast.operators.sketches import daily_speed_sketches
 from lanecast.sources import layouts
@@ -20,9 +22,12 @@ def backfill_minutes(spark: SparkSession, topic: Topic, output: str) -> None:
     table.replace_partitions(conform(minute_averages(readings(topic.retained(spark))), table.schema))
 
 
-def compact_history(spark: SparkSession, history: str, output: str, rejected: str) -> None:
-    """Store the final value of each road minute, and set aside the rows without a road or a real minute."""
-    rows, table = read_history(spark, history), layouts.stored_minutes(output)
+def compact_history(spark: SparkSession, history: str, output: str, rejected: str, since: date | None = None) -> None:
+    """Store the final value of each road minute, and set aside the rows without a road or a real minute.
+
+    With `since`, earlier day folders are neither read nor replaced.
+    """
+    rows, table = days_since(read_history(spark, history), since), layouts.stored_minutes(output)
     layouts.rejected_history(rejected).replace_partitions(rows.where(~has_minute_key()))
     table.replace_partitions(conform(final_values(rows), table.schema))
 
@@ -43,6 +48,11 @@ def _identity(messages: DataFrame) -> str:
     return f"backlog-{count}-{digest}"
 
 
-def sketch_speeds(spark: SparkSession, history: str, output: str) -> None:
-    """Store a quantile sketch of each road's speeds for every day of the history."""
-    layouts.speed_sketches(output).replace_partitions(daily_speed_sketches(road_minutes(read_history(spark, history))))
+def sketch_speeds(spark: SparkSession, history: str, output: str, since: date | None = None) -> None:
+    """Store a quantile sketch of each road's speeds for every day of the history.
+
+    With `since`, earlier day folders are not read and the sketches of earlier days stay as they are.
+    """
+    minutes = road_minutes(days_since(read_history(spark, history), since))
+    # A minute that was filed under a later day must not replace the sketch of its own.
+    layouts.speed_sketches(output).replace_partitions(days_since(daily_speed_sketches(minutes), since))

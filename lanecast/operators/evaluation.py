@@ -6,14 +6,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import bin_start, is_peak, parse_time
+from lanecast.functions.clock import bin_start, is_peak, parse_time, wall_clock
 from lanecast.functions.columns import lookup
 from lanecast.functions.numeric import NOISE, finite, share
+from lanecast.functions.traffic import is_congested
 from lanecast.operators.baseline import fallback_prediction
 from lanecast.operators.forecast import apply_model, model_inputs, model_speed, modellable, outlooks_at, predictions
-from lanecast.operators.history import restrict, road_minutes
+from lanecast.operators.history import restrict, restrict_days, road_minutes
 from lanecast.operators.quantiles import summarise_with_quantiles
+from lanecast.operators.relational import join_lookup
 from lanecast.operators.residual_models import fit_ar1, with_calibration
+from lanecast.operators.roads import free_flow_speeds
 from lanecast.operators.series import fill_gaps, observed_series
 from lanecast.settings import ForecastSettings
 from lanecast.sources.files import checkpointed
@@ -31,7 +34,8 @@ def _actual_speeds(history: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 def _actuals_after(history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
     horizon = timedelta(minutes=max((each.steps + 1) * each.minutes for each in settings.granularities))
-    return _actual_speeds(restrict(history, min(run_times), max(run_times) + horizon), settings)
+    window = min(run_times), max(run_times) + horizon
+    return _actual_speeds(restrict(restrict_days(history, *window, settings.dt_slack_days), *window), settings)
 
 
 def _mae(error: Column | str) -> Column:
@@ -113,6 +117,48 @@ def error_by_day_type(pairs: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def warning_skill(pairs: DataFrame, road_list: DataFrame) -> DataFrame:
+    """Forecasts read as congestion warnings: per horizon, the jams that they foresaw, missed and invented.
+
+    A small mean error can hide that every jam is missed, since roads flow most of the time. Roads without a listed
+    free-flow speed cannot be called jammed and are left out.
+    """
+    rated = join_lookup(pairs.where(F.isnotnull("error")), free_flow_speeds(road_list), "road_id", "inner")
+    warned, jammed = (is_congested(speed, "free_flow_speed") for speed in ("pred_speed", "actual_speed"))
+    return rated.groupBy("granularity", "horizon_minute").agg(
+        F.count("*").alias("pairs"),
+        F.count_if(warned & jammed).alias("hits"),
+        F.count_if(~warned & jammed).alias("misses"),
+        F.count_if(warned & ~jammed).alias("false_alarms"),
+        share(F.when(jammed, warned)).alias("hit_rate"),
+        share(F.when(warned, ~jammed)).alias("false_alarm_ratio"),
+    )
+
+
+def recalibrate_bands(pairs: DataFrame, cutoff: datetime, settings: ForecastSettings) -> DataFrame:
+    """Per kind of forecast and horizon, the `margin` by which both ends of the band should move outwards.
+
+    It is the quantile of how far speeds before the cutoff fell outside their band, negative if bands were too wide
+    (conformalised quantile regression; Romano, Patterson and Candès, 2019). Coverage with and without it is
+    measured on the bins from the cutoff on, which it has not seen.
+    """
+    keys = ["granularity", "fallback_used", "horizon_minute"]
+    actual, earlier = F.col("actual_speed"), F.col("predict_ts") < wall_clock(cutoff)
+    overshoot = F.greatest(F.col("lower_ci") - actual, actual - F.col("upper_ci")).alias("overshoot")
+    scored = checkpointed(pairs.where(F.isnotnull("in_band")).select(*keys, "predict_ts", "in_band", overshoot))
+
+    lower, upper = settings.band_quantiles
+    margins = summarise_with_quantiles(
+        scored.where(earlier), keys, [F.count("*").alias("earlier_pairs")], F.col("overshoot"), margin=upper - lower
+    )
+    later = join_lookup(scored.where(~earlier), margins, keys).fillna({"earlier_pairs": 0})
+    return later.groupBy(*margins.columns).agg(
+        F.count("*").alias("pairs"),
+        share("in_band").alias("coverage"),
+        share(F.col("overshoot") <= F.col("margin") + NOISE).alias("recalibrated_coverage"),
+    )
+
+
 def backtest(history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
     """Forecast afresh from each past run time and score each road and granularity over all runs."""
     steps = predictions(outlooks_at(history, run_times, settings), settings)

@@ -10,7 +10,7 @@ from lanecast.functions.clock import epoch_minute, from_epoch_minute, is_peak, w
 from lanecast.models.arima import ArimaOrder
 from lanecast.operators.baseline import blend, days_before
 from lanecast.operators.forecast import outlooks_at
-from lanecast.operators.history import restrict, typed_rows
+from lanecast.operators.history import restrict, restrict_days, typed_rows
 from lanecast.operators.relational import computed_once, greatest_row, join_lookup
 from lanecast.operators.residual_models import fit_arima
 from lanecast.operators.series import bins_in_days
@@ -46,7 +46,7 @@ def outlooks_with_inputs(
     known = weather.where(F.col("observed_ts").between(wall_clock(start), wall_clock(run_time)))
     rain = _rain_by_city(known, bin_of("observed_ts"), all_bins, run_bin, VALID_MINUTES // granularity.minutes)
     rest = _rest_days(calendar, all_bins, granularity.minutes, settings.peak_windows)
-    cities = _main_cities(restrict(history, start, run_time))
+    cities = _main_cities(restrict(restrict_days(history, start, run_time, settings.dt_slack_days), start, run_time))
 
     def departure(values: Column) -> Column:
         first = (bin_of("first_ts") - first_bin).cast("int")

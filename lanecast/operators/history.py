@@ -1,6 +1,6 @@
 """Typed, de-duplicated views of the appended minute history."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,17 @@ def restrict(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return history.where(F.col("minute_bucket").between(*(edge.isoformat(" ", "seconds") for edge in (start, end))))
 
 
-def restrict_days(history: DataFrame, start: datetime, end: datetime, slack_days: int) -> DataFrame:
-    """Skip the day folders that cannot hold the range, given that `dt` is never more than `slack_days` off."""
-    slack = timedelta(days=slack_days)
-    return history.where(F.col("dt").between(str((start - slack).date()), str((end + slack).date())))
+def restrict_days(rows: DataFrame, start: datetime, end: datetime, slack_days: int | None) -> DataFrame:
+    """Skip the day folders that cannot hold the range, if `dt` is known to be at most `slack_days` off."""
+    if slack_days is None:
+        return rows
+    first, last = F.date_sub(wall_clock(start), slack_days), F.date_add(wall_clock(end), slack_days)
+    return rows.where(F.col("dt").try_cast("date").between(first, last))
+
+
+def days_since(rows: DataFrame, since: date | None) -> DataFrame:
+    """Skip the day folders before that date, if one is given."""
+    return rows if since is None else rows.where(F.col("dt") >= since.isoformat())
 
 
 def rows_between(history: DataFrame, start: datetime, end: datetime) -> DataFrame:

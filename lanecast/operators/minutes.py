@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import parse_minute
+from lanecast.functions.numeric import NOISE, clip
 from lanecast.functions.text import parse_decimal
-from lanecast.functions.traffic import MEASURED
+from lanecast.functions.traffic import MEASURED, SPEED_MAX, SPEED_MIN
 from lanecast.operators.relational import greatest_row
 
 MINUTE_KEY = ("dt", "minute_bucket", "city", "district", "road_id", "road_name")
@@ -60,12 +61,35 @@ def has_minute_key() -> Column:
     return F.isnotnull("road_id") & parse_minute("minute_bucket").isNotNull()
 
 
-def final_values(history: DataFrame) -> DataFrame:
-    """Of the running values that were appended for a minute, the last one; `versions` counts them."""
+def final_values(history: DataFrame, *extras: Column) -> DataFrame:
+    """Of the running values that were appended for a minute, the last one.
+
+    `versions` counts them, and `extras` are further aggregates over them.
+    """
     rows = history.where(has_minute_key()).select(
         *MINUTE_KEY, *(parse_decimal(name).alias(name) for name in ("avg_speed", "free_flow_speed")), *COUNTS
     )
     rank = ["record_count", "avg_speed", "api_count", "estimated_count", "free_flow_speed"]
     # This aggregate sorts its input. Leading with a hash spares it from comparing six texts that all start alike.
     hashed = rows.withColumn("key_hash", F.xxhash64(*MINUTE_KEY))
-    return greatest_row(hashed, ["key_hash", *MINUTE_KEY], rank, F.count("*").alias("versions")).drop("key_hash")
+    last = greatest_row(hashed, ["key_hash", *MINUTE_KEY], rank, F.count("*").alias("versions"), *extras)
+    return last.drop("key_hash")
+
+
+def superseded_bias(history: DataFrame) -> DataFrame:
+    """Per road, how far superseded running values and repeats move its minute speeds, which compaction would undo.
+
+    Forecasts and reports average all rows of a minute. Readings of 10, 20 and 60 that were appended as the running
+    means 10, 15 and 30 thus count as 18.3 instead of 30, a bias of -11.7.
+    """
+    speed = clip("avg_speed", SPEED_MIN, SPEED_MAX)
+    keys = final_values(history, F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds"))
+    as_read = F.try_divide(F.sum("speed_sum"), F.sum("speeds"))
+    minutes = keys.groupBy("road_id", "minute_bucket").agg((as_read - F.avg(speed)).alias("bias")).dropna()
+    return minutes.groupBy("road_id").agg(
+        F.count("*").alias("minutes"),
+        F.count_if(F.abs("bias") > NOISE).alias("biased_minutes"),
+        F.avg("bias").alias("mean_bias"),
+        F.avg(F.abs("bias")).alias("mean_abs_bias"),
+        F.max(F.abs("bias")).alias("max_abs_bias"),
+    )

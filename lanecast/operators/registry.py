@@ -1,16 +1,16 @@
 """Stored residual models: a few coefficients per series, enough to forecast again without refitting."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import format_stamp
 from lanecast.functions.columns import lookup
-from lanecast.functions.numeric import is_finite
+from lanecast.functions.numeric import finite, is_finite
 from lanecast.functions.text import safe_name
-from lanecast.operators.forecast import apply_model, model_inputs, modellable
+from lanecast.operators.forecast import apply_model, model_inputs
 from lanecast.operators.relational import greatest_row
 from lanecast.operators.residual_models import coefficient_parts, fit_arima
 from lanecast.operators.series import fill_gaps
@@ -68,6 +68,26 @@ def replace_models(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return current.select(*fresh.columns, outcome.alias("outcome"))
 
 
+def coefficient_drift(models: DataFrame) -> DataFrame:
+    """Each model against the version before it: the most that any coefficient moved, and how its data changed.
+
+    A model that jumps between runs on much the same data is poorly identified, and its order too rich. Terms that
+    either version lacks or that are not finite are not compared.
+    """
+    versions = models.dropDuplicates([*MODEL_KEY, "model_version"])
+    figures = F.struct("model_version", "samples", "missing_rate", *TERMS)
+    # A series has one version per run, however many rows its road has.
+    paired = versions.withColumn("before", F.lag(figures).over(Window.partitionBy(*MODEL_KEY).orderBy("model_version")))
+    moves = (F.zip_with(name, f"before.{name}", lambda new, old: finite(F.abs(new - old))) for name in TERMS)
+    return paired.where(F.isnotnull("before")).select(
+        *MODEL_KEY,
+        "model_version",
+        F.col("before.model_version").alias("previous_version"),
+        F.array_max(F.concat(*moves)).alias("largest_move"),
+        *((F.col(name) - F.col(f"before.{name}")).alias(f"{name}_change") for name in ("samples", "missing_rate")),
+    )
+
+
 def usable_models(models: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Each series' latest undamaged model, as `model_version` and a `coefficients` vector.
 
@@ -86,19 +106,16 @@ def usable_models(models: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 
 def outlooks_from_models(series: DataFrame, models: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Outlooks of the observed series that have enough data and a usable stored model. Nothing is fitted."""
-    inputs = model_inputs(fill_gaps(modellable(series, settings)), settings)
+    """Outlooks of observed series under their stored models. Nothing is fitted: a series without one falls back."""
     # The series are partitioned by road; joining on the road alone leaves them where they are.
-    by_road = usable_models(models, settings).groupBy("road_id")
-    by_road = by_road.agg(
-        F.map_from_entries(F.collect_list(F.struct("granularity", F.struct("model_version", "coefficients")))).alias(
-            "stored"
-        )
-    )
-    matched = inputs.join(by_road, "road_id").withColumn("stored", F.col("stored")[F.col("granularity")])
+    entries = F.collect_list(F.struct("granularity", F.struct("model_version", "coefficients")))
+    by_road = usable_models(models, settings).groupBy("road_id").agg(F.map_from_entries(entries).alias("stored"))
+    own = F.try_element_at("stored", F.col("granularity"))
+    inputs = model_inputs(fill_gaps(series), settings).join(by_road, "road_id", "left")
     outlooks = apply_model(
-        matched.where(F.isnotnull("stored")),
+        inputs.withColumn("residuals", F.when(own.isNotNull(), F.col("residuals"))),
         settings,
-        lambda rows, chosen: fit_arima(rows, chosen, coefficients=F.col("stored.coefficients")),
+        partial(fit_arima, coefficients=own["coefficients"]),
     )
-    return outlooks.where(F.isnull("fallback_reason")).select("*", "stored.model_version").drop("stored")
+    reason = F.coalesce("fallback_reason", F.when(own.isNull(), "no_model"))
+    return outlooks.withColumns({"fallback_reason": reason, "model_version": own["model_version"]}).drop("stored")

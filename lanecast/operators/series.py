@@ -26,7 +26,7 @@ from lanecast.functions import arrays
 from lanecast.functions.clock import MINUTES_PER_DAY, epoch_minute, from_epoch_minute, plus_minutes, wall_clock
 from lanecast.functions.columns import let, lookup
 from lanecast.functions.numeric import clip
-from lanecast.operators.history import rows_between
+from lanecast.operators.history import restrict_days, rows_between
 from lanecast.operators.relational import computed_once
 from lanecast.settings import ForecastSettings
 
@@ -60,7 +60,8 @@ def minute_values(rows: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 def observed_series(history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
     """The series frame that runs at these times see. All runs and granularities share one pass over the history."""
-    rows = rows_between(history, settings.history_start(min(run_times)), max(run_times))
+    window = settings.history_start(min(run_times)), max(run_times)
+    rows = rows_between(restrict_days(history, *window, settings.dt_slack_days), *window)
     grids = [
         F.struct(wall_clock(run_time), wall_clock(settings.history_start(run_time)), F.lit(granularity.minutes))
         for run_time in sorted(set(run_times))

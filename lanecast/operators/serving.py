@@ -38,7 +38,8 @@ def quarter_forecasts(issued: DataFrame) -> DataFrame:
     )
 
 
-def _forecasts_between(issued: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def forecasts_between(issued: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The `quarter_forecasts` from `start` to `end`, both included."""
     return quarter_forecasts(issued.where(F.col("predict_time").between(str(start), str(end))))
 
 
@@ -50,7 +51,7 @@ def map_snapshot(
     latest = recent.groupBy("road_id").agg(F.max("ts").alias("observed_ts"), F.max_by("speed", "ts").alias("speed"))
     current = with_congestion(latest, road_list).select(*latest.columns, "congestion_index")
     upcoming = _quarter_of(now) + _QUARTER
-    forecasts = _forecasts_between(issued, upcoming, upcoming).drop("ts", "fallback_used")
+    forecasts = forecasts_between(issued, upcoming, upcoming).drop("ts", "fallback_used")
     return located_roads(road_list).join(current, "road_id", "left").join(forecasts, "road_id", "left")
 
 
@@ -59,4 +60,4 @@ def trend_feed(history: DataFrame, issued: DataFrame, now: datetime, back: timed
     start, end = _quarter_of(now - back), _quarter_of(now) + QUARTER_HOUR.steps * _QUARTER
     observed = quarter_speeds(road_minutes(restrict(history, start, now)))
     observed = observed.select("road_id", "ts", F.col("speed").alias("observed_speed"))
-    return observed.join(_forecasts_between(issued, start, end), ["road_id", "ts"], "full")
+    return observed.join(forecasts_between(issued, start, end), ["road_id", "ts"], "full")

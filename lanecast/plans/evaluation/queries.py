@@ -1,6 +1,6 @@
 """Forecasts against later observations, and checks of the baseline and the gap filling."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +42,21 @@ def forecast_error_by_day_type(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.error_by_day_type(forecast_vs_actual(spark, tables), inputs.calendar(spark, tables))
 
 
+def congestion_warning_skill(spark: SparkSession, tables: str) -> DataFrame:
+    """How many jams the issued forecasts foresaw, missed and invented at each horizon."""
+    return evaluation.warning_skill(forecast_vs_actual(spark, tables), inputs.road_list(spark, tables))
+
+
+def band_recalibration(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """How much wider or narrower the bands should be, learnt from earlier days and checked on the last one."""
+    cutoff = run_time - timedelta(days=1)
+    return evaluation.recalibrate_bands(forecast_vs_actual(spark, tables), cutoff, DEFAULT_SETTINGS)
+
+
 def rolling_backtest(spark: SparkSession, tables: str, run_times: tuple[datetime, ...] = BACKTEST_TIMES) -> DataFrame:
     """Each road's error and fallback rate over autoregressive 15-minute forecasts from several past run times."""
     output, settings = workspace(spark, "backtest"), QUARTER_HOUR_SETTINGS.with_order(AR1)
-    run_backtest(spark, inputs.path(tables, "speed_history"), output, run_times, settings)
+    run_backtest(spark, inputs.path(spark, tables, "speed_history"), output, run_times, settings)
     return layouts.backtest_report(output).read(spark).drop("granularity")
 
 

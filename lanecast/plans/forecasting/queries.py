@@ -28,7 +28,7 @@ _BAND = ("pred_speed", "lower_ci", "upper_ci")
 
 def _run(spark: SparkSession, tables: str, run_times: tuple[datetime, ...], settings: ForecastSettings) -> DataFrame:
     root = workspace(spark, "forecast")
-    history, road_list = inputs.path(tables, "speed_history"), inputs.path(tables, "road_list")
+    history, road_list = inputs.path(spark, tables, "speed_history"), inputs.path(spark, tables, "road_list")
     run_forecast(spark, history, road_list, f"{root}/forecasts", f"{root}/models", run_times, settings)
     return layouts.forecast_log(f"{root}/forecasts").read(spark)
 
@@ -64,7 +64,7 @@ def forecast_warnings(spark: SparkSession, tables: str, run_time: datetime = RUN
 def responses_to_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole chain from landed traffic responses through events and minute averages to forecasts."""
     root = workspace(spark, "chain")
-    landed, road_list = inputs.path(tables, "traffic_responses"), inputs.path(tables, "road_list")
+    landed, road_list = inputs.path(spark, tables, "traffic_responses"), inputs.path(spark, tables, "road_list")
     run_chain(spark, landed, road_list, root, [run_time], AR1_SETTINGS)
     return layouts.forecast_log(f"{root}/forecasts").read(spark).drop("run")
 
@@ -186,12 +186,17 @@ def _saved_models(spark: SparkSession, tables: str) -> DataFrame:
 
 def saved_model_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Forecasts from the current history and each series' latest undamaged stored model, without refitting."""
-    series = inputs.series(spark, tables, run_time)
+    series = forecast.modellable(inputs.series(spark, tables, run_time), DEFAULT_SETTINGS)
     outlooks = registry.outlooks_from_models(series, _saved_models(spark, tables), DEFAULT_SETTINGS)
-    steps = forecast.predictions(outlooks, DEFAULT_SETTINGS)
+    steps = forecast.predictions(outlooks.where(F.isnull("fallback_reason")), DEFAULT_SETTINGS)
     return steps.select(*_STEP, "model_version", "residual_forecast", "bias", *_BAND)
 
 
+def model_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each stored model's coefficients moved from the version before, to find unstable fits."""
+    return registry.coefficient_drift(_saved_models(spark, tables))
+
+
 def model_registry_upsert(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The registry of current models after a run's fresh fits have replaced or joined the stored ones."""
     output = workspace(spark, "registry")

@@ -8,6 +8,7 @@ from lanecast.jobs.audit import audit_sinks
 from lanecast.operators import feed_health
 from lanecast.operators.events import readings
 from lanecast.operators.history import rows_between
+from lanecast.operators.minutes import superseded_bias
 from lanecast.operators.responses import polling_report
 from lanecast.operators.roads import list_problems
 from lanecast.plans import inputs
@@ -58,6 +59,11 @@ def stuck_speed_runs(spark: SparkSession, tables: str) -> DataFrame:
     return feed_health.frozen_runs(inputs.minutes(spark, tables))
 
 
+def running_value_bias(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the superseded rows of the appended history distort each road's speeds: what compaction would gain."""
+    return superseded_bias(inputs.history(spark, tables))
+
+
 def topic_lag_report(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly volume and arrival delay of both topics, to check the feed and size a lateness limit."""
     topics = {"traffic": inputs.traffic_topic(tables), "weather": inputs.weather_topic(tables)}

@@ -24,7 +24,7 @@ def minute_speed_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 def _compacted(spark: SparkSession, tables: str) -> str:
     root = workspace(spark, "compaction")
-    compact_history(spark, inputs.path(tables, "speed_history"), f"{root}/minutes", f"{root}/rejected")
+    compact_history(spark, inputs.path(spark, tables, "speed_history"), f"{root}/minutes", f"{root}/rejected")
     return f"{root}/minutes"
 
 

@@ -37,7 +37,7 @@ def collect_traffic_events(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the traffic responses as events with road metadata, and read the messages back."""
     root = workspace(spark, "collect-traffic")
     topic, run = MessageFolder(f"{root}/events"), StreamRun(f"{root}/checkpoint")
-    landed, road_list = inputs.path(tables, "traffic_responses"), inputs.path(tables, "road_list")
+    landed, road_list = inputs.path(spark, tables, "traffic_responses"), inputs.path(spark, tables, "road_list")
     collect_traffic(spark, landed, road_list, topic, f"{root}/unreadable", run)
     fields = flat_fields(TRAFFIC_EVENT)
     return events.parse_events(topic.retained(spark), TRAFFIC_EVENT, fields).select(*fields)
@@ -47,14 +47,15 @@ def collect_weather_events(spark: SparkSession, tables: str) -> DataFrame:
     """Publish one weather response per site and ten minutes, and list the published events."""
     root = workspace(spark, "collect-weather")
     topic, run = MessageFolder(f"{root}/events"), StreamRun(f"{root}/checkpoint")
-    collect_weather(spark, inputs.path(tables, "weather_responses"), f"{root}/kept", topic, f"{root}/unreadable", run)
+    landed = inputs.path(spark, tables, "weather_responses")
+    collect_weather(spark, landed, f"{root}/kept", topic, f"{root}/unreadable", run)
     return layouts.kept_weather(f"{root}/kept").read(spark).drop("raw_json")
 
 
 def raw_response_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Archive every response body under a safe name, and list what the archive holds."""
     output = workspace(spark, "archive")
-    sources = (inputs.path(tables, name) for name in ("traffic_responses", "weather_responses", "road_list"))
+    sources = (inputs.path(spark, tables, name) for name in ("traffic_responses", "weather_responses", "road_list"))
     archive_responses(spark, *sources, output)
     return responses.archive_listing(layouts.response_archive(output).read(spark))
 

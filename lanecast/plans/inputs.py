@@ -1,4 +1,4 @@
-"""The input tables of the named queries: one Parquet file or folder each, side by side in a `tables` folder."""
+"""The input tables of the named queries: one file or folder each, side by side in a `tables` folder."""
 
 from datetime import datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanecast.operators.history import road_minutes, with_congestion
 from lanecast.operators.series import observed_series
 from lanecast.settings import DEFAULT_SETTINGS, MINUTE, QUARTER_HOUR, ForecastSettings
+from lanecast.sources import files
 from lanecast.sources.inputs import read_calendar, read_forecasts, read_history, read_road_list
 from lanecast.sources.topics import MessageTable
 
@@ -17,36 +18,38 @@ QUARTER_HOUR_SETTINGS = DEFAULT_SETTINGS.only(QUARTER_HOUR)
 MINUTE_SETTINGS = DEFAULT_SETTINGS.only(MINUTE)
 
 
-def path(tables: str, name: str) -> str:
-    return f"{tables}/{name}.parquet"
+def path(spark: SparkSession, tables: str, name: str) -> str:
+    """Where a table lies: the first of `NAME.parquet`, `NAME.csv` and `NAME` that exists."""
+    candidates = [f"{tables}/{name}{ending}" for ending in (".parquet", ".csv", "")]
+    return next((each for each in candidates if files.exists(spark, each)), candidates[0])
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.parquet(path(tables, name))
+    return spark.read.parquet(path(spark, tables, name))
 
 
 def road_list(spark: SparkSession, tables: str) -> DataFrame:
-    return read_road_list(spark, path(tables, "road_list"))
+    return read_road_list(spark, path(spark, tables, "road_list"))
 
 
 def history(spark: SparkSession, tables: str) -> DataFrame:
-    return read_history(spark, path(tables, "speed_history"))
+    return read_history(spark, path(spark, tables, "speed_history"))
 
 
 def issued_forecasts(spark: SparkSession, tables: str) -> DataFrame:
-    return read_forecasts(spark, path(tables, "issued_forecasts"))
+    return read_forecasts(spark, path(spark, tables, "issued_forecasts"))
 
 
 def calendar(spark: SparkSession, tables: str) -> DataFrame:
-    return read_calendar(spark, path(tables, "calendar_days"))
+    return read_calendar(spark, path(spark, tables, "calendar_days"))
 
 
 def traffic_topic(tables: str) -> MessageTable:
-    return MessageTable(path(tables, "traffic_messages"))
+    return MessageTable(f"{tables}/traffic_messages.parquet")
 
 
 def weather_topic(tables: str) -> MessageTable:
-    return MessageTable(path(tables, "weather_messages"))
+    return MessageTable(f"{tables}/weather_messages.parquet")
 
 
 def minutes(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,12 +20,12 @@ def road_profile_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 def pooled_speed_model(spark: SparkSession, tables: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Speed an hour ahead, predicted by one model for all roads from recent speeds, weather and calendar."""
-    history, calendar = (inputs.path(tables, name) for name in ("speed_history", "calendar_days"))
+    history, calendar = (inputs.path(spark, tables, name) for name in ("speed_history", "calendar_days"))
     models = workspace(spark, "speed-models")
     return run_speed_model(spark, history, inputs.weather_topic(tables), calendar, models, cutoff)
 
 
 def congestion_onset_model(spark: SparkSession, tables: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The probability that a road which is flowing now will be jammed in half an hour."""
-    sources = (inputs.path(tables, name) for name in ("speed_history", "road_list", "calendar_days"))
+    sources = (inputs.path(spark, tables, name) for name in ("speed_history", "road_list", "calendar_days"))
     return run_onset_model(spark, *sources, workspace(spark, "onset-models"), cutoff)

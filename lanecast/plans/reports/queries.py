@@ -20,7 +20,7 @@ from lanecast.sources.files import workspace
 def latest_forecast_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The forecast log folded into a serving table with the freshest forecast for each road and bin."""
     output = workspace(spark, "latest-forecasts")
-    serve_forecasts(spark, inputs.path(tables, "issued_forecasts"), output)
+    serve_forecasts(spark, inputs.path(spark, tables, "issued_forecasts"), output)
     return as_logged(layouts.latest_forecasts(output).read(spark))
 
 
@@ -100,7 +100,7 @@ def congestion_clusters(spark: SparkSession, tables: str) -> DataFrame:
 def approx_speed_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each road's low, median and free-flow speed over the whole history, from stored daily sketches."""
     output = workspace(spark, "speed-sketches")
-    sketch_speeds(spark, inputs.path(tables, "speed_history"), output)
+    sketch_speeds(spark, inputs.path(spark, tables, "speed_history"), output)
     return sketches.speed_quantiles(layouts.speed_sketches(output).read(spark))
 
 

@@ -61,7 +61,7 @@ def weather_thinning_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def live_road_state_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The current speed and congestion index of every road."""
-    sources = traffic_topic(tables), inputs.path(tables, "road_list")
+    sources = traffic_topic(tables), inputs.path(spark, tables, "road_list")
     return _drained(spark, monitors.track_road_states, layouts.road_states, *sources).drop("shard")
 
 
@@ -83,12 +83,12 @@ def traffic_weather_join_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_monitor_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Live quarter-hour speeds against the issued forecasts, flagging roads that leave their band."""
-    sources = traffic_topic(tables), inputs.path(tables, "issued_forecasts")
+    sources = traffic_topic(tables), inputs.path(spark, tables, "issued_forecasts")
     checks = _drained(spark, monitors.check_forecasts, layouts.forecast_checks, *sources)
     return checks.select("road_id", "ts", "readings", "live_speed", "pred_speed", "error", "verdict")
 
 
 def continuous_forecast_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each reporting road's latest 1-minute forecast, refreshed by every batch and refitted once an hour."""
-    sources = traffic_topic(tables), inputs.path(tables, "speed_history"), inputs.path(tables, "road_list")
+    sources = traffic_topic(tables), *(inputs.path(spark, tables, name) for name in ("speed_history", "road_list"))
     return _drained(spark, forecasts.refresh_forecasts, layouts.live_forecasts, *sources).drop("shard")

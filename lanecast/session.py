@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording a Python call site for every column expression dominates the time to build a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep generated code across micro-batches and jobs. With a class loader per session, each stream compiles anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _CHANGING_SETTINGS = threading.RLock()

@@ -53,6 +53,8 @@ class ForecastSettings:
         estimator: `least_squares` (conditional, coefficients within ±0.98) or `likelihood` (exact, unconstrained).
         align_to_run_time: Whether the model of a series that ended before the run time first forecasts across that
             gap. By default its first step is applied to the first bin after the run time, however late that is.
+        dt_slack_days: If the history's `dt` is known to be at most this far from the date of its minute, day
+            folders outside the window are not read. By default only the minute decides.
     """
 
     granularities: tuple[Granularity, ...] = (QUARTER_HOUR, MINUTE)
@@ -68,6 +70,7 @@ class ForecastSettings:
     peak_windows: str = PEAK_WINDOWS
     estimator: str = "least_squares"
     align_to_run_time: bool = False
+    dt_slack_days: int | None = None
 
     def __post_init__(self):
         if self.estimator not in ESTIMATORS:

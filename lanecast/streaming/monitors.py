@@ -1,25 +1,25 @@
 """Tables that show the network as it is now, kept current from the traffic topic."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import bin_start, format_date, format_time
+from lanecast.functions.clock import bin_start, format_date, format_time, wall_clock
 from lanecast.functions.numeric import NOISE, finite
 from lanecast.operators.events import readings
-from lanecast.operators.history import with_congestion
+from lanecast.operators.history import restrict_days, with_congestion
 from lanecast.operators.relational import greatest_row
-from lanecast.operators.serving import quarter_forecasts
+from lanecast.operators.serving import forecasts_between
 from lanecast.sources import layouts
 from lanecast.sources.inputs import read_forecasts, read_road_list
 from lanecast.sources.topics import Topic
 from lanecast.streaming.runner import BatchReport, StreamRun, run_streams, upsert_writer
 
 
-def _pooled(rows: DataFrame, speed: str) -> DataFrame:
-    """Combine mean speeds by their numbers of `readings`, grouping by all other columns."""
-    weighted = F.sum(F.col(speed) * F.col("readings")) / F.sum("readings")
-    keys = rows.drop("readings", speed).columns
-    return rows.groupBy(*keys).agg(F.sum("readings").alias("readings"), weighted.alias(speed))
+def _pooled(speed: str) -> Column:
+    """Aggregate: the mean of mean speeds, weighted by their numbers of `readings`."""
+    return F.sum(F.col(speed) * F.col("readings")) / F.sum("readings")
 
 
 def track_road_states(
@@ -28,7 +28,8 @@ def track_road_states(
     """Keep each road's latest speed and congestion index in a table. Readings stamped in the future are ignored."""
 
     def latest(polls: DataFrame) -> DataFrame:
-        newest = greatest_row(_pooled(polls, "speed"), ["road_id"], ["collect_ts"])
+        totals = F.sum("readings").alias("readings"), _pooled("speed").alias("speed")
+        newest = greatest_row(polls.groupBy("road_id", "collect_ts").agg(*totals), ["road_id"], ["collect_ts"])
         return newest.withColumn("shard", layouts.road_shard())
 
     def summarise(batch: DataFrame) -> DataFrame:
@@ -54,21 +55,28 @@ def _verdict() -> Column:
 
 
 def check_forecasts(
-    spark: SparkSession, topic: Topic, forecasts: str, output: str, run: StreamRun
+    spark: SparkSession, topic: Topic, forecasts: str, output: str, run: StreamRun, dt_slack_days: int | None = None
 ) -> list[BatchReport]:
-    """Keep a table that compares each forecast quarter-hour with the live speed and says if it left the band."""
+    """Keep a table that compares each forecast quarter-hour with the live speed and says if it left the band.
+
+    The forecast log may grow while the job runs; a quarter-hour is judged by the forecast that was freshest at its
+    latest reading. Give `dt_slack_days`, 0 for a log that the forecast jobs wrote, to read only a batch's own days.
+    """
 
     def summarise(batch: DataFrame) -> DataFrame:
         live = batch.groupBy("road_id", bin_start("collect_ts", 15).alias("ts")).agg(
             F.count("*").alias("readings"), F.avg("final_speed").alias("live_speed")
         )
-        span = live.agg(F.array(format_time(F.min("ts")), format_time(F.max("ts")))).first()[0]
-        issued = read_forecasts(batch.sparkSession, forecasts).where(F.col("predict_time").between(*span))
-        matched = live.join(quarter_forecasts(issued).drop("fallback_used"), ["road_id", "ts"])
+        first, last = live.agg(*(F.greatest(edge("ts"), wall_clock(datetime.min)) for edge in (F.min, F.max))).first()
+        issued = restrict_days(read_forecasts(batch.sparkSession, forecasts), first, last, dt_slack_days)
+        matched = live.join(forecasts_between(issued, first, last).drop("fallback_used"), ["road_id", "ts"])
         return matched.withColumns({"dt": format_date("ts"), "hour": format_time("ts").substr(12, 2)})
 
     def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        pooled = _pooled(stored.select(*fresh.columns).unionByName(fresh), "live_speed")
+        both = stored.select(*fresh.columns, F.lit(False).alias("is_fresh")).union(fresh.select("*", F.lit(True)))
+        totals = F.sum("readings").alias("all_readings"), _pooled("live_speed").alias("pooled_speed")
+        pooled = greatest_row(both, ["road_id", "ts"], ["is_fresh"], *totals)
+        pooled = pooled.withColumns({"readings": F.col("all_readings"), "live_speed": F.col("pooled_speed")})
         return pooled.withColumns({"error": F.col("pred_speed") - F.col("live_speed"), "verdict": _verdict()})
 
     stream = readings(topic.stream(spark))

@@ -85,3 +85,10 @@ def history_row(road_id: str | None, ts: datetime, speed, **fields) -> dict:
     text = None if speed is None else str(speed)
     keys = {"road_id": road_id, "minute_bucket": f"{ts:%Y-%m-%d %H:%M:%S}", "dt": f"{ts:%Y-%m-%d}"}
     return keys | {"avg_speed": text, "record_count": 1, "api_count": 1, "estimated_count": 0} | fields
+
+
+def forecast_row(ts: datetime, speed: float, **fields) -> dict:
+    """An issued forecast for the quarter-hour at `ts`, with a band of 5 km/h to either side."""
+    keys = {"road_id": "r1", "granularity": "15m", "predict_time": str(ts), "dt": f"{ts:%Y-%m-%d}"}
+    run = {"horizon_minute": 30, "model_version": "1", "fallback_used": False}
+    return keys | run | {"pred_speed": speed, "lower_ci": speed - 5, "upper_ci": speed + 5} | fields

@@ -15,6 +15,7 @@ def spark():
         # Tests run many tiny jobs, for which quick compilation and cheap process starts matter most.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+            " -XX:+UseParallelGC"
         ),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

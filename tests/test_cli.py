@@ -2,7 +2,7 @@
 
 import inspect
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -11,7 +11,7 @@ from lanecast.models.arima import ArimaOrder
 from lanecast.settings import DEFAULT_SETTINGS
 from lanecast.sources.topics import KafkaTopic
 from lanecast.streaming.runner import StreamRun
-from tests.builders import T0, event
+from tests.builders import T0, event, rows_of
 
 FORECAST = ["forecast", "--history", "h", "--road-list", "r", "--output", "o", "--models", "m"]
 
@@ -36,10 +36,14 @@ def test_forecast_options():
     options = ["--now", "2025-10-22 08:30:00", "--order-15m=2,0,1", "--steps-1m=0", "--peak-windows=06:00-10:00"]
     given = arguments(*FORECAST, *options, "--dt-slack-days", "1", "--align-to-run-time")
     (granularity,) = given["settings"].granularities_at(T0)
-    assert (given["run_times"], given["dt_slack_days"]) == ([datetime(2025, 10, 22, 8, 30)], 1)
+    assert (given["run_times"], given["settings"].dt_slack_days) == ([datetime(2025, 10, 22, 8, 30)], 1)
     assert granularity.order == ArimaOrder(2, 0, 1) and given["settings"].align_to_run_time
 
 
+def test_upkeep_can_start_from_a_date():
+    assert arguments("sketch-speeds", "--history=h", "--output=o", "--since=2025-10-21")["since"] == date(2025, 10, 21)
+
+
 def test_stream_options():
     options = ["--topic", "kafka://host:9092/traffic", "--output", "o", "--checkpoint", "c", "--every-seconds", "60"]
     assert arguments("minute-speeds", *options, "--batch-limit", "500") == {
@@ -73,3 +77,15 @@ def test_a_named_query_can_be_written(spark, tables, tmp_path):
     assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()
     with pytest.raises(SystemExit, match="Unknown query"):
         cli.main(["query", "--name=nothing", f"--tables={tables}"])
+
+
+def test_a_named_query_reads_csv_folders_at_a_given_time(spark, tmp_path):
+    (tmp_path / "speed_history/dt=2030-01-01").mkdir(parents=True)
+    lines = ["road_id,minute_bucket,avg_speed", "002,2030-01-01 07:00:00,40", "002,2030-01-01 09:00:00,50"]
+    (tmp_path / "speed_history/dt=2030-01-01/part.csv").write_text("\n".join(lines))
+    (tmp_path / "road_list.csv").write_text("road_id\n002\n")
+    options = f"--tables={tmp_path}", f"--output={tmp_path}/out", "--now=2030-01-01 08:30:00"
+    assert cli.main(["query", "--name=road_coverage_audit", *options]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "road_id", "lag_minutes", "status") == [("002", 90, "stale")]
+    with pytest.raises(SystemExit, match="takes no run time"):
+        cli.main(["query", "--name=active_roads", *options])

@@ -10,16 +10,24 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lanecast.jobs.forecast import as_logged, forecast_from_models, promote_models, run_forecast, serve_forecasts
+from lanecast.jobs.forecast import (
+    as_logged,
+    forecast_from_models,
+    forecast_with_weather,
+    promote_models,
+    run_forecast,
+    serve_forecasts,
+)
 from lanecast.models.arima import ArimaOrder
 from lanecast.operators import baseline, forecast
 from lanecast.operators.residual_models import fit_ar1, fit_arima
 from lanecast.operators.series import fill_gaps, filled_bins, observed_series, with_spread
 from lanecast.settings import AR1, AR1_SETTINGS, DEFAULT_SETTINGS, MINUTE, QUARTER_HOUR, ForecastSettings, Granularity
 from lanecast.sources import layouts
-from lanecast.sources.inputs import HISTORY, ROAD_LIST
+from lanecast.sources.inputs import CALENDAR, FORECAST, HISTORY, ROAD_LIST
+from lanecast.sources.topics import MessageTable
 from tests import brute_force
-from tests.builders import frame, history_row, rows_of, write_table
+from tests.builders import MESSAGES, event, forecast_row, frame, history_row, rows_of, write_table
 from tests.comparison import assert_same_rows, stated_result
 
 NOW = datetime(2026, 4, 17, 8, 30)
@@ -156,7 +164,7 @@ def test_a_run_from_csv_to_csv(spark, tmp_path):
     settings = ForecastSettings(granularities, history_days=14, min_samples=20, max_missing_rate=0.9).with_order(AR1)
     locations = [f"{tmp_path}/{name}" for name in ("history", "roads.csv", "out", "models")]
 
-    (summary,) = run_forecast(spark, *locations, [NOW], settings, f"{tmp_path}/warnings", dt_slack_days=0)
+    (summary,) = run_forecast(spark, *locations, [NOW], replace(settings, dt_slack_days=0), f"{tmp_path}/warnings")
 
     assert (summary.rows_written, summary.roads_total, summary.roads_success, summary.roads_fallback) == (18, 2, 2, 1)
     assert summary.first_warnings == ["001:15m", "001:1m"]
@@ -205,6 +213,34 @@ def test_stored_models_give_the_same_forecast_and_can_be_promoted(spark, tmp_pat
         current = layouts.model_registry(registry).read(spark).select("road_id", F.size("ar"), "outcome")
         assert rows_of(current) == [("r1", 2, outcome), ("r2", 2, outcome)]
 
+    newcomers = minutes_ending(NOW, [30] * 100, "new") + minutes_ending(NOW, [30], "thin")
+    frame(spark, HISTORY, newcomers).write.parquet(history, mode="append")
+    forecast_from_models(spark, history, roads, f"{tmp_path}/all", registry, [NOW], settings, f"{tmp_path}/warnings")
+    versions = layouts.forecast_log(f"{tmp_path}/all").read(spark).groupBy("model_version").agg(F.count("pred_speed"))
+    assert rows_of(versions) == [("20260417083000", 60), ("fallback", 60)]
+    warnings = layouts.forecast_warnings(f"{tmp_path}/warnings").read(spark)
+    assert rows_of(warnings, "road_id", "fallback_reason") == [("new", "no_model"), ("thin", "few_samples")]
+
+
+def test_a_run_with_weather_expects_a_wet_road_to_stay_slow(spark, tmp_path):
+    rain = np.repeat([0, 4, 0, 0, 4], 60)
+    speeds = 50 - 3 * rain + 0.1 * brute_force.simulate(AR1, [0.5], len(rain))
+    rows = minutes_ending(NOW, speeds, city="Elm")
+    times = (datetime.fromisoformat(row["minute_bucket"]) for row in rows)
+    reports = [(n, ts, event(ts, precipitation_1h=float(rain[n]))) for n, ts in enumerate(times)]
+    (summary,) = forecast_with_weather(
+        spark,
+        write_table(tmp_path / "history.parquet", HISTORY, rows),
+        f"{tmp_path}/none.csv",
+        MessageTable(write_table(tmp_path / "weather.parquet", MESSAGES, reports)),
+        write_table(tmp_path / "calendar.parquet", CALENDAR, []),
+        f"{tmp_path}/out",
+        [NOW],
+    )
+    assert (summary.rows_written, summary.first_warnings) == (38, ["r1:15m"])
+    by_minute = layouts.forecast_log(f"{tmp_path}/out").read(spark).where("granularity = '1m'")
+    assert [step.pred_speed for step in by_minute.collect()] == pytest.approx([38] * 30, abs=1)
+
 
 def test_the_serving_table_does_not_depend_on_how_runs_are_applied(spark, awkward_tables, tmp_path):
     issued = spark.read.parquet(f"{awkward_tables}/issued_forecasts.parquet")
@@ -214,3 +250,11 @@ def test_the_serving_table_does_not_depend_on_how_runs_are_applied(spark, awkwar
         serve_forecasts(spark, f"{tmp_path}/{horizon}", f"{tmp_path}/served")
     served = as_logged(layouts.latest_forecasts(f"{tmp_path}/served").read(spark))
     assert_same_rows(served.toArrow(), stated_result("latest_forecast_upsert", awkward_tables))
+
+
+def test_serving_from_a_date_leaves_earlier_days_alone(spark, tmp_path):
+    for speed, since in ((40, None), (50, NOW.date())):
+        issued = [forecast_row(NOW - timedelta(days=back), speed) for back in (0, 1)]
+        serve_forecasts(spark, write_table(tmp_path / f"{speed}.parquet", FORECAST, issued), f"{tmp_path}/out", since)
+    served = layouts.latest_forecasts(f"{tmp_path}/out").read(spark)
+    assert rows_of(served, "dt", "pred_speed") == [("2026-04-16", 40), ("2026-04-17", 50)]

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from lanecast.jobs.archive import archive_files, archive_responses, archived_responses, quarantine_messages
-from lanecast.jobs.minute_table import backfill_minutes, compact_history, merge_backlog
+from lanecast.jobs.minute_table import backfill_minutes, compact_history, merge_backlog, sketch_speeds
 from lanecast.operators.events import assess
 from lanecast.operators.responses import flatten_traffic
 from lanecast.sources import layouts
@@ -179,6 +179,20 @@ def test_compaction_sets_bad_rows_aside_and_can_be_repeated(spark, tmp_path, com
     assert rows_of(layouts.rejected_history(f"{tmp_path}/rejected").read(spark), "road_id") == [(None,)]
 
 
+def test_upkeep_from_a_date_leaves_earlier_days_alone(spark, tmp_path, compacted):
+    sketches = layouts.speed_sketches(f"{tmp_path}/sketches")
+    sketch_speeds(spark, f"{tmp_path}/history.parquet", sketches.path)
+    misfiled = [history_row(road, at(-DAY), 9, dt=str(T0.date())) for road in ("r2", "r3")]
+    rows = [history_row("r1", T0, 70), history_row("r1", at(-DAY), 80), *misfiled]
+    newer = write_table(tmp_path / "newer.parquet", HISTORY, rows)
+
+    compact_history(spark, newer, compacted.path, f"{tmp_path}/rejected", since=T0.date())
+    sketch_speeds(spark, newer, sketches.path, since=T0.date())
+    assert rows_of(compacted.read(spark), "road_id", "avg_speed") == [("r1", 55), ("r1", 70), ("r2", 9), ("r3", 9)]
+    sketched = rows_of(sketches.read(spark), "dt", "road_id", "minutes")
+    assert sketched == [("2025-10-19", "r1", 1), ("2025-10-20", "r1", 1)]
+
+
 def test_a_backlog_is_merged_once(spark, compacted, backlog):
     for _ in range(2):
         merge_backlog(spark, backlog, compacted.path)

@@ -1,13 +1,18 @@
 """The properties of the physical plans that let them scale."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from lanecast.operators.forecast import outlooks_at
 from lanecast.operators.relational import join_lookup
+from lanecast.operators.series import observed_series
 from lanecast.plans import inputs, named_queries
 from lanecast.session import temporary_defaults
 from lanecast.settings import AR1_SETTINGS, DEFAULT_SETTINGS
+from lanecast.sources.inputs import HISTORY, read_history
+from tests.builders import T0, frame, history_row, rows_of
 
 
 @pytest.fixture
@@ -28,6 +33,16 @@ def test_a_forecast_is_one_filtered_scan_and_two_shuffles(spark, tables, plan_of
     assert "district" not in plan and "partial_avg" in plan
 
 
+def test_day_folders_outside_the_window_are_not_opened(spark, tmp_path):
+    frame(spark, HISTORY, [history_row("r1", T0, 40)]).write.parquet(f"{tmp_path}/history", partitionBy="dt")
+    # A made-up unreadable file, which fails any scan that touches it.
+    (tmp_path / "history/dt=2025-10-22").mkdir()
+    (tmp_path / "history/dt=2025-10-22/part.parquet").write_text("not parquet")
+    settings = replace(DEFAULT_SETTINGS, dt_slack_days=1)
+    series = observed_series(read_history(spark, f"{tmp_path}/history"), [T0], settings)
+    assert rows_of(series, "granularity", "samples") == [("15m", 1), ("1m", 1)]
+
+
 @pytest.mark.parametrize("name", ["speed_readings", "bottleneck_sections", "weather_observations"])
 def test_a_payload_is_parsed_once_and_only_for_the_fields_needed(spark, tables, plan_of, name):
     plan = plan_of(named_queries()[name](spark, tables))

@@ -16,12 +16,24 @@ from lanecast.operators.forecast import outlooks_at, predictions
 from lanecast.plans.health.queries import sink_audit
 from lanecast.settings import AR1, AR1_SETTINGS, DEFAULT_SETTINGS, MINUTE
 from lanecast.sources import layouts
-from lanecast.sources.inputs import HISTORY
+from lanecast.sources.inputs import FORECAST, HISTORY
 from lanecast.sources.topics import MessageTable
 from lanecast.streaming import alerts, dedup, detail, forecasts, monitors, speeds, thinning, weather_join
 from lanecast.streaming.runner import StreamRun
 from tests import brute_force
-from tests.builders import MESSAGES, T0, arrow_table, at, deliver, frame, history_row, message, rows_of, write_table
+from tests.builders import (
+    MESSAGES,
+    T0,
+    arrow_table,
+    at,
+    deliver,
+    forecast_row,
+    frame,
+    history_row,
+    message,
+    rows_of,
+    write_table,
+)
 from tests.comparison import assert_same_rows, stated_result
 
 TRAFFIC, WEATHER = "traffic_messages", "weather_messages"
@@ -133,6 +145,18 @@ def test_a_straggler_joins_two_spells_and_flowing_traffic_ends_them(spark, tmp_p
     assert rows_of(spells.drop("dt")) == [("r1", T0, at(600), 3, 10, 20)]
 
 
+def test_a_newer_forecast_supersedes_the_check_of_its_quarter_hour(spark, tmp_path, feed):
+    checks = layouts.forecast_checks(f"{tmp_path}/out")
+    log = deliver(tmp_path / "log", arrow_table(FORECAST, [forecast_row(T0, 50)]))
+    feed(monitors.check_forecasts, [(0, T0, None)], log, dt_slack_days=1)
+    feed(monitors.check_forecasts, [message(1, 0, speed=20), message(2, 60, speed=25)], log, dt_slack_days=0)
+    assert rows_of(checks.read(spark), "readings", "live_speed", "pred_speed", "verdict") == [(2, 22.5, 50, "below")]
+
+    deliver(tmp_path / "log", arrow_table(FORECAST, [forecast_row(T0, 32, horizon_minute=15)]))
+    feed(monitors.check_forecasts, [message(3, 120, speed=45)], log, dt_slack_days=0)
+    assert rows_of(checks.read(spark), "readings", "live_speed", "pred_speed", "verdict") == [(3, 30, 32, "inside")]
+
+
 def test_a_stream_can_keep_running(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "lanecast")
     topic, reports = MessageTable(deliver(tmp_path / "topic", arrow_table(MESSAGES, [message(1, 0)]))), []
