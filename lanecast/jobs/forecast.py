@@ -111,11 +111,13 @@ def forecast_with_weather(
     """
     run_times = _run_times(run_times)
     sources = read_history(spark, history), observations(weather.retained(spark)), read_calendar(spark, calendar)
-    parts = (
+    parts = [
         outlooks_with_inputs(*sources, run_time, settings.only(granularity))
         for run_time in run_times
         for granularity in settings.granularities_at(run_time)
-    )
+    ]
+    if not parts:
+        return []
     outlooks = checkpointed(reduce(DataFrame.unionByName, parts))
     _publish(outlooks, road_list, output, warnings, settings)
     return [_summarise(outlooks, run_time) for run_time in run_times]

@@ -44,11 +44,13 @@ def is_readable(body: Column | str) -> Column:
     return parse_object(body, schemas.record(status=schemas.INT)).isNotNull()
 
 
-def flatten_traffic(responses: DataFrame) -> DataFrame:
-    """One row per road and congested section of each reply; a road without sections gets one row, section 0."""
-    roads = computed_once(responses, reply=parse_object("body", schemas.TRAFFIC_RESPONSE)).select(
-        "*", F.posexplode("reply.road_traffic").alias("road_index", "raw_json_road")
-    )
+def flatten_traffic(responses: DataFrame, *carried: str) -> DataFrame:
+    """One row per road and congested section of each reply; a road without sections gets one row, section 0.
+
+    The `carried` columns of a response are repeated on each of its rows.
+    """
+    replies = computed_once(responses, reply=parse_object("body", schemas.TRAFFIC_RESPONSE), body=compact("body"))
+    roads = replies.select("*", F.posexplode("reply.road_traffic").alias("road_index", "raw_json_road"))
     sections = computed_once(roads, road=parse_fields("raw_json_road", schemas.TRAFFIC_ROAD)).select(
         "*", F.posexplode_outer("road.congestion_sections").alias("section_index", "raw_json_section")
     )
@@ -70,8 +72,9 @@ def flatten_traffic(responses: DataFrame) -> DataFrame:
         "section.speed",
         F.col("section.status").alias("section_status"),
         "section.congestion_trend",
-        compact("body").alias("raw_json_full"),
+        F.col("body").alias("raw_json_full"),
         *(unescaped(name).alias(name) for name in ("raw_json_road", "raw_json_section")),
+        *carried,
     )
 
 
@@ -100,11 +103,10 @@ def _stamped(rows: DataFrame, kind: str) -> DataFrame:
 
 def traffic_events(responses: DataFrame, road_list: DataFrame) -> DataFrame:
     """Events for the replies about pollable roads, with the place and free-flow speed of the road asked for."""
-    pollable = active_lines(road_list).where("pollable")
-    roads = latest_lines(
-        pollable.select("road_id", "city", "district", "center_lng", "center_lat", "free_flow_speed", "line_no")
-    )
-    events = join_lookup(flatten_traffic(responses), roads, "road_id", "inner")
+    details = ("city", "district", "center_lng", "center_lat", "free_flow_speed")
+    roads = latest_lines(active_lines(road_list).where("pollable").select("road_id", *details, "line_no"))
+    # Joining first moves each body once, rather than a copy of it with every section.
+    events = flatten_traffic(join_lookup(responses, roads, "road_id", "inner"), *details)
     return _stamped(events, "traffic").select(*schemas.TRAFFIC_EVENT.names)
 
 

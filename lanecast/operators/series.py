@@ -28,6 +28,7 @@ from lanecast.functions.columns import let, lookup
 from lanecast.functions.numeric import clip
 from lanecast.operators.history import restrict_days, rows_between
 from lanecast.operators.relational import computed_once
+from lanecast.session import shuffle_partitions
 from lanecast.settings import ForecastSettings
 
 SERIES_KEY = ("road_id", "run_time", "granularity")
@@ -69,8 +70,7 @@ def observed_series(history: DataFrame, run_times: Sequence[datetime], settings:
     ]
     grid_type = "array<struct<run_time: timestamp_ntz, history_start: timestamp_ntz, bin_minutes: int>>"
     # These rows are small but much work follows, so a partition count keeps Spark from merging partitions by size.
-    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    minutes = minute_values(rows, settings).repartition(partitions, "road_id")
+    minutes = minute_values(rows, settings).repartition(shuffle_partitions(history.sparkSession), "road_id")
     on_grids = minutes.select("*", F.inline(F.array(*grids).cast(grid_type)))
     return pack_series(on_grids.where(F.col("ts").between(F.col("history_start"), F.col("run_time"))), settings)
 

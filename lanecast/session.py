@@ -32,6 +32,12 @@ def build_session(app_name: str, master: str | None = None, overrides: dict[str,
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has in this session before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Within a `with` block, apply those of the settings that the session's owner has not set."""

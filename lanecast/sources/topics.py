@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -80,20 +81,21 @@ class MessageFolder(Topic):
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """`kafka://host:port[,host:port]/topic`, which needs Spark's Kafka connector on the class path.
+    """`kafka://host:port[,host:port]/topic[?option=value&...]`, which needs Spark's Kafka connector.
+
+    Options go to the connector, such as `startingOffsets=earliest` (by default a new stream starts at the latest
+    message) or `kafka.security.protocol=SSL`.
 
     Arrival times are the broker's, in the session time zone, which must be the zone that collectors stamp in.
     Kafka publishes at least once; `streaming.dedup` removes the repeats.
     """
 
-    starting_offsets: str = "latest"
-
     # The producer waits for all replicas and retries a failed send three times.
     PRODUCER = {"kafka.acks": "all", "kafka.retries": "3"}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         limit = _limit("maxOffsetsPerTrigger", self.batch_limit)
-        reader = spark.readStream.format("kafka").options(startingOffsets=self.starting_offsets, **limit)
+        reader = spark.readStream.format("kafka").options(startingOffsets="latest", **limit)
         return self.as_messages(reader.load(**self.connection("subscribe")))
 
     def retained(self, spark: SparkSession) -> DataFrame:
@@ -101,14 +103,15 @@ class KafkaTopic(Topic):
 
     def publisher(self, payloads: DataFrame) -> DataStreamWriter:
         records = payloads.select(F.col("payload").alias("value"))
-        return records.writeStream.format("kafka").options(**self.connection("topic"), **self.PRODUCER)
+        return records.writeStream.format("kafka").options(**self.PRODUCER | self.connection("topic"))
 
     def connection(self, topic_option: str) -> dict[str, str]:
-        """The connector options that name the brokers and, under `topic_option`, the topic."""
-        servers, _, name = self.location.removeprefix(KAFKA_SCHEME).partition("/")
+        """The connector options of the address, with the brokers and, under `topic_option`, the topic."""
+        address, _, options = self.location.partition("?")
+        servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
         if not servers or not name:
-            raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, not {self.location}")
-        return {"kafka.bootstrap.servers": servers, topic_option: name}
+            raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, not {address}")
+        return dict(parse_qsl(options)) | {"kafka.bootstrap.servers": servers, topic_option: name}
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from lanecast.operators.history import restrict_days, with_congestion
 from lanecast.operators.relational import greatest_row
 from lanecast.operators.serving import forecasts_between
 from lanecast.sources import layouts
+from lanecast.sources.files import cached
 from lanecast.sources.inputs import read_forecasts, read_road_list
 from lanecast.sources.topics import Topic
-from lanecast.streaming.runner import BatchReport, StreamRun, run_streams, upsert_writer
+from lanecast.streaming.runner import BatchReport, StreamRun, each_change, run_streams, upsert_writer
 
 
 def _pooled(speed: str) -> Column:
@@ -63,21 +64,27 @@ def check_forecasts(
     latest reading. Give `dt_slack_days`, 0 for a log that the forecast jobs wrote, to read only a batch's own days.
     """
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        live = batch.groupBy("road_id", bin_start("collect_ts", 15).alias("ts")).agg(
-            F.count("*").alias("readings"), F.avg("final_speed").alias("live_speed")
-        )
+    def apply(live: DataFrame, change_id: str) -> None:
+        # Spark accepts the year 0, which a Python time cannot hold.
         first, last = live.agg(*(F.greatest(edge("ts"), wall_clock(datetime.min)) for edge in (F.min, F.max))).first()
-        issued = restrict_days(read_forecasts(batch.sparkSession, forecasts), first, last, dt_slack_days)
+        issued = restrict_days(read_forecasts(live.sparkSession, forecasts), first, last, dt_slack_days)
         matched = live.join(forecasts_between(issued, first, last).drop("fallback_used"), ["road_id", "ts"])
-        return matched.withColumns({"dt": format_date("ts"), "hour": format_time("ts").substr(12, 2)})
+        with cached(matched.withColumns({"dt": format_date("ts"), "hour": format_time("ts").substr(12, 2)})) as fresh:
+            layouts.forecast_checks(output).upsert(fresh, _merge_checks, change_id)
 
-    def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        both = stored.select(*fresh.columns, F.lit(False).alias("is_fresh")).union(fresh.select("*", F.lit(True)))
-        totals = F.sum("readings").alias("all_readings"), _pooled("live_speed").alias("pooled_speed")
-        pooled = greatest_row(both, ["road_id", "ts"], ["is_fresh"], *totals)
-        pooled = pooled.withColumns({"readings": F.col("all_readings"), "live_speed": F.col("pooled_speed")})
-        return pooled.withColumns({"error": F.col("pred_speed") - F.col("live_speed"), "verdict": _verdict()})
-
-    stream = readings(topic.stream(spark))
-    return run_streams(spark, run, checks=upsert_writer(stream, layouts.forecast_checks(output), summarise, merge))
+    return run_streams(spark, run, checks=each_change(readings(topic.stream(spark)), _quarter_means, apply))
+
+
+def _quarter_means(batch: DataFrame) -> DataFrame:
+    quarters = batch.groupBy("road_id", bin_start("collect_ts", 15).alias("ts"))
+    return quarters.agg(F.count("*").alias("readings"), F.avg("final_speed").alias("live_speed"))
+
+
+def _merge_checks(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Pool the readings of each quarter-hour and judge them by the forecast of its latest batch."""
+    both = stored.select(*fresh.columns).withColumn("is_fresh", F.lit(False))
+    both = both.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+    totals = F.sum("readings").alias("all_readings"), _pooled("live_speed").alias("pooled_speed")
+    pooled = greatest_row(both, ["road_id", "ts"], ["is_fresh"], *totals)
+    pooled = pooled.withColumns({"readings": F.col("all_readings"), "live_speed": F.col("pooled_speed")})
+    return pooled.withColumns({"error": F.col("pred_speed") - F.col("live_speed"), "verdict": _verdict()})

@@ -1,7 +1,6 @@
 """Keep at most one event per key and interval."""
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanecast.functions.clock import MICROS_PER_SECOND, epoch_micros, format_date, from_epoch_micros
 from lanecast.operators.events import timed_events
+from lanecast.session import shuffle_partitions
 from lanecast.sources import layouts
 from lanecast.sources.schemas import TIME, WEATHER_EVENT
 from lanecast.sources.topics import Topic
@@ -17,24 +17,44 @@ from lanecast.streaming.runner import BatchReport, StreamRun, run_streams
 
 WEATHER_INTERVAL_SECONDS = 600
 
+# A bucket is held in memory whole, so it is kept to a part of a shuffle partition.
+_BUCKETS_PER_TASK = 8
+
+
+def _record_setters(key: str, time: str, order: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that sorts rows by `order` and keeps those whose time exceeds all earlier ones of their key."""
+
+    def record_setters(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(list(order), ignore_index=True)
+        return rows[rows[time] == rows.groupby(key)[time].cummax()].drop_duplicates([key, time])
+
+    return record_setters
+
+
+def contenders(rows: DataFrame, key: str, time: str, order: Sequence[str]) -> DataFrame:
+    """All rows that thinning may keep, but at most one per key and `time` of a batch, however hot the key.
+
+    A row can be kept only if its time exceeds that of all earlier rows, so any subset can rule rows out. That is
+    done where they are read, and again in buckets that spread a key's times over all tasks.
+    """
+    reduced = _record_setters(key, time, order)
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    combined = rows.mapInPandas(lambda chunks: map(reduced, chunks), rows.schema)
+    return combined.groupBy(F.pmod(F.xxhash64(key, time), F.lit(buckets))).applyInPandas(reduced, rows.schema)
+
 
 def thinned(stream: DataFrame, key: str, time: str, order: Sequence[str], interval_seconds: int) -> DataFrame:
     """Per key and in `order`, keep the first row and then each whose `time` is an interval after the last kept one.
 
-    Each choice depends on the one before, so this needs state: the last kept time per key. A row can be kept only
-    if its time exceeds that of all earlier rows. The others are discarded before the shuffle and again as a key's
-    rows stream in, so even a hot key holds just one row per distinct time of the batch.
+    Each choice depends on the one before, so this needs state: the last kept time per key. Only a key's
+    `contenders` meet in the task that holds it.
     """
     if interval_seconds <= 0:
         return stream
-    interval, order = interval_seconds * MICROS_PER_SECOND, list(order)
-
-    def contenders(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(order, ignore_index=True)
-        return rows[rows[time] == rows.groupby(key)[time].cummax()].drop_duplicates([key, time])
+    interval, in_order = interval_seconds * MICROS_PER_SECOND, _record_setters(key, time, order)
 
     def keep_spaced(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = reduce(lambda seen, chunk: contenders(pd.concat([seen, chunk])), chunks, None)
+        rows = in_order(pd.concat(chunks))
         times, kept = rows[time].to_numpy(), []
         position = times.searchsorted(state.get[0] + interval) if state.exists else 0
         while position < len(times):
@@ -46,10 +66,9 @@ def thinned(stream: DataFrame, key: str, time: str, order: Sequence[str], interv
 
     # Times cross into pandas as integers, since its timestamps cover only the years 1677 to 2262.
     times = [field.name for field in stream.schema if field.dataType == TIME]
-    numeric = stream.withColumns({name: epoch_micros(name) for name in times})
-    candidates = numeric.mapInPandas(lambda chunks: map(contenders, chunks), numeric.schema)
+    candidates = contenders(stream.withColumns({name: epoch_micros(name) for name in times}), key, time, order)
     spaced = candidates.groupBy(key).applyInPandasWithState(
-        keep_spaced, numeric.schema, "last_kept bigint", "append", GroupStateTimeout.NoTimeout
+        keep_spaced, candidates.schema, "last_kept bigint", "append", GroupStateTimeout.NoTimeout
     )
     return spaced.withColumns({name: from_epoch_micros(name) for name in times})
 

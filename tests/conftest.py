@@ -42,3 +42,9 @@ def tables(data_dir) -> str:
 def awkward_tables(tmp_path_factory) -> str:
     """Small tables that are dense with ties, boundaries and damaged values."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module", params=["tables", "awkward_tables"])
+def either_tables(request) -> str:
+    """The sample tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)

@@ -13,6 +13,7 @@ from lanecast.operators.neighbours import jam_areas, neighbour_pairs
 from lanecast.operators.quantiles import summarise_with_quantiles
 from lanecast.operators.regression import least_squares_by_group
 from lanecast.sources.inputs import ROAD_LIST
+from lanecast.streaming.thinning import contenders
 from tests.builders import T0, at, frame, rows_of
 
 
@@ -51,6 +52,11 @@ def test_regression_leaves_out_constants_and_refuses_dependence(spark):
     }
 
 
+def test_a_hot_key_reaches_thinning_with_one_row_per_time(spark):
+    polls = spark.range(30_000).selectExpr("'hot' AS site", "id DIV 300 AS second", "id AS arrival").repartition(6)
+    assert rows_of(contenders(polls, "site", "second", ["arrival"])) == [("hot", n, 300 * n) for n in range(100)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [("chain", n, n + 1) for n in range(600) if n != 399]
     star = [("star", 999, n) for n in range(200)] + [("star", 5, 5), ("star", 5, 999)]

@@ -27,9 +27,9 @@ def stated(name: str, tables: str) -> pd.DataFrame:
     return stated_result(name, tables).to_pandas()
 
 
-def test_sketched_quantiles_have_nearly_the_right_rank(spark, tables):
-    speeds = stated("road_minute_speeds", tables).groupby("road_id").speed
-    estimates = result(spark, "approx_speed_quantiles", tables).set_index("road_id")
+def test_sketched_quantiles_have_nearly_the_right_rank(spark, either_tables):
+    speeds = stated("road_minute_speeds", either_tables).groupby("road_id").speed
+    estimates = result(spark, "approx_speed_quantiles", either_tables).set_index("road_id")
     assert estimates.minutes.to_dict() == speeds.size().to_dict()
     for road, values in speeds:
         for q in (10, 50, 90):
@@ -37,9 +37,9 @@ def test_sketched_quantiles_have_nearly_the_right_rank(spark, tables):
             assert (values < estimate - 1e-9).mean() - 0.015 <= q / 100 <= (values <= estimate + 1e-9).mean() + 0.015
 
 
-def test_distinct_counts_are_close_at_every_scope(spark, tables):
-    rows = stated("typed_history", tables).fillna({"city": "?"})
-    estimates = result(spark, "approx_reporting_roads", tables).fillna("?").set_index(["scope", "city", "dt"])
+def test_distinct_counts_are_close_at_every_scope(spark, either_tables):
+    rows = stated("typed_history", either_tables).fillna({"city": "?"})
+    estimates = result(spark, "approx_reporting_roads", either_tables).fillna("?").set_index(["scope", "city", "dt"])
     scopes = [
         rows.assign(scope="city_day"),
         rows.assign(scope="city", dt="?"),
@@ -59,10 +59,10 @@ def test_repeated_rows_do_not_move_a_distinct_count(spark):
     assert reporting_roads(rows.limit(0)).isEmpty()
 
 
-def test_frequent_sections_on_the_sample_tables(spark, tables):
-    events = stated("traffic_event_parse", tables).query("section_status in (3, 4)")
+def test_frequent_sections_agree_with_exact_counts(spark, either_tables):
+    events = stated("traffic_event_parse", either_tables).query("section_status in (3, 4)")
     exact = events.groupby(["road_id", "section_desc"]).size()
-    found = result(spark, "approx_frequent_sections", tables).set_index(["road_id", "section_desc"])
+    found = result(spark, "approx_frequent_sections", either_tables).set_index(["road_id", "section_desc"])
     assert set(found.total_reports) == {exact.sum()}
     shares = exact / exact.sum()
     assert set(shares.index[shares > 0.002]) <= set(found.index) <= set(shares.index[shares >= 0.001])
@@ -84,9 +84,8 @@ def test_frequent_sections_among_more_than_the_sketch_can_hold(spark):
     assert frequent_sections(messages.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("which", ["tables", "awkward_tables"])
-def test_weather_effects_equal_a_dense_regression(spark, request, which):
-    folder = request.getfixturevalue(which)
+def test_weather_effects_equal_a_dense_regression(spark, either_tables):
+    folder = either_tables
     rows = stated("speed_with_weather", folder).query("precipitation_1h >= 0").merge(stated("free_flow_lookup", folder))
     rows = rows.assign(cal_date=rows.ts.dt.date).merge(pd.read_parquet(f"{folder}/calendar_days.parquet"))
     fits = result(spark, "weather_speed_regression", folder).set_index("city")

@@ -38,13 +38,13 @@ class Results(dict):
 
 
 @pytest.fixture(scope="module")
-def ours(spark, tables):
-    return Results(lambda name: named_queries()[name](spark, tables).toArrow())
+def ours(spark, either_tables):
+    return Results(lambda name: named_queries()[name](spark, either_tables).toArrow())
 
 
 @pytest.fixture(scope="module")
-def stated(tables):
-    return Results(lambda name: stated_result(name, tables))
+def stated(either_tables):
+    return Results(lambda name: stated_result(name, either_tables))
 
 
 def by_series(rows: pd.DataFrame, order: str) -> dict[tuple, pd.DataFrame]:
@@ -73,8 +73,8 @@ def fresh(ours) -> dict[tuple, list[float]]:
 
 
 @pytest.fixture(scope="module")
-def saved(tables) -> list[dict]:
-    return pq.read_table(f"{tables}/saved_models.parquet").sort_by("model_version").to_pylist()
+def saved(either_tables) -> list[dict]:
+    return pq.read_table(f"{either_tables}/saved_models.parquet").sort_by("model_version").to_pylist()
 
 
 def expected_band(key, coefficients, residuals, baselines) -> np.ndarray:
@@ -124,8 +124,10 @@ def test_saved_models_are_applied_as_they_are(ours, stated, residuals, fittable,
     usable = {}
     for model in saved:
         key = model["road_id"], model["granularity"]
+        if key not in fittable:
+            continue
         coefficients = [(model["coef"] or {}).get(name) for name in TERMS[: ORDERS[key[1]].coefficient_count]]
-        if key in fittable and all(value is not None and abs(value) <= 1 for value in coefficients):
+        if all(value is not None and abs(value) <= 1 for value in coefficients):
             usable[key] = model["model_version"], coefficients
     forecasts = by_series(ours["saved_model_forecast"], "step")
     baselines = by_series(stated["baseline_forecast"], "step")
@@ -215,12 +217,13 @@ def test_methods_are_scored_on_the_same_bins(ours, stated):
 
 
 @pytest.mark.parametrize(("name", "steps"), [("exogenous_seasonal_forecast", 8), ("continuous_forecast_stream", 30)])
-def test_every_road_gets_a_whole_and_plausible_forecast(ours, stated, name, steps):
+def test_every_road_gets_a_whole_and_plausible_forecast(ours, stated, residuals, name, steps):
     rows = ours[name]
     roads = stated["forecast_strategy" if steps == 8 else "live_road_state_stream"].road_id
     assert rows.groupby("road_id").size().to_dict() == dict.fromkeys(roads, steps)
     assert rows.pred_speed.between(0, SPEED_MAX).all() and (rows.lower_ci <= rows.upper_ci).all()
-    assert not rows.fallback_used.all()
+    none_eligible = residuals.keys().isdisjoint(zip(rows.road_id, rows.granularity, strict=True))
+    assert rows.fallback_used.all() == none_eligible
 
 
 def test_inputs_let_the_model_foresee_a_holiday(spark):

@@ -39,6 +39,9 @@ def test_a_query_equals_its_sql(request, results, name, folder):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
 def test_a_query_without_sql_gives_finite_numbers(results, name, folder):
     rows = results[name, folder].result()
+    if name == "model_registry_upsert":
+        # Kept models stay exactly as they were stored, a damaged coefficient included.
+        rows = rows.filter(pc.field("outcome") != "kept")
     assert rows.num_rows
     for column in rows.columns:
         assert not pa.types.is_floating(column.type) or pc.all(pc.is_finite(column), min_count=0).as_py()

@@ -117,6 +117,8 @@ def test_topics_are_opened_by_their_location():
     assert open_topic("/events") == MessageFolder("/events")
     kafka = open_topic("kafka://one:9092,two:9092/traffic")
     assert kafka.connection("subscribe") == {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "traffic"}
+    tuned = open_topic(f"{kafka.location}?startingOffsets=earliest&kafka.security.protocol=SSL").connection("topic")
+    assert tuned == kafka.connection("topic") | {"startingOffsets": "earliest", "kafka.security.protocol": "SSL"}
     with pytest.raises(ValueError, match="host:port/topic"):
         replace(kafka, location="kafka://one:9092").connection("topic")
 
