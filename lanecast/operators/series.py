@@ -18,6 +18,8 @@ Columns of a series frame:
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,37 +153,41 @@ def observed_bins(series: DataFrame) -> DataFrame:
     )
 
 
-def where_observed(values: str) -> Column:
-    """An array with a value for every bin, made null at the bins that were not observed."""
+def _latest_observed() -> Column:
+    """For every bin, the position of the latest observed bin up to it, which is its own unless it lies in a gap."""
+    return F.flatten(_between("observed", lambda left, right: F.array_repeat(left["offset"], _extent(left, right)[1])))
 
-    def masked(left: Column, right: Column) -> Column:
-        _, length = _extent(left, right)
-        return F.transform(F.array_repeat(F.get(values, left["offset"]), length), lambda own, n: F.when(n == 0, own))
 
-    return F.flatten(_between("observed", masked))
+def where_observed(values: str) -> Column:
+    """An array with a value for every bin, made null at the bins that were not observed."""
+    return F.transform(_latest_observed(), lambda latest, offset: F.when(latest == offset, F.get(values, offset)))
 
 
 def _with_known(series: DataFrame) -> DataFrame:
     """Add `known`: the bins that were observed, or else whose bin one or else seven days earlier was.
 
-    Only observations are shifted, so a filled value is never carried further, and the work follows the number of
-    observations rather than the length of the grid.
+    Only observations are shifted, so a filled value is never carried further, and only into gaps, so a nearly
+    complete series costs little.
     """
 
+    def in_gap(offset: Column) -> Column:
+        return F.get("latest", offset) != offset
+
     def shifted(days: int) -> Column:
-        lag = bins_in_days(days)
-        inside = F.filter("observed", lambda each: each["offset"] + lag < F.col("samples")) if days else "observed"
-        return F.transform(
-            inside,
-            lambda each: F.struct(
-                (each["offset"] + lag).alias("offset"), F.lit(days).alias("age"), each["speed"].alias("speed")
-            ),
-        )
-
-    def youngest(candidates: Column) -> Column:
-        return F.filter(candidates, lambda each, n: ~each["offset"].eqNullSafe(F.get(candidates, n - 1)["offset"]))
-
-    return computed_once(series, known=let(F.sort_array(F.concat(*map(shifted, _COPY_RULES.values()))), youngest))
+        # An observation is needed if the bin that it moves to, and the source of every better rule, is in a gap.
+        ahead = [bins_in_days(days - nearer) for nearer in _COPY_RULES.values() if nearer < days]
+
+        def is_needed(each: Column) -> Column:
+            return reduce(and_, (in_gap(each["offset"] + bins) for bins in ahead))
+
+        def moved(each: Column) -> Column:
+            offset = each["offset"] + bins_in_days(days) if days else each["offset"]
+            return F.struct(offset.alias("offset"), F.lit(days).alias("age"), each["speed"].alias("speed"))
+
+        return F.transform(F.filter("observed", is_needed) if days else "observed", moved)
+
+    marked = computed_once(series, latest=_latest_observed())
+    return computed_once(marked, known=F.sort_array(F.concat(*map(shifted, _COPY_RULES.values())))).drop("latest")
 
 
 def _line(left: Column, right: Column) -> list[Column]:
