@@ -1,11 +1,11 @@
 """File-system access through Hadoop, so that every location may be local, on HDFS or in an object store."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -76,14 +76,14 @@ class Staging:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then uses a folder that Spark removes at its end.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lanecast-"))
+        context.setCheckpointDir(configured or f"{SparkFiles.getRootDirectory()}/shared")
     return context.getCheckpointDir()
 
 
