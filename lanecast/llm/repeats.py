@@ -62,6 +62,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 <
         crowded = variants.groupBy("anchor").agg((F.sum("example.length") > block_bytes).alias("crowded"))
         variants = checkpointed(variants.join(store(crowded.where("crowded")), "anchor", "left"))
 
+    # From here on all is one plan, so that every join with the texts reads the same shuffle of them.
     repeats = _sorted_repeats(_fetch(variants.where(F.isnull("crowded")), texts), min_bytes, block_bytes)
     if not variants.where("crowded").isEmpty():
         repeats = repeats.unionByName(_crowded_repeats(_fetch(variants.where("crowded"), texts), min_bytes))
@@ -180,7 +181,8 @@ def _repeats_in_block(block: list[tuple], min_bytes: int) -> Iterator[tuple]:
 
 def _crowded_repeats(variants: DataFrame, min_bytes: int) -> DataFrame:
     """`_sorted_repeats` for anchors that fit no block. Their windows are counted, with hot ones salted."""
-    windows = checkpointed(variants).withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("data") - min_bytes)))
+    spread = variants.repartition(shuffle_partitions(variants.sparkSession), "variant")
+    windows = spread.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("data") - min_bytes)))
     windows = windows.withColumns(
         {
             "window": F.unhex(F.sha1(F.substring("data", F.col("offset") + 1, min_bytes))),
