@@ -1,6 +1,7 @@
 """A Spark session with the settings that the command line uses. The library itself works in any session."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,7 +24,9 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_CHANGING_SETTINGS = threading.RLock()
+_CHANGING_SETTINGS = threading.Lock()
+# How many open `temporary_defaults` blocks rely on each setting of each session.
+_BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(app_name: str, master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
@@ -40,13 +43,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Within a `with` block, apply those of the settings that the session's owner has not set."""
+    """Within a `with` block, apply those of the settings that the session's owner has not set.
+
+    Blocks in several threads may overlap; a setting is taken back when the last one that wants it ends.
+    """
     with _CHANGING_SETTINGS:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        borrowed = [(spark, key) for key in settings if _BORROWERS[spark, key] or spark.conf.get(key, None) is None]
+        for _, key in borrowed:
+            spark.conf.set(key, settings[key])
+        _BORROWERS.update(borrowed)
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTINGS:
+            _BORROWERS.subtract(borrowed)
+            for _, key in borrowed:
+                if not _BORROWERS[spark, key]:
+                    del _BORROWERS[spark, key]
+                    spark.conf.unset(key)
