@@ -15,7 +15,11 @@ from lanecast.session import shuffle_partitions
 
 DOCUMENT_KEY = "struct<doc_id:long,text_hash:long>"
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
+# By default Spark reads 4,096 texts at a time, however long they are, and hands Python up to 64 MB.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": 128,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 1 << 21,
+}
 _ROWS_PER_RESULT_BATCH = 2048
 _NUMBERS_PER_BLOCK = 1 << 14
 
@@ -36,13 +40,14 @@ def unused_name(docs: DataFrame) -> str:
 
 
 def _bound_batches(rows: DataFrame) -> None:
-    """Lower the session's batch size unless its owner chose one: working arrays are many times a batch's size.
+    """Lower the session's batch sizes unless its owner chose them: working arrays are many times a batch's size.
 
-    The setting stays, because it is read only when the lazy result is computed.
+    The settings stay, because they are read only when the lazy result is computed.
     """
     settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    for key, size in _SMALL_BATCHES.items():
+        if settings.get(key, None) is None:
+            settings.set(key, size)
 
 
 def batch_column(rows: DataFrame, function: Callable, result: str, *arguments: Column | str) -> Column:
