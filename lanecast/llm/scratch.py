@@ -6,10 +6,14 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanecast.session import temporary_defaults
 from lanecast.sources.files import Staging, shared_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Once a table is written, the shuffles behind it are never read again. Otherwise they wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @contextmanager
 def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
@@ -22,7 +26,8 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
 
     def store(rows: DataFrame) -> DataFrame:
         path = f"{folder.path}/{next(numbers)}"
-        rows.write.parquet(path)
+        with temporary_defaults(spark, _FREE_SHUFFLES):
+            rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
