@@ -5,8 +5,9 @@ No bucket is expanded into its pairs, and none is capped:
 1. Documents with equal shingle sets become one *node*.
 2. Every node of a bucket is compared with just its *leader*, the member that collides most with others. That
    settles a group of near copies of any size in linear time, since members linked to the leader are connected.
-3. Only members that are still *loose* are compared with the rest of their bucket, in tiles of bounded size that
-   return a spanning forest. In crowded buckets, members whose own shingles rule out any link are excused first.
+3. All buckets of a leader make one *circle*. Only its members that are still *loose* are compared with the others,
+   in tiles of bounded size that return a spanning forest. In a crowded circle, members whose own shingles rule out
+   any link are excused first. What remains costs loose members times all members, spread over tasks.
 """
 
 import numpy as np
@@ -55,12 +56,14 @@ def near_duplicates(
         members = _members(nodes, store)
         sets = store(_sets_of(docs, members, words_per_shingle))
 
-        leaders = members.groupBy("bucket").agg(F.min_by("node", F.struct(-F.col("collisions"), "node")).alias("other"))
-        followers = members.join(store(leaders), "bucket").where(F.col("node") != F.col("other"))
-        links = store(_confirmed(followers.select("node", "other").distinct(), sets, min_percent))
-        tested = followers.join(links.withColumn("linked", F.lit(True)), ["node", "other"], "left")
-        tested = store(tested.select("bucket", "node", "n_shingles", F.isnull("linked").alias("loose")))
-        components = smallest_reachable(links.union(_remaining_links(tested, sets, min_percent, block_shingles, store)))
+        most_colliding = F.min_by("node", F.struct(-F.col("collisions"), "node"))
+        leaders = members.groupBy("bucket").agg(most_colliding.alias("leader"))
+        followers = members.join(store(leaders), "bucket").where(F.col("node") != F.col("leader"))
+        followers = store(followers.select("leader", "node", "n_shingles").distinct())
+        links = store(_confirmed(followers, sets, min_percent))
+        tested = followers.join(links.withColumn("linked", F.lit(True)), ["node", "leader"], "left")
+        tested = store(tested.withColumn("loose", F.isnull("linked")))
+        components = smallest_reachable(_remaining_links(tested, sets, min_percent, block_shingles, store).union(links))
 
         labels = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("label"))
         component = F.coalesce("label", "doc_id")
@@ -122,26 +125,27 @@ def _sets_of(docs: DataFrame, members: DataFrame, words_per_shingle: int) -> Dat
     return texts.select("node", batch_column(texts, list_shingles, "array<long>", whole_text(texts)).alias("shingles"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
-    sizes = map(F.size, (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles"))
-    return both.where(_similar(*(size.cast("long") for size in sizes), min_percent)).select("node", "other")
+def _confirmed(followers: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The nodes that are similar to their leader, judged on the full sets."""
+    both = followers.join(sets, "node").join(sets.toDF("leader", "leader_shingles"), "leader")
+    sizes = map(F.size, (F.array_intersect("shingles", "leader_shingles"), "shingles", "leader_shingles"))
+    return both.where(_similar(*(size.cast("long") for size in sizes), min_percent)).select("node", "leader")
 
 
-def _open_buckets(tested: DataFrame, block_shingles: int) -> DataFrame:
-    """Buckets where a loose member has someone left to meet, with the blocks that their two kinds of members fill."""
+def _open_circles(tested: DataFrame, block_shingles: int) -> DataFrame:
+    """Circles where a loose member has someone left to meet, with the blocks that their two kinds of members fill."""
     load = F.greatest("n_shingles", F.lit(_LEAST_LOAD)) / block_shingles
-    buckets = tested.groupBy("bucket").agg(
+    circles = tested.groupBy("leader").agg(
         F.ceil(F.sum(F.when(F.col("loose"), F.least(load, F.lit(1))).otherwise(0))).alias("loose_blocks"),
         F.ceil(F.sum(F.when(F.col("loose"), 0).otherwise(F.least(load, F.lit(1))))).alias("linked_blocks"),
         F.min("n_shingles").alias("smallest_set"),
         F.count("*").alias("size"),
     )
-    return buckets.where((F.col("loose_blocks") > 0) & (F.col("size") > 1))
+    return circles.where((F.col("loose_blocks") > 0) & (F.col("size") > 1))
 
 
 def _hopeless(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The loose members that cannot be linked in their bucket, because too many of their shingles are theirs alone.
+    """The loose members that cannot be linked in their circle, because too many of their shingles are theirs alone.
 
     Pages that fill one template with their own words are such a crowd.
     """
@@ -157,22 +161,22 @@ def _hopeless(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
 def _remaining_links(
     tested: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int, store: Store
 ) -> DataFrame:
-    """Links that connect everything a loose member is similar to in its bucket."""
-    buckets = store(_open_buckets(tested, block_shingles))
-    crowded = buckets.where(F.col("loose_blocks") > 1)
+    """Links that connect everything a loose member is similar to in its circle."""
+    circles = store(_open_circles(tested, block_shingles))
+    crowded = circles.where(F.col("loose_blocks") > 1)
     if crowded.count():
-        hopeless = _hopeless(store(tested.join(crowded, "bucket")), sets, min_percent)
-        tested = store(tested.join(hopeless, ["bucket", "node"], "left_anti"))
-        buckets = store(_open_buckets(tested, block_shingles))
+        hopeless = _hopeless(store(tested.join(crowded, "leader")), sets, min_percent)
+        tested = store(tested.join(hopeless, ["leader", "node"], "left_anti"))
+        circles = store(_open_circles(tested, block_shingles))
 
     # Loose blocks are numbered first. Each meets every other block, or itself if it is the only one.
     loose, spread, loose_blocks = F.col("loose"), F.xxhash64("node"), F.col("loose_blocks")
     blocks = loose_blocks + F.col("linked_blocks")
     block = F.when(loose, F.pmod(spread, loose_blocks)).otherwise(loose_blocks + F.pmod(spread, "linked_blocks"))
     partners = F.sequence(F.lit(0), F.when(loose, blocks).otherwise(loose_blocks) - 1)
-    placed = tested.join(buckets, "bucket").withColumn("block", block).join(sets, "node")
+    placed = tested.join(circles, "leader").withColumn("block", block).join(sets, "node")
     dealt = placed.withColumn("partner", F.explode(partners)).where((F.col("partner") != block) | (blocks == 1))
-    tiles = dealt.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    tiles = dealt.groupBy("leader", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = tiles.agg(F.collect_list(F.struct("node", "shingles")).alias("tile"))
 
     def link_tiles(batch: pa.Array) -> list[list[tuple]]:
