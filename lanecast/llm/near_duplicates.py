@@ -111,7 +111,7 @@ def _members(nodes: DataFrame, store: Store) -> DataFrame:
     buckets = store(distinct.agg(F.min("bucket").alias("bucket"), F.sum(F.col("size") - 1).alias("collisions")))
     # A node has one row per band at most.
     collisions = F.sum("collisions").over(Window.partitionBy("node")).alias("collisions")
-    return store(entries.join(buckets, "bucket").select("bucket", "node", "n_shingles", collisions))
+    return store(entries.join(buckets.hint("merge"), "bucket").select("bucket", "node", "n_shingles", collisions))
 
 
 def _sets_of(docs: DataFrame, members: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -121,7 +121,8 @@ def _sets_of(docs: DataFrame, members: DataFrame, words_per_shingle: int) -> Dat
         return [each.view(np.int64) for each in shingle_sets(texts, words_per_shingle)]
 
     texts = docs.select(docs["doc_id"].cast("long").alias("node"), docs["text"])
-    texts = texts.join(members.select("node").distinct(), "node", "left_semi").distinct()
+    # Nodes and buckets grow with the corpus, so they are not broadcast even while they are few.
+    texts = texts.join(members.select("node").distinct().hint("merge"), "node", "left_semi").distinct()
     return texts.select("node", batch_column(texts, list_shingles, "array<long>", whole_text(texts)).alias("shingles"))
 
 
