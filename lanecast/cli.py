@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanecast.jobs import archive, audit, chain, forecast, learning, minute_table
+from lanecast.jobs import archive, audit, chain, forecast, learning, minute_table, stack
 from lanecast.models.arima import ArimaOrder
 from lanecast.plans import named_queries
 from lanecast.session import build_session
@@ -80,6 +80,7 @@ JOBS: dict[str, Callable] = {
     "speed-model": learning.run_speed_model,
     "onset-model": learning.run_onset_model,
     "chain": chain.run_chain,
+    "stack": stack.run_stack,
     "audit": check_sinks,
     "query": run_query,
 }
@@ -139,6 +140,7 @@ def _settings(options: dict) -> ForecastSettings:
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="where progress is kept between runs")
     parser.add_argument("--batch-limit", type=int, help="the most files (Kafka: messages) per batch of a topic")
+    parser.add_argument("--allow-drops", action="store_true", help="only warn if disorder makes a watermark drop rows")
     ending = parser.add_mutually_exclusive_group()
     ending.add_argument("--every-seconds", type=int, help="keep running; by default the job stops once caught up")
     ending.add_argument("--close", action="store_true", help="the input is complete: emit the open windows too")
@@ -175,7 +177,7 @@ def job_arguments(options: dict) -> dict:
 
     def value(parameter: inspect.Parameter) -> object:
         if parameter.annotation is StreamRun:
-            return StreamRun(options["checkpoint"], options["every_seconds"], options["close"])
+            return StreamRun(options["checkpoint"], options["every_seconds"], options["close"], options["allow_drops"])
         if parameter.annotation is ForecastSettings:
             return _settings(options)
         if parameter.annotation is Topic:

@@ -1,15 +1,20 @@
 """Strict reading and single-line writing of JSON documents."""
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from lanecast.functions.columns import ColumnOrName, as_column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PAIR_OR_OTHER_TEXT = r"(?s)\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}|\\.?|[^\\]+"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A field name that no sender can know.
+_SEAL = f"sealed_{uuid.uuid4().hex}"
 
 
 def parse_fields(text: ColumnOrName, schema: StructType) -> Column:
@@ -20,16 +25,39 @@ def parse_fields(text: ColumnOrName, schema: StructType) -> Column:
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     """Like `parse_fields`, but null unless the text is exactly one complete JSON object.
 
-    `from_json` alone cannot tell `{}` from garbage and ignores whatever follows the object. Parsing the text inside
-    an envelope settles both in the same pass: the closing field is reached only if the text ends where it should.
+    `from_json` alone cannot tell `{}` from garbage and ignores whatever follows the object. Parsing the text as the
+    first entry of a list settles both in the same pass: the sealed second entry is reached only if the text ends
+    where it should.
     """
-    envelope = StructType().add("documents", ArrayType(schema)).add("closed", BooleanType())
-    wrapped = F.concat(F.lit('{"documents":['), as_column(text), F.lit('],"closed":true}'))
+    envelope = StructType().add(_SEAL, ArrayType(StructType([*schema]).add(_SEAL, BooleanType())))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
 
-    def only_document(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["documents"]) == 1), F.get(parsed["documents"], 0))
+    def only_document(entries: Column) -> Column:
+        return F.when(F.get(entries, 1)[_SEAL], F.get(entries, 0).dropFields(_SEAL))
 
-    return let(parse_fields(wrapped, envelope), only_document)
+    return let(parse_fields(wrapped, envelope)[_SEAL], only_document)
+
+
+def _text_fields(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_fields(field.dataType)
+        elif field.dataType == StringType():
+            yield field.name
+
+
+def numbers_quoted(text: ColumnOrName, schema: StructType) -> Column:
+    """The JSON text with quotes around the numbers in text fields, whose digits the parser would rewrite."""
+    names = "|".join(map(re.escape, _text_fields(schema)))
+    return F.regexp_replace(text, rf':(?=\s*+[-\d])(?<="(?:{names})"\s{{0,8}}:)(\s*+)({_NUMBER})', ':$1"$2"')
+
+
+def entry_json(document: ColumnOrName, field: str, index: Column, parsed: Column) -> Column:
+    """The JSON of an entry of a list `field`, given the text it was `parsed` to, where a string lost its quotes."""
+    entry = F.get(F.from_json(document, f"{field} array<variant>")[field], index)
+    quoted = F.regexp_extract(F.to_json(F.array(parsed)), r"(?s)^.(.*).\z", 1)
+    is_object = parsed.startswith('{"') & as_column(document).contains(parsed)
+    return F.when(~is_object & (F.schema_of_variant(entry) == "STRING"), quoted).otherwise(parsed)
 
 
 def unescaped(document: ColumnOrName) -> Column:

@@ -21,7 +21,13 @@ from lanecast.operators.forecast import (
     with_free_flow,
 )
 from lanecast.operators.history import days_since
-from lanecast.operators.registry import current_models, model_records, outlooks_from_models, replace_models
+from lanecast.operators.registry import (
+    current_models,
+    matches_orders,
+    model_records,
+    outlooks_from_models,
+    replace_models,
+)
 from lanecast.operators.series import observed_series
 from lanecast.operators.serving import freshest
 from lanecast.operators.weather import observations
@@ -67,7 +73,7 @@ def run_forecast(
     """
     run_times = _run_times(run_times)
     # Keeping the outlooks, one small row per series, means that no model is fitted twice.
-    outlooks = checkpointed(outlooks_at(read_history(spark, history), run_times, settings))
+    outlooks = checkpointed(outlooks_at(_history_for(spark, history, run_times, settings), run_times, settings))
     layouts.model_log(models).replace_partitions(model_records(outlooks, settings))
     _publish(outlooks, road_list, output, warnings, settings)
     return [_summarise(outlooks, run_time) for run_time in run_times]
@@ -88,8 +94,8 @@ def forecast_from_models(
     `models` is the folder that runs store their models in, or a registry. A series without a usable one falls back.
     """
     run_times = _run_times(run_times)
-    series = observed_series(read_history(spark, history), run_times, settings)
-    outlooks = checkpointed(outlooks_from_models(series, layouts.model_log(models).read(spark), settings))
+    series = observed_series(_history_for(spark, history, run_times, settings), run_times, settings)
+    outlooks = checkpointed(outlooks_from_models(series, load_models(spark, models), settings))
     _publish(outlooks, road_list, output, warnings, settings, F.col("model_version"))
     return [_summarise(outlooks, run_time) for run_time in run_times]
 
@@ -110,7 +116,8 @@ def forecast_with_weather(
     The inputs leave little trend to remove, so an order without differencing, such as 1,0,1,0,0,1,96, suits them.
     """
     run_times = _run_times(run_times)
-    sources = read_history(spark, history), observations(weather.retained(spark)), read_calendar(spark, calendar)
+    known = _history_for(spark, history, run_times, settings)
+    sources = known, observations(weather.retained(spark)), read_calendar(spark, calendar)
     parts = [
         outlooks_with_inputs(*sources, run_time, settings.only(granularity))
         for run_time in run_times
@@ -123,6 +130,18 @@ def forecast_with_weather(
     return [_summarise(outlooks, run_time) for run_time in run_times]
 
 
+def load_models(spark: SparkSession, models: str) -> DataFrame:
+    """The records in a model folder or registry, with a warning if any cannot be used under its own orders."""
+    records = layouts.model_log(models).read(spark)
+    if mismatched := records.where(~matches_orders()).count():
+        log.warning("Skipping %d models at %s whose coefficients do not match their orders", mismatched, models)
+    return records
+
+
+def _history_for(spark: SparkSession, path: str, run_times: list[datetime], settings: ForecastSettings) -> DataFrame:
+    return read_history(spark, path, settings.window(run_times), settings.dt_slack_days)
+
+
 def _run_times(given: Sequence[datetime]) -> list[datetime]:
     """The distinct times in whole seconds, which is how runs are named; now if none is given."""
     return sorted({moment.replace(microsecond=0) for moment in given or [datetime.now()]})

@@ -77,7 +77,7 @@ def predict_speeds(cases: DataFrame, model: str) -> DataFrame:
 def train_onset_model(cases: DataFrame, models: str, cutoff: datetime) -> str:
     """Fit the `onset_cases` whose outcome was known at the cutoff, and return the location of that version."""
     known_before = cutoff - timedelta(minutes=ONSET_HORIZON_MINUTES)
-    return _train(LogisticRegression(regParam=_RIDGE, maxIter=20), cases, known_before, _version(models, cutoff))
+    return _train(LogisticRegression(regParam=_RIDGE), cases, known_before, _version(models, cutoff))
 
 
 def predict_onsets(cases: DataFrame, model: str) -> DataFrame:
@@ -97,7 +97,10 @@ def _version(models: str, cutoff: datetime) -> str:
 def _train(estimator: Estimator, cases: DataFrame, before: datetime, location: str) -> str:
     training = cases.where(F.col("ts") < wall_clock(before))
     if training.agg(F.min("label") < F.max("label")).first()[0]:
-        estimator.fit(training).save(location)
+        model = estimator.fit(training)
+        model.save(location)
+        if model.summary.totalIterations >= model.getMaxIter():
+            log.warning("The model %s had not converged after %d iterations", location, model.getMaxIter())
         log.info("Saved the model as %s", location)
     else:
         log.warning("The cases before %s are all alike or absent, so %s holds no model", before, location)

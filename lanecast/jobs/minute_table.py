@@ -2,15 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from lanecast.operators.events import readings
 from lanecast.operators.history import days_since, road_minutes
-from lanecast.operators.minutes import final_values, has_minute_key, merge_minutes, minute_averages
+from lanecast.operators.minutes import final_values, has_minute_key, merge_minutes, minute_averages, uncounted
 from lanecast.operators.sketches import daily_speed_sketches
 from lanecast.sources import layouts
-from lanecast.sources.files import cached
+from lanecast.sources.files import cached, checkpointed
 from lanecast.sources.inputs import read_history
 from lanecast.sources.tables import conform
 from lanecast.sources.topics import Topic
@@ -19,7 +18,7 @@ from lanecast.sources.topics import Topic
 def backfill_minutes(spark: SparkSession, topic: Topic, output: str) -> None:
     """Rebuild the days that a topic's retained messages cover, leaving all other days as they are."""
     table = layouts.stored_minutes(output)
-    table.replace_partitions(conform(minute_averages(readings(topic.retained(spark))), table.schema))
+    table.replace_partitions(conform(minute_averages(readings(topic.retained(spark)), traced=True), table.schema))
 
 
 def compact_history(spark: SparkSession, history: str, output: str, rejected: str, since: date | None = None) -> None:
@@ -35,17 +34,14 @@ def compact_history(spark: SparkSession, history: str, output: str, rejected: st
 def merge_backlog(spark: SparkSession, topic: Topic, output: str) -> None:
     """Merge messages that were never counted into the days that they belong to.
 
-    A backlog is recognised by its message ids and arrival times, so submitting the same one again changes nothing.
-    Different backlogs must not share messages. Compacting or backfilling a day afterwards replaces what was merged.
+    A stored minute lists the messages that were merged or backfilled into it, so each counts once however backlogs
+    overlap and wherever a merge was stopped. Compacting or backfilling a day afterwards replaces what was merged.
     """
-    messages, table = topic.retained(spark), layouts.stored_minutes(output)
-    with cached(minute_averages(readings(messages))) as fresh:
-        table.upsert(fresh, lambda stored, new: conform(merge_minutes(stored, new), table.schema), _identity(messages))
-
-
-def _identity(messages: DataFrame) -> str:
-    count, digest = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("message_id", "arrived_at")))).first()
-    return f"backlog-{count}-{digest}"
+    table = layouts.stored_minutes(output)
+    table.recover(spark)
+    with cached(readings(topic.retained(spark))) as offered:
+        fresh = checkpointed(minute_averages(uncounted(offered, table.read_beside(offered)), traced=True))
+    table.upsert(fresh, lambda stored, new: conform(merge_minutes(stored, new), table.schema))
 
 
 def sketch_speeds(spark: SparkSession, history: str, output: str, since: date | None = None) -> None:

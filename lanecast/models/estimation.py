@@ -24,21 +24,22 @@ _TYPICAL_EFFECT = 3.0
 
 
 class Fit(NamedTuple):
-    """Coefficients, the one-step errors that they leave, and the Gaussian log-likelihood."""
+    """Coefficients, the one-step errors that they leave, the Gaussian log-likelihood, and if the search settled."""
 
     coefficients: np.ndarray
     errors: np.ndarray
     log_likelihood: float
+    converged: bool
 
 
 def _log_likelihood(sum_of_squares: float, count: int) -> float:
     return -0.5 * count * (np.log(2 * np.pi * max(sum_of_squares / count, 1e-9)) + 1)
 
 
-def evaluate(series: np.ndarray, order: ArimaOrder, coefficients: np.ndarray) -> Fit:
+def evaluate(series: np.ndarray, order: ArimaOrder, coefficients: np.ndarray, converged: bool = True) -> Fit:
     """How given coefficients fit a series."""
     errors = order.errors(series, coefficients)
-    return Fit(coefficients, errors, _log_likelihood(errors @ errors, len(errors)))
+    return Fit(coefficients, errors, _log_likelihood(errors @ errors, len(errors)), converged)
 
 
 def least_squares(series: np.ndarray, order: ArimaOrder) -> Fit:
@@ -51,8 +52,8 @@ def least_squares(series: np.ndarray, order: ArimaOrder) -> Fit:
     # The last digits depend on the order of summation. Without them, a flat series is not fitted to its noise.
     rounded = series.round(10)
     start = min(starts, key=lambda each: np.square(order.errors(rounded, each)).sum())
-    best, _ = minimise_squares(lambda each: order.errors(rounded, each), start, COEFFICIENT_LIMIT)
-    return evaluate(series, order, best)
+    best, _, converged = minimise_squares(lambda each: order.errors(rounded, each), start, COEFFICIENT_LIMIT)
+    return evaluate(series, order, best, converged)
 
 
 def nested_least_squares(series: np.ndarray, p: int, q: int) -> Fit:
@@ -60,10 +61,11 @@ def nested_least_squares(series: np.ndarray, p: int, q: int) -> Fit:
     order = ArimaOrder(p, 0, q)
     lagged = sliding_window_view(series, p + 1)[:, ::-1]
     coefficients = np.concatenate((np.linalg.lstsq(lagged[:, 1:], lagged[:, 0])[0], np.zeros(q)))
-    if q:
-        limit = np.repeat([np.inf, COEFFICIENT_LIMIT], [p, q])
-        coefficients, _ = minimise_squares(lambda each: order.errors(series, each), coefficients, limit)
-    return evaluate(series, order, coefficients)
+    if not q:
+        return evaluate(series, order, coefficients)
+    limit = np.repeat([np.inf, COEFFICIENT_LIMIT], [p, q])
+    best, _, converged = minimise_squares(lambda each: order.errors(series, each), coefficients, limit)
+    return evaluate(series, order, best, converged)
 
 
 def with_inputs(series: np.ndarray, inputs: np.ndarray, order: ArimaOrder) -> tuple[np.ndarray, Fit]:
@@ -80,8 +82,8 @@ def with_inputs(series: np.ndarray, inputs: np.ndarray, order: ArimaOrder) -> tu
         return np.concatenate((order.errors(series - effects @ inputs, coefficients), shrinkage * effects))
 
     limit = np.repeat([np.inf, COEFFICIENT_LIMIT], [count, order.coefficient_count])
-    best, _ = minimise_squares(misfit, np.concatenate((np.zeros(count), plain.coefficients)), limit)
-    return best[:count], evaluate(series - best[:count] @ inputs, order, best[count:])
+    best, _, converged = minimise_squares(misfit, np.concatenate((np.zeros(count), plain.coefficients)), limit)
+    return best[:count], evaluate(series - best[:count] @ inputs, order, best[count:], converged)
 
 
 def likelihood(series: np.ndarray, order: ArimaOrder) -> Fit:
@@ -95,10 +97,10 @@ def likelihood(series: np.ndarray, order: ArimaOrder) -> Fit:
         earlier, errors, log_determinant = _expected_errors(series, order, _invertible(order, coefficients))
         return np.concatenate((earlier, errors)) * np.exp(log_determinant / (2 * len(errors)))
 
-    best, cost = minimise_squares(misfit, least_squares(series, order).coefficients)
+    best, cost, converged = minimise_squares(misfit, least_squares(series, order).coefficients)
     best = _invertible(order, best)
     errors = _expected_errors(series, order, best)[1]
-    return Fit(best, errors, _log_likelihood(cost, len(errors)))
+    return Fit(best, errors, _log_likelihood(cost, len(errors)), converged)
 
 
 def model_series(

@@ -12,8 +12,8 @@ _SETTLED = 1e-5
 
 def minimise_squares(
     misfit: Callable[[np.ndarray], np.ndarray], start: np.ndarray, limit: np.ndarray | float = np.inf
-) -> tuple[np.ndarray, float]:
-    """A local minimum of the squared `misfit` with every parameter within ±`limit`, and its sum of squares.
+) -> tuple[np.ndarray, float, bool]:
+    """A local minimum of the squared `misfit` with parameters within ±`limit`, its sum, and whether it settled.
 
     Levenberg-Marquardt on the parameters that are not pressed against their limit. A step is taken only if it
     lowers the sum, so the result is never worse than `start`.
@@ -27,7 +27,7 @@ def minimise_squares(
         gradient, curvature = slopes @ current, slopes @ slopes.T
         free = ((np.abs(point) < limit) | (gradient * point > 0)) & (np.diag(curvature) > 0)
         if not free.any():
-            break
+            return point, cost, True
         gradient, curvature = gradient[free], curvature[np.ix_(free, free)]
         previous_cost = cost
         while cost == previous_cost and damping < _MAX_DAMPING:
@@ -40,5 +40,5 @@ def minimise_squares(
             else:
                 damping *= 10
         if not previous_cost - cost > _SETTLED * previous_cost:
-            break
-    return point, cost
+            return point, cost, True
+    return point, cost, not len(point)

@@ -13,24 +13,22 @@ from lanecast.functions.clock import bin_start, epoch_minute, minutes_between, q
 from lanecast.functions.numeric import share
 from lanecast.functions.traffic import CONGESTED, FREE, SEVERE, plausible
 from lanecast.operators.events import timed_events
+from lanecast.operators.quantiles import summarise_with_quantiles
 from lanecast.operators.relational import top_per_group
 from lanecast.operators.timeline import in_blocks, speed_runs
 from lanecast.sources.schemas import TRAFFIC_EVENT
 
 
 def peak_comparison(minutes: DataFrame) -> DataFrame:
-    """Each road's speed, congestion and travel-time reliability, in and outside peak hours.
-
-    The exact quantile sees at most one value per minute of a road, however many rows the history has for it.
-    """
+    """Each road's speed, congestion and travel-time reliability, in and outside peak hours."""
     time_index = F.col("free_flow_speed") / F.greatest("speed", F.lit(1.0))
-    return minutes.groupBy("road_id", "is_peak").agg(
+    aggregates = (
         F.count("*").alias("minutes"),
         F.avg("speed").alias("mean_speed"),
         share("congested").alias("congested_share"),
         F.avg(time_index).alias("mean_time_index"),
-        F.percentile(time_index, 0.95).alias("p95_time_index"),
     )
+    return summarise_with_quantiles(minutes, ["road_id", "is_peak"], aggregates, time_index, p95_time_index=0.95)
 
 
 def typical_week(quarters: DataFrame) -> DataFrame:

@@ -123,3 +123,18 @@ def calibrate_factors(readings: DataFrame) -> DataFrame:
     )
     scored = join_lookup(measured, factors, "key", "inner").groupBy(*factors.columns).agg(*errors)
     return scored.select("key.*", *scored.columns[1:])
+
+
+def city_days(traffic_detail: DataFrame, weather_detail: DataFrame, minutes: DataFrame) -> DataFrame:
+    """What the three history tables hold for each day and city. Counts are 0 where a table has no such rows."""
+    days = [rows.groupBy("dt", "city") for rows in (traffic_detail, weather_detail, minutes)]
+    traffic = days[0].agg(F.count("*").alias("detail_rows"), F.count_distinct("road_id").alias("roads"))
+    weather = days[1].agg(F.count("*").alias("weather_rows"), F.max("collect_time").alias("last_weather_time"))
+    speeds = days[2].agg(
+        F.count("*").alias("minute_rows"),
+        F.sum("record_count").alias("readings"),
+        (F.sum(F.col("avg_speed") * F.col("record_count")) / F.sum("record_count")).alias("mean_speed"),
+    )
+    stacked = traffic.unionByName(weather, allowMissingColumns=True).unionByName(speeds, allowMissingColumns=True)
+    report = stacked.groupBy("dt", "city").agg(*(F.max(name).alias(name) for name in stacked.columns[2:]))
+    return report.fillna(0, ["detail_rows", "roads", "weather_rows", "minute_rows", "readings"])

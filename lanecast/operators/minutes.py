@@ -14,10 +14,11 @@ COUNTS = ("record_count", "api_count", "estimated_count")
 MEASURES = ("avg_speed", *COUNTS)
 
 
-def minute_averages(readings: DataFrame, *window: Column) -> DataFrame:
+def minute_averages(readings: DataFrame, *window: Column, traced: bool = False) -> DataFrame:
     """Average the readings of each road and minute, counting measured and estimated ones.
 
     A stream also passes the minute as an event-time `window`, which lets its watermark close the groups.
+    `traced` minutes also list the `message_digest` of each reading as `messages`.
     """
     measured = F.col("speed_source") == MEASURED
     return readings.groupBy(*MINUTE_KEY, *window).agg(
@@ -26,16 +27,29 @@ def minute_averages(readings: DataFrame, *window: Column) -> DataFrame:
         F.count_if(measured).alias("api_count"),
         F.count_if(~measured).alias("estimated_count"),
         F.max("free_flow_speed").alias("free_flow_speed"),
+        *([F.collect_list(message_digest()).alias("messages")] if traced else []),
     )
 
 
+def message_digest() -> Column:
+    """What tells a message from the others of its road and minute, even from another topic's with the same id."""
+    return F.xxhash64("message_id", "arrived_at")
+
+
+def uncounted(readings: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The readings that these traced minutes do not hold yet."""
+    counted = minutes.select("road_id", "minute_bucket", F.explode("messages").alias("message"))
+    return readings.withColumn("message", message_digest()).join(counted, counted.columns, "left_anti").drop("message")
+
+
 def merge_minutes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge the averages of new readings into stored ones, saying in `outcome` what happened to each minute.
 
     Averages of the same minute are weighted by their counts. A stored row without a speed or a count cannot be
-    weighted and is replaced. Both inputs have one row per key.
+    weighted and is replaced. Both inputs have one row per key. Traced minutes list the messages of both.
     """
-    values = F.struct(*MEASURES, "free_flow_speed")
+    traces = [name for name in fresh.columns if name == "messages"]
+    values = F.struct(*MEASURES, "free_flow_speed", *traces)
     key = F.struct(*MINUTE_KEY).alias("key")
     both = stored.select(key, values.alias("old")).join(fresh.select(key, values.alias("new")), "key", "full")
     old, new = F.col("old"), F.col("new")
@@ -51,6 +65,7 @@ def merge_minutes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         (speed_sum / counts["record_count"]).alias("avg_speed"),
         *(count.alias(name) for name, count in counts.items()),
         F.greatest(old["free_flow_speed"], new["free_flow_speed"]).alias("free_flow_speed"),
+        *(F.concat(F.coalesce(old[name], F.array()), new[name]).alias(name) for name in traces),
     )
     merged = F.when(F.col("outcome") == "combined", combined).otherwise(F.coalesce(new, old))
     return both.withColumn("outcome", outcome).withColumn("merged", merged).select("key.*", "merged.*", "outcome")

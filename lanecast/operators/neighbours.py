@@ -3,8 +3,11 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lanecast.functions.clock import epoch_minute
 from lanecast.functions.geo import cell_steps, chord_length, grid_cell, surface_distance, surface_point
@@ -14,10 +17,13 @@ from lanecast.operators.relational import computed_once, join_lookup
 from lanecast.operators.roads import located_roads
 from lanecast.operators.series import where_observed
 from lanecast.sources.files import checkpointed
+from lanecast.sources.schemas import INT, LONG, NUMBER, TEXT, record
 
 NEIGHBOUR_RADIUS_M = 1000.0
 
 _ROADS_PER_SHARD = 500
+_SERIES_PER_BLOCK = 200
+_LEAD_LAG = record(road_id=TEXT, neighbour_id=TEXT, lag_minutes=INT, pairs=LONG, correlation=NUMBER)
 
 
 def _points(road_list: DataFrame, cell_edge_m: float) -> DataFrame:
@@ -59,6 +65,8 @@ def lead_lag(
 ) -> DataFrame:
     """Correlate each road's observed residuals with those of its neighbours some bins later.
 
+    Pairs are worked through in tiles of nearby roads, so a series is shuffled once per tile and not once per pair.
+
     Args:
         series: One series per road, with `residuals`.
         pairs: The roads to compare, as `road_id` and `neighbour_id`.
@@ -68,49 +76,83 @@ def lead_lag(
     enough = computed_once(series.where(F.size("observed") >= min_matches), values=where_observed("residuals"))
     first_bin = (epoch_minute("first_ts") / F.col("bin_minutes")).cast("int")
     roads = checkpointed(enough.select("road_id", "bin_minutes", first_bin.alias("first_bin"), "values"))
-    others = roads.drop("bin_minutes").toDF("neighbour_id", "neighbour_first_bin", "neighbour_values")
-    # Size estimates take every array for short, so these sides must not be left to be broadcast.
-    both = pairs.join(roads.hint("merge"), "road_id").join(others.hint("merge"), "neighbour_id")
-
-    def overlap(lag: Column) -> Column:
-        shift = F.col("first_bin") + lag - F.col("neighbour_first_bin")
-        own_start, other_start = F.greatest(-shift, F.lit(0)), F.greatest(shift, F.lit(0))
-        shared = F.least(F.size("values") - own_start, F.size("neighbour_values") - other_start)
-        length = F.greatest(shared, F.lit(0))
-        return F.struct(
-            (lag * F.col("bin_minutes")).alias("lag_minutes"),
-            F.slice("values", own_start + 1, length).alias("own"),
-            F.slice("neighbour_values", other_start + 1, length).alias("other"),
-        )
-
-    key = ("road_id", "neighbour_id", "lag_minutes")
-    aligned = both.select("road_id", "neighbour_id", F.inline(F.transform(F.lit(list(lags)), overlap)))
-    matches = aligned.where(F.size("own") >= min_matches).select(*key, F.inline(F.arrays_zip("own", "other"))).dropna()
-    varies = F.least(F.var_pop("own"), F.var_pop("other")) >= NOISE
-    correlation = F.covar_pop("own", "other") / F.sqrt(F.var_pop("own") * F.var_pop("other"))
-    scored = matches.groupBy(*key).agg(F.count("*").alias("pairs"), F.when(varies, correlation).alias("correlation"))
-    return scored.where(F.col("pairs") >= min_matches)
-
-
-def jam_areas(jammed: DataFrame, road_list: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M) -> DataFrame:
+    tiles = _in_tiles(checkpointed(pairs.select("road_id", "neighbour_id")))
+    needed = tiles.select("tile", F.explode(F.array("road_id", "neighbour_id")).alias("road_id")).distinct()
+    # Size estimates take every array for short, so this side must not be left to be broadcast.
+    members = needed.withColumnRenamed("tile", "needed_in").join(roads.hint("merge"), "road_id")
+    schema = to_arrow_schema(_LEAD_LAG)
+
+    def correlate(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        known, rows = {row["road_id"]: row | {"values": np.array(row["values"], float)} for row in held.to_pylist()}, []
+        for pair in wanted.select(["road_id", "neighbour_id"]).to_pylist():
+            road, neighbour = map(known.get, pair.values())
+            for lag in lags if road and neighbour else ():
+                shift = road["first_bin"] + lag - neighbour["first_bin"]
+                own, other = road["values"][max(-shift, 0) :], neighbour["values"][max(shift, 0) :]
+                both = np.array([own[: len(other)], other[: len(own)]])
+                both = both[:, ~np.isnan(both).any(axis=0)]
+                if (count := both.shape[1]) >= min_matches:
+                    both -= both.mean(axis=1, keepdims=True)
+                    (own_variance, covariance), (_, other_variance) = both @ both.T / count
+                    varies = min(own_variance, other_variance) >= NOISE
+                    score = covariance / math.sqrt(own_variance * other_variance) if varies else None
+                    rows.append(pair | {"lag_minutes": lag * road["bin_minutes"], "pairs": count, "correlation": score})
+        return pa.Table.from_pylist(rows, schema)
+
+    return tiles.groupBy("tile").cogroup(members.groupBy("needed_in")).applyInArrow(correlate, _LEAD_LAG)
+
+
+def _in_tiles(pairs: DataFrame) -> DataFrame:
+    """Add a `tile`, which stands for the blocks of both roads.
+
+    Roads with the same first neighbour lie close together, and form a block, or several if there are many.
+    """
+    homes = pairs.groupBy("road_id").agg(F.min(F.least("road_id", "neighbour_id")).alias("home"))
+    shards = homes.groupBy("home").agg(F.ceil(F.count("*") / _SERIES_PER_BLOCK).alias("shards"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("road_id"), "shards"))
+    blocks = checkpointed(join_lookup(homes, shards, "home").select("road_id", block.alias("block")))
+    placed = pairs.join(blocks, "road_id").join(blocks.toDF("neighbour_id", "other_block"), "neighbour_id", "left")
+    return placed.select("road_id", "neighbour_id", F.xxhash64("block", "other_block").alias("tile"))
+
+
+def _reaching(visits: DataFrame, sites: DataFrame, scope: list[str], radius_m: float, per_shard: int) -> DataFrame:
+    """The visits whose `point` is within reach of a site in their `other` cell, some of them more than once."""
+    key, targets = [*scope, "other"], sites.withColumnsRenamed({"cell": "other", "point": "target"})
+    counts = (rows.groupBy(key).agg(F.ceil(F.count("*") / per_shard)) for rows in (visits, targets))
+    shards = checkpointed(next(counts).join(next(counts), key).toDF(*key, "rows", "columns"))
+
+    def dealt(rows: DataFrame, point: str, own: str, across: str) -> DataFrame:
+        placed = rows.join(shards, key).withColumn(own, F.pmod(F.xxhash64(point), own))
+        copied = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+        return copied.withColumn("tile", F.struct(*key, "rows", "columns"))
+
+    reachable = dealt(targets, "target", "columns", "rows").select(F.col("tile").alias("target_tile"), "target")
+    near = [F.col("tile") == F.col("target_tile"), surface_distance("point", "target") <= radius_m]
+    return dealt(visits, "point", "rows", "columns").join(reachable, near, "left_semi").select(visits.columns)
+
+
+def jam_areas(
+    jammed: DataFrame,
+    road_list: DataFrame,
+    radius_m: float = NEIGHBOUR_RADIUS_M,
+    roads_per_shard: int = _ROADS_PER_SHARD,
+) -> DataFrame:
     """Group the roads that are jammed at the same `ts` into areas connected by steps of at most `radius_m`.
 
     Pairs of roads are never listed. Grid cells are so small that all roads in one are linked, so the graph has a
-    node per cell, and a semi join tells whether any two roads link two cells (as in Gan and Tao, 2015).
+    node per cell, and a semi join tells whether any two roads link two cells (as in Gan and Tao, 2015). Between
+    crowded cells that join is split into shards of both.
     """
     roads = checkpointed(_points(road_list, chord_length(radius_m) / math.sqrt(3)))
     members = checkpointed(join_lookup(jammed.select("ts", "road_id"), roads, "road_id"))
 
-    def reaching(visits: DataFrame, sites: DataFrame, *scope: str) -> DataFrame:
-        targets = sites.select(*(F.col(name).alias(f"target_{name}") for name in (*scope, "cell", "point")))
-        near = [F.col("other") == F.col("target_cell"), surface_distance("point", "target_point") <= radius_m]
-        return visits.join(targets, near + [F.col(name) == F.col(f"target_{name}") for name in scope], "left_semi")
-
     sites = roads.select("cell", "point").distinct()
     onward = sites.withColumn("step", _each_step([step for step in cell_steps(2) if step > 0]))
-    ever_linked = reaching(onward.select("point", (F.col("cell") + F.col("step")).alias("other")), sites)
+    onward = onward.select("point", (F.col("cell") + F.col("step")).alias("other"))
+    ever_linked = _reaching(onward, sites, [], radius_m, roads_per_shard).distinct()
     jammed_sites = members.where(F.isnotnull("cell")).select("ts", "cell", "point").distinct()
-    links = reaching(jammed_sites.join(ever_linked, "point"), jammed_sites, "ts")
+    visits = checkpointed(jammed_sites.join(ever_linked, "point"))
+    links = _reaching(visits, jammed_sites, ["ts"], radius_m, roads_per_shard)
     areas = connected_components(links.select("ts", F.col("cell").alias("one"), "other"), "ts")
 
     unplaced = F.when(F.isnull("cell"), F.col("road_id"))

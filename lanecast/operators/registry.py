@@ -1,46 +1,73 @@
-"""Stored residual models: a few coefficients per series, enough to forecast again without refitting."""
+"""Stored residual models: a few numbers per series, enough to forecast again without refitting.
+
+A model record has an array for each kind of term, and says under which equation they hold: its `orders` (p, d, q,
+P, D, Q, s) and the `lead_in` of first values that it ignores. A `coefficient_limit` marks larger terms as damaged.
+"""
 
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanecast.functions import arrays
 from lanecast.functions.clock import format_stamp
-from lanecast.functions.columns import lookup
 from lanecast.functions.numeric import finite, is_finite
 from lanecast.functions.text import safe_name
 from lanecast.operators.forecast import apply_model, model_inputs
 from lanecast.operators.relational import greatest_row
-from lanecast.operators.residual_models import coefficient_parts, fit_arima
+from lanecast.operators.residual_models import coefficient_parts, configured_orders, fit_arima
 from lanecast.operators.series import fill_gaps
-from lanecast.settings import AR1, ForecastSettings
+from lanecast.settings import AR1, DEFAULT_SETTINGS, ForecastSettings
 
 MODEL_KEY = ["road_id", "granularity"]
 TERMS = tuple(AR1.term_counts)
 
+# Where `orders` gives the number of each kind of term.
+_TERM_PLACES = dict(zip(TERMS, (0, 2, 3, 5), strict=True))
+
 
 def _named(models: DataFrame) -> DataFrame:
     return models.withColumn("artifact_name", F.concat_ws("/", safe_name("road_id"), "granularity"))
 
 
-def model_records(outlooks: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """The models that a run fitted, versioned by its run time. Each kind of term is an array, so any order fits."""
+def _records(fits: DataFrame, orders: Column, lead_in: Column, terms: dict[str, Column]) -> DataFrame:
     return _named(
-        outlooks.where(F.isnull("fallback_reason")).select(
+        fits.select(
             *MODEL_KEY,
             format_stamp("run_time").alias("model_version"),
             F.concat(F.col("bin_minutes").cast("string"), F.lit("min")).alias("freq"),
             "samples",
             "missing_rate",
-            *(terms.alias(name) for name, terms in coefficient_parts(settings).items()),
+            *(terms.get(name, F.array()).cast("array<double>").alias(name) for name in TERMS),
+            orders.alias("orders"),
+            lead_in.alias("lead_in"),
+            F.lit(None).cast("double").alias("coefficient_limit"),
             "aic",
+            "converged",
         )
     )
 
 
-def import_models(saved: DataFrame) -> DataFrame:
-    """Model records from a table that keeps one coefficient of each kind in a `coef` struct."""
+def model_records(outlooks: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """The models that a run fitted, versioned by its run time."""
+    fitted = outlooks.where(F.isnull("fallback_reason")).withColumn("converged", F.col("model.converged"))
+    return _records(fitted, configured_orders(settings), F.lit(0), coefficient_parts(settings))
+
+
+def chosen_records(compared: DataFrame) -> DataFrame:
+    """The models that `compare_orders` chose, each with its own orders."""
+    orders = F.array("p", F.lit(0), "q", *[F.lit(0)] * 4)
+    return _records(compared.where("chosen"), orders, F.col("lead_in"), {"ar": F.col("ar"), "ma": F.col("ma")})
+
+
+def import_models(saved: DataFrame, verbatim: bool = False) -> DataFrame:
+    """Records of the default orders from a table that keeps one coefficient of each kind, within ±1, in `coef`.
+
+    Fields that those orders have no term for are left out, unless the import is `verbatim`.
+    """
+    orders = configured_orders(DEFAULT_SETTINGS)
+    terms = {name: F.when((orders[at] > 0) | verbatim, F.col(f"coef.{name}")) for name, at in _TERM_PLACES.items()}
     return _named(
         saved.select(
             *MODEL_KEY,
@@ -48,15 +75,19 @@ def import_models(saved: DataFrame) -> DataFrame:
             "freq",
             "samples",
             "missing_rate",
-            *(F.array_compact(F.array(f"coef.{name}")).alias(name) for name in TERMS),
+            *(F.array_compact(F.array(term)).alias(name) for name, term in terms.items()),
+            orders.alias("orders"),
+            F.lit(0).alias("lead_in"),
+            F.lit(1.0).alias("coefficient_limit"),
             F.lit(None).cast("double").alias("aic"),
+            F.lit(None).cast("boolean").alias("converged"),
         )
     )
 
 
 def current_models(models: DataFrame) -> DataFrame:
-    """The latest version of each series' model."""
-    return greatest_row(models, MODEL_KEY, ["model_version"])
+    """The latest version of each series' model. On a tie, one that was fitted here beats an imported one."""
+    return greatest_row(models, MODEL_KEY, ["model_version", F.isnotnull("aic")])
 
 
 def replace_models(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -88,34 +119,36 @@ def coefficient_drift(models: DataFrame) -> DataFrame:
     )
 
 
-def usable_models(models: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Each series' latest undamaged model, as `model_version` and a `coefficients` vector.
+def matches_orders() -> Column:
+    """Whether a record has exactly the terms that its orders call for."""
+    counts = (F.array_size(name) == F.get("orders", place) for name, place in _TERM_PLACES.items())
+    is_order = (F.array_size("orders") == len(AR1)) & F.forall("orders", lambda each: each >= 0)
+    return F.coalesce(reduce(and_, counts, is_order), F.lit(False))
 
-    A model is damaged if it lacks a term of the configured order, or if a term lies beyond ±1 although the
-    estimator cannot have put it there.
-    """
-    counts = {
-        name: lookup("granularity", {each.name: each.order.term_counts[name] for each in settings.granularities})
-        for name in TERMS
-    }
-    bounded = settings.estimator == "least_squares" and any(each.order != AR1 for each in settings.granularities)
-    complete = models.where(reduce(and_, (F.array_size(name) >= count for name, count in counts.items())))
-    vector = F.concat(*(F.slice(name, 1, count) for name, count in counts.items()))
-    sound = F.forall("coefficients", lambda term: F.abs(term) <= 1 if bounded else is_finite(term))
-    return current_models(complete.select(*MODEL_KEY, "model_version", vector.alias("coefficients")).where(sound))
+
+def usable_models(models: DataFrame) -> DataFrame:
+    """Each series' latest record whose terms match its orders, are finite and keep to its limit."""
+    limit = F.coalesce("coefficient_limit", F.lit(float("inf")))
+    sound = F.forall(F.concat(*TERMS), lambda term: is_finite(term) & (F.abs(term) <= limit))
+    return current_models(models.where(matches_orders() & sound))
 
 
 def outlooks_from_models(series: DataFrame, models: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Outlooks of observed series under their stored models. Nothing is fitted: a series without one falls back."""
+    """Outlooks of observed series under their stored models, whatever orders the settings name.
+
+    Nothing is fitted: a series without a usable model falls back.
+    """
     # The series are partitioned by road; joining on the road alone leaves them where they are.
-    entries = F.collect_list(F.struct("granularity", F.struct("model_version", "coefficients")))
-    by_road = usable_models(models, settings).groupBy("road_id").agg(F.map_from_entries(entries).alias("stored"))
+    model = F.struct("model_version", "orders", "lead_in", F.concat(*TERMS).alias("coefficients"))
+    entries = F.collect_list(F.struct("granularity", model))
+    by_road = usable_models(models).groupBy("road_id").agg(F.map_from_entries(entries).alias("stored"))
     own = F.try_element_at("stored", F.col("granularity"))
     inputs = model_inputs(fill_gaps(series), settings).join(by_road, "road_id", "left")
     outlooks = apply_model(
-        inputs.withColumn("residuals", F.when(own.isNotNull(), F.col("residuals"))),
+        inputs.withColumn("residuals", arrays.drop_first("residuals", own["lead_in"])),
         settings,
-        partial(fit_arima, coefficients=own["coefficients"]),
+        partial(fit_arima, stored=own),
     )
     reason = F.coalesce("fallback_reason", F.when(own.isNull(), "no_model"))
-    return outlooks.withColumns({"fallback_reason": reason, "model_version": own["model_version"]}).drop("stored")
+    described = {"fallback_reason": reason, "model_version": own["model_version"], "orders": own["orders"]}
+    return outlooks.withColumns(described).drop("stored")

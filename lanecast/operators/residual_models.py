@@ -7,6 +7,7 @@ residuals are:
     errors           the one-step errors over the history
     path             the residuals forecast for the series' steps
     log_likelihood   Gaussian, of the values that have an error
+    converged        false if the search for the coefficients ran out of iterations
     failure          why the series has no model, in which case the other fields mean nothing
 """
 
@@ -18,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from lanecast.functions import arrays
 from lanecast.functions.columns import lookup
 from lanecast.functions.numeric import NOISE, is_finite
 from lanecast.models import estimation
+from lanecast.models.arima import ArimaOrder
 from lanecast.operators.relational import computed_once
 from lanecast.operators.series import DEFAULT_SPREAD, SERIES_KEY
 from lanecast.settings import AR1, ForecastSettings
@@ -33,7 +35,13 @@ ResidualModel = Callable[[DataFrame, ForecastSettings], DataFrame]
 
 _NUMBERS = ArrayType(NUMBER)
 _MODEL = record(
-    coefficients=_NUMBERS, errors=_NUMBERS, path=_NUMBERS, log_likelihood=NUMBER, failure=TEXT, effects=_NUMBERS
+    coefficients=_NUMBERS,
+    errors=_NUMBERS,
+    path=_NUMBERS,
+    log_likelihood=NUMBER,
+    converged=BooleanType(),
+    failure=TEXT,
+    effects=_NUMBERS,
 )
 
 
@@ -46,6 +54,11 @@ def _skipped_steps(settings: ForecastSettings) -> Column:
     return lag_bins() if settings.align_to_run_time else F.lit(0)
 
 
+def configured_orders(settings: ForecastSettings) -> Column:
+    """The array p, d, q, P, D, Q, s that the settings name for a row's `granularity`."""
+    return lookup("granularity", {each.name: list(each.order) for each in settings.granularities})
+
+
 def fit_configured(series: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Fit the orders that the settings name, without Python if they are all first-order autoregressions."""
     closed_form = all(each.order == AR1 for each in settings.granularities)
@@ -70,22 +83,22 @@ def fit_ar1(series: DataFrame, settings: ForecastSettings) -> DataFrame:
         "errors",
         path.alias("path"),
         (-0.5 * count * (F.log(2 * math.pi * variance) + 1)).alias("log_likelihood"),
+        F.lit(True).alias("converged"),
         F.when(~F.forall(path, is_finite), "not_finite").alias("failure"),
     )
     return computed_once(fitted, model=F.when(F.isnotnull("residuals"), model)).select(*series.columns, "model")
 
 
 def fit_arima(
-    series: DataFrame, settings: ForecastSettings, coefficients: Column | None = None, inputs: Column | None = None
+    series: DataFrame, settings: ForecastSettings, stored: Column | None = None, inputs: Column | None = None
 ) -> DataFrame:
     """Fit each granularity's seasonal ARIMA order. A series that fails says why and stops no other.
 
     Args:
-        coefficients: Where this is not null, it is applied as it is instead of fitting.
+        stored: The `orders` and `coefficients` of models to apply as they are, instead of fitting.
         inputs: Arrays of explanatory values from the series' first bin to its last step. Their coefficients are
             estimated together with the model's and returned as `effects`.
     """
-    orders = {each.name: each.order for each in settings.granularities}
     estimate = getattr(estimation, settings.estimator)
     result_type = to_arrow_type(_MODEL)
 
@@ -93,7 +106,7 @@ def fit_arima(
         arguments = {name: request[name].as_py() for name in ("steps", "skipped", "coefficients")}
         if request["inputs"].is_valid:
             arguments["inputs"] = np.array([each.values.to_numpy() for each in request["inputs"].values])
-        residuals, order = request["residuals"].values.to_numpy(), orders[request["granularity"].as_py()]
+        residuals, order = request["residuals"].values.to_numpy(), ArimaOrder(*request["orders"].as_py())
         try:
             with np.errstate(all="ignore"):
                 return estimation.model_series(residuals, order, estimate, **arguments)
@@ -105,11 +118,11 @@ def fit_arima(
         return pa.array([model_one(request) if request.is_valid else None for request in requests], result_type)
 
     request = F.struct(
-        "granularity",
+        (configured_orders(settings) if stored is None else stored["orders"]).alias("orders"),
         "residuals",
         "steps",
         _skipped_steps(settings).alias("skipped"),
-        F.lit(coefficients).cast(_NUMBERS).alias("coefficients"),
+        F.lit(None if stored is None else stored["coefficients"]).cast(_NUMBERS).alias("coefficients"),
         F.lit(inputs).cast(ArrayType(_NUMBERS)).alias("inputs"),
     )
     return computed_once(series, model=model_batch(F.when(F.isnotnull("residuals"), request)))
@@ -150,13 +163,14 @@ def compare_orders(series: DataFrame, max_p: int = 2, max_q: int = 1) -> DataFra
     """One row per series and ARMA order up to (`max_p`, `max_q`), with its AIC; the lowest is `chosen`.
 
     All orders are scored on the same bins, those after the first `max_p`, so that their criteria are comparable.
+    A smaller order therefore ignores the first `lead_in` values.
     """
-    candidates = ArrayType(record(p=INT, q=INT, ar=_NUMBERS, ma=_NUMBERS, mse=NUMBER))
+    candidates = ArrayType(record(p=INT, q=INT, ar=_NUMBERS, ma=_NUMBERS, mse=NUMBER, converged=BooleanType()))
     result_type = to_arrow_type(candidates)
 
     def fit_one(residuals: np.ndarray, p: int, q: int) -> dict:
-        coefficients, errors, _ = estimation.nested_least_squares(residuals[max_p - p :], p, q)
-        return {"p": p, "q": q, "ar": coefficients[:p], "ma": coefficients[p:], "mse": errors @ errors / len(errors)}
+        terms, errors, _, converged = estimation.nested_least_squares(residuals[max_p - p :], p, q)
+        return {"p": p, "q": q, "ar": terms[:p], "ma": terms[p:], "mse": np.mean(errors**2), "converged": converged}
 
     @F.arrow_udf(candidates)
     def fit_batch(histories: pa.Array) -> pa.Array:
@@ -170,5 +184,6 @@ def compare_orders(series: DataFrame, max_p: int = 2, max_q: int = 1) -> DataFra
         return F.struct(aic.alias("aic"), *(fit[name].alias(name) for name in candidates.elementType.names))
 
     fitted = computed_once(series.where(F.col("samples") > max_p), fits=fit_batch("residuals"))
-    rows = fitted.select(*SERIES_KEY, F.posexplode(F.sort_array(F.transform("fits", ranked))).alias("rank", "fit"))
-    return rows.select(*SERIES_KEY, "fit.*", (F.col("rank") == 0).alias("chosen"))
+    about = (*SERIES_KEY, "bin_minutes", "samples", "missing_rate")
+    rows = fitted.select(*about, F.posexplode(F.sort_array(F.transform("fits", ranked))).alias("rank", "fit"))
+    return rows.select(*about, "fit.*", (max_p - F.col("fit.p")).alias("lead_in"), (F.col("rank") == 0).alias("chosen"))

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanecast.functions.clock import format_date, format_stamp, format_time, parse_time
-from lanecast.functions.documents import compact, json_message, parse_fields, parse_object, unescaped
+from lanecast.functions.documents import (
+    compact,
+    entry_json,
+    json_message,
+    numbers_quoted,
+    parse_fields,
+    parse_object,
+    unescaped,
+)
 from lanecast.functions.text import safe_name
 from lanecast.operators.relational import computed_once, join_lookup
 from lanecast.operators.roads import active_lines, latest_lines
@@ -49,23 +57,39 @@ def flatten_traffic(responses: DataFrame, *carried: str) -> DataFrame:
 
     The `carried` columns of a response are repeated on each of its rows.
     """
-    replies = computed_once(responses, reply=parse_object("body", schemas.TRAFFIC_RESPONSE), body=compact("body"))
-    roads = replies.select("*", F.posexplode("reply.road_traffic").alias("road_index", "raw_json_road"))
-    sections = computed_once(roads, road=parse_fields("raw_json_road", schemas.TRAFFIC_ROAD)).select(
-        "*", F.posexplode_outer("road.congestion_sections").alias("section_index", "raw_json_section")
+
+    def head(reply: Column) -> Column:
+        return F.struct(
+            reply["status"].alias("api_status"),
+            reply["message"].alias("api_message"),
+            reply["description"].alias("description"),
+            reply["evaluation"]["status"].alias("overall_status"),
+            reply["evaluation"]["status_desc"].alias("overall_status_desc"),
+            reply["road_traffic"].alias("roads"),
+        )
+
+    # The reply is spread into plain columns at once: pruning its nested fields through the steps below fails in Spark.
+    heads = F.inline(F.transform(F.array(parse_object("body", schemas.TRAFFIC_RESPONSE)), head))
+    replies = computed_once(responses.select("*", heads), body=compact("body"))
+    roads = replies.select("*", F.posexplode("roads").alias("road_index", "entry"))
+    roads = computed_once(roads, raw_json_road=entry_json("body", "road_traffic", F.col("road_index"), F.col("entry")))
+    sections = computed_once(roads.drop("entry"), road=parse_fields("raw_json_road", schemas.TRAFFIC_ROAD)).select(
+        "*", F.posexplode_outer("road.congestion_sections").alias("section_index", "entry")
     )
+    section_json = entry_json("raw_json_road", "congestion_sections", F.col("section_index"), F.col("entry"))
+    sections = computed_once(sections, raw_json_section=section_json)
     return computed_once(sections, section=parse_fields("raw_json_section", schemas.TRAFFIC_SECTION)).select(
         "response_id",
         (F.col("road_index") + 1).alias("road_no"),
         F.coalesce(F.col("section_index") + 1, F.lit(0)).alias("section_no"),
         "road_id",
         "collected_at",
-        F.col("reply.status").alias("api_status"),
-        F.col("reply.message").alias("api_message"),
+        "api_status",
+        "api_message",
         "road.road_name",
-        "reply.description",
-        F.col("reply.evaluation.status").alias("overall_status"),
-        F.col("reply.evaluation.status_desc").alias("overall_status_desc"),
+        "description",
+        "overall_status",
+        "overall_status_desc",
         "section.section_desc",
         "section.road_type",
         "section.congestion_distance",
@@ -80,7 +104,8 @@ def flatten_traffic(responses: DataFrame, *carried: str) -> DataFrame:
 
 def flatten_weather(responses: DataFrame) -> DataFrame:
     """One typed row per readable reply, with the reply itself as `raw_json`. Missing levels give null columns."""
-    replies = computed_once(responses, reply=parse_object("body", schemas.WEATHER_RESPONSE))
+    body = numbers_quoted("body", schemas.WEATHER_RESPONSE)
+    replies = computed_once(responses, reply=parse_object(body, schemas.WEATHER_RESPONSE))
     return replies.where(F.col("reply").isNotNull()).select(
         "response_id",
         "site",
@@ -107,7 +132,7 @@ def traffic_events(responses: DataFrame, road_list: DataFrame) -> DataFrame:
     roads = latest_lines(active_lines(road_list).where("pollable").select("road_id", *details, "line_no"))
     # Joining first moves each body once, rather than a copy of it with every section.
     events = flatten_traffic(join_lookup(responses, roads, "road_id", "inner"), *details)
-    return _stamped(events, "traffic").select(*schemas.TRAFFIC_EVENT.names)
+    return _stamped(events, "traffic").select("response_id", "road_no", "section_no", *schemas.TRAFFIC_EVENT.names)
 
 
 def weather_events(responses: DataFrame) -> DataFrame:

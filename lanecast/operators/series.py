@@ -63,7 +63,7 @@ def minute_values(rows: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 def observed_series(history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
     """The series frame that runs at these times see. All runs and granularities share one pass over the history."""
-    window = settings.history_start(min(run_times)), max(run_times)
+    window = settings.window(run_times)
     rows = rows_between(restrict_days(history, *window, settings.dt_slack_days), *window)
     grids = [
         F.struct(wall_clock(run_time), wall_clock(settings.history_start(run_time)), F.lit(granularity.minutes))

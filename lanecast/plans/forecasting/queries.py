@@ -1,20 +1,20 @@
 """Whole forecast runs, and each of their terms on its own."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.jobs.chain import run_chain
-from lanecast.jobs.forecast import register_models, run_forecast, start_registry
+from lanecast.jobs.forecast import load_models, register_models, run_forecast, start_registry
 from lanecast.operators import baseline, forecast, registry
 from lanecast.operators.residual_models import coefficient_parts, compare_orders, lag_bins
 from lanecast.operators.series import bin_rows, fill_gaps, with_spread
 from lanecast.operators.workdays import calendar_baselines
 from lanecast.plans import inputs
 from lanecast.plans.inputs import MINUTE_SETTINGS, QUARTER_HOUR_SETTINGS, RUN_TIME
-from lanecast.settings import AR1_SETTINGS, DEFAULT_SETTINGS, ForecastSettings
+from lanecast.settings import AR1_SETTINGS, DEFAULT_SETTINGS, QUARTER_HOUR, ForecastSettings
 from lanecast.sources import layouts
 from lanecast.sources.files import checkpointed, workspace
 
@@ -51,13 +51,13 @@ def forecast_replay(spark: SparkSession, tables: str, run_times: tuple[datetime,
 
 def forecast_run_summary(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The counters and first warnings of an autoregressive forecast run."""
-    outlooks = forecast.outlooks_at(inputs.history(spark, tables), [run_time], AR1_SETTINGS)
+    outlooks = forecast.outlooks_at(inputs.recent_history(spark, tables, run_time), [run_time], AR1_SETTINGS)
     return forecast.run_summary(checkpointed(outlooks))
 
 
 def forecast_warnings(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every series that falls back in a default run, with the reason and the figures behind it."""
-    outlooks = forecast.outlooks_at(inputs.history(spark, tables), [run_time], DEFAULT_SETTINGS)
+    outlooks = forecast.outlooks_at(inputs.recent_history(spark, tables, run_time), [run_time], DEFAULT_SETTINGS)
     return forecast.fallback_warnings(outlooks).drop("run_time")
 
 
@@ -165,6 +165,7 @@ def seasonal_likelihood_fit(
         "samples",
         F.isnull("fallback_reason").alias("fitted"),
         "model.failure",
+        "model.converged",
         *(terms.alias(name) for name, terms in coefficient_parts(settings).items()),
         "mse",
         "model.log_likelihood",
@@ -180,8 +181,8 @@ def model_order_selection(spark: SparkSession, tables: str, run_time: datetime =
     return padded.select("road_id", "p", "q", *terms, "mse", "aic", "chosen")
 
 
-def _saved_models(spark: SparkSession, tables: str) -> DataFrame:
-    return registry.import_models(inputs.table(spark, tables, "saved_models"))
+def _saved_models(spark: SparkSession, tables: str, verbatim: bool = False) -> DataFrame:
+    return registry.import_models(inputs.table(spark, tables, "saved_models"), verbatim)
 
 
 def saved_model_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -192,16 +193,32 @@ def saved_model_forecast(spark: SparkSession, tables: str, run_time: datetime =
     return steps.select(*_STEP, "model_version", "residual_forecast", "bias", *_BAND)
 
 
+def selected_model_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """15-minute forecasts from each road's newest stored model: a saved one, or the order chosen a day earlier."""
+    settings, output = QUARTER_HOUR_SETTINGS, workspace(spark, "selected-models")
+    chosen = compare_orders(_model_inputs(spark, tables, run_time - timedelta(days=1), settings))
+    series = checkpointed(forecast.modellable(inputs.series(spark, tables, run_time, settings), settings))
+    long_enough = series.where(F.col("samples") >= QUARTER_HOUR.order.min_length)
+    saved = registry.usable_models(_saved_models(spark, tables)).join(long_enough, list(_SERIES), "left_semi")
+    start_registry(saved.unionByName(registry.chosen_records(chosen)), output)
+
+    outlooks = registry.outlooks_from_models(series, load_models(spark, output), settings)
+    steps = forecast.predictions(outlooks.where(F.isnull("fallback_reason")), settings)
+    return steps.select("road_id", "step", "predict_ts", "model_version", "orders", "model.coefficients", *_BAND)
+
+
 def model_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     """How far each stored model's coefficients moved from the version before, to find unstable fits."""
-    return registry.coefficient_drift(_saved_models(spark, tables))
+    return registry.coefficient_drift(_saved_models(spark, tables, verbatim=True))
 
 
 def model_registry_upsert(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The registry of current models after a run's fresh fits have replaced or joined the stored ones."""
     output = workspace(spark, "registry")
-    start_registry(_saved_models(spark, tables), output)
+    start_registry(_saved_models(spark, tables, verbatim=True), output)
     fitted = _fitted(spark, tables, run_time, DEFAULT_SETTINGS)
     register_models(registry.model_records(fitted, DEFAULT_SETTINGS), output)
     stored = layouts.model_registry(output).read(spark)
-    return stored.withColumns({name: F.get(name, 0) for name in registry.TERMS}).drop("aic")
+    about = "model_version", "freq", "samples", "missing_rate"
+    terms = (F.get(name, 0).alias(name) for name in registry.TERMS)
+    return stored.select("road_id", "granularity", *about, *terms, "artifact_name", "outcome")

@@ -43,7 +43,7 @@ def history_merge_backlog(spark: SparkSession, tables: str) -> DataFrame:
 
 def history_window(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The validated and typed history rows that a forecast run uses."""
-    return rows_between(inputs.history(spark, tables), DEFAULT_SETTINGS.history_start(run_time), run_time)
+    return rows_between(inputs.recent_history(spark, tables, run_time), *DEFAULT_SETTINGS.window([run_time]))
 
 
 def road_minute_speeds(spark: SparkSession, tables: str) -> DataFrame:

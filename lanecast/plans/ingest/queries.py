@@ -49,7 +49,7 @@ def collect_weather_events(spark: SparkSession, tables: str) -> DataFrame:
     topic, run = MessageFolder(f"{root}/events"), StreamRun(f"{root}/checkpoint")
     landed = inputs.path(spark, tables, "weather_responses")
     collect_weather(spark, landed, f"{root}/kept", topic, f"{root}/unreadable", run)
-    return layouts.kept_weather(f"{root}/kept").read(spark).drop("raw_json")
+    return layouts.kept_weather(f"{root}/kept").read(spark).drop("raw_json", "batch")
 
 
 def raw_response_archive(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,6 +36,13 @@ def history(spark: SparkSession, tables: str) -> DataFrame:
     return read_history(spark, path(spark, tables, "speed_history"))
 
 
+def recent_history(
+    spark: SparkSession, tables: str, run_time: datetime, settings: ForecastSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The history without the folders that a run at this time cannot need."""
+    return read_history(spark, path(spark, tables, "speed_history"), settings.window([run_time]))
+
+
 def issued_forecasts(spark: SparkSession, tables: str) -> DataFrame:
     return read_forecasts(spark, path(spark, tables, "issued_forecasts"))
 
@@ -66,4 +73,4 @@ def series(
     spark: SparkSession, tables: str, run_time: datetime, settings: ForecastSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The series frame of a run, before gaps are filled."""
-    return observed_series(history(spark, tables), [run_time], settings)
+    return observed_series(recent_history(spark, tables, run_time, settings), [run_time], settings)

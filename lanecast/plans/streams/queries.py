@@ -5,18 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecast.jobs.forecast import serve_forecasts
+from lanecast.jobs.stack import history_tables, run_stack
+from lanecast.operators.feed_health import city_days
 from lanecast.plans import inputs
 from lanecast.plans.inputs import traffic_topic, weather_topic
 from lanecast.sources import layouts
 from lanecast.sources.files import workspace
+from lanecast.sources.inputs import QUARTER_FOLDER
 from lanecast.sources.tables import StoredTable
 from lanecast.sources.topics import Topic
 from lanecast.streaming import alerts, dedup, detail, forecasts, monitors, speeds, thinning, weather_join
+from lanecast.streaming.revisions import RevisedTable
 from lanecast.streaming.runner import StreamRun
 
 
 def _drained(
-    spark: SparkSession, job: Callable, layout: Callable[[str], StoredTable], *sources: Topic | str
+    spark: SparkSession, job: Callable, layout: Callable[[str], StoredTable | RevisedTable], *sources: Topic | str
 ) -> DataFrame:
     root = workspace(spark, job.__name__)
     job(spark, *sources, f"{root}/output", StreamRun(f"{root}/checkpoint", close=True))
@@ -35,7 +40,7 @@ def weather_detail_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def minute_speed_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The average speed of every road and minute, kept current from the traffic topic."""
-    return _drained(spark, speeds.track_minute_speeds, layouts.live_minutes, traffic_topic(tables)).drop("hour")
+    return _drained(spark, speeds.track_minute_speeds, layouts.live_minutes, traffic_topic(tables)).drop(QUARTER_FOLDER)
 
 
 def minute_speed_watermark_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,13 +61,13 @@ def traffic_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def weather_thinning_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The weather topic thinned to at most one event per city every ten minutes."""
-    return _drained(spark, thinning.thin_weather, layouts.thinned_weather, weather_topic(tables)).drop("dt")
+    return _drained(spark, thinning.thin_weather, layouts.thinned_weather, weather_topic(tables)).drop("dt", "batch")
 
 
 def live_road_state_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The current speed and congestion index of every road."""
     sources = traffic_topic(tables), inputs.path(spark, tables, "road_list")
-    return _drained(spark, monitors.track_road_states, layouts.road_states, *sources).drop("shard")
+    return _drained(spark, monitors.track_road_states, monitors.road_states, *sources)
 
 
 def congestion_alert_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,12 +88,20 @@ def traffic_weather_join_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_monitor_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Live quarter-hour speeds against the issued forecasts, flagging roads that leave their band."""
-    sources = traffic_topic(tables), inputs.path(spark, tables, "issued_forecasts")
-    checks = _drained(spark, monitors.check_forecasts, layouts.forecast_checks, *sources)
+    served = workspace(spark, "latest-forecasts")
+    serve_forecasts(spark, inputs.path(spark, tables, "issued_forecasts"), served)
+    checks = _drained(spark, monitors.check_forecasts, layouts.forecast_checks, traffic_topic(tables), served)
     return checks.select("road_id", "ts", "readings", "live_speed", "pred_speed", "error", "verdict")
 
 
+def responses_to_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Both collectors and the three history streams run together, and what they wrote for each city and day."""
+    root, names = workspace(spark, "stack"), ("traffic_responses", "weather_responses", "road_list")
+    run_stack(spark, *(inputs.path(spark, tables, name) for name in names), root)
+    return city_days(*(table.read(spark) for table in history_tables(root).values()))
+
+
 def continuous_forecast_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each reporting road's latest 1-minute forecast, refreshed by every batch and refitted once an hour."""
     sources = traffic_topic(tables), *(inputs.path(spark, tables, name) for name in ("speed_history", "road_list"))
-    return _drained(spark, forecasts.refresh_forecasts, layouts.live_forecasts, *sources).drop("shard")
+    return _drained(spark, forecasts.refresh_forecasts, forecasts.live_forecasts, *sources)

@@ -1,5 +1,6 @@
 """Parameters of a forecast run."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -90,6 +91,10 @@ class ForecastSettings:
         """The earliest time that a run looks at."""
         return run_time - timedelta(days=self.history_days)
 
+    def window(self, run_times: Sequence[datetime]) -> tuple[datetime, datetime]:
+        """The earliest and latest time that these runs look at."""
+        return self.history_start(min(run_times)), max(run_times)
+
     def granularities_at(self, run_time: datetime) -> list[Granularity]:
         """The granularities that a run at this time forecasts."""
         peak = any(opens <= run_time.time() <= closes for opens, closes in parse_peak_windows(self.peak_windows))

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
-    """Whether the path lies on the machine's own file system."""
-    return _locate(spark, path)[0].getUri().getScheme() == "file"
+def path_of(uri: str) -> str:
+    """The path by which a reader finds a file that Spark has named by its URI."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
 
 
 def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -55,6 +56,22 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a file that `write_marker` wrote."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set a file's modification time, counted from 1970."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, 1000 * seconds, -1)
+
+
 class Staging:
     """A new, uniquely named folder below `parent`. It is the only kind of path that this library ever removes."""
 
@@ -67,6 +84,12 @@ class Staging:
         """The label that a staging folder of this name was made with."""
         return name.rpartition(".")[0]
 
+    def publish(self, destination: str) -> None:
+        """Make everything that was staged appear at once, as a new folder."""
+        system, location = _locate(self._spark, self.path)
+        if exists(self._spark, destination) or not system.rename(location, _locate(self._spark, destination)[1]):
+            raise OSError(f"Cannot publish {self.path} as {destination}")
+
     def discard(self) -> None:
         """Remove the folder with everything that was staged in it."""
         system, location = _locate(self._spark, self.path)

@@ -1,11 +1,19 @@
 """Readers of the inputs that people and other systems keep, each from CSV or Parquet."""
 
+import csv
 import logging
+import re
+from collections.abc import Callable
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.sources.formats import PARQUET, detect_format
+from lanecast.functions.clock import bin_start, format_stamp, wall_clock
+from lanecast.sources import files
+from lanecast.sources.formats import FOREIGN_CSV, PARQUET, detect_format
+from lanecast.sources.schemas import TEXT, record
 from lanecast.sources.tables import conform
 
 log = logging.getLogger(__name__)
@@ -16,6 +24,8 @@ ROAD_LIST = """line_no bigint, road_id string, road_name string, city string, di
 HISTORY = """road_id string, road_name string, city string, district string, dt string, minute_bucket string,
     avg_speed string, record_count bigint, api_count bigint, estimated_count bigint, free_flow_speed string"""
 HISTORY_REQUIRED = ("minute_bucket", "road_id", "avg_speed")
+# A partition column of the history that says exactly when its rows are from, which `dt` does not.
+QUARTER_FOLDER = "quarter_start"
 
 CALENDAR = "cal_date date, day_type string"
 
@@ -24,12 +34,60 @@ FORECAST = """road_id string, road_name string, predict_time string, horizon_min
     fallback_used boolean, dt string"""
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet, or CSV with a header as text, from a file or a partitioned folder."""
+def quarter_folder(minute_bucket: str) -> Column:
+    """The quarter-hour that a minute lies in, as yyyyMMddHHmm."""
+    start = F.floor(F.substring(minute_bucket, 15, 2).cast("int") / 15) * 15
+    return F.concat(format_stamp(minute_bucket).substr(1, 10), F.lpad(start.cast("string"), 2, "0"))
+
+
+def within_window(rows: DataFrame, window: tuple[datetime, datetime], dt_slack_days: int | None = None) -> DataFrame:
+    """Skip the folders that cannot hold these times: by quarter-hour, and by day if `dt` is at most that far off."""
+    if QUARTER_FOLDER in rows.columns:
+        edges = format_stamp(bin_start(wall_clock(window[0]), 15)), format_stamp(wall_clock(window[1]))
+        rows = rows.where(F.col(QUARTER_FOLDER).cast("long").between(*(at.substr(1, 12).cast("long") for at in edges)))
+    if dt_slack_days is not None and "dt" in rows.columns:
+        days = F.date_sub(wall_clock(window[0]), dt_slack_days), F.date_add(wall_clock(window[1]), dt_slack_days)
+        rows = rows.where(F.col("dt").try_cast("date").between(*days))
+    return rows
+
+
+def _read_parts(
+    spark: SparkSession, path: str, pruned: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> list[DataFrame]:
+    """A Parquet table, or the CSV files of each distinct header as text. `pruned` may filter on partition columns.
+
+    Spark would apply one file's header to all, by position, so the headers are gathered first.
+    """
     file_format = detect_format(spark, path)
     if file_format is None:
         raise FileNotFoundError(f"No data files at {path}")
-    return file_format.reader(spark).load(path)
+    if file_format is PARQUET or files.is_file(spark, path):
+        return [pruned(file_format.reader(spark).load(path))]
+    lines = pruned(spark.read.text(path)).where(F.col("_metadata.file_block_start") == 0).where(F.trim("value") != "")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    # Spark's own listing already holds these file names in one place.
+    by_header = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    if len(by_header) == 1:
+        return [pruned(_csv_reader(spark, by_header[0]["header"]).load(path))]
+    return [_csv_reader(spark, header).load([*map(files.path_of, uris)], basePath=path) for header, uris in by_header]
+
+
+def _csv_reader(spark: SparkSession, header: str) -> DataFrameReader:
+    """A reader of files with this header. Of columns with the same name, the first counts."""
+    names = next(csv.reader([header.lower()]))
+    unique = (name if name and name not in names[:place] else f"_c{place}" for place, name in enumerate(names))
+    return FOREIGN_CSV.reader(spark).schema(record(**dict.fromkeys(unique, TEXT)))
+
+
+def _united(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
+    return reduce(DataFrame.union, (conform(part, schema) for part in parts or [spark.range(0)]))
+
+
+def road_list_editions(spark: SparkSession, path: str) -> dict[str, str]:
+    """If the path is a folder of editions named yyyyMMddHHmmss: their locations by that start, in order."""
+    names = () if files.is_file(spark, path) else sorted(files.list_names(spark, path))
+    return {name[:14]: f"{path}/{name}" for name in names if re.fullmatch(r"\d{14}(\.csv|\.parquet)?", name)}
 
 
 def read_road_list(spark: SparkSession, path: str) -> DataFrame:
@@ -52,31 +110,40 @@ def read_road_list(spark: SparkSession, path: str) -> DataFrame:
     return conform(rows, ROAD_LIST)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(
+    spark: SparkSession, path: str, window: tuple[datetime, datetime] | None = None, dt_slack_days: int | None = None
+) -> DataFrame:
     """The minute history from day-partitioned CSV or a Parquet table, with speeds and times still as text.
 
-    Absent optional columns are null. A missing folder or required column gives a warning and no rows.
+    Columns are found by name in every file, and absent optional ones are null. A missing folder, and files without a
+    required column, give a warning and no rows.
+
+    Args:
+        window: Quarter-hour folders outside these times are not opened. Other rows outside them may remain.
+        dt_slack_days: If `dt` is known to be at most this far off, day folders outside the window are not either.
     """
+
+    def is_complete(rows: DataFrame) -> bool:
+        if absent := [name for name in HISTORY_REQUIRED if name not in rows.columns]:
+            log.warning("Files of the history at %s lack the required columns %s", path, absent)
+        return not absent
+
     try:
-        rows = read_table(spark, path)
+        parts = _read_parts(spark, path, lambda rows: within_window(rows, window, dt_slack_days) if window else rows)
     except FileNotFoundError:
         log.warning("No history at %s", path)
-        rows = spark.range(0)
-    else:
-        if absent := [name for name in HISTORY_REQUIRED if name not in rows.columns]:
-            log.warning("The history at %s lacks the required columns %s", path, absent)
-            rows = spark.range(0)
-    return conform(rows, HISTORY)
+        parts = []
+    return _united(spark, list(filter(is_complete, parts)), HISTORY)
 
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Issued forecasts, from the CSV folder that forecast runs append to or from a Parquet table."""
-    return conform(read_table(spark, path), FORECAST)
+    return _united(spark, _read_parts(spark, path), FORECAST)
 
 
 def read_calendar(spark: SparkSession, path: str) -> DataFrame:
     """The working calendar, one row per date, from CSV or Parquet."""
-    return conform(read_table(spark, path), CALENDAR)
+    return _united(spark, _read_parts(spark, path), CALENDAR)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

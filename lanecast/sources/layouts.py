@@ -1,28 +1,27 @@
 """The tables that the jobs write: columns, partitioning and format. Call one with a location to get the table."""
 
 from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from lanecast.sources.formats import CSV, HEADERLESS_CSV, PARQUET, FileFormat
-from lanecast.sources.inputs import FORECAST, HISTORY
+from lanecast.sources.inputs import FORECAST, HISTORY, QUARTER_FOLDER
 from lanecast.sources.schemas import WEATHER_EVENT, ddl
 from lanecast.sources.tables import StoredTable
 
-_ROAD_SHARDS = 16
-
 
 def _layout(
-    schema: str, partition_by: tuple[str, ...] = ("dt",), file_format: FileFormat = PARQUET
+    schema: str, partition_by: tuple[str, ...] = ("dt",), file_format: FileFormat = PARQUET, unchecked_dt: bool = False
 ) -> Callable[[str], StoredTable]:
-    return partial(StoredTable, schema=schema, partition_by=partition_by, file_format=file_format)
+    return lambda path: StoredTable(path, schema, partition_by, file_format, unchecked_dt)
+
 
+def _by_batch(schema: str) -> Callable[[str], StoredTable]:
+    """Each batch has a folder of its own, so writing a batch again replaces it."""
+    return _layout(f"{schema}, batch string", partition_by=("dt", "batch"))
 
-def road_shard() -> Column:
-    """The partition of a road in the tables that are keyed by road. Changing this orphans stored rows."""
-    return F.pmod(F.xxhash64("road_id"), F.lit(_ROAD_SHARDS)).cast("string")
+
+def _in_slots(schema: str) -> Callable[[str], StoredTable]:
+    """A fixed number of folders, which are written in turn."""
+    return _layout(f"{schema}, slot string", partition_by=("slot",))
 
 
 _MINUTE = """dt string, minute_bucket string, city string, district string, road_id string, road_name string,
@@ -30,7 +29,7 @@ _MINUTE = """dt string, minute_bucket string, city string, district string, road
 
 _MODEL = """road_id string, granularity string, model_version string, freq string, samples bigint,
     missing_rate double, ar array<double>, ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>,
-    aic double, artifact_name string"""
+    orders array<int>, lead_in int, coefficient_limit double, aic double, converged boolean, artifact_name string"""
 
 # Collection
 
@@ -40,14 +39,15 @@ response_archive = _layout(
     partition_by=("kind", "dt"),
 )
 unreadable_responses = _layout("response_id bigint, collected_at timestamp_ntz, body string, dt string")
-kept_weather = _layout(f"response_id bigint, site string, {ddl(WEATHER_EVENT)}")
+kept_weather = _by_batch(f"response_id bigint, site string, {ddl(WEATHER_EVENT)}")
 
 # Events
 
 traffic_detail = _layout(
     """collect_time string, city string, district string, road_id string, road_name string,
         description string, overall_status int, overall_status_desc string, section_desc string, road_type int,
-        congestion_distance int, speed double, section_status int, congestion_trend string, dt string"""
+        congestion_distance int, speed double, section_status int, congestion_trend string, dt string""",
+    unchecked_dt=True,
 )
 weather_detail = _layout(
     """collect_time string, country string, province string, city string, district string,
@@ -55,10 +55,13 @@ weather_detail = _layout(
         wind_class string, wind_dir string, precipitation_1h double, clouds int, visibility int, aqi int, pm25 int,
         pm10 int, pressure int, dt string""",
     file_format=HEADERLESS_CSV,
+    unchecked_dt=True,
 )
 quarantine = _layout("message_id bigint, arrived_at timestamp_ntz, reason string, payload string, dt string")
-unique_messages = _layout("message_id bigint, arrived_at timestamp_ntz, payload string, dt string")
-thinned_weather = _layout(
+unique_messages = _by_batch("message_id bigint, arrived_at timestamp_ntz, payload string, dt string")
+seen_payloads = _in_slots("digest binary, last bigint")
+last_kept = _in_slots("key string, last_kept bigint")
+thinned_weather = _by_batch(
     """message_id bigint, city string, collect_ts timestamp_ntz, weather_text string, temperature double,
         precipitation_1h double, dt string"""
 )
@@ -67,11 +70,13 @@ readings_with_weather = _layout(
         weather_ts timestamp_ntz, weather_text string, temperature double, precipitation_1h double, dt string"""
 )
 
-# Minute speeds. The live table has a folder per hour, so that a revision rewrites an hour and not a day.
+# Minute speeds. The live table has a folder per quarter-hour, which is what a revision rewrites and a reader can skip.
 
-live_minutes = _layout(f"{_MINUTE}, hour string", partition_by=("dt", "hour"), file_format=CSV)
-closed_minutes = _layout(_MINUTE)
-stored_minutes = _layout(f"{_MINUTE}, free_flow_speed double, versions bigint, outcome string")
+live_minutes = _layout(f"{_MINUTE}, {QUARTER_FOLDER} string", ("dt", QUARTER_FOLDER), CSV, unchecked_dt=True)
+closed_minutes = _layout(_MINUTE, unchecked_dt=True)
+stored_minutes = _layout(
+    f"{_MINUTE}, free_flow_speed double, versions bigint, outcome string, messages array<bigint>", unchecked_dt=True
+)
 rejected_history = _layout(HISTORY)
 speed_sketches = _layout("road_id string, minutes bigint, sketch binary, dt string")
 
@@ -86,10 +91,9 @@ congestion_spells = _layout(
         mean_speed double, dt string"""
 )
 road_activity = _layout("road_id string, ts timestamp_ntz, event string, dt string")
-road_states = _layout(
+road_state_revisions = _in_slots(
     """road_id string, collect_ts timestamp_ntz, readings bigint, speed double, free_flow_speed double,
-        congestion_index double, shard string""",
-    partition_by=("shard",),
+        congestion_index double, revision bigint"""
 )
 forecast_checks = _layout(
     """road_id string, ts timestamp_ntz, readings bigint, live_speed double, pred_speed double,
@@ -104,12 +108,13 @@ forecast_warnings = _layout(
     "road_id string, granularity string, fallback_reason string, samples bigint, missing_rate double, run string",
     partition_by=("run",),
 )
-live_forecasts = _layout(f"run_time timestamp_ntz, {FORECAST}, shard string", partition_by=("shard",))
+live_forecast_revisions = _in_slots(f"run_time timestamp_ntz, {FORECAST}, revision bigint")
 live_models = _layout(
     """road_id string, run_time timestamp_ntz, road_name string, history_free_flow double, median_speed double,
         p90_speed double, std_speed double, lags array<struct<yesterday_speed: double, lastweek_speed: double>>,
-        context array<double>, coefficients array<double>, fallback_reason string, shard string""",
-    partition_by=("shard",),
+        state struct<coefficients: array<double>, residuals: array<double>, errors: array<double>, idle: int>,
+        lower_delta double, upper_delta double, fallback_reason string, orders array<int>, granularity string""",
+    partition_by=("granularity",),
 )
 latest_forecasts = _layout(f"{FORECAST}, logged_dt string", partition_by=("dt", "granularity"))
 model_log = _layout(_MODEL, partition_by=("granularity", "model_version"))

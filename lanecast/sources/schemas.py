@@ -91,6 +91,9 @@ TRAFFIC_EVENT = record(
     raw_json_section=TEXT,
 )
 
+# A traffic event that also says where it came from.
+TRACED_TRAFFIC_EVENT = StructType([*record(response_id=LONG, road_no=INT, section_no=INT, edition=INT), *TRAFFIC_EVENT])
+
 WEATHER_EVENT = record(
     **_EVENT_HEAD,
     country=TEXT,

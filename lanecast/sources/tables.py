@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 
 from lanecast.sources import files
 from lanecast.sources.formats import PARQUET, FileFormat
+from lanecast.sources.receipts import Receipts, add_receipt, read_receipts
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 # What Spark names the folder of a partition whose value is empty text.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Days that are safe as a folder name anywhere, and the folder of all others.
+_SAFE_DAY, _OTHER_DAYS = r"^[ -~]{0,64}\z", "_other"
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -39,12 +42,17 @@ def _partition_folders(spark: SparkSession, parent: str) -> Iterator[tuple[str,
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of data files. The `partition_by` columns are text and never null."""
+    """A folder of data files. The `partition_by` columns are text and never null.
+
+    With `unchecked_dt`, the sender decides what `dt` holds. Rows whose value cannot name a folder then share the
+    folder `dt=_other`, and keep their value in a last column `other_dt`. Readers get it back as `dt`.
+    """
 
     path: str
     schema: str
     partition_by: tuple[str, ...]
     file_format: FileFormat = PARQUET
+    unchecked_dt: bool = False
 
     def __post_init__(self):
         if not self.partition_by:
@@ -58,13 +66,9 @@ class StoredTable:
         """The current content; no rows if nothing has been written yet."""
         return self._load(spark, [self.path] if self._has_partitions(spark) else [])
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of an append-only table as they are committed."""
-        files.make_folder(spark, self.path)
-        reader = spark.readStream.format(self.file_format.name).options(**self.file_format.read_options)
-        # The source binds columns by position, and finds the partition columns last once there are folders.
-        fields = sorted(StructType.fromDDL(self.schema), key=lambda field: field.name in self.partition_by)
-        return reader.schema(StructType(fields)).load(self.path).select(*self.columns)
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The content of the partitions that `rows` fall in. No other partition is even listed."""
+        return self._load(rows.sparkSession, self._folders_holding(rows))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions they fall in. Others stay, and no rows write no data."""
@@ -73,7 +77,7 @@ class StoredTable:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """An exactly-once sink that appends a stream's rows."""
-        writer = rows.select(*self.columns).writeStream.format(self.file_format.name)
+        writer = self._as_stored(rows).writeStream.format(self.file_format.name)
         return writer.options(path=self.path, **self.file_format.write_options).partitionBy(*self.partition_by)
 
     def upsert(self, changes: DataFrame, merge: Merge, change_id: str | None = None) -> None:
@@ -83,44 +87,46 @@ class StoredTable:
         was interrupted, so a stop loses nothing. A change with a `change_id` is applied once however often it is
         submitted; merges that add counts need one. `changes` is read twice. A table has one writer at a time.
         """
-        spark = changes.sparkSession
-        self.recover(spark)
-        if change_id and files.exists(spark, self._receipt(change_id)):
+        if change_id in self.recover(changes.sparkSession).recent:
             return
         folders = self._folders_holding(changes)
-        merged = merge(self._load(spark, folders), changes)
-        if not folders and not change_id:
-            # There is nothing to lose and nothing to count twice.
-            self._write(merged)
+        merged = merge(self._load(changes.sparkSession, folders), changes)
+        # Without stored rows and an id, there is nothing to lose and nothing to count twice.
+        self.apply(merged, change_id or uuid.uuid4().hex, staged=bool(folders or change_id))
+
+    def apply(self, rows: DataFrame, change_id: str, staged: bool = False) -> None:
+        """Replace partitions and record the change. Rows that derive from those partitions must be `staged`."""
+        spark = rows.sparkSession
+        if not staged:
+            self._write(rows)
+            add_receipt(spark, self.path, change_id)
             return
-        change_id = change_id or uuid.uuid4().hex
-        staging = files.Staging(spark, self._staging_root, change_id)
-        merged.select(*self.columns).write.parquet(staging.path)
+        staging = files.Staging(spark, self._staging_root, f"{read_receipts(spark, self.path).count}_{change_id}")
+        rows.select(*self.columns).write.parquet(staging.path)
         files.write_marker(spark, f"{staging.path}/_READY")
-        self._publish(spark, staging.path, change_id)
+        self.apply(spark.read.schema(self.schema).parquet(staging.path), change_id)
         staging.discard()
 
-    def recover(self, spark: SparkSession) -> None:
-        """Complete an upsert that was interrupted while it replaced partitions."""
+    def recover(self, spark: SparkSession) -> Receipts:
+        """Complete a staged change that was interrupted, and say which changes the table then has."""
         for name in files.list_names(spark, self._staging_root):
-            staged, staged_id = f"{self._staging_root}/{name}", files.Staging.label_of(name)
-            if files.exists(spark, f"{staged}/_READY") and not files.exists(spark, self._receipt(staged_id)):
-                self._publish(spark, staged, staged_id)
+            staged, (number, _, change_id) = f"{self._staging_root}/{name}", files.Staging.label_of(name).partition("_")
+            if number == str(read_receipts(spark, self.path).count) and files.exists(spark, f"{staged}/_READY"):
+                self.apply(spark.read.schema(self.schema).parquet(staged), change_id)
+        return read_receipts(spark, self.path)
 
     @property
     def _staging_root(self) -> str:
         return f"{self.path}/_staged"
 
-    def _receipt(self, change_id: str) -> str:
-        return f"{self.path}/_applied/{change_id}"
-
-    def _publish(self, spark: SparkSession, staged: str, change_id: str) -> None:
-        self._write(spark.read.schema(self.schema).parquet(staged))
-        files.write_marker(spark, self._receipt(change_id))
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        rows, is_safe = rows.select(*self.columns), F.col("dt").rlike(_SAFE_DAY) & (F.col("dt") != _OTHER_DAYS)
+        filed = {"dt": F.when(is_safe, F.col("dt")).otherwise(_OTHER_DAYS), "other_dt": F.when(~is_safe, F.col("dt"))}
+        return rows.withColumns(filed) if self.unchecked_dt else rows
 
     def _write(self, rows: DataFrame) -> None:
         # Rebalancing gives few files for a small partition and spreads a large one over many tasks.
-        balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
+        balanced = self._as_stored(rows).hint("rebalance", *self.partition_by)
         writer = balanced.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.partitionBy(*self.partition_by).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
@@ -128,12 +134,13 @@ class StoredTable:
         return any(_partition_folders(spark, self.path))
 
     def _folders_holding(self, rows: DataFrame) -> list[str]:
-        """The existing folders of the partitions that `rows` fall in. No other partition is even listed."""
+        """The existing folders of the partitions that `rows` fall in."""
         spark = rows.sparkSession
         if not self._has_partitions(spark):
             return []
-        # One row per folder that is about to be written.
-        wanted = [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
+        # One row per folder.
+        filed = self._as_stored(conform(rows, self.schema))
+        wanted = [tuple(values) for values in filed.select(*self.partition_by).distinct().collect()]
         found = {(): self.path}
         for depth in range(1, len(self.partition_by) + 1):
             prefixes = {values[:depth] for values in wanted}
@@ -148,5 +155,11 @@ class StoredTable:
     def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         if not folders:
             return conform(spark.range(0), self.schema).limit(0)
-        rows = self.file_format.reader(spark).schema(self.schema).load(folders, basePath=self.path)
-        return rows.fillna("", list(self.partition_by)).select(*self.columns)
+        schema = f"{self.schema}, other_dt string" if self.unchecked_dt else self.schema
+        rows = self.file_format.reader(spark).schema(schema).load(folders, basePath=self.path)
+        rows = rows.fillna("", list(self.partition_by))
+        if self.unchecked_dt and files.exists(spark, f"{self.path}/dt={_OTHER_DAYS}"):
+            # As a union, a filter on the day still prunes the ordinary folders.
+            is_other = F.col("dt") == _OTHER_DAYS
+            rows = rows.where(~is_other).union(rows.where(is_other).withColumn("dt", F.col("other_dt")))
+        return rows.select(*self.columns)

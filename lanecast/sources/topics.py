@@ -6,18 +6,21 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lanecast.sources import files
-from lanecast.sources.schemas import MESSAGE
+from lanecast.sources.schemas import MESSAGE, ddl
+from lanecast.sources.tables import conform
 
 KAFKA_SCHEME = "kafka://"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_limit: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_limit: int | None = None, **options: str
+) -> DataFrame:
     """Stream a Parquet file or a folder of them, oldest file first, at most `batch_limit` files per batch."""
-    reader = spark.readStream.schema(schema).options(**_limit("maxFilesPerTrigger", batch_limit))
+    reader = spark.readStream.schema(schema).options(**_limit("maxFilesPerTrigger", batch_limit), **options)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -43,8 +46,8 @@ class Topic(ABC):
     def retained(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic still holds."""
 
-    def publisher(self, payloads: DataFrame) -> DataStreamWriter:
-        """A sink that publishes the `payload` column of a stream."""
+    def publish(self, payloads: DataFrame, batch: str) -> None:
+        """Publish the `payload` column. `batch` names these rows, and is the same if they are submitted again."""
         raise ValueError(f"Cannot publish to the message table {self.location}; give a Kafka topic or a folder")
 
 
@@ -65,14 +68,18 @@ class MessageFolder(Topic):
         return self._read(spark.readStream.options(**_limit("maxFilesPerTrigger", self.batch_limit)))
 
     def retained(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark.read)
+        return self._read(spark.read) if files.exists(spark, self.location) else conform(spark.range(0), ddl(MESSAGE))
 
-    def publisher(self, payloads: DataFrame) -> DataStreamWriter:
-        return payloads.select("payload").writeStream.format("text").option("path", self.location)
+    def publish(self, payloads: DataFrame, batch: str) -> None:
+        spark, folder = payloads.sparkSession, f"{self.location}/{batch}"
+        if not files.exists(spark, folder):
+            staging = files.Staging(spark, self.location, "_publishing")
+            payloads.select("payload").write.text(staging.path)
+            staging.publish(folder)
 
     def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # Lines have no number of their own, so identical lines of one file share an id.
-        return reader.text(self.location).select(
+        return reader.text(self.location, recursiveFileLookup=True).select(
             F.xxhash64("_metadata.file_path", "value").alias("message_id"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
             F.col("value").alias("payload"),
@@ -101,9 +108,9 @@ class KafkaTopic(Topic):
     def retained(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.read.format("kafka").load(**self.connection("subscribe")))
 
-    def publisher(self, payloads: DataFrame) -> DataStreamWriter:
+    def publish(self, payloads: DataFrame, batch: str) -> None:
         records = payloads.select(F.col("payload").alias("value"))
-        return records.writeStream.format("kafka").options(**self.PRODUCER | self.connection("topic"))
+        records.write.format("kafka").save(**self.PRODUCER | self.connection("topic"))
 
     def connection(self, topic_option: str) -> dict[str, str]:
         """The connector options of the address, with the brokers and, under `topic_option`, the topic."""

@@ -9,10 +9,11 @@ from lanecast.operators.events import readings
 from lanecast.sources import layouts
 from lanecast.sources.topics import Topic
 from lanecast.streaming.event_time import MAX_DELAY_SECONDS, append_closed, on_time, pauses
+from lanecast.streaming.replay import in_arrival_order
 from lanecast.streaming.runner import BatchReport, StreamRun
 
 SILENCE_SECONDS = 600
-FELL_SILENT, CAME_BACK = "fell_silent", "came_back"
+FELL_SILENT, BEGAN_REPORTING = "fell_silent", "began_reporting"
 
 
 def report_congestion(
@@ -25,7 +26,7 @@ def report_congestion(
     max_delay_seconds: int = MAX_DELAY_SECONDS,
 ) -> list[BatchReport]:
     """Append each spell of sustained congestion on a road once it has ended."""
-    timely = on_time(readings(topic.stream(spark)), max_delay_seconds, run)
+    timely = on_time(readings(*in_arrival_order(spark, run, topic)), max_delay_seconds, run)
     slow = timely.where((F.col("free_flow_speed") > 0) & is_congested("final_speed", "free_flow_speed"))
     spells = slow.groupBy("road_id", F.session_window("event_time", f"{max_gap_seconds} seconds")).agg(
         F.min("collect_ts").alias("first_ts"),
@@ -47,10 +48,13 @@ def report_silence(
     silence_seconds: int = SILENCE_SECONDS,
     max_delay_seconds: int = MAX_DELAY_SECONDS,
 ) -> list[BatchReport]:
-    """Append an event when a road has fallen silent, without waiting for its return, and another when it is back."""
-    timely = on_time(readings(topic.stream(spark)), max_delay_seconds, run)
+    """Append an event when a road has fallen silent, without waiting for its return.
+
+    Another marks each time that it begins to report, whether for the first time or after a silence.
+    """
+    timely = on_time(readings(*in_arrival_order(spark, run, topic)), max_delay_seconds, run)
     edges = pauses(timely, "road_id", "collect_ts", silence_seconds)
-    times = F.create_map(F.lit(FELL_SILENT), "before", F.lit(CAME_BACK), "after.collect_ts")
+    times = F.create_map(F.lit(FELL_SILENT), "before", F.lit(BEGAN_REPORTING), "after")
     events = edges.select("road_id", F.explode(times).alias("event", "ts")).where(F.isnotnull("ts"))
     return append_closed(events.withColumn("dt", format_date("ts")), layouts.road_activity(output), run, topic)
 

@@ -1,34 +1,66 @@
 """Publish landed service responses as flat events.
 
-The landing folder is read as a stream, so the checkpoint remembers which files have been published.
+The landing folder is read as a stream, so the checkpoint remembers which files have been published. The topic's
+`batch_limit` is the most landed files that one batch takes.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lanecast.functions.clock import format_date
+from lanecast.functions.clock import format_date, format_stamp
 from lanecast.operators.responses import as_payloads, is_readable, traffic_events, weather_events
 from lanecast.sources import layouts
-from lanecast.sources.files import checkpointed
-from lanecast.sources.inputs import read_road_list
-from lanecast.sources.schemas import LANDED_TRAFFIC, LANDED_WEATHER, TRAFFIC_EVENT, WEATHER_EVENT
-from lanecast.sources.topics import Topic, stream_parquet
-from lanecast.streaming.runner import BatchReport, StreamRun, run_streams
+from lanecast.sources.inputs import read_road_list, road_list_editions
+from lanecast.sources.schemas import LANDED_TRAFFIC, LANDED_WEATHER, TRACED_TRAFFIC_EVENT, TRAFFIC_EVENT, WEATHER_EVENT
+from lanecast.sources.topics import Topic
+from lanecast.streaming.replay import replayed
+from lanecast.streaming.runner import BatchReport, StreamRun, each_batch, remembering_writer, run_streams
 from lanecast.streaming.thinning import WEATHER_INTERVAL_SECONDS, thinned
 
+_POLLING_ORDER = ["collected_at", "response_id"]
+
 
 def collect_traffic(
-    spark: SparkSession, responses: str, road_list: str, topic: Topic, unreadable: str, run: StreamRun
+    spark: SparkSession,
+    responses: str,
+    road_list: str,
+    topic: Topic,
+    unreadable: str,
+    run: StreamRun,
+    traced: bool = False,
 ) -> list[BatchReport]:
     """Publish one message per road section of each traffic response, and set unreadable responses aside.
 
-    The job works from a copy of the road list, so edits take effect when it is next started.
+    The road list is read anew for every batch. It may also be a folder of editions, each named yyyyMMddHHmmss for
+    the time from which it is in force; a response then takes the edition of its own round, however late it is read.
+    With `traced`, messages also name their response, their place in it, and the edition.
     """
-    landed = stream_parquet(spark, responses, LANDED_TRAFFIC)
-    events = traffic_events(landed, checkpointed(read_road_list(spark, road_list)))
-    publish = topic.publisher(as_payloads(events, TRAFFIC_EVENT))
-    return run_streams(spark, run, publish=publish, unreadable=_set_aside(landed, unreadable))
+
+    def publish(batch: DataFrame, change_id: str) -> None:
+        parts = [
+            traffic_events(rows, read_road_list(batch.sparkSession, path)).withColumn("edition", F.lit(number))
+            for number, path, rows in _by_edition(batch, road_list)
+        ]
+        if parts:
+            events = reduce(DataFrame.unionByName, parts)
+            topic.publish(as_payloads(events, TRACED_TRAFFIC_EVENT if traced else TRAFFIC_EVENT), change_id)
+
+    (landed,) = replayed(spark, run, [responses], LANDED_TRAFFIC, _POLLING_ORDER, topic.batch_limit)
+    return run_streams(spark, run, publish=each_batch(landed, publish), unreadable=_set_aside(landed, unreadable))
+
+
+def _by_edition(responses: DataFrame, road_list: str) -> list[tuple[int, str, DataFrame]]:
+    """The number and location of each edition that any of the responses fall under, with those responses."""
+    editions = road_list_editions(responses.sparkSession, road_list)
+    if not editions:
+        return [(1, road_list, responses)]
+    edition = F.size(F.filter(F.lit(list(editions)), lambda start: start <= format_stamp("collected_at")))
+    used = {number for (number,) in responses.select(edition).distinct().collect()}
+    numbered = enumerate(editions.values(), start=1)
+    return [(number, path, responses.where(edition == number)) for number, path in numbered if number in used]
 
 
 def collect_weather(
@@ -44,17 +76,18 @@ def collect_weather(
 
     The table at `kept` records which response each message came from.
     """
-    landed, ledger = stream_parquet(spark, responses, LANDED_WEATHER), layouts.kept_weather(kept)
-    spaced = thinned(
-        landed.where(is_readable("body")), "site", "collected_at", ["collected_at", "response_id"], interval_seconds
-    )
-    return run_streams(
-        spark,
-        run,
-        throttle=ledger.stream_writer(weather_events(spaced)),
-        publish=topic.publisher(as_payloads(ledger.stream(spark), WEATHER_EVENT)),
-        unreadable=_set_aside(landed, unreadable),
-    )
+
+    def step(batch: DataFrame, last_kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+        spaced, last_kept = thinned(batch, last_kept, "site", "collected_at", _POLLING_ORDER, interval_seconds)
+        return weather_events(spaced), last_kept
+
+    def publish(events: DataFrame, change_id: str) -> None:
+        topic.publish(as_payloads(events, WEATHER_EVENT), change_id)
+
+    (landed,) = replayed(spark, run, [responses], LANDED_WEATHER, _POLLING_ORDER, topic.batch_limit)
+    tables = layouts.kept_weather(kept), layouts.last_kept(f"{run.checkpoint}/last_kept")
+    throttle = remembering_writer(landed.where(is_readable("body")), *tables, step, publish)
+    return run_streams(spark, run, publish=throttle, unreadable=_set_aside(landed, unreadable))
 
 
 def _set_aside(landed: DataFrame, path: str) -> DataStreamWriter:

@@ -1,13 +1,13 @@
 """Remove the messages that a producer sent twice."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import format_date
+from lanecast.functions.clock import MICROS_PER_SECOND, epoch_micros, format_date
 from lanecast.sources import layouts
 from lanecast.sources.topics import Topic
-from lanecast.streaming.event_time import append_closed, pauses, watermarked
-from lanecast.streaming.runner import BatchReport, StreamRun
+from lanecast.streaming.replay import in_arrival_order
+from lanecast.streaming.runner import BatchReport, StreamRun, remembering_writer, run_streams
 
 
 def drop_resends(
@@ -20,12 +20,27 @@ def drop_resends(
 ) -> list[BatchReport]:
     """Copy a topic to a message table, leaving out payloads that had already arrived within the interval.
 
-    Every copy restarts the interval, kept or not, so a message is kept exactly if it ends a pause in the arrivals
-    of its payload. Messages are passed on when their block of `interval_seconds` closes, and payloads are
-    forgotten one block later. `disorder_seconds` is how far the topic's partitions may run apart.
+    Every copy restarts the interval, kept or not. Messages are passed on with their own batch. Between batches only
+    each payload's digest and last arrival are kept, until the interval and `disorder_seconds`, by which the topic's
+    partitions may run apart, have passed.
     """
-    messages = watermarked(topic.stream(spark).where(F.isnotnull("payload")), "arrived_at", disorder_seconds, run)
-    hashed = messages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    edges = pauses(hashed, "digest", "arrived_at", interval_seconds, "message_id", "payload")
-    kept = edges.where(F.isnotnull("after")).select("after.*").withColumn("dt", format_date("arrived_at"))
-    return append_closed(kept, layouts.unique_messages(output), run, topic)
+    interval, disorder = interval_seconds * MICROS_PER_SECOND, disorder_seconds * MICROS_PER_SECOND
+
+    def step(batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        arrivals = batch.withColumns({"digest": F.unhex(F.sha2("payload", 256)), "last": epoch_micros("arrived_at")})
+        # Within a block as long as the interval only the first copy can be kept, so a hot payload shrinks at once.
+        blocks = arrivals.groupBy("digest", F.floor(F.col("last") / max(interval, 1))).agg(
+            F.min(F.struct("arrived_at", "message_id", "payload")).alias("first"), F.max("last").alias("last")
+        )
+        earlier = Window.partitionBy("digest").orderBy("first.arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+        pause = epoch_micros("first.arrived_at") - F.max("last").over(earlier)
+        judged = blocks.unionByName(seen, allowMissingColumns=True).withColumn("pause", pause)
+        kept = judged.where(F.isnotnull("first") & (F.isnull("pause") | (F.col("pause") > interval))).select("first.*")
+
+        latest = arrivals.select(*seen.columns).union(seen).groupBy("digest").agg(F.max("last").alias("last"))
+        oldest = batch.agg(F.max(epoch_micros("arrived_at")) - interval - disorder).scalar()
+        return kept.withColumn("dt", format_date("arrived_at")), latest.where(F.col("last") >= oldest)
+
+    (messages,) = in_arrival_order(spark, run, topic)
+    tables = layouts.unique_messages(output), layouts.seen_payloads(f"{run.checkpoint}/seen")
+    return run_streams(spark, run, dedup=remembering_writer(messages.where(F.isnotnull("payload")), *tables, step))

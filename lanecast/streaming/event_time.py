@@ -59,11 +59,10 @@ def append_closed(rows: DataFrame, table: StoredTable, run: StreamRun, *topics:
     return reports + run_streams(spark, run, windows=writer)
 
 
-def pauses(rows: DataFrame, key: str, time: str, longer_than_seconds: int, *carried: str) -> DataFrame:
-    """The edges of each key's pauses in a `watermarked` stream: the last time `before` one, the first row `after`.
+def pauses(rows: DataFrame, key: str, time: str, longer_than_seconds: int) -> DataFrame:
+    """The edges of each key's pauses in a `watermarked` stream: the last time `before` one and the first `after` it.
 
-    `after` is a struct of `time` and the `carried` columns, which also break ties. The two edges of a long pause
-    come in separate rows, each with the other null, so a pause is reported while it still lasts.
+    The two edges of a long pause come in separate rows, each with the other null, so it is reported while it lasts.
 
     No pause fits inside a block of its own minimum length. It is therefore enough to compare each block's first row
     with the previous block's last, which an ordinary windowed aggregate can do: it combines rows before the
@@ -74,9 +73,9 @@ def pauses(rows: DataFrame, key: str, time: str, longer_than_seconds: int, *carr
     in_later_block = F.unix_seconds("event_time") >= F.unix_seconds("window.start") + block
     edges = pairs.groupBy(key, "window").agg(
         F.max(F.when(~in_later_block, F.col(time))).alias("before"),
-        F.min(F.when(in_later_block, F.struct(time, *carried))).alias("after"),
+        F.min(F.when(in_later_block, F.col(time))).alias("after"),
     )
-    return edges.where(F.coalesce(seconds_between("before", f"after.{time}") > block, F.lit(True))).drop("window")
+    return edges.where(F.coalesce(seconds_between("before", "after") > block, F.lit(True))).drop("window")
 
 
 def _marker_folder(run: StreamRun) -> str:

@@ -1,35 +1,48 @@
 """Short-term forecasts that follow the live traffic topic.
 
 Reading weeks of history is affordable once an hour, not once a minute. A *refit* therefore leaves each road a small
-row with its coefficients, its latest residuals and the baseline for the time until the next refit. Every batch in
-between only extends those residuals by the minutes that have arrived since.
+row with its band, the baseline until the next refit, and its model's exact *state*: the coefficients and just those
+last residuals and errors that the equation and the bias look back on. Every batch in between carries that state
+through the minutes that have arrived since. Minutes without a reading take the model's own forecast, so what a road
+last did fades over the time that it has been silent.
 """
 
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions import arrays
 from lanecast.functions.clock import format_stamp, minutes_between, plus_minutes, wall_clock
+from lanecast.functions.numeric import is_finite
 from lanecast.operators.baseline import blend
 from lanecast.operators.events import readings
-from lanecast.operators.forecast import apply_model, forecast_records, model_inputs, predictions, with_free_flow
-from lanecast.operators.history import restrict_days, rows_between
-from lanecast.operators.residual_models import fit_arima, with_calibration
-from lanecast.operators.series import DEFAULT_SPREAD, fill_gaps, minute_values, observed_series
+from lanecast.operators.forecast import forecast_records, outlooks_at, predictions, with_free_flow
+from lanecast.operators.history import rows_between
+from lanecast.operators.relational import computed_once
+from lanecast.operators.residual_models import fit_configured, lag_bins
+from lanecast.operators.series import DEFAULT_SPREAD, minute_values
 from lanecast.settings import DEFAULT_SETTINGS, MINUTE, ForecastSettings
 from lanecast.sources import layouts
-from lanecast.sources.files import cached
-from lanecast.sources.inputs import HISTORY, read_history, read_road_list
+from lanecast.sources.inputs import HISTORY, read_history, read_road_list, within_window
 from lanecast.sources.tables import conform
 from lanecast.sources.topics import Topic
+from lanecast.streaming.revisions import RevisedTable
 from lanecast.streaming.runner import BatchReport, StreamRun, each_change, run_streams
 from lanecast.streaming.speeds import live_minute_changes, merge_live_minutes
 
-# Residuals older than this no longer influence a forecast noticeably, even with coefficients of 0.98.
-_CONTEXT_MINUTES = 720
+
+def live_forecasts(path: str) -> RevisedTable:
+    """The table that `refresh_forecasts` keeps, with the steps of each road's latest forecast."""
+
+    def combine(revisions: DataFrame) -> DataFrame:
+        newest = revisions.withColumn("newest", F.max("revision").over(Window.partitionBy("road_id")))
+        return newest.where(F.col("revision") == F.col("newest")).drop("newest", "revision", "slot")
+
+    return RevisedTable(layouts.live_forecast_revisions(path), combine)
 
 
 def refresh_forecasts(
@@ -45,87 +58,107 @@ def refresh_forecasts(
     """Keep each reporting road's 1-minute forecast current in a table, refitting all models every `refit_minutes`.
 
     Time is that of the readings, so a replay behaves like the live stream. A road that first appears between two
-    refits is forecast at its median speed until the next one. Minutes and models are kept beside the checkpoint.
+    refits is forecast at its median speed until the next one. Minutes and models are kept beside the checkpoint,
+    and a restart with another model order refits at once.
     """
     minute = next((each for each in settings.granularities if each.minutes == 1), MINUTE)
-    settings, interval = replace(settings.only(minute), align_to_run_time=False), timedelta(minutes=refit_minutes)
+    settings, interval = settings.only(minute), timedelta(minutes=refit_minutes)
     minutes, models = layouts.live_minutes(f"{run.checkpoint}/minutes"), layouts.live_models(f"{run.checkpoint}/models")
 
-    def refit_if_due(session: SparkSession, now: datetime) -> datetime:
+    def live_between(session: SparkSession, window: tuple[datetime, datetime]) -> DataFrame:
+        return conform(within_window(minutes.read(session), window), HISTORY)
+
+    def refit_if_due(session: SparkSession, now: datetime, change_id: str) -> datetime:
         models.recover(session)
-        fitted_at = models.read(session).agg(F.max("run_time")).first()[0]
+        of_this_order = models.read(session).where(F.col("orders") == F.lit(list(minute.order)))
+        fitted_at = of_this_order.agg(F.max("run_time")).first()[0]
         if fitted_at is not None and now < fitted_at + interval:
             return fitted_at
-        known = read_history(session, history).unionByName(conform(minutes.read(session), HISTORY))
+        window = settings.window([now])
+        known = read_history(session, history, window, settings.dt_slack_days).union(live_between(session, window))
         far_enough = settings.only(replace(minute, steps=refit_minutes + minute.steps))
-        with cached(_fit(known, now, far_enough)) as fitted:
-            models.upsert(fitted, lambda stored, fresh: fresh)
+        models.apply(_fit(known, now, far_enough), change_id, staged=True)
         return now
 
     def apply(changes: DataFrame, change_id: str) -> None:
         session = changes.sparkSession
         minutes.upsert(changes, merge_live_minutes, change_id)
-        fitted_at = refit_if_due(session, datetime.fromisoformat(changes.agg(F.max("minute_bucket")).first()[0]))
-        current = models.read(session).where(F.col("run_time") == wall_clock(fitted_at))
-        arrived = _arrived_since(minutes.read(session), fitted_at, interval, settings)
-        roads = changes.select("road_id").distinct().join(current, "road_id", "left").join(arrived, "road_id", "left")
-        outlooks = with_free_flow(_advance(roads, fitted_at, settings), read_road_list(session, road_list), settings)
-        records = forecast_records(predictions(outlooks, settings), format_stamp(wall_clock(fitted_at)))
-        with cached(records.withColumn("shard", layouts.road_shard())) as fresh:
-            layouts.live_forecasts(output).upsert(fresh, _replace_roads, change_id)
+        now = datetime.fromisoformat(changes.agg(F.max("minute_bucket")).first()[0])
+        fitted_at = refit_if_due(session, now, change_id)
+        since = fitted_at + timedelta(minutes=1), fitted_at + interval
+        arrived = _arrivals(rows_between(live_between(session, since), *since), fitted_at, settings)
+        reported = F.min("road_name").alias("live_name"), F.avg("avg_speed").alias("live_speed")
+        roads = changes.groupBy("road_id").agg(*reported).join(models.read(session), "road_id", "left")
+        outlooks = _advance(roads.join(arrived, "road_id", "left"), fitted_at, settings)
+        steps = predictions(with_free_flow(outlooks, read_road_list(session, road_list), settings), settings)
+        live_forecasts(output).revise(forecast_records(steps, format_stamp(wall_clock(fitted_at))), change_id)
 
     stream = readings(topic.stream(spark)).where(F.col("collect_ts") <= F.col("arrived_at"))
     return run_streams(spark, run, forecasts=each_change(stream, live_minute_changes, apply))
 
 
-def _replace_roads(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return stored.join(fresh, "road_id", "left_anti").unionByName(fresh)
+def _fit(history: DataFrame, now: datetime, settings: ForecastSettings) -> DataFrame:
+    """Outlooks with the `state` of each model, which has been `idle` for the minutes since its road's last one."""
+    order = settings.granularities[0].order
 
+    def fit_and_keep_state(series: DataFrame, chosen: ForecastSettings) -> DataFrame:
+        state = F.struct(
+            "model.coefficients",
+            arrays.tail("residuals", order.warm_up).alias("residuals"),
+            arrays.tail("model.errors", max(order.error_lags, settings.bias_window_minutes, 1)).alias("errors"),
+            lag_bins().alias("idle"),
+        )
+        return fit_configured(series, chosen).withColumn("state", state)
 
-def _fit(history: DataFrame, now: datetime, settings: ForecastSettings) -> DataFrame:
-    inputs = model_inputs(fill_gaps(observed_series(history, [now], settings)), settings)
-    outlooks = apply_model(inputs.withColumn("context", arrays.tail("residuals", _CONTEXT_MINUTES)), settings)
-    return outlooks.withColumns({"coefficients": F.col("model.coefficients"), "shard": layouts.road_shard()})
+    return outlooks_at(history, [now], settings, fit_and_keep_state).withColumn("orders", F.lit(list(order)))
 
 
-def _arrived_since(live: DataFrame, fitted_at: datetime, interval: timedelta, settings: ForecastSettings) -> DataFrame:
-    """Per road, the `step` and `speed` of its minutes after the refit, read from just those hours' folders."""
-    start, end = fitted_at + timedelta(minutes=1), fitted_at + interval
-    hours = [f"{(start.hour + n) % 24:02}" for n in range(interval // timedelta(hours=1) + 2)]
-    nearby = restrict_days(live.where(F.col("hour").isin(hours)), start, end, slack_days=1)
+def _arrivals(rows: DataFrame, fitted_at: datetime, settings: ForecastSettings) -> DataFrame:
+    """Per road, the `step` after the refit and the `speed` of each minute that has `arrived`."""
     arrival = F.struct(minutes_between(wall_clock(fitted_at), "ts").cast("int").alias("step"), "speed")
-    by_road = minute_values(rows_between(conform(nearby, HISTORY), start, end), settings).groupBy("road_id")
-    return by_road.agg(F.sort_array(F.collect_list(arrival)).alias("arrived"), F.min("road_name").alias("live_name"))
+    return minute_values(rows, settings).groupBy("road_id").agg(F.sort_array(F.collect_list(arrival)).alias("arrived"))
 
 
 def _advance(roads: DataFrame, fitted_at: datetime, settings: ForecastSettings) -> DataFrame:
-    """Outlooks as of each road's latest minute, from its stored model and the minutes that have `arrived`."""
+    """Outlooks as of each road's latest minute, or of the refit if that is later."""
     (granularity,) = settings.granularities
-
-    def residuals_up_to(minute: Column, index: Column) -> Column:
+    order, steps, bias_errors = granularity.order, granularity.steps, max(settings.bias_window_minutes, 1)
+    result = pa.struct({"path": pa.list_(pa.float64()), "bias": pa.float64()})
+
+    def resume(state: dict, later: list[dict] | None) -> dict:
+        coefficients, residuals, errors = (np.array(state[name]) for name in ("coefficients", "residuals", "errors"))
+        observed = {state["idle"] + minute["step"]: minute["residual"] for minute in later or ()}
+        ahead = steps if later else state["idle"] + steps
+        with np.errstate(all="ignore"):
+            new_errors, path = order.resume(residuals, errors, coefficients, observed, ahead)
+        return {"path": path[-steps:], "bias": np.concatenate([errors, new_errors])[-bias_errors:].mean()}
+
+    @F.arrow_udf("path array<double>, bias double")
+    def resume_models(states: pa.Array, arrivals: pa.Array) -> pa.Array:
+        pairs = zip(states.to_pylist(), arrivals.to_pylist(), strict=True)
+        return pa.array([state and resume(state, later) for state, later in pairs], result)
+
+    def with_residual(minute: Column) -> Column:
         lag = F.get("lags", minute["step"] - 1)
-        residual = minute["speed"] - blend(lag["yesterday_speed"], lag["lastweek_speed"], "median_speed", settings)
-        return F.array_repeat(residual, minute["step"] - F.coalesce(F.get("arrived", index - 1)["step"], F.lit(0)))
+        baseline = blend(lag["yesterday_speed"], lag["lastweek_speed"], "median_speed", settings)
+        return F.struct(minute["step"].alias("step"), (minute["speed"] - baseline).alias("residual"))
 
-    is_new, elapsed = F.isnull("run_time"), F.coalesce(F.array_max("arrived.step"), F.lit(0))
+    reason = F.when(F.isnull("run_time"), "new_road").otherwise(F.col("fallback_reason"))
+    model = resume_models(F.when(reason.isNull(), F.col("state")), F.transform("arrived", with_residual))
+    elapsed = F.coalesce(F.array_max("arrived.step"), F.lit(0))
     as_of = plus_minutes(wall_clock(fitted_at), elapsed)
-    extended = F.coalesce(F.concat("context", F.flatten(F.transform("arrived", residuals_up_to))), "context")
-    no_lags = F.array_repeat(F.lit(None), granularity.steps)
-    series = roads.where(~is_new | F.isnotnull("arrived")).withColumns(
+    return computed_once(roads, model=model).withColumns(
         {
             "run_time": as_of,
             "first_ts": as_of,
             "run_offset": F.lit(0),
             "granularity": F.lit(granularity.name),
             "bin_minutes": F.lit(granularity.minutes),
-            "steps": F.lit(granularity.steps),
-            "lags": F.coalesce(F.slice("lags", elapsed + 1, granularity.steps), no_lags),
-            "residuals": F.when(F.isnotnull("coefficients"), extended),
+            "lags": F.coalesce(F.slice("lags", elapsed + 1, steps), F.array_repeat(F.lit(None), steps)),
+            "bias": F.col("model.bias"),
             "road_name": F.coalesce("road_name", "live_name"),
-            "median_speed": F.coalesce("median_speed", arrays.median("arrived.speed")),
+            "median_speed": F.coalesce("median_speed", arrays.median("arrived.speed"), "live_speed"),
             "std_speed": F.coalesce("std_speed", F.lit(DEFAULT_SPREAD)),
-            "fallback_reason": F.when(is_new, "new_road").otherwise(F.col("fallback_reason")),
+            "fallback_reason": F.coalesce(reason, F.when(~F.forall("model.path", is_finite), "not_finite")),
         }
     )
-    outlooks = with_calibration(fit_arima(series, settings, coefficients=F.col("coefficients")), settings)
-    return outlooks.drop("residuals").withColumn("fallback_reason", F.coalesce("fallback_reason", "model.failure"))

@@ -1,21 +1,22 @@
 """Tables that show the network as it is now, kept current from the traffic topic."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import bin_start, format_date, format_time, wall_clock
+from lanecast.functions.clock import bin_start, format_date, format_time
 from lanecast.functions.numeric import NOISE, finite
+from lanecast.functions.traffic import congestion_index
 from lanecast.operators.events import readings
-from lanecast.operators.history import restrict_days, with_congestion
+from lanecast.operators.history import with_congestion
 from lanecast.operators.relational import greatest_row
-from lanecast.operators.serving import forecasts_between
+from lanecast.operators.serving import quarter_forecasts
+from lanecast.settings import QUARTER_HOUR
 from lanecast.sources import layouts
 from lanecast.sources.files import cached
-from lanecast.sources.inputs import read_forecasts, read_road_list
+from lanecast.sources.inputs import read_road_list
 from lanecast.sources.topics import Topic
-from lanecast.streaming.runner import BatchReport, StreamRun, each_change, run_streams, upsert_writer
+from lanecast.streaming.revisions import RevisedTable
+from lanecast.streaming.runner import BatchReport, StreamRun, each_change, run_streams
 
 
 def _pooled(speed: str) -> Column:
@@ -23,26 +24,33 @@ def _pooled(speed: str) -> Column:
     return F.sum(F.col(speed) * F.col("readings")) / F.sum("readings")
 
 
+def _latest_polls(polls: DataFrame, *extras: Column) -> DataFrame:
+    """Per road, the readings of its latest collect time pooled into one row."""
+    totals = F.sum("readings").alias("readings"), _pooled("speed").alias("speed"), *extras
+    return greatest_row(polls.groupBy("road_id", "collect_ts").agg(*totals), ["road_id"], ["collect_ts"])
+
+
+def road_states(path: str) -> RevisedTable:
+    """The table that `track_road_states` keeps, with one current row per road."""
+
+    def combine(revisions: DataFrame) -> DataFrame:
+        latest = _latest_polls(revisions, F.max_by("free_flow_speed", "revision").alias("free_flow_speed"))
+        return latest.withColumn("congestion_index", congestion_index("speed", "free_flow_speed"))
+
+    return RevisedTable(layouts.road_state_revisions(path), combine)
+
+
 def track_road_states(
     spark: SparkSession, topic: Topic, road_list: str, output: str, run: StreamRun
 ) -> list[BatchReport]:
     """Keep each road's latest speed and congestion index in a table. Readings stamped in the future are ignored."""
 
-    def latest(polls: DataFrame) -> DataFrame:
-        totals = F.sum("readings").alias("readings"), _pooled("speed").alias("speed")
-        newest = greatest_row(polls.groupBy("road_id", "collect_ts").agg(*totals), ["road_id"], ["collect_ts"])
-        return newest.withColumn("shard", layouts.road_shard())
-
     def summarise(batch: DataFrame) -> DataFrame:
-        speeds = batch.select("road_id", "collect_ts", F.col("final_speed").alias("speed"))
-        return latest(speeds.withColumn("readings", F.lit(1)))
-
-    def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        current = latest(stored.select(*fresh.columns).unionByName(fresh))
-        return with_congestion(current, read_road_list(fresh.sparkSession, road_list))
+        latest = _latest_polls(batch.withColumns({"speed": F.col("final_speed"), "readings": F.lit(1)}))
+        return with_congestion(latest, read_road_list(batch.sparkSession, road_list)).drop("congested")
 
     stream = readings(topic.stream(spark)).where(F.col("collect_ts") <= F.col("arrived_at"))
-    return run_streams(spark, run, states=upsert_writer(stream, layouts.road_states(output), summarise, merge))
+    return run_streams(spark, run, states=each_change(stream, summarise, road_states(output).revise))
 
 
 def _verdict() -> Column:
@@ -55,20 +63,17 @@ def _verdict() -> Column:
     )
 
 
-def check_forecasts(
-    spark: SparkSession, topic: Topic, forecasts: str, output: str, run: StreamRun, dt_slack_days: int | None = None
-) -> list[BatchReport]:
+def check_forecasts(spark: SparkSession, topic: Topic, served: str, output: str, run: StreamRun) -> list[BatchReport]:
     """Keep a table that compares each forecast quarter-hour with the live speed and says if it left the band.
 
-    The forecast log may grow while the job runs; a quarter-hour is judged by the forecast that was freshest at its
-    latest reading. Give `dt_slack_days`, 0 for a log that the forecast jobs wrote, to read only a batch's own days.
+    `served` is the table of `serve_forecasts`, of which a batch reads only its own days. It may be updated while
+    the job runs; a quarter-hour is judged by the forecast that was freshest at its latest reading.
     """
 
     def apply(live: DataFrame, change_id: str) -> None:
-        # Spark accepts the year 0, which a Python time cannot hold.
-        first, last = live.agg(*(F.greatest(edge("ts"), wall_clock(datetime.min)) for edge in (F.min, F.max))).first()
-        issued = restrict_days(read_forecasts(live.sparkSession, forecasts), first, last, dt_slack_days)
-        matched = live.join(forecasts_between(issued, first, last).drop("fallback_used"), ["road_id", "ts"])
+        days = live.select(format_date("ts").alias("dt"), F.lit(QUARTER_HOUR.name).alias("granularity"))
+        forecasts = quarter_forecasts(layouts.latest_forecasts(served).read_beside(days))
+        matched = live.join(forecasts.drop("fallback_used"), ["road_id", "ts"])
         with cached(matched.withColumns({"dt": format_date("ts"), "hour": format_time("ts").substr(12, 2)})) as fresh:
             layouts.forecast_checks(output).upsert(fresh, _merge_checks, change_id)
 

@@ -1,16 +1,17 @@
 """Starting, watching and ending streaming queries."""
 
 import logging
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lanecast.session import temporary_defaults
-from lanecast.sources.files import cached, is_local
+from lanecast.sources.files import cached
 from lanecast.sources.tables import Merge, StoredTable
 
 log = logging.getLogger(__name__)
@@ -27,14 +28,6 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a local disk, the default checkpoint writer starts several processes per file and checksums each file twice.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -45,11 +38,14 @@ class StreamRun:
         every_seconds: Keep running, with a batch this often. By default the job stops once it has caught up.
         close: The input is complete: after catching up, emit the windows that are still open. This is final,
             because every later message would be late.
+        allow_drops: Only warn if the input is so out of order that the watermark drops rows which were on time.
+            By default the job fails after that batch.
     """
 
     checkpoint: str
     every_seconds: int | None = None
     close: bool = False
+    allow_drops: bool = False
 
     def __post_init__(self):
         if self.close and self.every_seconds is not None:
@@ -66,34 +62,52 @@ class BatchReport:
     counts: dict[str, int]
     dropped_rows: int
 
+    def __add__(self, later: "BatchReport") -> "BatchReport":
+        """The totals of both, under the later one's number."""
+        counts = Counter(self.counts)
+        counts.update(later.counts)
+        rows, dropped = self.input_rows + later.input_rows, self.dropped_rows + later.dropped_rows
+        return BatchReport(later.query, later.batch_id, rows, dict(counts), dropped)
+
+
+def condensed(reports: Iterable[BatchReport], kept: int = _REPORTS_KEPT) -> list[BatchReport]:
+    """The latest reports, after one per query with the totals of all its earlier batches."""
+    totals, latest = {}, deque()
+    for report in reports:
+        latest.append(report)
+        if len(latest) > kept:
+            oldest = latest.popleft()
+            totals[oldest.query] = totals[oldest.query] + oldest if oldest.query in totals else oldest
+    return [*totals.values(), *latest]
+
 
 def run_streams(spark: SparkSession, run: StreamRun, **writers: DataStreamWriter) -> list[BatchReport]:
-    """Run the named queries, log every batch, and return the latest reports.
+    """Run the named queries, log every batch, and return the `condensed` reports.
 
     Queries that only catch up run one after the other, so a later one sees all that an earlier one wrote.
     """
     groups = [[name] for name in writers] if run.every_seconds is None else [list(writers)]
-    reports = deque(maxlen=_REPORTS_KEPT)
+    reports = []
     for names in groups:
         queries = {}
         try:
             for name in names:
                 queries[name] = _start(spark, writers[name], f"{run.checkpoint}/{name}", run.every_seconds)
-            reports.extend(_watch(queries))
+            reports += condensed(_watch(queries, run.allow_drops))
         finally:
             for query in queries.values():
                 query.stop()
-    return list(reports)
+    return reports
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every_seconds: int | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     # A query copies the session's settings when it starts.
-    with temporary_defaults(spark, _SETTINGS | (_LOCAL_DISK_SETTINGS if is_local(spark, checkpoint) else {})):
+    with temporary_defaults(spark, _SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def _watch(queries: dict[str, StreamingQuery]) -> Iterator[BatchReport]:
+def _watch(queries: dict[str, StreamingQuery], allow_drops: bool) -> Iterator[BatchReport]:
     """Log and yield a report of every batch until one of the queries ends. Raises if that one failed."""
     reported, ended = dict.fromkeys(queries, -1), False
     while not ended:
@@ -104,6 +118,8 @@ def _watch(queries: dict[str, StreamingQuery]) -> Iterator[BatchReport]:
                     reported[name] = progress.batchId
                     report = _report(name, progress)
                     log.log(logging.WARNING if report.dropped_rows else logging.INFO, "%s", report)
+                    if report.dropped_rows and not allow_drops:
+                        raise RuntimeError(f"The input is out of order, and the watermark dropped rows: {report}")
                     yield report
 
 
@@ -113,21 +129,57 @@ def _report(name: str, progress: StreamingQueryProgress) -> BatchReport:
     return BatchReport(name, progress.batchId, progress.numInputRows, counts, dropped)
 
 
-def each_change(
-    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """A sink that calls `apply(summarise(batch), change_id)` unless that summary is empty.
+def each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """A sink that calls `apply(batch, change_id)`.
 
     The id is the same when a batch is replayed, and differs between queries, whose batch numbers all start at 0.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"{query_id}-{batch_id}")
+
+    return stream.writeStream.foreachBatch(write)
+
+
+def each_change(
+    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """A sink that calls `apply(summarise(batch), change_id)` unless that summary is empty."""
+
+    def write(batch: DataFrame, change_id: str) -> None:
         with cached(summarise(batch)) as changes:
             if changes.count():
-                apply(changes, f"{query_id}-{batch_id}")
+                apply(changes, change_id)
 
-    return stream.writeStream.foreachBatch(write)
+    return each_batch(stream, write)
+
+
+def remembering_writer(
+    stream: DataFrame,
+    output: StoredTable,
+    memory: StoredTable,
+    step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
+    publish: Callable[[DataFrame, str], None] | None = None,
+) -> DataStreamWriter:
+    """An exactly-once sink for jobs that decide on narrow columns, but pass whole rows on.
+
+    `step(batch, remembered)` gives the rows to append and at least one row to remember for the next batch. The two
+    slots of the memory are used in turn, so a replayed batch finds what it found the first time.
+    """
+
+    def apply(batch: DataFrame, change_id: str) -> None:
+        count, recent = output.recover(batch.sparkSession)
+        if change_id in recent:
+            return
+        remembered = memory.read(batch.sparkSession).where(F.col("slot") == str(count % 2)).drop("slot")
+        rows, remembered = step(batch, remembered)
+        memory.replace_partitions(remembered.withColumn("slot", F.lit(str(1 - count % 2))))
+        if publish:
+            publish(rows, change_id)
+        output.apply(rows.withColumn("batch", F.lit(str(count))), change_id)
+
+    return each_change(stream, lambda batch: batch, apply)
 
 
 def upsert_writer(

@@ -8,23 +8,25 @@ from lanecast.functions.traffic import MEASURED
 from lanecast.operators.events import readings
 from lanecast.operators.minutes import merge_minutes, minute_averages
 from lanecast.sources import layouts
+from lanecast.sources.inputs import QUARTER_FOLDER, quarter_folder
 from lanecast.sources.topics import Topic
 from lanecast.streaming.event_time import MAX_DELAY_SECONDS, append_closed, on_time
+from lanecast.streaming.replay import in_arrival_order
 from lanecast.streaming.runner import BatchReport, StreamRun, run_streams, upsert_writer
 
 
 def live_minute_changes(batch: DataFrame) -> DataFrame:
     """A batch of readings as rows of the live minute table."""
-    return _with_hour(minute_averages(batch))
+    return _with_folder(minute_averages(batch))
 
 
 def merge_live_minutes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Revise rows of the live minute table with `live_minute_changes`."""
-    return _with_hour(merge_minutes(stored.withColumn("free_flow_speed", F.lit(None).cast("double")), fresh))
+    return _with_folder(merge_minutes(stored.withColumn("free_flow_speed", F.lit(None).cast("double")), fresh))
 
 
-def _with_hour(minutes: DataFrame) -> DataFrame:
-    return minutes.withColumn("hour", F.substring("minute_bucket", 12, 2))
+def _with_folder(minutes: DataFrame) -> DataFrame:
+    return minutes.withColumn(QUARTER_FOLDER, quarter_folder("minute_bucket"))
 
 
 def track_minute_speeds(spark: SparkSession, topic: Topic, output: str, run: StreamRun) -> list[BatchReport]:
@@ -39,7 +41,7 @@ def emit_minute_speeds(
     spark: SparkSession, topic: Topic, output: str, run: StreamRun, max_delay_seconds: int = MAX_DELAY_SECONDS
 ) -> list[BatchReport]:
     """Append each road's minute average once, when the minute closes. Late and early readings are only counted."""
-    timely = on_time(readings(topic.stream(spark)), max_delay_seconds, run)
+    timely = on_time(readings(*in_arrival_order(spark, run, topic)), max_delay_seconds, run)
     minutes = minute_averages(timely, F.window("event_time", "1 minute"))
     return append_closed(minutes, layouts.closed_minutes(output), run, topic)
 
@@ -54,7 +56,7 @@ def emit_district_speeds(
     max_delay_seconds: int = MAX_DELAY_SECONDS,
 ) -> list[BatchReport]:
     """Append a moving average speed for each district."""
-    timely = on_time(readings(topic.stream(spark)), max_delay_seconds, run)
+    timely = on_time(readings(*in_arrival_order(spark, run, topic)), max_delay_seconds, run)
     window = F.window("event_time", f"{window_minutes} minutes", f"{slide_minutes} minutes")
     speeds = timely.groupBy("city", "district", window).agg(
         F.count("*").alias("readings"),

@@ -1,24 +1,26 @@
 """Keep at most one event per key and interval."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lanecast.functions.clock import MICROS_PER_SECOND, epoch_micros, format_date, from_epoch_micros
+from lanecast.functions.clock import MICROS_PER_SECOND, epoch_micros, format_date
 from lanecast.operators.events import timed_events
 from lanecast.session import shuffle_partitions
 from lanecast.sources import layouts
+from lanecast.sources.files import checkpointed
 from lanecast.sources.schemas import TIME, WEATHER_EVENT
 from lanecast.sources.topics import Topic
-from lanecast.streaming.runner import BatchReport, StreamRun, run_streams
+from lanecast.streaming.replay import in_arrival_order
+from lanecast.streaming.runner import BatchReport, StreamRun, remembering_writer, run_streams
 
 WEATHER_INTERVAL_SECONDS = 600
 
 # A bucket is held in memory whole, so it is kept to a part of a shuffle partition.
 _BUCKETS_PER_TASK = 8
+_NEVER = -(1 << 62)
 
 
 def _record_setters(key: str, time: str, order: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -43,43 +45,54 @@ def contenders(rows: DataFrame, key: str, time: str, order: Sequence[str]) -> Da
     return combined.groupBy(F.pmod(F.xxhash64(key, time), F.lit(buckets))).applyInPandas(reduced, rows.schema)
 
 
-def thinned(stream: DataFrame, key: str, time: str, order: Sequence[str], interval_seconds: int) -> DataFrame:
+def thinned(
+    batch: DataFrame, last_kept: DataFrame, key: str, time: str, order: Sequence[str], interval_seconds: int
+) -> tuple[DataFrame, DataFrame]:
     """Per key and in `order`, keep the first row and then each whose `time` is an interval after the last kept one.
 
-    Each choice depends on the one before, so this needs state: the last kept time per key. Only a key's
-    `contenders` meet in the task that holds it.
+    Each choice depends on the one before, so a key's `contenders` meet in one task, but only as their times and ids.
+    The kept rows are then fetched from the batch.
+
+    Returns:
+        The kept rows, and `last_kept` (a time in microseconds for each `key`) brought up to date.
     """
-    if interval_seconds <= 0:
-        return stream
     interval, in_order = interval_seconds * MICROS_PER_SECOND, _record_setters(key, time, order)
 
-    def keep_spaced(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = in_order(pd.concat(chunks))
+    def keep_spaced(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = in_order(rows)
         times, kept = rows[time].to_numpy(), []
-        position = times.searchsorted(state.get[0] + interval) if state.exists else 0
+        position = times.searchsorted(rows["last_kept"].iloc[0] + interval)
         while position < len(times):
             kept.append(position)
             position = times.searchsorted(times[position] + interval)
-        if kept:
-            state.update((int(times[kept[-1]]),))
-            yield rows.iloc[kept]
+        return rows.iloc[kept]
 
     # Times cross into pandas as integers, since its timestamps cover only the years 1677 to 2262.
-    times = [field.name for field in stream.schema if field.dataType == TIME]
-    candidates = contenders(stream.withColumns({name: epoch_micros(name) for name in times}), key, time, order)
-    spaced = candidates.groupBy(key).applyInPandasWithState(
-        keep_spaced, candidates.schema, "last_kept bigint", "append", GroupStateTimeout.NoTimeout
-    )
-    return spaced.withColumns({name: from_epoch_micros(name) for name in times})
+    times = {field.name for field in batch.schema if field.dataType == TIME}
+    marks = {name: epoch_micros(name) if name in times else F.col(name) for name in (key, time, *order)}
+    chosen = batch.select(*(mark.alias(name) for name, mark in marks.items()))
+    if interval > 0:
+        known = contenders(chosen, key, time, order).join(last_kept.withColumnRenamed("key", key), key, "left")
+        known = known.withColumn("last_kept", F.coalesce("last_kept", F.lit(_NEVER)))
+        chosen = checkpointed(known.groupBy(key).applyInPandas(keep_spaced, known.schema))
+        wanted = chosen.select(*(F.col(name).alias(f"kept_{name}") for name in marks))
+        batch = batch.join(wanted, [mark == F.col(f"kept_{name}") for name, mark in marks.items()], "left_semi")
+        batch = batch.dropDuplicates(list(marks))
+    return batch, last_kept.union(chosen.select(key, time)).groupBy("key").agg(F.max("last_kept").alias("last_kept"))
 
 
 def thin_weather(
     spark: SparkSession, topic: Topic, output: str, run: StreamRun, interval_seconds: int = WEATHER_INTERVAL_SECONDS
 ) -> list[BatchReport]:
     """Append at most one weather event per city and interval. An event stamped after its arrival is ignored."""
-    fields = ["city", "weather_text", "temperature", "precipitation_1h"]
-    events = timed_events(topic.stream(spark), WEATHER_EVENT, fields)
+
+    def step(batch: DataFrame, last_kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+        order = ["arrived_at", "message_id"]
+        kept, last_kept = thinned(batch, last_kept, "city", "collect_ts", order, interval_seconds)
+        return kept.withColumn("dt", format_date("collect_ts")), last_kept
+
+    (messages,) = in_arrival_order(spark, run, topic)
+    events = timed_events(messages, WEATHER_EVENT, ["city", "weather_text", "temperature", "precipitation_1h"])
     usable = events.where(F.isnotnull("city") & (F.col("collect_ts") <= F.col("arrived_at")))
-    kept = thinned(usable, "city", "collect_ts", ["arrived_at", "message_id"], interval_seconds)
-    writer = layouts.thinned_weather(output).stream_writer(kept.withColumn("dt", format_date("collect_ts")))
-    return run_streams(spark, run, thinning=writer)
+    tables = layouts.thinned_weather(output), layouts.last_kept(f"{run.checkpoint}/last_kept")
+    return run_streams(spark, run, thinning=remembering_writer(usable, *tables, step))

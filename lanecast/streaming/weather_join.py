@@ -10,6 +10,7 @@ from lanecast.sources import layouts
 from lanecast.sources.schemas import WEATHER_EVENT
 from lanecast.sources.topics import Topic
 from lanecast.streaming.event_time import MAX_DELAY_SECONDS, append_closed, on_time
+from lanecast.streaming.replay import in_arrival_order
 from lanecast.streaming.runner import BatchReport, StreamRun
 
 _SLOT_MINUTES = 10
@@ -32,11 +33,12 @@ def join_weather(
     rather than every observation in reach. The readings of a city's slot are spread over `salts` tasks; this
     number must stay the same for the life of the checkpoint.
     """
-    events = timed_events(weather.stream(spark), WEATHER_EVENT, ["city", "weather_text", *_QUANTITIES])
+    traffic_messages, weather_messages = in_arrival_order(spark, run, traffic, weather)
+    events = timed_events(weather_messages, WEATHER_EVENT, ["city", "weather_text", *_QUANTITIES])
     observed = on_time(events.where(F.isnotnull("city")), max_delay_seconds, run, "weather_")
     timelines = _timelines(observed, valid_minutes).withColumn("salt", F.explode(F.lit(list(range(salts)))))
 
-    speeds = on_time(readings(traffic.stream(spark)), max_delay_seconds, run, "traffic_")
+    speeds = on_time(readings(traffic_messages), max_delay_seconds, run, "traffic_")
     speeds = speeds.select("message_id", "road_id", "city", "collect_ts", "final_speed", "event_time")
     slot_of = {name: F.floor(F.unix_seconds(name) / (_SLOT_MINUTES * 60)) for name in ("event_time", "slot_end")}
     same_slot = [

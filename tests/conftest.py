@@ -4,11 +4,14 @@ from pathlib import Path
 import pytest
 
 from lanecast.session import build_session
+from lanecast.sources.topics import MessageTable
+from lanecast.streaming.runner import StreamRun
 from tests.awkward_tables import write_awkward_tables
+from tests.builders import MESSAGES, arrow_table, deliver
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     overrides = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
@@ -17,6 +20,12 @@ def spark():
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
             " -XX:+UseParallelGC"
         ),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # On a local disk, the default checkpoint writer starts several processes per file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone with daylight saving and an odd offset: wall-clock results must not depend on it.
@@ -29,6 +38,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,3 +59,15 @@ def awkward_tables(tmp_path_factory) -> str:
 def either_tables(request) -> str:
     """The sample tables and the awkward ones in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Deliver messages to a topic, run a job on it from its checkpoint, and return the job's reports."""
+
+    def deliver_and_run(job, messages, *inputs, close=False, **options):
+        topic = MessageTable(deliver(tmp_path / "topic", arrow_table(MESSAGES, messages)))
+        run = StreamRun(f"{tmp_path}/checkpoint", close=close)
+        return job(spark, topic, *inputs, f"{tmp_path}/out", run, **options)
+
+    return deliver_and_run

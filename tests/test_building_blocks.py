@@ -111,4 +111,4 @@ def test_jam_areas_equal_a_flood_fill(spark, places, road_list, close_pairs):
                 areas |= dict.fromkeys(joined, joined)
         expected += [(ts, road, min(area), len(area)) for road, area in areas.items()]
     jammed = frame(spark, "ts timestamp_ntz, road_id string", [row[:2] for row in expected])
-    assert rows_of(jam_areas(jammed, road_list)) == sorted(expected)
+    assert rows_of(jam_areas(jammed, road_list, roads_per_shard=3)) == sorted(expected)

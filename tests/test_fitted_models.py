@@ -149,7 +149,23 @@ def test_a_damaged_model_gives_way_to_the_one_before(spark):
         "0.0 AS missing_rate",
         "struct(ar, ma, 7d AS seasonal_ar, double(NULL) AS seasonal_ma) AS coef",
     )
-    assert rows_of(usable_models(import_models(models), DEFAULT_SETTINGS)) == [("r1", "1m", "2", [1.0, -1.0])]
+    assert rows_of(usable_models(import_models(models)), "model_version", *TERMS) == [("2", [1.0], [-1.0], [], [])]
+
+
+def test_selected_models_are_applied_under_their_own_orders(ours, stated, residuals):
+    saved = ours["saved_model_forecast"].query("granularity == '15m'").groupby("road_id").model_version.max()
+    baselines, roads = by_series(stated["baseline_forecast"], "step"), ours["selected_model_forecast"]
+    assert set(saved.index) <= set(roads.road_id) and "20251021083000" in set(roads.model_version)
+    for road, steps in roads.sort_values("step").groupby("road_id"):
+        model, order = steps.iloc[0], ArimaOrder(*steps.orders.iloc[0])
+        if order == QUARTER_HOUR.order:
+            assert model.model_version == saved[road]
+        else:
+            assert model.model_version == "20251021083000" >= saved.get(road, "")
+        x = residuals[road, "15m"][0 if order.season else 2 - order.p :]
+        (errors,), (path,) = brute_force.errors_and_forecast(x, order, [model.coefficients], 8)
+        speed = (baselines[road, "15m"].baseline.to_numpy() + path + errors[-4:].mean()).clip(0, SPEED_MAX)
+        np.testing.assert_allclose(steps[BAND], speed[:, None] + [0, *np.quantile(errors, [0.1, 0.9])], atol=1e-6)
 
 
 def test_the_registry_holds_fresh_fits_and_keeps_the_rest(ours, fresh, saved):

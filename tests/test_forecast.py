@@ -222,6 +222,19 @@ def test_stored_models_give_the_same_forecast_and_can_be_promoted(spark, tmp_pat
     assert rows_of(warnings, "road_id", "fallback_reason") == [("new", "no_model"), ("thin", "few_samples")]
 
 
+@pytest.mark.parametrize("order", [ArimaOrder(2, 0, 1), ArimaOrder(1, 0, 1, 1, 0, 1, 96)])
+def test_a_stored_model_keeps_its_order_under_other_settings(spark, tmp_path, caplog, order):
+    rows = minutes_ending(NOW, 50 + brute_force.simulate(ArimaOrder(2, 0, 0), [0.2, 0.7], 400))
+    inputs, models = (write_table(tmp_path / "h.parquet", HISTORY, rows), f"{tmp_path}/none.csv"), f"{tmp_path}/models"
+    run_forecast(spark, *inputs, f"{tmp_path}/fresh", models, [NOW], BY_MINUTE.with_order(order))
+    newer = layouts.model_log(models).read(spark).withColumns({"model_version": F.lit("3"), "ma": F.lit([0.1, 0.2])})
+    layouts.model_log(models).replace_partitions(newer)
+    forecast_from_models(spark, *inputs, f"{tmp_path}/again", models, [NOW], BY_MINUTE)
+    fresh, again = (layouts.forecast_log(f"{tmp_path}/{name}").read(spark).toArrow() for name in ("fresh", "again"))
+    assert fresh["fallback_used"].to_pylist() == [False] * 30 and "Skipping 1 models" in caplog.text
+    assert_same_rows(again, fresh)
+
+
 def test_a_run_with_weather_expects_a_wet_road_to_stay_slow(spark, tmp_path):
     rain = np.repeat([0, 4, 0, 0, 4], 60)
     speeds = 50 - 3 * rain + 0.1 * brute_force.simulate(AR1, [0.5], len(rain))

@@ -6,11 +6,12 @@ import pytest
 
 from lanecast.jobs.archive import archive_files, archive_responses, archived_responses, quarantine_messages
 from lanecast.jobs.minute_table import backfill_minutes, compact_history, merge_backlog, sketch_speeds
-from lanecast.operators.events import assess
-from lanecast.operators.responses import flatten_traffic
+from lanecast.operators.events import assess, parse_events
+from lanecast.operators.responses import as_payloads, flatten_traffic, flatten_weather, traffic_events
 from lanecast.sources import layouts
-from lanecast.sources.inputs import HISTORY
+from lanecast.sources.inputs import HISTORY, ROAD_LIST
 from lanecast.sources.schemas import TRAFFIC_EVENT, WEATHER_EVENT
+from lanecast.sources.tables import StoredTable
 from lanecast.sources.topics import MessageFolder, MessageTable
 from lanecast.streaming.collect import collect_traffic, collect_weather
 from lanecast.streaming.runner import StreamRun
@@ -40,7 +41,7 @@ def outcomes(spark, cases: list[dict]) -> list[tuple]:
 
 
 def published(folder) -> list[str]:
-    return [line for file in folder.glob("part-*") for line in file.read_text("utf-8").splitlines()]
+    return [line for file in folder.rglob("part-*") for line in file.read_text("utf-8").splitlines()]
 
 
 def test_status_estimates_take_the_most_severe_match(spark):
@@ -79,6 +80,32 @@ def test_a_road_without_sections_gives_one_row_and_no_road_none(spark):
     assert rows_of(flat, "response_id", "section_no", "speed") == [(1, 0, None), (2, 0, None), (3, 1, 5), (3, 2, 6)]
 
 
+def test_list_entries_of_any_kind_are_published_as_the_json_they_were(spark):
+    entries = ["n/a", 'a "b"\n𠮷', '{"speed":5}', "5", 5, True, None, [1], {}, {"speed": 7.5}]
+    bodies = [{"road_traffic": [{"congestion_sections": entries}]}, {"road_traffic": ["closed"]}]
+    responses = frame(spark, TRAFFIC_RESPONSES, [(n, "r1", T0, json.dumps(body)) for n, body in enumerate(bodies)])
+    events = traffic_events(responses, frame(spark, ROAD_LIST, [{"line_no": 1, "road_id": "r1", "road_name": "A"}]))
+    payloads = as_payloads(events.orderBy("response_id", "section_no"), TRAFFIC_EVENT)
+    *sections, road = (json.loads(row.payload) for row in payloads.collect())
+    assert [each["raw_json_section"] for each in sections] == entries and road["raw_json_road"] == "closed"
+    assert [each["speed"] for each in sections] == [None] * 9 + [7.5]
+
+
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    body = '{"result": {"location": {"id" : 110101.50}, "now": {"uptime":20251022083000.0, "temp": 1.50}}}'
+    flat = flatten_weather(frame(spark, WEATHER_RESPONSES, [(1, "site", T0, body)]))
+    assert rows_of(flat, "district_id", "raw_collect_time", "temperature") == [("110101.50", "20251022083000.0", 1.5)]
+    payload = '{"district_id": 1e3, "city": "\\"city\\": 1.0", "raw_json": {"city": 2.5}}'
+    events = parse_events(frame(spark, MESSAGES, [(1, T0, payload)]), WEATHER_EVENT)
+    assert rows_of(events, "district_id", "city", "raw_json") == [("1e3", '"city": 1.0', '{"city":2.5}')]
+
+
+def test_a_payload_cannot_break_out_of_its_object(spark):
+    broken = ['{"road_id":"b"}],"x":[1', '{"road_id":"a"}],"closed":true}', "{},{}", "{}]}", '{"road_id":01}', "{}"]
+    messages = frame(spark, MESSAGES, [(n, T0, payload) for n, payload in enumerate(broken)])
+    assert rows_of(parse_events(messages, TRAFFIC_EVENT), "message_id") == [(5,)]
+
+
 def test_traffic_is_published_once_as_single_line_json(spark, tmp_path):
     (tmp_path / "roads.csv").write_text("road_id,road_name,city\nr1,Listed name,Elm\n")
     body = json.dumps(REPLY, indent=2)
@@ -206,6 +233,19 @@ def test_a_backlog_is_merged_once(spark, compacted, backlog):
     ]
 
 
+def test_overlapping_backlogs_count_a_message_once_after_a_stop(spark, tmp_path, compacted, backlog, monkeypatch):
+    def stop(self, rows):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StoredTable, "_write", stop)
+        merge_backlog(spark, backlog, compacted.path)
+    messages = [message(n, 60 * n, speed=60) for n in range(3)] + [message(9, 5, speed=80)]
+    merge_backlog(spark, MessageTable(write_table(tmp_path / "longer.parquet", MESSAGES, messages)), compacted.path)
+    merged = rows_of(compacted.read(spark), "minute_bucket", "avg_speed", "record_count")
+    assert [row[1:] for row in merged] == [(55, 1), (40, 5), (60, 1), (60, 1), (44, 1)]
+
+
 def test_a_backfill_replaces_exactly_the_days_it_covers(spark, compacted, backlog):
     for _ in range(2):
         backfill_minutes(spark, backlog, compacted.path)

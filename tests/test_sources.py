@@ -66,6 +66,20 @@ def test_history_needs_its_required_columns_only(spark, tmp_path, caplog):
     assert rows_of(rows_between(read_history(spark, str(path)), T0, T0)) == [("002", None, T0, 41.5, None)]
 
 
+def test_history_columns_are_found_by_name_in_every_file(spark, tmp_path, caplog):
+    days = {
+        "18": f"road_id,minute_bucket\nr0,{T0}",
+        "19": f"minute_bucket,road_id,avg_speed\n{T0},r1,40",
+        "20": f"road_id,road_name,avg_speed,free_flow_speed,minute_bucket\nr2,Lane,50,60,{T0}",
+    }
+    for day, text in days.items():
+        (tmp_path / f"dt=2025-10-{day}").mkdir()
+        (tmp_path / f"dt=2025-10-{day}/rows [1].csv").write_text(text)
+    rows = rows_between(read_history(spark, str(tmp_path)), T0, T0)
+    assert rows_of(rows) == [("r1", None, T0, 40, None), ("r2", "Lane", T0, 50, 60)]
+    assert "['avg_speed']" in caplog.text
+
+
 @pytest.mark.parametrize("file_format", [CSV, HEADERLESS_CSV, PARQUET])
 def test_text_survives_storage_exactly(spark, tmp_path, file_format):
     texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb\r", "\\", '\\"', "#c", "null", "\\N", "路𠮷", "\t"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanecast.jobs.audit import audit_sinks
 from lanecast.jobs.chain import run_chain
+from lanecast.jobs.forecast import serve_forecasts
 from lanecast.operators.forecast import outlooks_at, predictions
 from lanecast.plans.health.queries import sink_audit
 from lanecast.settings import AR1, AR1_SETTINGS, DEFAULT_SETTINGS, MINUTE
@@ -47,7 +48,7 @@ JOBS = {
     "sliding_speed_stream": (speeds.emit_district_speeds, [TRAFFIC], layouts.district_speeds),
     "traffic_dedup_stream": (dedup.drop_resends, [TRAFFIC], layouts.unique_messages),
     "weather_thinning_stream": (thinning.thin_weather, [WEATHER], layouts.thinned_weather),
-    "live_road_state_stream": (monitors.track_road_states, [TRAFFIC, "road_list"], layouts.road_states),
+    "live_road_state_stream": (monitors.track_road_states, [TRAFFIC, "road_list"], monitors.road_states),
     "congestion_alert_stream": (alerts.report_congestion, [TRAFFIC], layouts.congestion_spells),
     "silent_road_stream": (alerts.report_silence, [TRAFFIC], layouts.road_activity),
     "traffic_weather_join_stream": (weather_join.join_weather, [TRAFFIC, WEATHER], layouts.readings_with_weather),
@@ -55,18 +56,6 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def feed(spark, tmp_path):
-    """Deliver messages to a topic, run a job on it from its checkpoint, and return the job's reports."""
-
-    def deliver_and_run(job, messages, *inputs, close=False, **options):
-        topic = MessageTable(deliver(tmp_path / "topic", arrow_table(MESSAGES, messages)))
-        run = StreamRun(f"{tmp_path}/checkpoint", close=close)
-        return job(spark, topic, *inputs, f"{tmp_path}/out", run, **options)
-
-    return deliver_and_run
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_and_restarts_do_not_change_the_result(spark, awkward_tables, tmp_path, name):
     job, inputs, layout = JOBS[name]
@@ -80,6 +69,8 @@ def test_batches_and_restarts_do_not_change_the_result(spark, awkward_tables, tm
                 for quarter in quarters:
                     deliver(tmp_path / table, messages.slice(quarter * size, size))
                 source = MessageTable(str(tmp_path / table), batch_limit=1)
+            elif table == "issued_forecasts":
+                serve_forecasts(spark, source, source := f"{tmp_path}/served")
             sources.append(source)
         reports = job(spark, *sources, f"{tmp_path}/out", StreamRun(f"{tmp_path}/checkpoint", close=close))
         assert sum(report.input_rows > 2 for report in reports) == 2
@@ -104,8 +95,8 @@ def test_a_minute_is_revised_in_place_and_a_replayed_batch_changes_nothing(spark
     assert (reports[0].batch_id, reports[0].input_rows) == (2, 1)
     (file,) = (tmp_path / "out/dt=2025-10-20").rglob("*.csv")
     assert file.read_text().splitlines() == [
-        "minute_bucket,city,district,road_id,road_name,avg_speed,record_count,api_count,estimated_count",
-        "2025-10-20 08:00:00,Elm,North,r1,High Street,30.0,3,3,0",
+        "minute_bucket,city,district,road_id,road_name,avg_speed,record_count,api_count,estimated_count,other_dt",
+        "2025-10-20 08:00:00,Elm,North,r1,High Street,30.0,3,3,0,",
     ]
 
 
@@ -135,7 +126,7 @@ def test_minutes_are_written_when_they_close_and_stragglers_are_counted(spark, t
 def test_a_silence_is_reported_while_it_lasts(spark, tmp_path, feed):
     feed(alerts.report_silence, [message(1, 0), message(2, 600), message(3, 2500, road_id="other")])
     activity = layouts.road_activity(f"{tmp_path}/out").read(spark)
-    assert rows_of(activity, "road_id", "ts", "event") == [("r1", T0, "came_back"), ("r1", at(600), "fell_silent")]
+    assert rows_of(activity.drop("dt")) == [("r1", T0, "began_reporting"), ("r1", at(600), "fell_silent")]
 
 
 def test_a_straggler_joins_two_spells_and_flowing_traffic_ends_them(spark, tmp_path, feed):
@@ -146,14 +137,18 @@ def test_a_straggler_joins_two_spells_and_flowing_traffic_ends_them(spark, tmp_p
 
 
 def test_a_newer_forecast_supersedes_the_check_of_its_quarter_hour(spark, tmp_path, feed):
-    checks = layouts.forecast_checks(f"{tmp_path}/out")
-    log = deliver(tmp_path / "log", arrow_table(FORECAST, [forecast_row(T0, 50)]))
-    feed(monitors.check_forecasts, [(0, T0, None)], log, dt_slack_days=1)
-    feed(monitors.check_forecasts, [message(1, 0, speed=20), message(2, 60, speed=25)], log, dt_slack_days=0)
+    checks, served = layouts.forecast_checks(f"{tmp_path}/out"), f"{tmp_path}/served"
+    serve_forecasts(spark, deliver(tmp_path / "log", arrow_table(FORECAST, [forecast_row(T0, 50)])), served)
+    # A made-up unreadable file on another day, which fails any scan that touches it.
+    (other_day := tmp_path / "served/dt=2025-10-19/granularity=15m").mkdir(parents=True)
+    (other_day / "part.parquet").write_text("not parquet")
+    feed(monitors.check_forecasts, [(0, T0, None)], served)
+    feed(monitors.check_forecasts, [message(1, 0, speed=20), message(2, 60, speed=25)], served)
     assert rows_of(checks.read(spark), "readings", "live_speed", "pred_speed", "verdict") == [(2, 22.5, 50, "below")]
 
-    deliver(tmp_path / "log", arrow_table(FORECAST, [forecast_row(T0, 32, horizon_minute=15)]))
-    feed(monitors.check_forecasts, [message(3, 120, speed=45)], log, dt_slack_days=0)
+    log = deliver(tmp_path / "log", arrow_table(FORECAST, [forecast_row(T0, 32, horizon_minute=15)]))
+    serve_forecasts(spark, log, served)
+    feed(monitors.check_forecasts, [message(3, 120, speed=45)], served)
     assert rows_of(checks.read(spark), "readings", "live_speed", "pred_speed", "verdict") == [(3, 30, 32, "inside")]
 
 
@@ -187,7 +182,7 @@ def test_live_forecasts_follow_new_minutes_and_refit_on_schedule(spark, tmp_path
     inputs = write_table(tmp_path / "history.parquet", HISTORY, rows[:-1]), f"{tmp_path}/none.csv"
 
     def latest(road: str):
-        current = layouts.live_forecasts(f"{tmp_path}/out").read(spark).where(F.col("road_id") == road)
+        current = forecasts.live_forecasts(f"{tmp_path}/out").read(spark).where(F.col("road_id") == road)
         return current.orderBy("horizon_minute").toPandas()
 
     feed(forecasts.refresh_forecasts, [message(1, 0, speed=values[-1])], *inputs)
@@ -196,10 +191,12 @@ def test_live_forecasts_follow_new_minutes_and_refit_on_schedule(spark, tmp_path
 
     feed(forecasts.refresh_forecasts, [message(2, 120, speed=30), message(3, 60, road_id="new", speed=25)], *inputs)
     median, coefficients = in_batch[0].median_speed, in_batch[0].model.coefficients
-    residuals = [value - median for value in [*values, 30, 30]]
+    residuals = list(values - median)
+    _, ((unreported,),) = brute_force.errors_and_forecast(residuals, MINUTE.order, [coefficients], 1)
+    residuals += [unreported, 30 - median]
     errors, path = brute_force.errors_and_forecast(residuals, MINUTE.order, [coefficients], MINUTE.steps)
     refreshed, newcomer = latest("r1"), latest("new")
-    assert list(refreshed.pred_speed) == pytest.approx(median + path[0] + errors[0, -60:].mean())
+    assert list(refreshed.pred_speed) == pytest.approx(median + path[0] + errors[0, -61:].sum() / 60)
     assert (refreshed.predict_time[0], set(refreshed.model_version)) == (str(at(180)), {"20251020080000"})
     assert (list(newcomer.pred_speed), set(newcomer.model_version)) == ([25] * 30, {"fallback"})
 
