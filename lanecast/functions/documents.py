@@ -2,17 +2,17 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from lanecast.functions.columns import ColumnOrName, as_column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PAIR_OR_OTHER_TEXT = r"(?s)\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}|\\.?|[^\\]+"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_REWRITTEN_NUMBER = r"^-?\d+\.\d+(E-?\d+)?\z"
 # A field name that no sender can know.
 _SEAL = f"sealed_{uuid.uuid4().hex}"
 
@@ -38,18 +38,23 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     return let(parse_fields(wrapped, envelope)[_SEAL], only_document)
 
 
-def _text_fields(schema: StructType) -> Iterator[str]:
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _text_fields(field.dataType)
-        elif field.dataType == StringType():
-            yield field.name
+def parse_exactly(text: ColumnOrName, schema: StructType) -> Column:
+    """Like `parse_object`, but a number in a text field keeps the digits that it was written with.
 
+    The parser rewrites fractions through a double. Only where a value looks like that is the text searched again.
+    """
 
-def numbers_quoted(text: ColumnOrName, schema: StructType) -> Column:
-    """The JSON text with quotes around the numbers in text fields, whose digits the parser would rewrite."""
-    names = "|".join(map(re.escape, _text_fields(schema)))
-    return F.regexp_replace(text, rf':(?=\s*+[-\d])(?<="(?:{names})"\s{{0,8}}:)(\s*+)({_NUMBER})', ':$1"$2"')
+    def restored(value: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, StructType):
+            parts = (restored(value[part.name], part).alias(part.name) for part in field.dataType)
+            return F.when(value.isNotNull(), F.struct(*parts))
+        if field.dataType != StringType():
+            return value
+        tokens = F.regexp_extract_all(text, F.lit(rf'"{re.escape(field.name)}"\s*:\s*(-?\d[\d.eE+-]*)'))
+        source = F.get(F.filter(tokens, lambda token: token.try_cast("double") == value.try_cast("double")), 0)
+        return F.coalesce(F.when(value.contains(".") & value.rlike(_REWRITTEN_NUMBER), source), value)
+
+    return let(parse_object(text, schema), lambda parsed: restored(parsed, StructField("", schema)))
 
 
 def entry_json(document: ColumnOrName, field: str, index: Column, parsed: Column) -> Column:

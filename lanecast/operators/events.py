@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanecast.functions.clock import format_minute, parse_time
-from lanecast.functions.documents import numbers_quoted, parse_fields, parse_object, unescaped
+from lanecast.functions.documents import parse_exactly, unescaped
 from lanecast.functions.traffic import MEASURED, plausible, status_tier, tier_factor
 from lanecast.operators.relational import computed_once
 from lanecast.sources.schemas import TRAFFIC_EVENT, nested_fields
@@ -25,21 +25,16 @@ _READING_FIELDS = (
 )
 
 
-def _with_event(messages: DataFrame, schema: StructType, fields: Sequence[str]) -> DataFrame:
-    wanted = StructType([schema[name] for name in fields])
-    return computed_once(messages, event=parse_object(numbers_quoted("payload", wanted), wanted))
+def _with_event(messages: DataFrame, schema: StructType, fields: Sequence[str] | None) -> DataFrame:
+    wanted = StructType([schema[name] for name in fields or schema.names])
+    return computed_once(messages, event=parse_exactly("payload", wanted))
 
 
 def parse_events(messages: DataFrame, schema: StructType, fields: Sequence[str] | None = None) -> DataFrame:
     """One typed event per message that is a complete JSON object. Naming `fields` lets the parser skip the rest."""
-    fields = fields or schema.names
-    nested = [name for name in fields if name in nested_fields(schema)]
-    events = _with_event(messages, schema, [name for name in fields if name not in nested]).where(F.isnotnull("event"))
-    if nested:
-        # Documents are taken from the payload as it is, so that their numbers stay numbers.
-        events = computed_once(events, raw=parse_fields("payload", StructType([schema[name] for name in nested])))
-    values = (unescaped(f"raw.{name}").alias(name) if name in nested else f"event.{name}" for name in fields)
-    return events.select("message_id", "arrived_at", *values)
+    parsed = _with_event(messages, schema, fields)
+    events = parsed.where(F.col("event").isNotNull()).select("message_id", "arrived_at", "event.*")
+    return events.withColumns({name: unescaped(name) for name in nested_fields(events.schema)})
 
 
 def timed_events(messages: DataFrame, schema: StructType, fields: Sequence[str]) -> DataFrame:

@@ -33,6 +33,8 @@ def outlooks_with_inputs(
     The residual is speed minus baseline, so each input enters as its own difference from the same baseline: rain
     matters to the extent that yesterday and last week were drier. After the run time the calendar is known and
     the rain is taken to go on as last observed. `settings` must name a single granularity.
+
+    No recent bias is added: the inputs and the autoregression already carry the level, and would count it twice.
     """
     (granularity,) = settings.granularities
     settings = replace(settings, align_to_run_time=True)
@@ -65,7 +67,7 @@ def outlooks_with_inputs(
         placed = computed_once(placed, inputs=F.when(F.isnotnull("residuals"), F.transform(raw, departure)))
         return fit_arima(placed.drop("rain", "rest"), chosen, inputs=F.col("inputs")).drop("inputs")
 
-    return outlooks_at(history, [run_time], settings, fit)
+    return outlooks_at(history, [run_time], settings, fit).withColumn("bias", F.lit(0.0))
 
 
 def _main_cities(history: DataFrame) -> DataFrame:

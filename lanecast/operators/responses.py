@@ -9,7 +9,7 @@ from lanecast.functions.documents import (
     compact,
     entry_json,
     json_message,
-    numbers_quoted,
+    parse_exactly,
     parse_fields,
     parse_object,
     unescaped,
@@ -104,8 +104,7 @@ def flatten_traffic(responses: DataFrame, *carried: str) -> DataFrame:
 
 def flatten_weather(responses: DataFrame) -> DataFrame:
     """One typed row per readable reply, with the reply itself as `raw_json`. Missing levels give null columns."""
-    body = numbers_quoted("body", schemas.WEATHER_RESPONSE)
-    replies = computed_once(responses, reply=parse_object(body, schemas.WEATHER_RESPONSE))
+    replies = computed_once(responses, reply=parse_exactly("body", schemas.WEATHER_RESPONSE))
     return replies.where(F.col("reply").isNotNull()).select(
         "response_id",
         "site",

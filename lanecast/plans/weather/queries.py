@@ -39,7 +39,8 @@ def weather_speed_regression(spark: SparkSession, tables: str) -> DataFrame:
 
 def exogenous_seasonal_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each road's 15-minute forecast from a seasonal model with rain and rest days as inputs, and their effects."""
-    sources = inputs.history(spark, tables), weather_observations(spark, tables), inputs.calendar(spark, tables)
+    history = inputs.recent_history(spark, tables, run_time)
+    sources = history, weather_observations(spark, tables), inputs.calendar(spark, tables)
     settings = QUARTER_HOUR_SETTINGS.with_order(exogenous.RECOMMENDED_ORDER)
     return predictions(exogenous.outlooks_with_inputs(*sources, run_time, settings), settings).select(
         "road_id",

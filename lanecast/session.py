@@ -17,6 +17,10 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Minute rows compress to a few bytes each, so even a small file is worth splitting over several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # For the same reason a small shuffle can stand for much work, such as writing a day's 96 quarter-hour folders.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing those folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression dominates the time to build a large plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep generated code across micro-batches and jobs. With a class loader per session, each stream compiles anew.

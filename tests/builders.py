@@ -22,6 +22,7 @@ _TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<int>": pa.list_(pa.int32()),
     "array<double>": pa.list_(pa.float64()),
 }
 

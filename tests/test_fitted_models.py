@@ -15,6 +15,8 @@ from lanecast.operators.exogenous import outlooks_with_inputs
 from lanecast.operators.forecast import outlooks_at, predictions
 from lanecast.operators.registry import TERMS, import_models, usable_models
 from lanecast.plans import named_queries
+from lanecast.plans.evaluation.queries import BACKTEST_TIMES
+from lanecast.plans.inputs import RUN_TIME
 from lanecast.settings import AR1, DEFAULT_SETTINGS, MINUTE, QUARTER_HOUR
 from lanecast.sources.inputs import CALENDAR, HISTORY
 from tests import brute_force
@@ -242,6 +244,16 @@ def test_every_road_gets_a_whole_and_plausible_forecast(ours, stated, residuals,
     assert rows.fallback_used.all() == none_eligible
 
 
+@pytest.mark.parametrize(("scale", "run_times", "most"), [("sf0.01", BACKTEST_TIMES, 0.9), ("sf0.1", [RUN_TIME], 1)])
+def test_the_forecast_with_inputs_beats_its_baseline(spark, data_dir, scale, run_times, most):
+    tables, forecast = str(data_dir / scale), named_queries()["exogenous_seasonal_forecast"]
+    steps = pd.concat(forecast(spark, tables, each).where("NOT fallback_used").toPandas() for each in run_times)
+    observed = stated_result("quarter_speeds", tables).to_pandas()
+    pairs = steps.merge(observed, left_on=["road_id", "predict_ts"], right_on=["road_id", "ts"])
+    assert len(pairs) > 1000
+    assert (pairs.pred_speed - pairs.speed).abs().mean() < most * (pairs.baseline - pairs.speed).abs().mean()
+
+
 def test_inputs_let_the_model_foresee_a_holiday(spark):
     now, holidays = datetime(2025, 10, 21, 23, 45), {3, 9, 14, 22}
     times = pd.date_range(end=now + timedelta(hours=2), periods=20 * 96 + 8, freq="15min")
