@@ -107,6 +107,18 @@ def common_subsequence_length(pattern: list[int], words: list[int]) -> int:
     return len(pattern) - (unmatched & all_places).bit_count()
 
 
+def _compact_subsequence(pattern: list[int], words: list[int], least: float) -> int:
+    """The longest common subsequence within any stretch of twice the pattern's length; 0 if it is under `least`.
+
+    Common words that are strewn over a longer stretch match by chance.
+    """
+    most, best = common_subsequence_length(pattern, words), 0
+    for start, word in enumerate(words if most >= least else ()):
+        if best < most and word in pattern:
+            best = max(best, common_subsequence_length(pattern, words[start : start + 2 * len(pattern)]))
+    return best if best >= least else 0
+
+
 def _item_windows(benchmark: DataFrame, min_words: int) -> DataFrame:
     """Rows of bounded size: the `words` of a window, and its item's id, length and hashed answer."""
 
@@ -168,12 +180,11 @@ def _matches_in(
     for passage, index, cosine in _candidates(vectors, rows, item_vectors, rules.min_cosine):
         row, item = rows[passage], items[index]
         text, start = words[bounds[row] : bounds[row + 1]], starts[passage] - bounds[row]
-        # The item may begin before the window or end after it, but a short one must not be strewn over many words.
-        margin = len(item["words"])
-        nearby = text[max(start - margin, 0) : start + _WINDOW_WORDS + margin].view(np.int64).tolist()
-        common = common_subsequence_length(item["words"], nearby)
-        overlap = common / len(item["words"])
-        if common >= rules.min_words and overlap >= min(rules.min_overlap, rules.min_answered_overlap):
+        # The item may begin before the window or end after it.
+        length = len(item["words"])
+        nearby = text[max(start - length, 0) : start + _WINDOW_WORDS + length].view(np.int64).tolist()
+        least = max(rules.min_words, length * min(rules.min_overlap, rules.min_answered_overlap))
+        if overlap := _compact_subsequence(item["words"], nearby, least) / length:
             reach = item["item_words"] + item["answer_words"] + 2 * _WINDOW_WORDS
             phrases = sequence_hashes(text[max(start - reach, 0) : start + reach], item["answer_words"])
             answered = item["answer"] in phrases.view(np.int64)
