@@ -74,7 +74,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents that `near_duplicates` keeps. Of rows with one id, or repeated rows without, only one stays."""
-    dropped = near_duplicates(docs, **options).where(~F.col("kept")).select("doc_id")
+    dropped = near_duplicates(docs, **options).where(~F.col("kept")).select("doc_id").hint("merge")
     text_hash, place = F.xxhash64("text"), unused_name(docs)
     same_document = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), text_hash)).orderBy(text_hash)
     rows = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
