@@ -12,6 +12,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     The number of links never grows, passes grow with the logarithm of a chain's length, and the stars that groups
     of copies form take one or two. Every pass is checkpointed.
     """
+    # A pass reads the links twice, and must see the same ones both times.
+    links = checkpointed(links)
     while True:
         edges = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         edges = edges.where(F.col("node") != F.col("other"))

@@ -178,7 +178,7 @@ def _remaining_links(
     placed = tested.join(circles, "leader").withColumn("block", block).join(sets, "node")
     dealt = placed.withColumn("partner", F.explode(partners)).where((F.col("partner") != block) | (blocks == 1))
     tiles = dealt.groupBy("leader", F.least("block", "partner"), F.greatest("block", "partner"))
-    tiles = tiles.agg(F.collect_list(F.struct("node", "shingles")).alias("tile"))
+    tiles = tiles.agg(F.sort_array(F.collect_list(F.struct("node", "shingles"))).alias("tile"))
 
     def link_tiles(batch: pa.Array) -> list[list[tuple]]:
         return [_spanning_links(*tile.values.flatten(), min_percent) for tile in batch]

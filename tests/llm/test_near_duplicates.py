@@ -49,6 +49,15 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert labels == dict.fromkeys(range(101, 160), 100) | dict.fromkeys(range(41, 60), 40)
 
 
+def test_links_that_come_out_differently_each_time_give_the_same_components(spark):
+    def random_chain(_):
+        nodes = random.SystemRandom().sample(range(30), 30)
+        yield pa.record_batch({"node": nodes[1:], "other": nodes[:-1]})
+
+    links = spark.range(1, numPartitions=1).mapInArrow(random_chain, "node long, other long")
+    assert dict(smallest_reachable(links).collect()) == dict.fromkeys(range(1, 30), 0)
+
+
 @pytest.fixture(scope="module")
 def families():
     """A hot group with members around the threshold, a drifting chain, a filled template, copies and a boundary."""
