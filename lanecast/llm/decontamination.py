@@ -3,6 +3,7 @@
 Items and documents are both cut into overlapping windows of two passages. Every document window is compared with
 every item window by cosine in a latent space. A candidate is then checked on the words themselves: by the longest
 common subsequence, which survives changed, added and dropped words, and by whether the item's answer stands nearby.
+Chance candidates grow with the benchmark, so the subsequence is first bounded from above, for many of them at once.
 
 The corpus is only scanned, never shuffled. The benchmark is broadcast in slices of bounded size, each of which
 takes two scans. Words are runs of letters and digits, so scripts without spaces are compared by whole phrases.
@@ -27,6 +28,7 @@ from lanecast.sources.files import checkpointed
 _WINDOW_WORDS = 2 * PASSAGE_WORDS
 _CLOSING_WORDS = 3
 _SCORES_AT_ONCE = 1 << 18
+_WORD_BITS = 11
 _MATCHES = f"document {DOCUMENT_KEY}, item_id long, cosine double, overlap double, answered boolean"
 
 
@@ -53,6 +55,23 @@ class MatchRules:
     slice_windows: int = 16384
 
 
+@dataclass(frozen=True)
+class _ItemIndex:
+    """One slice of item windows, as tasks need it.
+
+    Attributes:
+        word_slots: Per window the `_word_slots` of its words, padded with a slot that no word has.
+        least_words: Per window the shortest common subsequence that can be a match.
+    """
+
+    columns_by_slot: np.ndarray
+    term_vectors: np.ndarray
+    vectors: np.ndarray
+    word_slots: np.ndarray
+    least_words: np.ndarray
+    windows: list[dict]
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """A row per `document` key and matching `item_id`, with the best `cosine` and `overlap` and whether `answered`.
 
@@ -148,12 +167,15 @@ def _search(docs: DataFrame, windows: pa.RecordBatch, rules: MatchRules) -> Data
     item_bounds = ragged.bounds_of(windows["words"].value_lengths().to_numpy())
     columns_by_slot, term_vectors = fit_space(docs, item_words, item_bounds, rules.rank, rules.power_iterations)
     item_vectors = term_matrix(item_words, item_bounds, columns_by_slot) @ term_vectors
-    index = columns_by_slot, term_vectors, item_vectors, windows.to_pylist()
+    lengths, word_slots = np.diff(item_bounds), np.full((len(windows), _WINDOW_WORDS), 1 << _WORD_BITS, np.int16)
+    word_slots[np.arange(_WINDOW_WORDS) < lengths[:, None]] = _word_slots(item_words)
+    least_words = np.maximum(lengths * min(rules.min_overlap, rules.min_answered_overlap), rules.min_words)
+    index = _ItemIndex(columns_by_slot, term_vectors, item_vectors, word_slots, least_words, windows.to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def find_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := list(_matches_in(batch["text"], *shared.value, rules)):
+            if found := list(_matches_in(batch["text"], shared.value, rules)):
                 rows, items, *figures = zip(*found)
                 columns = [batch["document"].take(list(rows)), pa.array(items, pa.int64()), *figures]
                 yield pa.record_batch(columns, ["document", "item_id", "cosine", "overlap", "answered"])
@@ -164,27 +186,18 @@ def _search(docs: DataFrame, windows: pa.RecordBatch, rules: MatchRules) -> Data
     return matches
 
 
-def _matches_in(
-    texts: pa.Array,
-    columns_by_slot: np.ndarray,
-    term_vectors: np.ndarray,
-    item_vectors: np.ndarray,
-    items: list[dict],
-    rules: MatchRules,
-) -> Iterator[tuple]:
+def _matches_in(texts: pa.Array, index: _ItemIndex, rules: MatchRules) -> Iterator[tuple]:
     """The row, item id, cosine, overlap and answer check of each candidate in a batch that holds up."""
     words, bounds = words_of(texts)
     starts = passage_bounds(bounds)
     rows = np.searchsorted(bounds, starts[:-1], "right") - 1
-    vectors = term_matrix(words, starts, columns_by_slot) @ term_vectors
-    for passage, index, cosine in _candidates(vectors, rows, item_vectors, rules.min_cosine):
-        row, item = rows[passage], items[index]
+    for passage, window, cosine in _promising(words, starts, rows, index, rules.min_cosine):
+        row, item = rows[passage], index.windows[window]
         text, start = words[bounds[row] : bounds[row + 1]], starts[passage] - bounds[row]
         # The item may begin before the window or end after it.
         length = len(item["words"])
         nearby = text[max(start - length, 0) : start + _WINDOW_WORDS + length].view(np.int64).tolist()
-        least = max(rules.min_words, length * min(rules.min_overlap, rules.min_answered_overlap))
-        if overlap := _compact_subsequence(item["words"], nearby, least) / length:
+        if overlap := _compact_subsequence(item["words"], nearby, index.least_words[window]) / length:
             reach = item["item_words"] + item["answer_words"] + 2 * _WINDOW_WORDS
             phrases = sequence_hashes(text[max(start - reach, 0) : start + reach], item["answer_words"])
             answered = item["answer"] in phrases.view(np.int64)
@@ -192,8 +205,35 @@ def _matches_in(
                 yield row, item["item_id"], cosine, overlap, answered
 
 
+def _promising(
+    words: np.ndarray, starts: np.ndarray, rows: np.ndarray, index: _ItemIndex, min_cosine: float
+) -> Iterator[tuple]:
+    """The first passage, item window and cosine of each candidate that has enough of the item's words around it."""
+    vectors = term_matrix(words, starts, index.columns_by_slot) @ index.term_vectors
+    slots = _word_slots(words)
+    for passages, windows, cosines in _candidates(vectors, rows, index.vectors, min_cosine):
+        enough = _words_around(slots, starts[passages], index.word_slots[windows]) >= index.least_words[windows]
+        yield from zip(passages[enough].tolist(), windows[enough].tolist(), cosines[enough].tolist())
+
+
+def _word_slots(words: np.ndarray) -> np.ndarray:
+    return (words >> (64 - _WORD_BITS)).astype(np.int16)
+
+
+def _words_around(slots: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each start, how many slots of its row of `wanted` occur in the window there, or in those on either side.
+
+    No common subsequence is longer: words that share a slot, or belong to a neighbouring text, only raise the count.
+    """
+    distinct, places = np.unique(starts, return_inverse=True)
+    around = slots.take(distinct[:, None] + np.arange(-_WINDOW_WORDS, 2 * _WINDOW_WORDS), mode="clip")
+    present = np.zeros((len(distinct), (1 << _WORD_BITS) + 1), bool)
+    np.put_along_axis(present, around, True, axis=1)
+    return np.count_nonzero(present[places[:, None], wanted], axis=1)
+
+
 def _candidates(passages: np.ndarray, rows: np.ndarray, items: np.ndarray, min_cosine: float) -> Iterator[tuple]:
-    """The first passage, item window and cosine of all close windows, a block of the score matrix at a time.
+    """The first passages, item windows and cosines of all close windows, a block of the score matrix at a time.
 
     A window that shares a single rare word with an item points its way too, but is far shorter. It is therefore
     taken to be at least as long as the item.
@@ -209,4 +249,4 @@ def _candidates(passages: np.ndarray, rows: np.ndarray, items: np.ndarray, min_c
         lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows))
         cosines = along[window, item] / np.maximum(lengths[window], item_lengths[item])
         close = cosines >= min_cosine
-        yield from zip((first + window[close]).tolist(), item[close].tolist(), cosines[close].tolist())
+        yield first + window[close], item[close], cosines[close]

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lanecast.llm import latent, ragged
+from lanecast.llm import decontamination, latent, ragged
 from lanecast.llm.decontamination import MatchRules, common_subsequence_length, contamination, drop_contaminated
 from lanecast.llm.queries import benchmark_contamination, table
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words
@@ -30,6 +30,14 @@ def test_the_subsequence_length_equals_the_textbook_table(pattern, text):
     assert common_subsequence_length(pattern, text) == row[-1]
 
 
+@given(st.lists(st.integers(0, 40), min_size=1, max_size=32), st.lists(st.integers(0, 40), min_size=1), st.data())
+def test_the_words_around_a_window_bound_its_subsequence(pattern, text, data):
+    start = data.draw(st.integers(0, len(text) - 1))
+    (bound,) = decontamination._words_around(np.array(text), np.array([start]), np.array([pattern]))
+    nearby = text[max(start - len(pattern), 0) : start + 2 * latent.PASSAGE_WORDS + len(pattern)]
+    assert common_subsequence_length(pattern, nearby) <= bound <= sum(word in text for word in pattern)
+
+
 def dense(texts, columns_by_slot, cut=lambda bounds: bounds):
     hashes, bounds = latent.words_of(pa.array(texts))
     sparse = latent.term_matrix(hashes, cut(bounds), columns_by_slot)
@@ -61,6 +69,13 @@ def test_every_quoted_item_is_found_wherever_it_starts(spark, slice_windows):
     assert found == {number: ([number], 1.0) for number in range(len(items))}
 
 
+def test_quotes_are_found_among_far_more_items_than_the_space_has_dimensions(spark):
+    items = [(number, prose(f"item{number}", 20), None) for number in range(5000)]
+    texts = [planted(number, items[number][1]) for number in range(200)] + [prose(seed, 100) for seed in range(100)]
+    rows = contamination(documents(spark, texts), benchmark(spark, items)).collect()
+    assert {row.doc_id: row.item_ids for row in rows if row.contaminated} == {number: [number] for number in range(200)}
+
+
 def test_paraphrases_need_most_words_in_order_or_the_answer(spark):
     question = words("question", 30)
 
