@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import bin_start, epoch_minute, minutes_between, parse_time, seconds_between, wall_clock
@@ -13,7 +13,7 @@ from lanecast.functions.traffic import MEASURED, TIERS, tier_factor
 from lanecast.operators.quantiles import summarise_with_quantiles
 from lanecast.operators.relational import computed_once, join_lookup
 from lanecast.operators.roads import listed_ids
-from lanecast.operators.timeline import speed_runs
+from lanecast.operators.timeline import speed_runs, with_previous
 from lanecast.sources.files import checkpointed
 from lanecast.sources.schemas import TEXT, record
 
@@ -46,14 +46,12 @@ def outages(minutes: DataFrame, longer_than_minutes: int = 60) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.max_by("speed", "ts").alias("last_speed"),
     )
-    order = Window.partitionBy("road_id").orderBy("first_after")
-    last_before = F.lag("last_ts").over(order)
-    gaps = blocks.select(
+    gaps = with_previous(blocks, "road_id", "first_after", ["first_after"], F.struct("last_ts", "last_speed")).select(
         "road_id",
-        last_before.alias("last_before"),
+        F.col("previous.last_ts").alias("last_before"),
         "first_after",
-        (minutes_between(last_before, "first_after") - 1).alias("missing_minutes"),
-        F.lag("last_speed").over(order).alias("speed_before"),
+        (minutes_between("previous.last_ts", "first_after") - 1).alias("missing_minutes"),
+        F.col("previous.last_speed").alias("speed_before"),
         "speed_after",
     )
     return gaps.where(F.col("missing_minutes") >= longer_than_minutes)

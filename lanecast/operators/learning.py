@@ -1,7 +1,7 @@
 """Training cases for models that are pooled over all roads, from `history.quarter_speeds`.
 
 Features are relative to each road's own level, so that one linear model fits a lane and a motorway alike, and they
-look only backwards in time. The windows behind them hold at most 96 rows per road and day. A road's *usual* value
+look only backwards in time. A window holds four weeks of a road, or one of its rows per day. A road's *usual* value
 is its mean at the same time of earlier days of the same kind, working or resting; it is trusted more the more such
 days there are.
 """
@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.clock import bin_start, epoch_minute, is_peak, plus_minutes, quarter_of_day
 from lanecast.functions.numeric import clip
+from lanecast.operators.timeline import in_blocks, with_means_so_far
 from lanecast.operators.workdays import with_working
+from lanecast.sources.files import checkpointed
 
 SPEED_HORIZON_MINUTES = 60
 ONSET_HORIZON_MINUTES = 30
 
 _QUARTER_MINUTES = 15
+_BLOCK_MINUTES = 28 * 24 * 60
+# A case looks back to its horizon's start, and from there over one more hour.
+_REACH_MINUTES = max(SPEED_HORIZON_MINUTES, ONSET_HORIZON_MINUTES) + 60
 
 
 def speed_cases(quarters: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -28,11 +33,12 @@ def speed_cases(quarters: DataFrame, weather: DataFrame, calendar: DataFrame) ->
     reported = weather.where(F.col("precipitation_1h") >= 0)
     rain = reported.groupBy("city", bin_start("observed_ts", _QUARTER_MINUTES).alias("ts"))
     rain = rain.agg(F.avg("precipitation_1h").alias("rain"))
-    rows = _with_usual(quarters.join(rain, ["city", "ts"], "left"), calendar, usual=F.col("speed")).withColumns(
-        {"level": F.greatest(F.avg("speed").over(_past()), F.lit(1.0)), "hour_mean": F.avg("speed").over(_past(4))}
+    rows = _with_usual(quarters.join(rain, ["city", "ts"], "left"), calendar, usual=F.col("speed"))
+    rows = _with_past(rows, level=F.col("speed")).withColumns(
+        {"level": F.greatest("level", F.lit(1.0)), "hour_mean": F.avg("speed").over(_quarters_back(3))}
     )
     known = F.struct("speed", "usual", "level", "hour_mean", "rain", "rush_hour")
-    cases = rows.withColumn("then", _earlier(known, SPEED_HORIZON_MINUTES)).where(F.isnotnull("then"))
+    cases = _with_earlier(rows, known, SPEED_HORIZON_MINUTES).where(F.isnotnull("then"))
     then, trust = F.col("then"), F.col("trust")
 
     def change(start: Column, end: Column) -> Column:
@@ -63,11 +69,12 @@ def onset_cases(rated_quarters: DataFrame, calendar: DataFrame) -> DataFrame:
     rows = _with_usual(rated_quarters.where(F.isnotnull("congested")), calendar, usual_ratio=ratio, usual_jams=jam)
     state = {
         "ratio": ratio,
-        "trend": ratio - F.avg(ratio).over(_past(4)),
-        "level": F.avg(ratio).over(_past()),
-        "jam_proneness": F.sqrt(F.avg(jam).over(_past())),
+        "trend": ratio - F.avg(ratio).over(_quarters_back(3)),
+        "level": F.col("mean_ratio"),
+        "jam_proneness": F.sqrt("jam_share"),
     }
-    rows = rows.withColumns(state).withColumn("then", _earlier(F.struct("congested", *state), ONSET_HORIZON_MINUTES))
+    rows = _with_past(rows, mean_ratio=ratio, jam_share=jam).withColumns(state)
+    rows = _with_earlier(rows, F.struct("congested", *state), ONSET_HORIZON_MINUTES)
     then, trust = F.col("then"), F.col("trust")
     return rows.where(~then["congested"]).select(
         "road_id",
@@ -88,7 +95,7 @@ def onset_cases(rated_quarters: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _with_usual(quarters: DataFrame, calendar: DataFrame, **values: Column) -> DataFrame:
     """Add the usual values under their names, the `trust` in them, and whether it is `rush_hour` on a working day."""
-    dated = with_working(quarters, F.col("ts").cast("date"), calendar).repartition("road_id")
+    dated = with_working(quarters, F.col("ts").cast("date"), calendar)
     dated = dated.withColumns({"quarter": F.floor(epoch_minute("ts") / _QUARTER_MINUTES), "slot": quarter_of_day("ts")})
     like_days = Window.partitionBy("road_id", "working", "slot").orderBy("quarter")
     earlier_days = like_days.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,16 +108,21 @@ def _with_usual(quarters: DataFrame, calendar: DataFrame, **values: Column) -> D
     )
 
 
-def _past(quarters: int | None = None) -> WindowSpec:
-    """A road's rows up to the current one: those of the last `quarters`, or all."""
-    start = Window.unboundedPreceding if quarters is None else 1 - quarters
-    return Window.partitionBy("road_id").orderBy("quarter").rangeBetween(start, 0)
+def _with_past(rows: DataFrame, **values: Column) -> DataFrame:
+    """The rows in blocks that repeat all that a case looks back on, with the road's mean so far of each value."""
+    placed = in_blocks(checkpointed(rows), "ts", _REACH_MINUTES, _BLOCK_MINUTES)
+    return with_means_so_far(placed, "road_id", "ts", **values)
 
 
-def _earlier(value: Column, minutes: int) -> Column:
-    """The value in the road's quarter-hour exactly that many minutes before; null if it has none."""
+def _quarters_back(first: int, last: int = 0) -> WindowSpec:
+    """A road's rows from `first` to `last` quarter-hours before the current one."""
+    return Window.partitionBy("road_id", "block_start").orderBy("quarter").rangeBetween(-first, -last)
+
+
+def _with_earlier(placed: DataFrame, value: Column, minutes: int) -> DataFrame:
+    """Each row once, with as `then` the value in the road's quarter-hour exactly that many minutes before, if any."""
     steps = minutes // _QUARTER_MINUTES
-    return F.first(value).over(Window.partitionBy("road_id").orderBy("quarter").rangeBetween(-steps, -steps))
+    return placed.withColumn("then", F.first(value).over(_quarters_back(steps, steps))).where(~F.col("is_copy"))
 
 
 def _features(*values: Column) -> Column:

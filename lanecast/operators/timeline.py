@@ -1,8 +1,8 @@
 """Order-dependent work on timelines of any length, cut into blocks of time so that no key fills a task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import epoch_minute, from_epoch_minute
@@ -12,13 +12,13 @@ _BLOCK_MINUTES = 360
 Continues = Callable[[Column, Column], Column]
 
 
-def in_blocks(rows: DataFrame, time: str, reach_minutes: int) -> DataFrame:
+def in_blocks(rows: DataFrame, time: str, reach_minutes: int, block_minutes: int = _BLOCK_MINUTES) -> DataFrame:
     """Assign rows to blocks of time, copying those near the end of a block into the next one too.
 
     Every row then shares a block with all rows up to `reach_minutes` before it. Adds the block's first minute
     (`block_start`), the next block's (`block_end`), and `is_copy`.
     """
-    width = max(_BLOCK_MINUTES, reach_minutes)
+    width = max(block_minutes, reach_minutes)
     first, last = (F.floor((epoch_minute(time) + ahead) / width) for ahead in (0, reach_minutes))
     placed = rows.select("*", F.posexplode(F.sequence(first, last)).alias("copy", "block"))
     return placed.select(
@@ -49,10 +49,48 @@ def latest_by_minute(observations: DataFrame, key: str, time: str, reach_minutes
     return covered.select(*observations.columns, from_epoch_minute("minute").alias("ts"))
 
 
+def with_previous(rows: DataFrame, key: str, time: str, order: Sequence[Column | str], value: Column) -> DataFrame:
+    """Add as `previous` the value of the key's row before, in an order that leads with `time`, rising or falling.
+
+    Rows are put in order month by month, and only each month's first and last one meet those of other months.
+    """
+    monthly = Window.partitionBy(key, _month(time)).orderBy(*order)
+    marked = rows.withColumns(
+        {
+            "previous": F.lag(value).over(monthly),
+            "opens": F.row_number().over(monthly) == 1,
+            "closes": F.isnull(F.lead(time).over(monthly)),
+        }
+    )
+    edges = Window.partitionBy(key, F.when(~F.col("opens") & ~F.col("closes"), _month(time))).orderBy(*order)
+    previous = F.when(F.col("opens"), F.lag(value).over(edges)).otherwise(F.col("previous"))
+    return marked.withColumn("previous", previous).drop("opens", "closes")
+
+
+def with_means_so_far(placed: DataFrame, key: str, time: str, **values: Column) -> DataFrame:
+    """To rows `in_blocks`, add each value's mean over all of the key's rows up to them. Values must not be null.
+
+    A block starts from the totals of the blocks before it, so a key's rows never meet in one task.
+    """
+    block, is_copy, terms = [key, "block_start"], F.col("is_copy"), {**values, "rows": F.lit(1)}
+    totals = placed.where(~is_copy).groupBy(*block).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    earlier_blocks = Window.partitionBy(key).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(name) for name in terms))
+    whole_block = Window.partitionBy(*block)
+
+    def so_far(name: str) -> Column:
+        copied = F.sum(F.when(is_copy, terms[name]).otherwise(0)).over(whole_block)
+        return F.col("carried")[name] - copied + F.sum(terms[name]).over(whole_block.orderBy(time))
+
+    rows = placed.join(totals.select(*block, carried.alias("carried")), block)
+    return rows.withColumns({name: so_far(name) / so_far("rows") for name in values}).drop("carried")
+
+
 def speed_runs(minutes: DataFrame, state: Column, continues: Continues, keep: Column) -> DataFrame:
     """Cut each road's minutes into maximal runs and return those for which `keep` holds.
 
-    Runs are found day by day; only those that touch midnight or are kept meet again, to be joined across days.
+    Runs are found day by day. Only a day's first and last run meet the others of their month, and only a month's
+    first and last run meet those of other months.
 
     Args:
         minutes: One `speed` per `road_id` and `ts`.
@@ -61,30 +99,8 @@ def speed_runs(minutes: DataFrame, state: Column, continues: Continues, keep: Co
         keep: A condition on the result's columns: `road_id`, `first_ts`, `last_ts`, `first_state`, `last_state`,
             `observations`, `min_speed` and `speed_sum`.
     """
-
-    def numbered(parts: DataFrame, order: WindowSpec, adjacent: Column) -> DataFrame:
-        earlier = F.struct(*(F.lag(f"last_{name}").over(order).alias(name) for name in ("ts", "state")))
-        later = F.struct(*(F.col(f"first_{name}").alias(name) for name in ("ts", "state")))
-        marked = parts.withColumn("starts", ~F.coalesce(adjacent & continues(earlier, later), F.lit(False)))
-        return marked.withColumn("run", F.count_if("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-
-    def joined(parts: DataFrame, *keys: str) -> DataFrame:
-        return parts.groupBy(*keys, "run").agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min_by("first_state", "first_ts").alias("first_state"),
-            F.max_by("last_state", "last_ts").alias("last_state"),
-            F.sum("observations").alias("observations"),
-            F.min("min_speed").alias("min_speed"),
-            F.sum("speed_sum").alias("speed_sum"),
-            F.bool_or("ends_day").alias("ends_day"),
-        )
-
-    within_day = Window.partitionBy("road_id", "day").orderBy("first_ts")
-    across_days = Window.partitionBy("road_id").orderBy("first_ts")
-    singles = minutes.select(
+    runs = minutes.select(
         "road_id",
-        F.col("ts").cast("date").alias("day"),
         F.col("ts").alias("first_ts"),
         F.col("ts").alias("last_ts"),
         state.alias("first_state"),
@@ -92,8 +108,42 @@ def speed_runs(minutes: DataFrame, state: Column, continues: Continues, keep: Co
         F.lit(1).alias("observations"),
         F.col("speed").alias("min_speed"),
         F.col("speed").alias("speed_sum"),
-    ).withColumn("ends_day", F.lead("first_ts").over(within_day).isNull())
-    daily = joined(numbered(singles, within_day, F.lit(True)), "road_id", "day")
-    daily = daily.where(keep | (F.col("run") == 1) | F.col("ends_day"))
-    whole = joined(numbered(daily, across_days, F.col("run") == 1), "road_id")
-    return whole.where(keep).drop("run", "ends_day")
+        F.lit(True).alias("opens"),
+        F.lit(True).alias("closes"),
+    )
+    for period in (F.col("first_ts").cast("date"), _month("first_ts"), F.lit("all time")):
+        runs = _joined_within(runs, period, continues).where(keep | F.col("opens") | F.col("closes"))
+    return runs.where(keep).drop("opens", "closes")
+
+
+def _month(time: str) -> Column:
+    return F.trunc(F.col(time).cast("date"), "month")
+
+
+def _joined_within(runs: DataFrame, period: Column, continues: Continues) -> DataFrame:
+    """Join the runs that open or close a shorter period, and mark those that open or close this one."""
+    at_edge = F.col("opens") | F.col("closes")
+    order = Window.partitionBy("road_id", "group").orderBy("first_ts")
+    earlier = F.struct(*(F.lag(f"last_{name}").over(order).alias(name) for name in ("ts", "state")))
+    later = F.struct(*(F.col(f"first_{name}").alias(name) for name in ("ts", "state")))
+    # Any other run is complete, and is a group of its own.
+    marked = runs.withColumn("group", F.struct(period, F.when(~at_edge, F.col("first_ts")))).withColumns(
+        {
+            "starts": ~F.coalesce(F.col("opens") & continues(earlier, later), F.lit(False)),
+            "opens": at_edge & F.isnull(F.lag("first_ts").over(order)),
+            "closes": at_edge & F.isnull(F.lead("first_ts").over(order)),
+        }
+    )
+    numbered = marked.withColumn("run", F.count_if("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = numbered.groupBy("road_id", "group", "run").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min_by("first_state", "first_ts").alias("first_state"),
+        F.max_by("last_state", "last_ts").alias("last_state"),
+        F.sum("observations").alias("observations"),
+        F.min("min_speed").alias("min_speed"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.bool_or("opens").alias("opens"),
+        F.bool_or("closes").alias("closes"),
+    )
+    return joined.drop("group", "run")

@@ -1,11 +1,12 @@
 """Notices from the live traffic topic: sustained congestion, and roads that stop reporting."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import format_date, seconds_between
 from lanecast.functions.traffic import is_congested
 from lanecast.operators.events import readings
+from lanecast.operators.timeline import with_previous
 from lanecast.sources import layouts
 from lanecast.sources.topics import Topic
 from lanecast.streaming.event_time import MAX_DELAY_SECONDS, append_closed, on_time, pauses
@@ -61,8 +62,9 @@ def report_silence(
 
 def silences(activity: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """Pair the events of `report_silence`. A silence that still lasts is measured to the latest event of any road."""
-    in_order = Window.partitionBy("road_id").orderBy("ts", F.col("event") == FELL_SILENT)
-    paired = activity.withColumn("resumed_at", F.lead("ts").over(in_order)).where(F.col("event") == FELL_SILENT)
+    fell_silent = F.col("event") == FELL_SILENT
+    backwards = with_previous(activity, "road_id", "ts", [F.desc("ts"), fell_silent.desc()], F.col("ts"))
+    paired = backwards.withColumnRenamed("previous", "resumed_at").where(fell_silent)
     length = seconds_between("ts", F.coalesce("resumed_at", activity.agg(F.max("ts")).scalar())).cast("long")
     measured = paired.select("road_id", F.col("ts").alias("last_seen"), "resumed_at", length.alias("silent_seconds"))
     return measured.where(F.col("silent_seconds") > silence_seconds)
