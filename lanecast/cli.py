@@ -15,6 +15,7 @@ from lanecast.models.arima import ArimaOrder
 from lanecast.plans import named_queries
 from lanecast.session import build_session
 from lanecast.settings import DEFAULT_SETTINGS, ESTIMATORS, ForecastSettings
+from lanecast.sources.inputs import index_history
 from lanecast.sources.topics import Topic, open_topic
 from lanecast.streaming import alerts, collect, dedup, detail, forecasts, monitors, speeds, thinning, weather_join
 from lanecast.streaming.runner import StreamRun
@@ -71,6 +72,7 @@ JOBS: dict[str, Callable] = {
     "compact": minute_table.compact_history,
     "merge-backlog": minute_table.merge_backlog,
     "sketch-speeds": minute_table.sketch_speeds,
+    "index-history": index_history,
     "forecast": forecast.run_forecast,
     "forecast-saved": forecast.forecast_from_models,
     "forecast-weather": forecast.forecast_with_weather,

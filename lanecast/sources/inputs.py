@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import bin_start, format_stamp, wall_clock
-from lanecast.sources import files
+from lanecast.functions.clock import bin_start, format_stamp, parse_minute, wall_clock
+from lanecast.sources import files, spans
 from lanecast.sources.formats import FOREIGN_CSV, PARQUET, detect_format
 from lanecast.sources.schemas import TEXT, record
 from lanecast.sources.tables import conform
@@ -52,25 +52,38 @@ def within_window(rows: DataFrame, window: tuple[datetime, datetime], dt_slack_d
 
 
 def _read_parts(
-    spark: SparkSession, path: str, pruned: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    spark: SparkSession,
+    path: str,
+    pruned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    only: list[str] | None = None,
 ) -> list[DataFrame]:
-    """A Parquet table, or the CSV files of each distinct header as text. `pruned` may filter on partition columns.
+    """A Parquet table, or the CSV files of each distinct header as text.
 
     Spark would apply one file's header to all, by position, so the headers are gathered first.
+
+    Args:
+        pruned: May filter on partition columns.
+        only: The URIs of the files to read; by default all.
     """
+
+    def load(reader: DataFrameReader, uris: list[str] | None = only) -> DataFrame:
+        return pruned(reader.load([*map(files.path_of, uris)], basePath=path) if uris else reader.load(path))
+
     file_format = detect_format(spark, path)
     if file_format is None:
         raise FileNotFoundError(f"No data files at {path}")
+    if only == []:
+        return []
     if file_format is PARQUET or files.is_file(spark, path):
-        return [pruned(file_format.reader(spark).load(path))]
-    lines = pruned(spark.read.text(path)).where(F.col("_metadata.file_block_start") == 0).where(F.trim("value") != "")
+        return [load(file_format.reader(spark))]
+    lines = load(spark.read.format("text")).where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
     numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     headers = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
     # Spark's own listing already holds these file names in one place.
     by_header = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
     if len(by_header) == 1:
-        return [pruned(_csv_reader(spark, by_header[0]["header"]).load(path))]
-    return [_csv_reader(spark, header).load([*map(files.path_of, uris)], basePath=path) for header, uris in by_header]
+        return [load(_csv_reader(spark, by_header[0]["header"]))]
+    return [load(_csv_reader(spark, header), uris) for header, uris in by_header]
 
 
 def _csv_reader(spark: SparkSession, header: str) -> DataFrameReader:
@@ -119,7 +132,8 @@ def read_history(
     required column, give a warning and no rows.
 
     Args:
-        window: Quarter-hour folders outside these times are not opened. Other rows outside them may remain.
+        window: Quarter-hour folders outside these times are not opened, nor are files that `index_history` found to
+            lie outside them. Other rows outside them may remain.
         dt_slack_days: If `dt` is known to be at most this far off, day folders outside the window are not either.
     """
 
@@ -128,14 +142,35 @@ def read_history(
             log.warning("Files of the history at %s lack the required columns %s", path, absent)
         return not absent
 
+    def pruned(rows: DataFrame) -> DataFrame:
+        return within_window(rows, window, dt_slack_days) if window else rows
+
     try:
-        parts = _read_parts(spark, path, lambda rows: within_window(rows, window, dt_slack_days) if window else rows)
+        parts = _read_parts(spark, path, pruned, spans.files_within(spark, path, window) if window else None)
     except FileNotFoundError:
         log.warning("No history at %s", path)
         parts = []
     return _united(spark, list(filter(is_complete, parts)), HISTORY)
 
 
+def index_history(spark: SparkSession, history: str) -> None:
+    """Record the first and last minute of each new or changed file of a history folder, so that runs can skip it.
+
+    This suits folders that other systems write, whose `dt` may be wrong. Only those files are read, and the index is
+    kept below the folder as `_index`.
+    """
+    if files.is_file(spark, history):
+        raise ValueError(f"The history at {history} is a single file, and needs no index")
+    new = spans.unrecorded(spark, history)
+    minutes = [
+        part.select("_metadata.file_path", parse_minute(F.col("minute_bucket").cast("string")).alias("ts"))
+        for part in _read_parts(spark, history, only=spans.uris(new))
+        if "minute_bucket" in part.columns
+    ]
+    if minutes:
+        spans.record(history, new, reduce(DataFrame.union, minutes))
+
+
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Issued forecasts, from the CSV folder that forecast runs append to or from a Parquet table."""
     return _united(spark, _read_parts(spark, path), FORECAST)
