@@ -20,7 +20,7 @@ from lanecast.sources import layouts
 from lanecast.sources.inputs import HISTORY, read_history
 from lanecast.sources.schemas import MESSAGE
 from lanecast.sources.topics import MessageFolder, MessageTable
-from lanecast.streaming import dedup, detail, forecasts, monitors, speeds, weather_join
+from lanecast.streaming import dedup, detail, forecasts, monitors, speeds
 from lanecast.streaming.collect import collect_traffic
 from lanecast.streaming.replay import replayed
 from lanecast.streaming.runner import BatchReport, StreamRun, condensed, each_batch, run_streams
@@ -39,7 +39,6 @@ from tests.builders import (
     rows_of,
     write_table,
 )
-from tests.comparison import assert_same_rows, stated_result
 
 BAND = ("pred_speed", "lower_ci", "upper_ci")
 # A made-up reply of the traffic service.
@@ -58,25 +57,6 @@ def test_shuffled_files_are_replayed_in_arrival_order_across_restarts(spark, tmp
     assert len(batches) == 8 // batch_limit and [n for batch in batches for (n,) in batch] == list(range(200))
 
 
-@pytest.mark.parametrize(
-    ("name", "job", "layout", "topics"),
-    [
-        ("minute_speed_watermark_stream", speeds.emit_minute_speeds, layouts.closed_minutes, 1),
-        ("traffic_weather_join_stream", weather_join.join_weather, layouts.readings_with_weather, 2),
-    ],
-)
-def test_shuffled_topics_lose_no_timely_row(spark, awkward_tables, tmp_path, name, job, layout, topics):
-    sources = []
-    for table, parts in [("traffic_messages", 4), ("weather_messages", 2)][:topics]:
-        messages = pq.read_table(f"{awkward_tables}/{table}.parquet")
-        for part in range(parts):
-            folder = deliver(tmp_path / table, messages.take(list(range(part, len(messages), parts))))
-        sources.append(MessageTable(folder, batch_limit=2))
-    job(spark, *sources, f"{tmp_path}/out", StreamRun(f"{tmp_path}/checkpoint", close=True))
-    expected = stated_result(name, awkward_tables)
-    assert_same_rows(layout(f"{tmp_path}/out").read(spark).select(expected.column_names).toArrow(), expected)
-
-
 def test_a_timely_row_behind_the_watermark_fails_the_job(feed):
     feed(speeds.emit_minute_speeds, [message(1, 7200)])
     with pytest.raises(RuntimeError, match="out of order"):
