@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecast.llm.membership import may_be_among
 from lanecast.llm.scratch import scratch_tables
 from lanecast.llm.texts import batch_column, whole_text
 from lanecast.sources import files
@@ -93,7 +94,10 @@ def scan_secrets(
     missing = blobs.select("blob", "holder", F.coalesce(F.array_except(names, "scanned"), names).alias("rules"))
     with scratch_tables(spark, "secret-scan") as store:
         pending = store(missing.where(F.size("rules") > 0))
-        if not pending.isEmpty():
+        if n_pending := pending.count():
+            # New versions may be too many to broadcast, and still far too few to shuffle all texts for.
+            if 2 * n_pending < addresses.count():
+                texts = texts.where(may_be_among(texts, pending, "holder"))
             unseen = texts.join(pending, ["blob", "holder"])
             found = unseen.select("blob", "rules", _scan(unseen, rules).alias("findings"))
             found.distinct().write.parquet(ledger, mode="append")

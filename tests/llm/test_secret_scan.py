@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from lanecast.llm.queries import secret_findings
 from lanecast.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, read_ledger, scan_secrets
+from lanecast.session import temporary_defaults
 from tests.llm.corpus import documents, in_order, odd_rows
 
 ACCESS, HEX = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2
@@ -59,6 +60,16 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     assert scan(history, [rules[0], Rule("pin", r"pin \d+")]) == (later, 4 + 2 + 2)
 
 
+def test_a_few_new_versions_among_many_are_all_scanned_without_a_broadcast_join(spark, tmp_path):
+    old = [(number, f"version {number}") for number in range(500)]
+    new = [(doc_id, f"{HEX} of {doc_id}") for doc_id in [None, 7, *range(500, 530)]]
+    scan_secrets(documents(spark, old), str(tmp_path))
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = scan_secrets(documents(spark, old + new), str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in rows if row.findings) == Counter(doc_id for doc_id, _ in new)
+    assert len(rows) == read_ledger(spark, str(tmp_path)).count() == len(old + new)
+
+
 def test_the_report_counts_code_points_and_digests_only_base_findings(spark, tmp_path):
     documents(spark, [f"🙂é token='{HEX}' ftp://a:b@c {ACCESS}", None]).write.parquet(f"{tmp_path}/documents.parquet")
     base, everything = "assign:3:42,hex:10:42,access:56:76", "assign:3:42,hex:10:42,url_password:47:54,access:56:76"
