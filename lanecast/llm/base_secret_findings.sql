@@ -20,7 +20,8 @@ WITH rules(place, kind, pattern, measured_group, min_length) AS (
     FROM matches
     QUALIFY measured >= min_length
 ), spans AS (
-    SELECT doc_id, kind, place, stop - matched AS start, concat_ws(':', kind, stop - matched, stop) AS span FROM findings
+    SELECT doc_id, kind, place, stop - matched AS start, concat_ws(':', kind, stop - matched, stop) AS span
+    FROM findings
 )
 SELECT doc_id,
     count(*) FILTER (kind = 'assign') AS n_assign,

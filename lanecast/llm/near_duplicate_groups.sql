@@ -7,8 +7,9 @@ WITH RECURSIVE worded AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
     FROM placed
     QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS (

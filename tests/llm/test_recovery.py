@@ -15,7 +15,7 @@ from tests.comparison import assert_same_rows
 
 @contextmanager
 def losing_shuffles(spark) -> Iterator[set[int]]:
-    """Make Spark forget each new shuffle's output once, as soon as it is complete. Yields the shuffles that were hit."""
+    """Make Spark forget each new shuffle's output once, as soon as it is complete. Yields the ids of those."""
     context = spark.sparkContext._jsc.sc()
     tracker, first = context.env().mapOutputTracker(), context.newShuffleId()
     lost, ended = set(), threading.Event()
