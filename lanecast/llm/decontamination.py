@@ -3,6 +3,7 @@
 Items and documents are both cut into overlapping windows of two passages. Every document window is compared with
 every item window by cosine in a latent space. A candidate is then checked on the words themselves: by the longest
 common subsequence, which survives changed, added and dropped words, and by whether the item's answer stands nearby.
+An excerpt that is too small a share of its item for those checks still counts if it is long and quoted word for word.
 Chance candidates grow with the benchmark, so the subsequence is first bounded from above, for many of them at once.
 
 The corpus is only scanned, never shuffled. The benchmark is broadcast in slices of bounded size, each of which
@@ -40,6 +41,7 @@ class MatchRules:
         min_cosine: Windows at least this close in the latent space are candidates.
         min_overlap: A candidate matches if this share of the item window's words occurs in order around it.
         min_answered_overlap: The share that is enough if the item's answer also stands nearby.
+        min_quoted_words: So many of the item window's words in an unbroken run match, whatever their share.
         min_words: A shorter item cannot be told from chance, and matches nothing.
         rank: The dimensions of the latent space.
         power_iterations: Further scans that sharpen the space.
@@ -49,6 +51,7 @@ class MatchRules:
     min_cosine: float = 0.2
     min_overlap: float = 0.7
     min_answered_overlap: float = 0.5
+    min_quoted_words: int = 13
     min_words: int = 5
     rank: int = 128
     power_iterations: int = 0
@@ -138,6 +141,12 @@ def _compact_subsequence(pattern: list[int], words: list[int], least: float) ->
     return best if best >= least else 0
 
 
+def _shares_run(pattern: list[int], words: list[int], length: int) -> bool:
+    """Whether `length` consecutive words of the pattern also follow each other among the words."""
+    runs = {tuple(pattern[start : start + length]) for start in range(len(pattern) - length + 1)}
+    return any(tuple(words[start : start + length]) in runs for start in range(len(words) - length + 1))
+
+
 def _item_windows(benchmark: DataFrame, min_words: int) -> DataFrame:
     """Rows of bounded size: the `words` of a window, and its item's id, length and hashed answer."""
 
@@ -169,7 +178,8 @@ def _search(docs: DataFrame, windows: pa.RecordBatch, rules: MatchRules) -> Data
     item_vectors = term_matrix(item_words, item_bounds, columns_by_slot) @ term_vectors
     lengths, word_slots = np.diff(item_bounds), np.full((len(windows), _WINDOW_WORDS), 1 << _WORD_BITS, np.int16)
     word_slots[np.arange(_WINDOW_WORDS) < lengths[:, None]] = _word_slots(item_words)
-    least_words = np.maximum(lengths * min(rules.min_overlap, rules.min_answered_overlap), rules.min_words)
+    least_share = min(rules.min_overlap, rules.min_answered_overlap)
+    least_words = np.maximum(np.minimum(lengths * least_share, rules.min_quoted_words), rules.min_words)
     index = _ItemIndex(columns_by_slot, term_vectors, item_vectors, word_slots, least_words, windows.to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -201,7 +211,8 @@ def _matches_in(texts: pa.Array, index: _ItemIndex, rules: MatchRules) -> Iterat
             reach = item["item_words"] + item["answer_words"] + 2 * _WINDOW_WORDS
             phrases = sequence_hashes(text[max(start - reach, 0) : start + reach], item["answer_words"])
             answered = item["answer"] in phrases.view(np.int64)
-            if answered or overlap >= rules.min_overlap:
+            similar = overlap >= rules.min_overlap or (answered and overlap >= rules.min_answered_overlap)
+            if similar or _shares_run(item["words"], nearby, rules.min_quoted_words):
                 yield row, item["item_id"], cosine, overlap, answered
 
 

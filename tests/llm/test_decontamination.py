@@ -76,6 +76,21 @@ def test_quotes_are_found_among_far_more_items_than_the_space_has_dimensions(spa
     assert {row.doc_id: row.item_ids for row in rows if row.contaminated} == {number: [number] for number in range(200)}
 
 
+def test_short_items_are_found_among_thousands(spark):
+    items = [(number, prose(f"item{number}", 5 + number % 4), None) for number in range(6000)]
+    texts = [f"{prose(seed, 20 + seed % 16)} {items[seed][1]} {prose(-seed, 40)}" for seed in range(400)]
+    rows = contamination(documents(spark, texts), benchmark(spark, items)).collect()
+    assert [row.doc_id for row in rows if row.doc_id not in row.item_ids] == []
+
+
+def test_an_excerpt_of_thirteen_words_is_found_wherever_it_lies_in_its_item(spark):
+    items = [(number, prose(f"item{number}", 70), "not given") for number in range(58)]
+    excerpts = [text.split()[start : start + count] for count in (13, 12) for start, text, _ in items]
+    texts = [planted(seed, f"quote {' '.join(excerpt)} unquote") for seed, excerpt in enumerate(excerpts)]
+    rows = contamination(documents(spark, texts), benchmark(spark, items)).collect()
+    assert {row.doc_id: row.item_ids for row in rows if row.contaminated} == {number: [number] for number in range(58)}
+
+
 def test_paraphrases_need_most_words_in_order_or_the_answer(spark):
     question = words("question", 30)
 
