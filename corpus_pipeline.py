@@ -5,6 +5,10 @@ Every stage takes the session, the documents that the stage before it kept, and
 empty, null ids, languages and sources do no harm, and no rows give no rows.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.llm.decontamination import drop_contaminated
@@ -14,7 +18,8 @@ from lanecast.llm.ngram_model import fit_ngrams
 from lanecast.llm.quality import fit_quality
 from lanecast.llm.queries import LANGUAGE_WEIGHTS, MIN_QUALITY, stored_token_index, table
 from lanecast.llm.tokenizer import token_count
-from lanecast.sources.files import Staging, shared_folder, workspace
+from lanecast.session import build_session
+from lanecast.sources.files import Staging, exists, shared_folder, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,43 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
             previous.discard()
         docs, previous = spark.read.parquet(output.path), output
     return docs
+
+
+def build_corpus(spark: SparkSession, tables: str, output: str) -> dict[str, int]:
+    """Apply the stages and keep every result, so that a run that was stopped goes on after its last finished stage.
+
+    A stage's rows appear at once as `output/NAME/rows`, and `output/token_ids` is also the token store. Stages that
+    are found there are trusted, so give new tables a new folder.
+
+    Returns:
+        The number of rows of `documents`, and of each stage's result.
+    """
+    docs = table(spark, tables, "documents")
+    counts = {"documents": docs.count()}
+    for name, stage in STAGES:
+        finished = f"{output}/{name}"
+        if not exists(spark, finished):
+            staging = Staging(spark, f"{output}/unfinished", name)
+            options = {"store": staging.path} if stage is write_tokens else {}
+            try:
+                stage(spark, docs, tables, **options).write.parquet(f"{staging.path}/rows")
+                staging.publish(finished)
+            finally:
+                staging.discard()
+        docs = spark.read.parquet(f"{finished}/rows")
+        counts[name] = docs.count()
+    return counts
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run `build_corpus` from the command line and print its counts as JSON."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and encode a text corpus.")
+    parser.add_argument("--tables", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run to go on with")
+    options = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    print(json.dumps(build_corpus(spark, options.tables, options.output)))
+
+
+if __name__ == "__main__":
+    main()
