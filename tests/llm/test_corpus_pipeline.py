@@ -1,4 +1,8 @@
+import json
+import zlib
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from lanecast.llm.token_shards import read_documents
@@ -43,6 +47,26 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, pl
     )
 
 
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, tables, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    expected = corpus_pipeline.run(spark, tables).collect()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_corpus(spark, tables, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    corpus_pipeline.main(["--tables", tables, "--output", str(tmp_path)])
+
+    stored = read_documents(spark, f"{tmp_path}/token_ids").collect()
+    assert sorted((*row[:3], zlib.crc32(row.ids)) for row in stored) == sorted(expected)
+    counts = json.loads(capsys.readouterr().out)
+    assert counts["documents"] > counts["quality"] > counts["near_duplicates"] > counts["decontamination"]
+    assert counts["mixing"] == counts["token_ids"] == len(expected)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path, no_docs):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, no_docs, [], []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
