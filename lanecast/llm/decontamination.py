@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from lanecast.llm import ragged
 from lanecast.llm.hashing import sequence_hashes
 from lanecast.llm.latent import PASSAGE_WORDS, fit_space, passage_bounds, term_matrix, words_of
-from lanecast.llm.texts import DOCUMENT_KEY, batch_column, document_key, map_batches, whole_text
+from lanecast.llm.membership import may_be_among
+from lanecast.llm.texts import DOCUMENT_KEY, batch_column, document_key, map_batches, unused_name, whole_text
 from lanecast.sources.files import checkpointed
 
 _WINDOW_WORDS = 2 * PASSAGE_WORDS
@@ -113,9 +114,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Mat
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """The rows that hold no benchmark item."""
-    matches = benchmark_matches(docs, benchmark, rules)
-    return docs.join(matches, document_key(docs) == matches["document"], "left_anti")
+    """The rows that hold no benchmark item. Only those that a Bloom filter takes for matches are joined with them."""
+    key = unused_name(docs)
+    matched = checkpointed(benchmark_matches(docs, benchmark, rules).select(F.col("document").alias(key)).distinct())
+    rows = docs.withColumn(key, document_key(docs))
+    suspect = may_be_among(rows, matched, key)
+    cleared = rows.where(suspect).join(matched, key, "left_anti")
+    return rows.where(~suspect).drop(key).union(cleared.drop(key))
 
 
 def common_subsequence_length(pattern: list[int], words: list[int]) -> int:

@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lanecast.llm import decontamination, latent, ragged
 from lanecast.llm.decontamination import MatchRules, common_subsequence_length, contamination, drop_contaminated
@@ -120,6 +121,13 @@ def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [number for number in range(300) if number % 3]
 
 
+def test_clean_rows_stay_when_the_filter_suspects_them_all(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "may_be_among", lambda *_: F.lit(True))
+    kept = drop_contaminated(odd_docs, benchmark(spark, [(1, prose("one id", 20), None)]))
+    assert kept.dtypes == odd_docs.dtypes
+    assert in_order(kept.collect()) == in_order(row for row in odd_docs.collect() if row.text != prose("one id", 90))
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     ending, opening = " ".join(words("long", 60_000)[-20:]), prose("twice", 20, "de")
     items = [(1, None, None), (2, "", ""), (3, "1234", None), (4, ending, None), (4, ending, None), (5, opening, "?")]
