@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import MICROS_PER_SECOND, epoch_micros, format_date
 from lanecast.operators.events import timed_events
+from lanecast.operators.relational import join_lookup
 from lanecast.session import shuffle_partitions
 from lanecast.sources import layouts
 from lanecast.sources.files import checkpointed
@@ -20,7 +22,7 @@ WEATHER_INTERVAL_SECONDS = 600
 
 # A bucket is held in memory whole, so it is kept to a part of a shuffle partition.
 _BUCKETS_PER_TASK = 8
-_NEVER = -(1 << 62)
+_INTERVALS_PER_BLOCK = 72
 
 
 def _record_setters(key: str, time: str, order: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -45,36 +47,75 @@ def contenders(rows: DataFrame, key: str, time: str, order: Sequence[str]) -> Da
     return combined.groupBy(F.pmod(F.xxhash64(key, time), F.lit(buckets))).applyInPandas(reduced, rows.schema)
 
 
+def _not_overtaken(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The rows that no row of a later `block` of their key comes before."""
+    turn, from_latest = F.struct(*order), Window.partitionBy(key).orderBy(F.desc("block"))
+    blocks = rows.groupBy(key, "block").agg(F.min(turn).alias("first"))
+    blocks = blocks.withColumn("first", F.min("first").over(from_latest.rowsBetween(Window.unboundedPreceding, -1)))
+    return rows.join(blocks, [key, "block"]).where(F.isnull("first") | (turn <= F.col("first"))).drop("first")
+
+
+def _walk(starts: np.ndarray, ends: np.ndarray, interval: int) -> list[int]:
+    """The first of some sorted stretches, and then each that starts an interval after the last chosen one ended."""
+    position, chosen = 0, []
+    while position < len(starts):
+        chosen.append(position)
+        position = starts.searchsorted(ends[position] + interval)
+    return chosen
+
+
+def _spaced(rows: DataFrame, key: str, time: str, order: Sequence[str], interval: int) -> DataFrame:
+    """The contenders that thinning keeps, found in blocks of time although each choice depends on the one before.
+
+    The chain of kept rows can enter a block only about its first interval. Every block lists where the chain would
+    leave it from each such `entry`, a walk over these lists picks the true entries, and the blocks go on from there.
+    """
+    in_order = _record_setters(key, time, order)
+
+    def list_crossings(block: pd.DataFrame) -> pd.DataFrame:
+        block = in_order(block)
+        times = block[time].to_numpy()
+        following = times.searchsorted(times + interval)
+        last = np.arange(min(following[0] + 1, len(times)))
+        while (inside := following[last] < len(times)).any():
+            last[inside] = following[last[inside]]
+        return block[[key, "block"]].head(len(last)).assign(entry=times[: len(last)], exit=times[last])
+
+    def pick_crossings(crossings: pd.DataFrame) -> pd.DataFrame:
+        crossings = crossings.sort_values("entry")
+        return crossings.iloc[_walk(crossings["entry"].to_numpy(), crossings["exit"].to_numpy(), interval)]
+
+    def keep_spaced(block: pd.DataFrame) -> pd.DataFrame:
+        block = in_order(block)
+        return block.iloc[_walk(block[time].to_numpy(), block[time].to_numpy(), interval)]
+
+    rows = checkpointed(rows.withColumn("block", F.floor(F.col(time) / (_INTERVALS_PER_BLOCK * interval))))
+    rows = _not_overtaken(rows, key, order)
+    crossing = rows.select(key, "block", F.col(time).alias("entry"), F.col(time).alias("exit")).schema
+    crossings = rows.groupBy(key, "block").applyInPandas(list_crossings, crossing)
+    picked = crossings.groupBy(key).applyInPandas(pick_crossings, crossing)
+    entered = rows.join(picked, [key, "block"]).where(F.col(time) >= F.col("entry")).select(rows.columns)
+    return entered.groupBy(key, "block").applyInPandas(keep_spaced, rows.schema)
+
+
 def thinned(
     batch: DataFrame, last_kept: DataFrame, key: str, time: str, order: Sequence[str], interval_seconds: int
 ) -> tuple[DataFrame, DataFrame]:
     """Per key and in `order`, keep the first row and then each whose `time` is an interval after the last kept one.
 
-    Each choice depends on the one before, so a key's `contenders` meet in one task, but only as their times and ids.
-    The kept rows are then fetched from the batch.
+    The choice is made on times and ids alone, and the kept rows are then fetched from the batch.
 
     Returns:
         The kept rows, and `last_kept` (a time in microseconds for each `key`) brought up to date.
     """
-    interval, in_order = interval_seconds * MICROS_PER_SECOND, _record_setters(key, time, order)
-
-    def keep_spaced(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = in_order(rows)
-        times, kept = rows[time].to_numpy(), []
-        position = times.searchsorted(rows["last_kept"].iloc[0] + interval)
-        while position < len(times):
-            kept.append(position)
-            position = times.searchsorted(times[position] + interval)
-        return rows.iloc[kept]
-
     # Times cross into pandas as integers, since its timestamps cover only the years 1677 to 2262.
     times = {field.name for field in batch.schema if field.dataType == TIME}
     marks = {name: epoch_micros(name) if name in times else F.col(name) for name in (key, time, *order)}
     chosen = batch.select(*(mark.alias(name) for name, mark in marks.items()))
-    if interval > 0:
-        known = contenders(chosen, key, time, order).join(last_kept.withColumnRenamed("key", key), key, "left")
-        known = known.withColumn("last_kept", F.coalesce("last_kept", F.lit(_NEVER)))
-        chosen = checkpointed(known.groupBy(key).applyInPandas(keep_spaced, known.schema))
+    if (interval := interval_seconds * MICROS_PER_SECOND) > 0:
+        known = join_lookup(contenders(chosen, key, time, order), last_kept.withColumnRenamed("key", key), key)
+        due = known.where(F.isnull("last_kept") | (F.col(time) >= F.col("last_kept") + interval)).select(*marks)
+        chosen = checkpointed(_spaced(due, key, time, order, interval))
         wanted = chosen.select(*(F.col(name).alias(f"kept_{name}") for name in marks))
         batch = batch.join(wanted, [mark == F.col(f"kept_{name}") for name, mark in marks.items()], "left_semi")
         batch = batch.dropDuplicates(list(marks))
