@@ -6,6 +6,10 @@ common subsequence, which survives changed, added and dropped words, and by whet
 An excerpt that is too small a share of its item for those checks still counts if it is long and quoted word for word.
 Chance candidates grow with the benchmark, so the subsequence is first bounded from above, for many of them at once.
 
+The latent space plays down whatever many documents share, a widely copied excerpt or paraphrase included. So a window
+is also a candidate if it has a long run, or enough of the rarer words, of an item window around it. Every match has
+one or the other, so a document's verdict does not depend on the rest of the corpus.
+
 The corpus is only scanned, never shuffled. The benchmark is broadcast in slices of bounded size, each of which
 takes two scans. Words are runs of letters and digits, so scripts without spaces are compared by whole phrases.
 """
@@ -13,7 +17,7 @@ takes two scans. Words are runs of letters and digits, so scripts without spaces
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +33,9 @@ from lanecast.sources.files import checkpointed
 
 _WINDOW_WORDS = 2 * PASSAGE_WORDS
 _CLOSING_WORDS = 3
-_SCORES_AT_ONCE = 1 << 18
-_WORD_BITS = 11
+_SCORES_AT_ONCE, _CLUES_AT_ONCE, _PAIRS_AT_ONCE = 1 << 18, 1 << 16, 1 << 13
+_WORD_BITS, _CLUE_BITS = 11, 20
+_RARE_WORDS_NEEDED = 5
 _MATCHES = f"document {DOCUMENT_KEY}, item_id long, cosine double, overlap double, answered boolean"
 
 
@@ -59,6 +64,26 @@ class MatchRules:
     slice_windows: int = 16384
 
 
+@dataclass(frozen=True)
+class _Clues:
+    """Runs of words that point to item windows.
+
+    Attributes:
+        length: The words in a run.
+        hashes: The runs' sorted hashes, once for each of the `windows` that they point to.
+        positions: Where in that window the run starts, with a bit per word.
+        bounds: Which hashes begin with each value of the leading bits.
+        needed: Per window, how many of its runs must stand in order and close together in a text.
+    """
+
+    length: int
+    hashes: np.ndarray
+    windows: np.ndarray
+    positions: np.ndarray
+    bounds: np.ndarray
+    needed: np.ndarray
+
+
 @dataclass(frozen=True)
 class _ItemIndex:
     """One slice of item windows, as tasks need it.
@@ -73,6 +98,8 @@ class _ItemIndex:
     vectors: np.ndarray
     word_slots: np.ndarray
     least_words: np.ndarray
+    lengths: np.ndarray
+    clues: tuple[_Clues, ...]
     windows: list[dict]
 
 
@@ -185,7 +212,11 @@ def _search(docs: DataFrame, windows: pa.RecordBatch, rules: MatchRules) -> Data
     word_slots[np.arange(_WINDOW_WORDS) < lengths[:, None]] = _word_slots(item_words)
     least_share = min(rules.min_overlap, rules.min_answered_overlap)
     least_words = np.maximum(np.minimum(lengths * least_share, rules.min_quoted_words), rules.min_words)
-    index = _ItemIndex(columns_by_slot, term_vectors, item_vectors, word_slots, least_words, windows.to_pylist())
+    similar_words = np.maximum(lengths * least_share, least_words).astype(np.int64)
+    clues = _runs(item_words, item_bounds, rules.min_quoted_words), _rare_words(item_words, item_bounds, similar_words)
+    index = _ItemIndex(
+        columns_by_slot, term_vectors, item_vectors, word_slots, least_words, lengths, clues, windows.to_pylist()
+    )
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def find_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,6 +232,39 @@ def _search(docs: DataFrame, windows: pa.RecordBatch, rules: MatchRules) -> Data
     return matches
 
 
+def _runs(words: np.ndarray, bounds: np.ndarray, length: int) -> _Clues:
+    """Every run of `length` words in the item windows. One is enough."""
+    starts = ragged.ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+    return _clues_at(starts, words, bounds, length, np.ones(len(bounds) - 1, np.int64))
+
+
+def _rare_words(words: np.ndarray, bounds: np.ndarray, least_words: np.ndarray) -> _Clues:
+    """Each item window's words, without those that are most common among the items.
+
+    A text that has k words of a window in order still has k - n when any n are left out, so no match is lost.
+    """
+    _, distinct, counts = np.unique(words, return_inverse=True, return_counts=True)
+    needed = np.minimum(least_words, _RARE_WORDS_NEEDED)
+    commonest_first, spare = np.lexsort((-counts[distinct], ragged.owners(bounds))), least_words - needed
+    rare = commonest_first[ragged.ranges(bounds[:-1] + spare, np.maximum(np.diff(bounds) - spare, 0))]
+    return _clues_at(rare, words, bounds, 1, np.maximum(needed, 1))
+
+
+def _clues_at(starts: np.ndarray, words: np.ndarray, bounds: np.ndarray, length: int, needed: np.ndarray) -> _Clues:
+    """The runs that begin at these words of the item windows."""
+    hashes, windows = sequence_hashes(words, length), ragged.owners(bounds)
+    starts = starts[np.lexsort((starts, hashes[starts]))]
+    hashes, windows = hashes[starts], windows[starts]
+    firsts = np.flatnonzero(ragged.run_starts(hashes) | ragged.run_starts(windows))
+    positions = ragged.sums(1 << (starts - bounds[windows]), np.append(firsts, len(starts)))
+    by_slot = ragged.bounds_of(np.bincount(_clue_slots(hashes[firsts]), minlength=1 << _CLUE_BITS))
+    return _Clues(length, hashes[firsts], windows[firsts], positions, by_slot.astype(np.int32), needed)
+
+
+def _clue_slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _CLUE_BITS)).view(np.int64)
+
+
 def _matches_in(texts: pa.Array, index: _ItemIndex, rules: MatchRules) -> Iterator[tuple]:
     """The row, item id, cosine, overlap and answer check of each candidate in a batch that holds up."""
     words, bounds = words_of(texts)
@@ -226,12 +290,69 @@ def _promising(
 ) -> Iterator[tuple]:
     """The first passage, item window and cosine of each candidate that has enough of the item's words around it."""
     vectors = term_matrix(words, starts, index.columns_by_slot) @ index.term_vectors
-    slots = _word_slots(words)
-    for passages, windows, cosines in _candidates(vectors, rows, index.vectors, min_cosine):
+    vectors[:-1] += vectors[1:] * (rows[1:] == rows[:-1])[:, None]
+    found, slots = [_candidates(vectors, index.vectors, min_cosine)], _word_slots(words)
+    found += [_looked_up(words, starts, vectors, index, clues) for clues in index.clues]
+    for passages, windows, cosines in chain(*found):
         enough = _words_around(slots, starts[passages], index.word_slots[windows]) >= index.least_words[windows]
         yield from zip(passages[enough].tolist(), windows[enough].tolist(), cosines[enough].tolist())
 
 
+def _looked_up(
+    words: np.ndarray, starts: np.ndarray, vectors: np.ndarray, index: _ItemIndex, clues: _Clues
+) -> Iterator[tuple]:
+    """The first passages, item windows and cosines of all windows with enough clues around them, a block at a time."""
+    for block in _clues_among(words, clues):
+        windows, firsts, lasts = _ordered_clues(*block, clues.needed, index.lengths)
+        reach = index.lengths[windows]
+        lowest = np.searchsorted(starts[:-1], lasts + clues.length - _WINDOW_WORDS - reach)
+        counts = np.searchsorted(starts[:-1], firsts + reach, "right") - lowest
+        pairs = np.unique(ragged.ranges(lowest, counts) * len(index.windows) + np.repeat(windows, counts))
+        for first in range(0, len(pairs), _PAIRS_AT_ONCE):
+            passages, items = np.divmod(pairs[first : first + _PAIRS_AT_ONCE], len(index.windows))
+            yield passages, items, _cosines(vectors[passages], index.vectors[items])
+
+
+def _clues_among(words: np.ndarray, clues: _Clues) -> Iterator[tuple]:
+    """The item windows, places and `positions` of the clues among the words, sorted by window and place.
+
+    They come in blocks of bounded size, which overlap by the longest stretch that a match can take.
+    """
+    hashes = sequence_hashes(words, clues.length)
+    slots = _clue_slots(hashes)
+    firsts = clues.bounds.take(slots)
+    counts = clues.bounds.take(slots + 1) - firsts
+    cuts = np.flatnonzero(ragged.run_starts(np.cumsum(counts) // _CLUES_AT_ONCE))
+    for start, end in pairwise([*cuts, len(hashes)]):
+        some = start + np.flatnonzero(counts[start : end + 2 * _WINDOW_WORDS])
+        entries, places = ragged.ranges(firsts[some], counts[some]), np.repeat(some, counts[some])
+        equal = np.flatnonzero(clues.hashes[entries] == hashes[places])
+        found = np.sort(clues.windows[entries[equal]] << 32 | equal)
+        order = found & 0xFFFFFFFF
+        yield found >> 32, places[order], clues.positions[entries[order]]
+
+
+def _ordered_clues(
+    windows: np.ndarray, places: np.ndarray, positions: np.ndarray, needed: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Where enough clues follow in order within twice their window's length: it, their start, and their earliest end.
+
+    This is `common_subsequence_length` on the clues alone, from every clue at once.
+    """
+    # A last key beyond all others ends every stretch.
+    keys = np.append(windows << 32 | places, np.iinfo(np.int64).max)
+    ends, lasts = keys[:-1] + 2 * lengths[windows], np.arange(len(places)) + needed[windows] - 1
+    firsts = np.flatnonzero(keys.take(lasts, mode="clip") < ends)
+    unmatched, active, offset = np.full(len(firsts), -1), np.arange(len(firsts)), 0
+    while len(active):
+        before, found = unmatched[active], positions[firsts[active] + offset]
+        unmatched[active] = (before + (before & found)) | (before & ~found)
+        offset += 1
+        active = active[keys[firsts[active] + offset] < ends[firsts[active]]]
+    firsts = firsts[np.bitwise_count(~unmatched) >= needed[windows[firsts]]]
+    return windows[firsts], places[firsts], places[lasts[firsts]]
+
+
 def _word_slots(words: np.ndarray) -> np.ndarray:
     return (words >> (64 - _WORD_BITS)).astype(np.int16)
 
@@ -248,7 +369,14 @@ def _words_around(slots: np.ndarray, starts: np.ndarray, wanted: np.ndarray) ->
     return np.count_nonzero(present[places[:, None], wanted], axis=1)
 
 
-def _candidates(passages: np.ndarray, rows: np.ndarray, items: np.ndarray, min_cosine: float) -> Iterator[tuple]:
+def _cosines(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """The cosine of each window with its item window, as `_candidates` takes it."""
+    lengths, item_lengths = np.linalg.norm(windows, axis=1), np.linalg.norm(items, axis=1)
+    scale = np.maximum(item_lengths * np.maximum(lengths, item_lengths), np.finfo(items.dtype).tiny)
+    return np.einsum("ij,ij->i", windows, items) / scale
+
+
+def _candidates(vectors: np.ndarray, items: np.ndarray, min_cosine: float) -> Iterator[tuple]:
     """The first passages, item windows and cosines of all close windows, a block of the score matrix at a time.
 
     A window that shares a single rare word with an item points its way too, but is far shorter. It is therefore
@@ -256,10 +384,8 @@ def _candidates(passages: np.ndarray, rows: np.ndarray, items: np.ndarray, min_c
     """
     item_lengths = np.maximum(np.linalg.norm(items, axis=1), np.finfo(items.dtype).tiny)
     directions, step = (items / item_lengths[:, None]).T, max(_SCORES_AT_ONCE // len(items), 64)
-    continues = (rows[1:] == rows[:-1])[:, None]
-    for first in range(0, len(passages), step):
-        windows, following = passages[first : first + step].copy(), passages[first + 1 : first + step + 1]
-        windows[: len(following)] += following * continues[first : first + step]
+    for first in range(0, len(vectors), step):
+        windows = vectors[first : first + step]
         along = windows @ directions
         window, item = np.divmod(np.flatnonzero(along >= min_cosine * item_lengths), len(items))
         lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows))

@@ -121,6 +121,36 @@ def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [number for number in range(300) if number % 3]
 
 
+@pytest.mark.parametrize(
+    ("kept", "ending"),
+    [(lambda place: 9 <= place < 22, ""), (lambda place: place % 4, ""), (lambda place: place % 5 < 3, "forty two")],
+    ids=["excerpt", "paraphrase", "answered paraphrase"],
+)
+def test_part_of_an_item_in_a_third_of_all_documents_is_still_found(spark, kept, ending):
+    items = [(number, prose(f"item{number}", 32), "forty two") for number in range(20)]
+    part = " ".join(word if kept(place) else f"other{place}" for place, word in enumerate(items[0][1].split()))
+    texts = [prose(number, 60) if number % 3 else planted(number, f"{part} {ending}") for number in range(300)]
+    rows = contamination(documents(spark, texts), benchmark(spark, items)).collect()
+    assert {row.doc_id: row.item_ids for row in rows if row.contaminated} == dict.fromkeys(range(0, 300, 3), [0])
+
+
+def test_the_lookups_alone_find_what_checking_every_pair_finds(spark):
+    chance = np.random.default_rng(0)
+    items = [(number, prose(f"item{number}", count), None) for number, count in enumerate(ITEM_WORDS[:21])]
+
+    def reworded(text, share):
+        # Made-up damage: words are dropped, replaced or followed by another.
+        edits = [chance.choice(["", "other", f"{word} indeed"]) for word in text.split()]
+        return " ".join(np.where(chance.random(len(edits)) < share, edits, text.split()))
+
+    docs = documents(spark, [planted(seed, reworded(items[seed % 21][1], seed % 10 / 10)) for seed in range(420)])
+    every_pair, looked_up = (
+        sorted(contamination(docs, benchmark(spark, items), MatchRules(min_cosine=cosine)).collect())
+        for cosine in (-np.inf, np.inf)
+    )
+    assert looked_up == every_pair and 100 < sum(row.contaminated for row in every_pair) < 400
+
+
 def test_clean_rows_stay_when_the_filter_suspects_them_all(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(decontamination, "may_be_among", lambda *_: F.lit(True))
     kept = drop_contaminated(odd_docs, benchmark(spark, [(1, prose("one id", 20), None)]))
