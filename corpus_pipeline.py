@@ -12,11 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecast.llm.decontamination import drop_contaminated
-from lanecast.llm.mixing import mix
+from lanecast.llm.mixing import mix_jointly
 from lanecast.llm.near_duplicates import drop_near_duplicates
-from lanecast.llm.ngram_model import fit_ngrams
 from lanecast.llm.quality import fit_quality
-from lanecast.llm.queries import LANGUAGE_WEIGHTS, MIN_QUALITY, stored_token_index, table
+from lanecast.llm.queries import MIN_QUALITY, corpus_divisions, stored_token_index, table
 from lanecast.llm.tokenizer import token_count
 from lanecast.session import build_session
 from lanecast.sources.files import Staging, exists, shared_folder, workspace
@@ -38,8 +37,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest sample in which the languages have their target shares of tokens. Nothing is repeated."""
-    return mix(docs, fit_ngrams(docs, "lang"), LANGUAGE_WEIGHTS, token_count(docs))
+    """Keep the largest sample in which sources and languages have their target token shares. Nothing is repeated."""
+    return mix_jointly(docs, corpus_divisions(docs), token_count(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:

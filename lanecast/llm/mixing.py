@@ -6,10 +6,13 @@ are fitted to the target totals by least squares with accelerated projected grad
 
 A step changes a document's rate by its posterior times one vector that all documents share. Those few vectors thus
 determine every rate: no rates are stored between steps, and each step is one aggregate over a narrow table.
+
+A corpus can be divided in several ways at once, such as by source and by language. One set of rates then meets the
+targets of every division.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm import ragged
-from lanecast.llm.ngram_model import NgramModel, score_spans
+from lanecast.llm.ngram_model import NgramModel, fit_ngrams, labels_of, score_spans
 from lanecast.llm.scratch import scratch_tables
 from lanecast.llm.texts import batch_column, total_over, unused_name, whole_text
 
@@ -42,6 +45,34 @@ def domain_posteriors(docs: DataFrame, model: NgramModel) -> Column:
     return batch_column(docs, predict_domains, "array<double>", whole_text(docs))
 
 
+@dataclass(frozen=True)
+class Division:
+    """One way to divide a corpus: its domains' `labels`, each document's `posteriors` over them, and their weights."""
+
+    labels: tuple[str, ...]
+    posteriors: Column
+    weights: Mapping[str, float]
+
+
+def predicted_division(docs: DataFrame, model: NgramModel, weights: Mapping[str, float]) -> Division:
+    """The domains that the model finds in the texts."""
+    return Division(model.labels, domain_posteriors(docs, model), weights)
+
+
+def recorded_division(docs: DataFrame, column: str, weights: Mapping[str, float]) -> Division:
+    """The values of a column as domains, also if their texts look alike. Only rows without a value are classified."""
+    labels, label = labels_of(docs, column), docs[column].cast("string")
+    posteriors = F.array(*(label.eqNullSafe(each) for each in labels)).cast("array<double>")
+    if labels and not docs.where(label.isNull()).isEmpty():
+        posteriors = F.when(label.isNull(), domain_posteriors(docs, fit_ngrams(docs, column))).otherwise(posteriors)
+    return Division(labels, posteriors, weights)
+
+
+def joint_posteriors(divisions: Mapping[str, Division]) -> Column:
+    """The posteriors of one division after the other."""
+    return F.concat(*(division.posteriors for division in divisions.values()))
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted sampling rates, and by domain the tokens that are `available`, `targeted` and `expected` under them."""
@@ -71,6 +102,7 @@ def fit_mixture(
     max_rate: float = 1.0,
     tolerance: float = 1e-3,
     max_steps: int = 200,
+    division_of: Sequence[str] | None = None,
 ) -> Mixture:
     """Fit rates to documents given as `n_tokens` and `posteriors` over `domains`. Rows with a null are left out.
 
@@ -78,10 +110,13 @@ def fit_mixture(
     weighted domain has any, all rates stay at 1. Targets that cannot be met are approached as closely as possible.
 
     Args:
-        total_tokens: The size of the mixture; by default the most that its scarcest domain can supply.
+        total_tokens: The size of the mixture; by default the most that its scarcest domain can supply, or less if
+            several divisions can only then meet their targets together.
         max_rate: Above 1, documents may be repeated.
         tolerance: The fit ends once every total is this close to its target, relatively, or no step brings them
             closer. Reaching `max_steps` first is logged and leaves `converged` false.
+        division_of: Each domain's division, if there are several. Posteriors and shares add up to 1 within each, and
+            one where no weighted domain has tokens is left free.
     """
     if min(weights.values(), default=0) < 0 or max_rate <= 0:
         raise ValueError("Weights cannot be negative, and the highest rate must be positive")
@@ -89,27 +124,49 @@ def fit_mixture(
         rows, steps = store(memberships.select("n_tokens", "posteriors")).dropna(), np.empty((0, len(domains)))
         available = _totals(rows, steps, 1.0, 1.0)[0]
         shares = np.array([weights.get(domain, 0.0) for domain in domains]) * (available > 0)
-        if shares.any():
-            shares = shares / shares.sum()
+        names, division = np.unique(division_of or [""] * len(domains), return_inverse=True)
+        weight_sums = np.bincount(division, shares)[division]
+        aimed = weight_sums > 0
+        if aimed.any():
+            shares = shares / np.where(aimed, weight_sums, 1)
             most = max_rate * (available[shares > 0] / shares[shares > 0]).min()
-            targets = shares * (most if total_tokens is None else total_tokens)
-            first_rate = min(targets.sum() / available.sum(), max_rate)
+            total = most if total_tokens is None else total_tokens
+            first_rate = min(total * len(names) / available.sum(), max_rate)
         else:
-            first_rate = min(1.0, max_rate)
-            targets = first_rate * available
+            most, total, first_rate = 0.0, 0.0, min(1.0, max_rate)
 
         expected = ahead = first_rate * available
-        # With errors weighed by 1 / available and rates by tokens, a step of length 1 can never overshoot.
-        scale, moved = np.maximum(available, np.finfo(float).tiny), np.inf
-        while not (converged := _is_settled(expected, targets, moved, tolerance)) and len(steps) < max_steps:
-            steps = np.vstack([steps, (targets - ahead) / scale])
-            expected, ahead, moved = _totals(rows, steps, first_rate, max_rate)
+        targets, divisions = np.where(aimed, shares * total, expected), max(len(set(division[aimed])), 1)
+        may_shrink = divisions > 1 and total_tokens is None
+        # With errors weighed by 1 / available and rates by tokens, a step of length 1 / divisions can never overshoot.
+        scale, moved = divisions * np.maximum(available, np.finfo(float).tiny), np.full(len(domains), np.inf)
+        while (
+            not (converged := _is_settled(expected[aimed], targets[aimed], moved[aimed], tolerance))
+            and len(steps) < max_steps
+        ):
+            steps = np.vstack([steps, aimed * (targets - ahead) / scale])
+            expected, ahead, moved, farthest = _totals(rows, steps, first_rate, max_rate)
+            if may_shrink and steps[-1] @ shares > 0:
+                # No rates get farther along the step, so no larger mixture has the target shares.
+                total = min(total, steps[-1] @ farthest / (steps[-1] @ shares))
+                targets = np.where(aimed, shares * total, targets)
+        if may_shrink and total < most / 2:
+            if total <= tolerance * most or not _is_settled(expected[aimed], targets[aimed], np.inf, tolerance):
+                log.warning("The targets of the divisions conflict, and are only approached")
+                return fit_mixture(rows, domains, weights, most, max_rate, tolerance, max_steps, division_of)
     if not converged:
         log.warning("The mixture has not settled after %d steps", max_steps)
     by_domain = (dict(zip(domains, totals.tolist())) for totals in (available, targets, expected))
     return Mixture(*by_domain, converged, float(first_rate), max_rate, steps)
 
 
+def fit_joint_mixture(memberships: DataFrame, divisions: Mapping[str, Division], **options) -> Mixture:
+    """`fit_mixture` for documents with the `joint_posteriors` of the divisions. Domains are named `division=label`."""
+    domains = [(name, label) for name, division in divisions.items() for label in division.labels]
+    weights = {f"{name}={label}": divisions[name].weights.get(label, 0.0) for name, label in domains}
+    return fit_mixture(memberships, tuple(weights), weights, division_of=[name for name, _ in domains], **options)
+
+
 def draw(docs: DataFrame, seed: int = 0) -> Column:
     """A number from 0 up to 1, fixed by the seed, `doc_id` and `text`. A document is used floor(rate + draw) times."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]), 16) / float(1 << 48)
@@ -125,7 +182,19 @@ def mix(
     """
     posteriors = domain_posteriors(docs, model)
     memberships = docs.select(n_tokens.alias("n_tokens"), posteriors.alias("posteriors"))
-    mixture = fit_mixture(memberships, model.labels, weights, **options)
+    return _drawn(docs, fit_mixture(memberships, model.labels, weights, **options), posteriors, seed)
+
+
+def mix_jointly(
+    docs: DataFrame, divisions: Mapping[str, Division], n_tokens: Column, seed: int = 0, **options
+) -> DataFrame:
+    """`mix` to the weights of several named divisions at once."""
+    posteriors = joint_posteriors(divisions)
+    memberships = docs.select(n_tokens.alias("n_tokens"), posteriors.alias("posteriors"))
+    return _drawn(docs, fit_joint_mixture(memberships, divisions, **options), posteriors, seed)
+
+
+def _drawn(docs: DataFrame, mixture: Mixture, posteriors: Column, seed: int) -> DataFrame:
     drawn, copy = F.floor(mixture.rate(docs, posteriors) + draw(docs, seed)).cast("int"), unused_name(docs)
     # Unlike `explode`, this keeps Spark from adding a filter that would classify the texts once more.
     repeated = docs.withColumn(copy, F.explode_outer(F.array_repeat(F.lit(True), drawn)))
@@ -151,11 +220,12 @@ def _replay(posteriors: np.ndarray, steps: np.ndarray, first_rate: float, max_ra
 
 
 def _totals(rows: DataFrame, steps: np.ndarray, first_rate: float, max_rate: float) -> np.ndarray:
-    """The tokens by domain under each of the three results of `_replay`."""
+    """The tokens by domain under each of the three results of `_replay`, and at the far end of the last step."""
 
     def add_documents(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         posteriors = _matrix(batch["posteriors"], steps.shape[1])
-        rates = np.array(_replay(posteriors, steps, first_rate, max_rate))
+        farthest = max_rate * (posteriors @ steps[-1:].sum(axis=0) > 0)
+        rates = np.array([*_replay(posteriors, steps, first_rate, max_rate), farthest])
         totals += (rates * batch["n_tokens"].to_numpy()) @ posteriors
 
-    return total_over(rows, add_documents, (3, steps.shape[1]))
+    return total_over(rows, add_documents, (4, steps.shape[1]))

@@ -28,13 +28,20 @@ class NgramModel:
     log_probabilities: np.ndarray
 
 
+def labels_of(labelled: DataFrame, label: str) -> tuple[str, ...]:
+    """The sorted values of the column `label` as text, without null."""
+    values = labelled.select(labelled[label].cast("string").alias("label")).dropna().distinct()
+    labels = tuple(sorted(name for (name,) in values.limit(MAX_LABELS + 1).collect()))
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"The column {label} has more than {MAX_LABELS} values")
+    return labels
+
+
 def fit_ngrams(labelled: DataFrame, label: str) -> NgramModel:
     """Count the n-grams of every `text` under its value of the column `label`. Rows without a label are left out."""
     rows = labelled.select(labelled[label].cast("string").alias("label"), whole_text(labelled).alias("text"))
     rows = rows.where(F.isnotnull("label"))
-    labels = tuple(sorted(name for (name,) in rows.select("label").distinct().limit(MAX_LABELS + 1).collect()))
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"The column {label} has more than {MAX_LABELS} values")
+    labels = labels_of(labelled, label)
 
     def count_grams(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for name in batch["label"].unique().to_pylist():

@@ -20,6 +20,8 @@ from lanecast.sources.files import checkpointed, workspace
 MIN_QUALITY = 0.3
 # The target shares of tokens. They give the smaller languages more room than a crawl does.
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
+# Every source gets the same share, however much of the corpus it holds.
+SOURCE_WEIGHTS = {f"src{number}": 0.05 for number in range(20)}
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -102,18 +104,30 @@ def language_mixtures(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.mixture")
 
 
+def corpus_divisions(docs: DataFrame) -> dict[str, mixing.Division]:
+    """The languages and the sources of the documents, each with their target weights."""
+    return {
+        "lang": mixing.predicted_division(docs, fit_ngrams(docs, "lang"), LANGUAGE_WEIGHTS),
+        "source": mixing.recorded_division(docs, "source", SOURCE_WEIGHTS),
+    }
+
+
 def domain_sampling_rates(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document, its tokens, language `posteriors`, and the `rate` and drawn `copies` that meet the weights."""
+    """Per document, its tokens, language `posteriors`, and the `rate` and drawn `copies` that meet the weights.
+
+    The rates meet the weights of the sources and of the languages together.
+    """
     docs = table(spark, tables, "documents")
-    model = fit_ngrams(docs, "lang")
-    tokens, posteriors = token_count(docs).alias("n_tokens"), mixing.domain_posteriors(docs, model).alias("posteriors")
+    divisions = corpus_divisions(docs)
+    tokens, posteriors = token_count(docs).alias("n_tokens"), mixing.joint_posteriors(divisions).alias("posteriors")
     rows = checkpointed(docs.select("doc_id", "source", tokens, posteriors, mixing.draw(docs).alias("draw")))
-    mixture = mixing.fit_mixture(rows, model.labels, LANGUAGE_WEIGHTS)
+    mixture = mixing.fit_joint_mixture(rows, divisions)
+    languages = F.lit(list(divisions["lang"].labels)).cast("array<string>")
     return rows.withColumn("rate", mixture.rate(rows, rows["posteriors"])).select(
         "doc_id",
         "source",
         "n_tokens",
-        F.map_from_arrays(F.lit(list(model.labels)).cast("array<string>"), "posteriors").alias("posteriors"),
+        F.map_from_arrays(languages, F.slice("posteriors", 1, F.size(languages))).alias("posteriors"),
         "rate",
         F.floor(F.col("rate") + F.col("draw")).alias("copies"),
     )

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from lanecast.llm import mixing
 from lanecast.llm.mixing import domain_posteriors, fit_mixture, mix
 from lanecast.llm.ngram_model import fit_ngrams
 from lanecast.llm.queries import LANGUAGE_WEIGHTS, domain_sampling_rates, table
@@ -76,6 +78,39 @@ def test_without_a_weighted_domain_everything_stays(corpus, odd_docs, no_docs):
     assert mix(no_docs, corpus[1], {"en": 1}, F.lit(1)).collect() == []
 
 
+def test_a_source_with_a_third_of_the_rows_gets_only_its_share(spark, tmp_path):
+    sources = [f"src{number % 10 if number % 3 else 0}" for number in range(3000)]
+    rows = [(number, prose(number, 20), "en", source) for number, source in enumerate(sources)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    rates = domain_sampling_rates(spark, str(tmp_path)).toPandas()
+    tokens = (rates.n_tokens * rates.rate).groupby(rates.source).sum()
+    assert (tokens / tokens.sum()).to_dict() == pytest.approx(dict.fromkeys(sources, 0.1), abs=0.001)
+    kept = corpus_pipeline.mix_to_weights(spark, table(spark, str(tmp_path), "documents"), str(tmp_path))
+    assert {row.doc_id for row in kept.collect()} == set(rates.doc_id[rates.copies == 1])
+
+
+def test_only_rows_without_a_recorded_domain_are_classified(spark):
+    rows = [(1, prose(1, 900), None, "web"), (2, prose(2, 900, "de"), None, "books"), (3, prose(3, 9), None, "books")]
+    docs = documents(spark, [*rows, (4, prose(4, 90))])
+    found = dict(docs.select("doc_id", mixing.recorded_division(docs, "source", {}).posteriors).collect())
+    assert found[3] == [1, 0] and found[4] == pytest.approx([0, 1], abs=0.02)
+
+
+def test_two_divisions_get_the_largest_mixture_that_meets_both(spark):
+    rows = [(100, [1.0, 0.0, 1.0, 0.0]), (100, [0.0, 1.0, 0.0, 1.0]), (25, [1.0, 0.0, 0.0, 1.0])]
+    rows = spark.createDataFrame(rows, "n_tokens long, posteriors array<double>").coalesce(1)
+    mixture = fit_mixture(rows, tuple("abxy"), {"a": 3, "b": 1, "x": 1, "y": 1}, division_of=list("1122"))
+    # The last row has to supply a quarter of the mixture.
+    assert mixture.converged and rates_under(mixture, rows) == pytest.approx([0.5, 0.25, 1], abs=0.01)
+
+
+def test_conflicting_divisions_do_not_empty_the_mixture(spark, caplog):
+    rows = [(100, [1.0, 0.0, 1.0, 0.0]), (100, [0.0, 1.0, 0.0, 1.0])]
+    rows = spark.createDataFrame(rows, "n_tokens long, posteriors array<double>").coalesce(1)
+    mixture = fit_mixture(rows, tuple("abxy"), {"a": 3, "b": 1, "x": 1, "y": 1}, division_of=list("1122"))
+    assert "conflict" in caplog.text and rates_under(mixture, rows) == pytest.approx([5 / 6, 0.5], abs=0.01)
+
+
 def test_the_true_languages_of_the_sample_tables_get_their_weights(spark, tables):
     rows = domain_sampling_rates(spark, tables).join(table(spark, tables, "documents"), "doc_id").toPandas()
     tokens = (rows.n_tokens * rows.rate).groupby(rows.lang).sum()
