@@ -37,11 +37,11 @@ def merge_backlog(spark: SparkSession, topic: Topic, output: str) -> None:
     A stored minute lists the messages that were merged or backfilled into it, so each counts once however backlogs
     overlap and wherever a merge was stopped. Compacting or backfilling a day afterwards replaces what was merged.
     """
-    table = layouts.stored_minutes(output)
+    table = layouts.stored_minutes(output).for_arranged_rows()
     table.recover(spark)
     with cached(readings(topic.retained(spark))) as offered:
         fresh = checkpointed(minute_averages(uncounted(offered, table.read_beside(offered)), traced=True))
-    table.upsert(fresh, lambda stored, new: conform(merge_minutes(stored, new), table.schema))
+    table.upsert(fresh, lambda stored, new: conform(merge_minutes(stored, new, arranged=True), table.schema))
 
 
 def sketch_speeds(spark: SparkSession, history: str, output: str, since: date | None = None) -> None:

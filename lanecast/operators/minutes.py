@@ -1,5 +1,7 @@
 """The minute table: one average speed per road and minute, with the counts that make averages combinable."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +9,17 @@ from lanecast.functions.clock import parse_minute
 from lanecast.functions.numeric import NOISE, clip
 from lanecast.functions.text import parse_decimal
 from lanecast.functions.traffic import MEASURED, SPEED_MAX, SPEED_MIN
-from lanecast.operators.relational import greatest_row
+from lanecast.operators.relational import greatest_row, task_count
 
 MINUTE_KEY = ("dt", "minute_bucket", "city", "district", "road_id", "road_name")
 COUNTS = ("record_count", "api_count", "estimated_count")
 MEASURES = ("avg_speed", *COUNTS)
 
+# Ranges in this order split a busy day or road, and keep like rows together, which makes shuffles and files small.
+_STORED_ORDER = ("dt", "road_id", "minute_bucket")
+# Aggregates of structs sort their input, which is quickest if the key begins with the texts that differ soonest.
+_SORT_KEY = ("road_id", "minute_bucket", "dt", "city", "district", "road_name")
+
 
 def minute_averages(readings: DataFrame, *window: Column, traced: bool = False) -> DataFrame:
     """Average the readings of each road and minute, counting measured and estimated ones.
@@ -42,16 +49,20 @@ def uncounted(readings: DataFrame, minutes: DataFrame) -> DataFrame:
     return readings.withColumn("message", message_digest()).join(counted, counted.columns, "left_anti").drop("message")
 
 
-def merge_minutes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def merge_minutes(stored: DataFrame, fresh: DataFrame, arranged: bool = False) -> DataFrame:
     """Merge the averages of new readings into stored ones, saying in `outcome` what happened to each minute.
 
     Averages of the same minute are weighted by their counts. A stored row without a speed or a count cannot be
     weighted and is replaced. Both inputs have one row per key. Traced minutes list the messages of both.
+    An `arranged` result comes in ranges of day and road, which is worth a second reading where whole days are merged.
     """
     traces = [name for name in fresh.columns if name == "messages"]
     values = F.struct(*MEASURES, "free_flow_speed", *traces)
-    key = F.struct(*MINUTE_KEY).alias("key")
-    both = stored.select(key, values.alias("old")).join(fresh.select(key, values.alias("new")), "key", "full")
+    rows = stored.select(*MINUTE_KEY, values.alias("old"))
+    rows = rows.unionByName(fresh.select(*MINUTE_KEY, values.alias("new")), allowMissingColumns=True)
+    if arranged:
+        rows = rows.repartitionByRange(task_count(stored, fresh), *_STORED_ORDER)
+    both = rows.groupBy(*_SORT_KEY).agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")))
     old, new = F.col("old"), F.col("new")
     outcome = (
         F.when(new.isNull(), "kept")
@@ -68,7 +79,7 @@ def merge_minutes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         *(F.concat(F.coalesce(old[name], F.array()), new[name]).alias(name) for name in traces),
     )
     merged = F.when(F.col("outcome") == "combined", combined).otherwise(F.coalesce(new, old))
-    return both.withColumn("outcome", outcome).withColumn("merged", merged).select("key.*", "merged.*", "outcome")
+    return both.withColumn("outcome", outcome).withColumn("merged", merged).select(*MINUTE_KEY, "merged.*", "outcome")
 
 
 def has_minute_key() -> Column:

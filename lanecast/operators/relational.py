@@ -1,10 +1,28 @@
 """Small plan shapes that keep costly expressions and hot keys in check."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanecast.session import shuffle_partitions
+
+# A task sorts or groups this many minute rows within a few hundred MB. Far fewer are not worth a task of their own.
+MAX_TASK_ROWS = 1_000_000
+_MIN_TASK_ROWS = 20_000
+
+
+def task_count(*inputs: DataFrame) -> int:
+    """How many tasks should share these rows so that none has to spill, whatever the session's settings.
+
+    Spark sizes tasks by compressed bytes, and a minute row takes ten to fifty times as much in memory. The inputs are
+    counted instead, so pass them as they are stored: Parquet then answers without reading a column.
+    """
+    rows = sum(each.count() for each in inputs)
+    usual = min(shuffle_partitions(inputs[0].sparkSession), rows // _MIN_TASK_ROWS + 1)
+    return max(usual, ceil(rows / MAX_TASK_ROWS))
+
 
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace columns whose expressions must be evaluated exactly once per row.

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,7 @@ class StoredTable:
     partition_by: tuple[str, ...]
     file_format: FileFormat = PARQUET
     unchecked_dt: bool = False
+    rebalances: bool = True
 
     def __post_init__(self):
         if not self.partition_by:
@@ -62,6 +63,10 @@ class StoredTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def for_arranged_rows(self) -> "StoredTable":
+        """This table for writers whose tasks already hold even shares of few partitions, and need no shuffle."""
+        return replace(self, rebalances=False)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current content; no rows if nothing has been written yet."""
         return self._load(spark, [self.path] if self._has_partitions(spark) else [])
@@ -125,8 +130,9 @@ class StoredTable:
         return rows.withColumns(filed) if self.unchecked_dt else rows
 
     def _write(self, rows: DataFrame) -> None:
+        stored = self._as_stored(rows)
         # Rebalancing gives few files for a small partition and spreads a large one over many tasks.
-        balanced = self._as_stored(rows).hint("rebalance", *self.partition_by)
+        balanced = stored.hint("rebalance", *self.partition_by) if self.rebalances else stored
         writer = balanced.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.partitionBy(*self.partition_by).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
