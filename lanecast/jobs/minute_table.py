@@ -28,7 +28,7 @@ def compact_history(spark: SparkSession, history: str, output: str, rejected: st
     """
     rows, table = days_since(read_history(spark, history), since), layouts.stored_minutes(output)
     layouts.rejected_history(rejected).replace_partitions(rows.where(~has_minute_key()))
-    table.replace_partitions(conform(final_values(rows), table.schema))
+    table.for_arranged_rows().replace_partitions(conform(final_values(rows), table.schema))
 
 
 def merge_backlog(spark: SparkSession, topic: Topic, output: str) -> None:

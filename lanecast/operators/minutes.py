@@ -9,7 +9,7 @@ from lanecast.functions.clock import parse_minute
 from lanecast.functions.numeric import NOISE, clip
 from lanecast.functions.text import parse_decimal
 from lanecast.functions.traffic import MEASURED, SPEED_MAX, SPEED_MIN
-from lanecast.operators.relational import greatest_row, task_count
+from lanecast.operators.relational import task_count
 
 MINUTE_KEY = ("dt", "minute_bucket", "city", "district", "road_id", "road_name")
 COUNTS = ("record_count", "api_count", "estimated_count")
@@ -87,19 +87,19 @@ def has_minute_key() -> Column:
     return F.isnotnull("road_id") & parse_minute("minute_bucket").isNotNull()
 
 
-def final_values(history: DataFrame, *extras: Column) -> DataFrame:
+def final_values(history: DataFrame, *extras: Column, order: Sequence[str] = _STORED_ORDER) -> DataFrame:
     """Of the running values that were appended for a minute, the last one.
 
-    `versions` counts them, and `extras` are further aggregates over them.
+    `versions` counts them, and `extras` are further aggregates over them. Few rows are superseded, so the history is
+    shuffled as it is, into ranges of the key columns in `order`. Writing or grouping by these needs no other shuffle.
     """
-    rows = history.where(has_minute_key()).select(
-        *MINUTE_KEY, *(parse_decimal(name).alias(name) for name in ("avg_speed", "free_flow_speed")), *COUNTS
-    )
-    rank = ["record_count", "avg_speed", "api_count", "estimated_count", "free_flow_speed"]
-    # This aggregate sorts its input. Leading with a hash spares it from comparing six texts that all start alike.
-    hashed = rows.withColumn("key_hash", F.xxhash64(*MINUTE_KEY))
-    last = greatest_row(hashed, ["key_hash", *MINUTE_KEY], rank, F.count("*").alias("versions"), *extras)
-    return last.drop("key_hash")
+    rows = history.where(has_minute_key()).select(*MINUTE_KEY, *MEASURES, "free_flow_speed")
+    rows = rows.repartitionByRange(task_count(history), *order)
+    rows = rows.withColumns({name: parse_decimal(name) for name in ("avg_speed", "free_flow_speed")})
+    ranked = F.struct("record_count", "avg_speed", "api_count", "estimated_count", "free_flow_speed")
+    last = rows.groupBy(*_SORT_KEY).agg(F.max(ranked).alias("last"), F.count("*").alias("versions"), *extras)
+    values = (f"last.{name}" for name in ("avg_speed", "free_flow_speed", *COUNTS))
+    return last.select(*MINUTE_KEY, *values, *last.columns[len(MINUTE_KEY) + 1 :])
 
 
 def superseded_bias(history: DataFrame) -> DataFrame:
