@@ -1,13 +1,14 @@
-"""Numerical routines that fit one bounded series inside a Spark task.
+"""Numerical routines that prepare and fit bounded series inside a Spark task.
 
-A moving-average term makes each error depend on the one before, which no built-in expression can state. This
-package holds that recursion and nothing else; series are built, grouped and judged by the operators.
+A moving-average term makes each error depend on the one before, which no built-in expression can state, and array
+expressions take too long over every bin of every road. This package holds those two loops; series are cleaned,
+grouped and judged by the operators.
 """
 
 from pyspark import cloudpickle
 
-from lanecast.models import arima, estimation, solver
+from lanecast.models import arima, estimation, grids, solver
 
 # Ship this code with the tasks that use it, so that executors need no copy of the library.
-for _module in (arima, estimation, solver):
+for _module in (arima, estimation, grids, solver):
     cloudpickle.register_pickle_by_value(_module)

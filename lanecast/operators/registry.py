@@ -138,7 +138,6 @@ def outlooks_from_models(series: DataFrame, models: DataFrame, settings: Forecas
 
     Nothing is fitted: a series without a usable model falls back.
     """
-    # The series are partitioned by road; joining on the road alone leaves them where they are.
     model = F.struct("model_version", "orders", "lead_in", F.concat(*TERMS).alias("coefficients"))
     entries = F.collect_list(F.struct("granularity", model))
     by_road = usable_models(models).groupBy("road_id").agg(F.map_from_entries(entries).alias("stored"))
