@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import epoch_minute, from_epoch_minute, is_peak, wall_clock
+from lanecast.functions.columns import let
 from lanecast.models.arima import ArimaOrder
-from lanecast.operators.baseline import blend, days_before
+from lanecast.operators.baseline import blend_all
 from lanecast.operators.forecast import outlooks_at
 from lanecast.operators.history import restrict, restrict_days, typed_rows
 from lanecast.operators.relational import computed_once, greatest_row, join_lookup
 from lanecast.operators.residual_models import fit_arima
-from lanecast.operators.series import bins_in_days
 from lanecast.operators.weather import VALID_MINUTES
 from lanecast.operators.workdays import with_working
+from lanecast.session import shuffle_partitions
 from lanecast.settings import ForecastSettings
 
 # The inputs, in the order of a model's `effects`.
@@ -52,15 +53,13 @@ def outlooks_with_inputs(
 
     def departure(values: Column) -> Column:
         first = (bin_of("first_ts") - first_bin).cast("int")
-
-        def at(offset: Column) -> Column:
-            lags = (F.when(offset >= bins_in_days(days), days_before(values, first + offset, days)) for days in (1, 7))
-            return F.get(values, first + offset) - blend(*lags, F.lit(0.0), settings)
-
-        return F.transform(F.sequence(F.lit(0), F.col("run_offset") + F.col("steps")), at)
+        own = F.slice(values, first + 1, F.col("run_offset") + F.col("steps") + 1)
+        return let(own, lambda bins: F.zip_with(bins, blend_all(bins, F.lit(0.0), settings), lambda a, b: a - b))
 
     def fit(series: DataFrame, chosen: ForecastSettings) -> DataFrame:
         placed = join_lookup(series.join(cities, "road_id", "left"), rain, "city")
+        # The join may gather a large city, or all the small rows, in one task. Fitting needs them spread out.
+        placed = placed.repartition(shuffle_partitions(series.sparkSession), "road_id")
         placed = computed_once(placed, rest=rest.scalar())
         dry = F.array_repeat(F.lit(0.0), F.size("rest"))
         raw = F.array(F.coalesce("rain", dry), "rest.all_day", "rest.at_peak")
