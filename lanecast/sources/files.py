@@ -129,3 +129,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def spooled(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """Keep wide rows as Parquet in a new folder below `parent` for the length of a `with` block.
+
+    A cache holds each input split uncompressed, and a task reads all of it for any column. These files are read
+    column by column, in splits of Spark's usual size.
+    """
+    staging = Staging(rows.sparkSession, parent, "rows")
+    try:
+        rows.write.parquet(staging.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(staging.path)
+    finally:
+        staging.discard()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lanecast.session import temporary_defaults
-from lanecast.sources.files import cached
+from lanecast.sources.files import cached, spooled
 from lanecast.sources.tables import Merge, StoredTable
 
 log = logging.getLogger(__name__)
@@ -179,7 +179,12 @@ def remembering_writer(
             publish(rows, change_id)
         output.apply(rows.withColumn("batch", F.lit(str(count))), change_id)
 
-    return each_change(stream, lambda batch: batch, apply)
+    def write(batch: DataFrame, change_id: str) -> None:
+        with spooled(batch, f"{memory.path}/_batch") as rows:
+            if not rows.select().isEmpty():
+                apply(rows, change_id)
+
+    return each_batch(stream, write)
 
 
 def upsert_writer(
