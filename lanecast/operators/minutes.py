@@ -109,7 +109,8 @@ def superseded_bias(history: DataFrame) -> DataFrame:
     means 10, 15 and 30 thus count as 18.3 instead of 30, a bias of -11.7.
     """
     speed = clip("avg_speed", SPEED_MIN, SPEED_MAX)
-    keys = final_values(history, F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds"))
+    totals = F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds")
+    keys = final_values(history, *totals, order=("road_id", "minute_bucket"))
     as_read = F.try_divide(F.sum("speed_sum"), F.sum("speeds"))
     minutes = keys.groupBy("road_id", "minute_bucket").agg((as_read - F.avg(speed)).alias("bias")).dropna()
     return minutes.groupBy("road_id").agg(

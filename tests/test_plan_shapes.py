@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanecast.operators.forecast import outlooks_at
+from lanecast.operators.minutes import superseded_bias
 from lanecast.operators.relational import join_lookup
 from lanecast.operators.series import observed_series
 from lanecast.plans import inputs, named_queries
@@ -77,3 +78,12 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, pla
         joined = join_lookup(rows, lookup, "key")
         assert len(joined.collect()) == 50_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_the_bias_of_running_values_shuffles_minutes_only_once(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("lanecast.operators.relational.MAX_TASK_ROWS", 1)
+    rows = [history_row("r1", T0, speed, record_count=count) for count, speed in enumerate((10, 20, 60), start=1)]
+    bias = superseded_bias(frame(spark, HISTORY, rows))
+    exchanges = [line for line in plan_of(bias).splitlines() if "Exchange" in line]
+    assert ["minute_bucket" in line for line in exchanges] == [False, True]
+    assert rows_of(bias) == [("r1", 1, 1, -30, 30, 30)]
