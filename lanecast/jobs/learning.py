@@ -15,6 +15,7 @@ from lanecast.functions.numeric import clip
 from lanecast.functions.traffic import SPEED_MAX, SPEED_MIN
 from lanecast.operators.history import quarter_speeds, road_minutes, with_congestion
 from lanecast.operators.learning import ONSET_HORIZON_MINUTES, onset_cases, speed_cases
+from lanecast.operators.relational import task_count
 from lanecast.operators.weather import observations
 from lanecast.sources import files
 from lanecast.sources.inputs import read_calendar, read_history, read_road_list
@@ -36,8 +37,8 @@ def run_speed_model(
     version: str | None = None,
 ) -> DataFrame:
     """Predict speeds an hour ahead from the cutoff on, with a saved `version` or a model trained up to the cutoff."""
-    quarters = quarter_speeds(road_minutes(read_history(spark, history)))
-    cases = speed_cases(quarters, observations(weather.retained(spark)), read_calendar(spark, calendar))
+    quarters, tasks = _quarters(read_history(spark, history))
+    cases = speed_cases(quarters, observations(weather.retained(spark)), read_calendar(spark, calendar), tasks)
     cases = files.checkpointed(cases)
     model = f"{models}/{version}" if version else train_speed_model(cases, models, cutoff)
     return predict_speeds(cases.where(F.col("ts") >= wall_clock(cutoff)), model)
@@ -89,6 +90,12 @@ def predict_onsets(cases: DataFrame, model: str) -> DataFrame:
     return cases.select("road_id", "ts", "onset", probability.alias("probability"))
 
 
+def _quarters(history: DataFrame) -> tuple[DataFrame, int]:
+    """The quarter speeds, and how many tasks a history of this size needs."""
+    tasks = task_count(history)
+    return quarter_speeds(road_minutes(history, tasks=tasks)), tasks
+
+
 def _version(models: str, cutoff: datetime) -> str:
     """A version is named for its cutoff and the moment of training, so that no saved model is ever overwritten."""
     return f"{models}/{cutoff:%Y%m%d%H%M%S}-{datetime.now():%Y%m%d%H%M%S%f}"

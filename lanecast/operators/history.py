@@ -48,15 +48,19 @@ def rows_between(history: DataFrame, start: datetime, end: datetime) -> DataFram
     return rows.select("road_id", "road_name", "ts", "avg_speed", "free_flow_speed")
 
 
-def road_minutes(history: DataFrame, peak_windows: str = PEAK_WINDOWS) -> DataFrame:
+def road_minutes(history: DataFrame, peak_windows: str = PEAK_WINDOWS, tasks: int | None = None) -> DataFrame:
     """One clipped mean `speed` per road and minute that has one, with its place and peak flag.
 
     This is where a busy road stops being a hot key: however many rows it has, it keeps one per minute.
+    With `tasks`, that many share the grouping evenly, instead of each input split being grouped in memory first. They
+    get whole quarter-hours, named in a further column `quarter_ts`, so `quarter_speeds` needs no other shuffle.
     """
+    rows, keys = typed_rows(history).where(F.isnotnull("avg_speed")), ["road_id"]
+    if tasks:
+        keys.append("quarter_ts")
+        rows = rows.withColumn("quarter_ts", bin_start("ts", 15)).repartition(tasks, *keys)
     return (
-        typed_rows(history)
-        .where(F.isnotnull("avg_speed"))
-        .groupBy("road_id", "ts")
+        rows.groupBy(*keys, "ts")
         .agg(
             F.min("city").alias("city"),
             F.min("district").alias("district"),
@@ -68,7 +72,8 @@ def road_minutes(history: DataFrame, peak_windows: str = PEAK_WINDOWS) -> DataFr
 
 def quarter_speeds(minutes: DataFrame) -> DataFrame:
     """The mean of each road's minute speeds per clock quarter-hour that has any; `ts` is its start."""
-    quarters = minutes.groupBy("road_id", bin_start("ts", 15).alias("ts"))
+    start = F.col("quarter_ts") if "quarter_ts" in minutes.columns else bin_start("ts", 15)
+    quarters = minutes.groupBy("road_id", start.alias("ts"))
     return quarters.agg(F.min("city").alias("city"), F.avg("speed").alias("speed"))
 
 

@@ -3,7 +3,7 @@
 Features are relative to each road's own level, so that one linear model fits a lane and a motorway alike, and they
 look only backwards in time. A window holds four weeks of a road, or one of its rows per day. A road's *usual* value
 is its mean at the same time of earlier days of the same kind, working or resting; it is trusted more the more such
-days there are.
+days there are. `tasks` says how many tasks share the windows; by default Spark decides by their compressed size.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanecast.functions.clock import bin_start, epoch_minute, is_peak, plus_minutes, quarter_of_day
 from lanecast.functions.numeric import clip
+from lanecast.operators.relational import shared_out
 from lanecast.operators.timeline import in_blocks, with_means_so_far
 from lanecast.operators.workdays import with_working
 from lanecast.sources.files import checkpointed
@@ -25,7 +26,7 @@ _BLOCK_MINUTES = 28 * 24 * 60
 _REACH_MINUTES = max(SPEED_HORIZON_MINUTES, ONSET_HORIZON_MINUTES) + 60
 
 
-def speed_cases(quarters: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
+def speed_cases(quarters: DataFrame, weather: DataFrame, calendar: DataFrame, tasks: int | None = None) -> DataFrame:
     """One case per quarter-hour (`actual_speed`) that also has a speed an hour earlier (`last_speed`).
 
     The `label` is the change between the two as a share of `level`, the road's mean speed so far.
@@ -33,8 +34,8 @@ def speed_cases(quarters: DataFrame, weather: DataFrame, calendar: DataFrame) ->
     reported = weather.where(F.col("precipitation_1h") >= 0)
     rain = reported.groupBy("city", bin_start("observed_ts", _QUARTER_MINUTES).alias("ts"))
     rain = rain.agg(F.avg("precipitation_1h").alias("rain"))
-    rows = _with_usual(quarters.join(rain, ["city", "ts"], "left"), calendar, usual=F.col("speed"))
-    rows = _with_past(rows, level=F.col("speed")).withColumns(
+    rows = _with_usual(quarters.join(rain, ["city", "ts"], "left").drop("city"), calendar, tasks, usual=F.col("speed"))
+    rows = _with_past(rows, tasks, level=F.col("speed")).withColumns(
         {"level": F.greatest("level", F.lit(1.0)), "hour_mean": F.avg("speed").over(_quarters_back(3))}
     )
     known = F.struct("speed", "usual", "level", "hour_mean", "rain", "rush_hour")
@@ -63,17 +64,18 @@ def speed_cases(quarters: DataFrame, weather: DataFrame, calendar: DataFrame) ->
     )
 
 
-def onset_cases(rated_quarters: DataFrame, calendar: DataFrame) -> DataFrame:
+def onset_cases(rated_quarters: DataFrame, calendar: DataFrame, tasks: int | None = None) -> DataFrame:
     """One case per flowing quarter-hour that has a speed half an hour later; `onset` says if that one is jammed."""
     jam, ratio = F.col("congested").cast("double"), clip(F.col("speed") / F.col("free_flow_speed"), 0, 2)
-    rows = _with_usual(rated_quarters.where(F.isnotnull("congested")), calendar, usual_ratio=ratio, usual_jams=jam)
+    rated = rated_quarters.where(F.isnotnull("congested")).drop("city", "congestion_index")
+    rows = _with_usual(rated, calendar, tasks, usual_ratio=ratio, usual_jams=jam)
     state = {
         "ratio": ratio,
         "trend": ratio - F.avg(ratio).over(_quarters_back(3)),
         "level": F.col("mean_ratio"),
         "jam_proneness": F.sqrt("jam_share"),
     }
-    rows = _with_past(rows, mean_ratio=ratio, jam_share=jam).withColumns(state)
+    rows = _with_past(rows, tasks, mean_ratio=ratio, jam_share=jam).withColumns(state)
     rows = _with_earlier(rows, F.struct("congested", *state), ONSET_HORIZON_MINUTES)
     then, trust = F.col("then"), F.col("trust")
     return rows.where(~then["congested"]).select(
@@ -93,10 +95,11 @@ def onset_cases(rated_quarters: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _with_usual(quarters: DataFrame, calendar: DataFrame, **values: Column) -> DataFrame:
+def _with_usual(quarters: DataFrame, calendar: DataFrame, tasks: int | None, **values: Column) -> DataFrame:
     """Add the usual values under their names, the `trust` in them, and whether it is `rush_hour` on a working day."""
     dated = with_working(quarters, F.col("ts").cast("date"), calendar)
     dated = dated.withColumns({"quarter": F.floor(epoch_minute("ts") / _QUARTER_MINUTES), "slot": quarter_of_day("ts")})
+    dated = shared_out(dated, tasks, "road_id", "working", "slot")
     like_days = Window.partitionBy("road_id", "working", "slot").orderBy("quarter")
     earlier_days = like_days.rowsBetween(Window.unboundedPreceding, -1)
     return dated.withColumns(
@@ -105,13 +108,14 @@ def _with_usual(quarters: DataFrame, calendar: DataFrame, **values: Column) -> D
             "trust": 1 - 1 / F.row_number().over(like_days),
             "rush_hour": (F.col("working") & is_peak("ts")).cast("double"),
         }
-    )
+    ).drop("working", "slot")
 
 
-def _with_past(rows: DataFrame, **values: Column) -> DataFrame:
+def _with_past(rows: DataFrame, tasks: int | None, **values: Column) -> DataFrame:
     """The rows in blocks that repeat all that a case looks back on, with the road's mean so far of each value."""
     placed = in_blocks(checkpointed(rows), "ts", _REACH_MINUTES, _BLOCK_MINUTES)
-    return with_means_so_far(placed, "road_id", "ts", **values)
+    # Ordered like `_quarters_back`, all windows of a block share one sort.
+    return with_means_so_far(placed, "road_id", "quarter", tasks, **values)
 
 
 def _quarters_back(first: int, last: int = 0) -> WindowSpec:

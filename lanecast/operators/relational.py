@@ -24,6 +24,11 @@ def task_count(*inputs: DataFrame) -> int:
     return max(usual, ceil(rows / MAX_TASK_ROWS))
 
 
+def shared_out(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """The rows dealt to that many tasks by the keys that the next step groups by. Without a number, Spark decides."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace columns whose expressions must be evaluated exactly once per row.
 

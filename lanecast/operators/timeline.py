@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import epoch_minute, from_epoch_minute
+from lanecast.operators.relational import shared_out
 
 _BLOCK_MINUTES = 360
 
@@ -67,7 +68,7 @@ def with_previous(rows: DataFrame, key: str, time: str, order: Sequence[Column |
     return marked.withColumn("previous", previous).drop("opens", "closes")
 
 
-def with_means_so_far(placed: DataFrame, key: str, time: str, **values: Column) -> DataFrame:
+def with_means_so_far(placed: DataFrame, key: str, time: str, tasks: int | None = None, **values: Column) -> DataFrame:
     """To rows `in_blocks`, add each value's mean over all of the key's rows up to them. Values must not be null.
 
     A block starts from the totals of the blocks before it, so a key's rows never meet in one task.
@@ -82,7 +83,7 @@ def with_means_so_far(placed: DataFrame, key: str, time: str, **values: Column)
         copied = F.sum(F.when(is_copy, terms[name]).otherwise(0)).over(whole_block)
         return F.col("carried")[name] - copied + F.sum(terms[name]).over(whole_block.orderBy(time))
 
-    rows = placed.join(totals.select(*block, carried.alias("carried")), block)
+    rows = shared_out(placed, tasks, *block).join(totals.select(*block, carried.alias("carried")), block)
     return rows.withColumns({name: so_far(name) / so_far("rows") for name in values}).drop("carried")
 
 
