@@ -14,7 +14,7 @@ from lanecast.operators.baseline import fallback_prediction
 from lanecast.operators.forecast import apply_model, model_inputs, model_speed, modellable, outlooks_at, predictions
 from lanecast.operators.history import restrict, restrict_days, road_minutes
 from lanecast.operators.quantiles import summarise_with_quantiles
-from lanecast.operators.relational import join_lookup
+from lanecast.operators.relational import join_lookup, shared_out, task_count
 from lanecast.operators.residual_models import fit_ar1, with_calibration
 from lanecast.operators.roads import free_flow_speeds
 from lanecast.operators.series import fill_gaps, observed_series
@@ -24,12 +24,12 @@ from lanecast.sources.files import checkpointed
 _BIN_KEY = ["road_id", "bin_minutes", "predict_ts"]
 
 
-def _actual_speeds(history: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """The observed mean speed of every bin of every granularity. Gaps are not filled."""
+def _actual_speeds(history: DataFrame, settings: ForecastSettings, tasks: int | None = None) -> DataFrame:
+    """The observed mean speed of every bin of every granularity, grouped by that many `tasks`. Gaps are not filled."""
     widths = F.lit([each.minutes for each in settings.granularities])
-    minutes = road_minutes(history).withColumn("bin_minutes", F.explode(widths))
-    bins = minutes.groupBy("road_id", "bin_minutes", bin_start("ts", F.col("bin_minutes")).alias("predict_ts"))
-    return bins.agg(F.avg("speed").alias("actual_speed"))
+    minutes = road_minutes(history, tasks=tasks).withColumn("bin_minutes", F.explode(widths))
+    minutes = minutes.withColumn("predict_ts", bin_start("ts", F.col("bin_minutes")))
+    return shared_out(minutes, tasks, *_BIN_KEY).groupBy(*_BIN_KEY).agg(F.avg("speed").alias("actual_speed"))
 
 
 def _actuals_after(history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
@@ -64,7 +64,8 @@ def pair_with_actuals(issued: DataFrame, history: DataFrame, settings: ForecastS
     )
     # History from before the first forecast, which is usually most of it, is dropped before it is parsed.
     relevant = history.where(F.col("minute_bucket") >= issued.agg(F.min("predict_time")).scalar())
-    paired = forecasts.dropna(subset=_BIN_KEY).join(_actual_speeds(relevant, settings), _BIN_KEY, "left")
+    actuals = _actual_speeds(relevant, settings, task_count(history, issued))
+    paired = forecasts.dropna(subset=_BIN_KEY).join(actuals, _BIN_KEY, "left")
     actual, lower, upper = F.col("actual_speed"), F.col("lower_ci"), F.col("upper_ci")
     return paired.select(
         "road_id",
