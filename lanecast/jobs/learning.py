@@ -54,9 +54,9 @@ def run_onset_model(
     version: str | None = None,
 ) -> DataFrame:
     """Predict jams half an hour ahead from the cutoff on, with a saved `version` or a model trained up to then."""
-    quarters = quarter_speeds(road_minutes(read_history(spark, history)))
-    cases = onset_cases(with_congestion(quarters, read_road_list(spark, road_list)), read_calendar(spark, calendar))
-    cases = files.checkpointed(cases)
+    quarters, tasks = _quarters(read_history(spark, history))
+    rated = with_congestion(quarters, read_road_list(spark, road_list))
+    cases = files.checkpointed(onset_cases(rated, read_calendar(spark, calendar), tasks))
     model = f"{models}/{version}" if version else train_onset_model(cases, models, cutoff)
     return predict_onsets(cases.where(F.col("ts") >= wall_clock(cutoff)), model)
 

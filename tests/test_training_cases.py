@@ -35,3 +35,11 @@ def test_speed_cases_are_built_by_as_many_tasks_as_asked_for(spark, history):
     rows = rows_of(cases.withColumn("task", F.spark_partition_id()), "last_speed", "actual_speed", "level", "task")
     assert [row[:3] for row in rows] == [(41, 53, 41)] * 80 + [(44, 56, 42.5)] * 80
     assert len({row[3] for row in rows}) == 7
+
+
+def test_onset_cases_are_built_by_as_many_tasks_as_asked_for(spark, history):
+    flowing = {"free_flow_speed": F.lit(60.0), "congested": F.lit(False)}
+    rated, calendar = quarter_speeds(road_minutes(history)).withColumns(flowing), frame(spark, CALENDAR, [])
+    rows = rows_of(learning.onset_cases(rated, calendar, tasks=7).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in rows] == rows_of(learning.onset_cases(rated, calendar))
+    assert (len(rows), len({row[-1] for row in rows})) == (320, 7)
