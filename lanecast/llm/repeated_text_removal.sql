@@ -17,4 +17,6 @@ WITH texts AS (
     FROM gaps JOIN texts USING (doc_id)
     GROUP BY ALL
 )
-SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans, sha256(kept) AS kept_sha256 FROM remains
+SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans, sha256(kept) AS kept_sha256,
+    n_spans > 0 AS has_repeats
+FROM remains

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lanecast.llm.queries import repeated_text_removal
 from lanecast.llm.repeats import remove_repeats
 from lanecast.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpus import documents, in_order, odd_rows, prose
@@ -70,3 +71,11 @@ def test_odd_rows(odd_docs):
 
 def test_no_documents_give_no_rows(no_docs):
     assert found(no_docs) == []
+
+
+def test_the_report_says_which_documents_lose_text(spark, tmp_path):
+    passage, other = prose("passage", 200)[:400], prose("other", 200)[:399]
+    texts = [f"A{passage}B", f"C{passage}D", f"E{other}F", f"G{other}H", prose("long", 900), None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_text_removal(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.has_repeats, row.n_removed) for row in report] == [(True, 400)] * 2 + [(False, 0)] * 4
