@@ -1,6 +1,7 @@
 """Binning and gap filling of bounded series, on the Arrow batches of a task."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -29,37 +30,59 @@ def whole_roads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from joined(held)
 
 
-def binned(minutes: pa.RecordBatch, bin_minutes: int) -> dict[str, pa.Array | np.ndarray]:
-    """The columns of one series per road, from at least one row in the order of `road_id` and `minute`."""
-    roads = minutes["road_id"].dictionary_encode()
-    road, number = roads.indices.to_numpy(), minutes["minute"].to_numpy() // bin_minutes
-    bounds = np.searchsorted(road, np.arange(len(roads.dictionary) + 1))
-    first_bin, last_bin = number[bounds[:-1]], number[bounds[1:] - 1]
-
-    def rows_with(name: str) -> np.ndarray:
-        return np.flatnonzero(minutes[name].is_valid().to_numpy(zero_copy_only=False))
-
-    def outermost(name: str, latest: bool) -> pa.Array:
-        rows = rows_with(name)
-        edges = np.searchsorted(rows, bounds)
-        chosen = np.append(rows, 0)[edges[1:] - 1 if latest else edges[:-1]]
-        return minutes[name].take(pa.array(chosen, mask=edges[:-1] == edges[1:]))
-
-    seen = rows_with("speed")
-    opens = (np.diff(road[seen], prepend=-1) != 0) | (np.diff(number[seen], prepend=0) != 0)
-    place, firsts = np.cumsum(opens) - 1, seen[opens]
-    counts = np.bincount(place).astype(np.int32)
-    speeds = np.bincount(place, minutes["speed"].drop_null().to_numpy()) / counts
-    offsets = (number[firsts] - first_bin[road[firsts]]).astype(np.int32)
-    bins = pa.StructArray.from_arrays([offsets, speeds, counts], ["offset", "speed", "minutes"])
-    return {
-        "road_id": roads.dictionary,
-        "first_bin": first_bin,
-        "samples": last_bin - first_bin + 1,
-        "observed": pa.ListArray.from_arrays(np.searchsorted(firsts, bounds).astype(np.int32), bins),
-        "road_name": outermost("road_name", latest=False),
-        "free_flow_speed": outermost("free_flow_speed", latest=True),
-    }
+def binned(minutes: pa.RecordBatch, windows: Iterable[tuple[int, float, float, int]]) -> Iterator[pa.RecordBatch]:
+    """The series of the roads in each window, from at least one row in the order of `road_id` and `ts`.
+
+    A window is a run's number, its first and last minute since 1970, and a bin width. The rows are decoded once and
+    never copied, however many windows overlap.
+    """
+    roads, count = pc.run_end_encode(minutes["road_id"]), len(minutes)
+    bounds = np.append(0, roads.run_ends.to_numpy())
+    minute = minutes["ts"].cast(pa.int64()).to_numpy() // 60_000_000
+    speed = minutes["speed"].to_numpy(zero_copy_only=False)
+    has_speed, has_name, has_free_flow = (
+        minutes[name].is_valid().to_numpy(zero_copy_only=False) for name in ("speed", "road_name", "free_flow_speed")
+    )
+    named, rated = np.append(np.flatnonzero(has_name), count), np.append(-1, np.flatnonzero(has_free_flow))
+
+    for run, start, end, bin_minutes in windows:
+        inside = (ceil(start) <= minute) & (minute <= floor(end))
+        rows = np.flatnonzero(inside)
+        if not len(rows):
+            continue
+        edges = rows.searchsorted(bounds)
+        present = np.flatnonzero(edges[:-1] < edges[1:])
+        first, last = rows[edges[present]], rows[edges[present + 1] - 1]
+        first_bin = minute[first] // bin_minutes
+        name_row, free_flow_row = named[named.searchsorted(first)], rated[rated.searchsorted(last, "right") - 1]
+
+        seen = np.flatnonzero(inside & has_speed)
+        cuts = np.append(seen.searchsorted(first), len(seen))
+        offsets = minute[seen] // bin_minutes - first_bin.repeat(np.diff(cuts))
+        columns = {
+            "road_id": roads.values.take(present),
+            "first_bin": first_bin,
+            "samples": minute[last] // bin_minutes - first_bin + 1,
+            "observed": _bin_means(offsets.astype(np.int32), speed[seen], cuts),
+            "road_name": minutes["road_name"].take(pa.array(name_row, mask=name_row > last)),
+            "free_flow_speed": minutes["free_flow_speed"].take(pa.array(free_flow_row, mask=free_flow_row < first)),
+            "run": np.full(len(present), run, np.int32),
+            "bin_minutes": np.full(len(present), bin_minutes, np.int32),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _bin_means(offsets: np.ndarray, speeds: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    """For each stretch between two cuts, its distinct offsets with their mean speed and number of minutes."""
+    opens = np.ones(len(offsets) + 1, bool)
+    opens[1:-1] = offsets[1:] != offsets[:-1]
+    opens[cuts] = True
+    starts = np.flatnonzero(opens)
+    counts = np.diff(starts)
+    means = np.bincount(opens[:-1].cumsum() - 1, speeds) / counts
+    fields = [offsets[starts[:-1]], means, counts.astype(np.int32)]
+    bins = pa.StructArray.from_arrays(fields, ["offset", "speed", "minutes"])
+    return pa.ListArray.from_arrays(starts.searchsorted(cuts).astype(np.int32), bins)
 
 
 def filled(observed: pa.StructArray, samples: int, day_bins: int) -> tuple[np.ndarray, np.ndarray]:

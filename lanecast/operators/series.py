@@ -91,17 +91,11 @@ def pack_series(minutes: DataFrame, run_times: Sequence[datetime], settings: For
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for roads in grids.whole_roads(batches):
-            minute = roads["minute"].to_numpy()
-            for run, start, end, bin_minutes in wanted:
-                inside = (start <= minute) & (minute <= end)
-                if inside.any():
-                    columns = grids.binned(roads if inside.all() else roads.filter(inside), bin_minutes)
-                    ones = np.ones(len(columns["road_id"]), np.int32)
-                    yield pa.RecordBatch.from_pydict(columns | {"run": run * ones, "bin_minutes": bin_minutes * ones})
+            yield from grids.binned(roads, wanted)
 
     # These rows are small but much work follows, so a partition count keeps Spark from merging partitions by size.
     by_road = minutes.repartition(shuffle_partitions(minutes.sparkSession), "road_id")
-    ordered = by_road.sortWithinPartitions("road_id", "ts").withColumn("minute", epoch_minute("ts")).drop("ts")
+    ordered = by_road.sortWithinPartitions("road_id", "ts")
     times = F.array(*map(wall_clock, runs))
     packed = ordered.mapInArrow(pack, _PACKED).withColumn("run_time", F.get(times, F.col("run")))
     run_bin = F.floor(epoch_minute("run_time") / F.col("bin_minutes"))
