@@ -12,7 +12,7 @@ from lanecast.functions.numeric import NOISE, finite, share
 from lanecast.functions.traffic import is_congested
 from lanecast.operators.baseline import fallback_prediction
 from lanecast.operators.forecast import apply_model, model_inputs, model_speed, modellable, outlooks_at, predictions
-from lanecast.operators.history import restrict, restrict_days, road_minutes
+from lanecast.operators.history import bucket_between, restrict, restrict_days, road_minutes
 from lanecast.operators.quantiles import summarise_with_quantiles
 from lanecast.operators.relational import join_lookup, shared_out, task_count
 from lanecast.operators.residual_models import fit_ar1, with_calibration
@@ -33,9 +33,12 @@ def _actual_speeds(history: DataFrame, settings: ForecastSettings, tasks: int |
 
 
 def _actuals_after(history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
+    """The `_actual_speeds` that these runs forecast. Hours between their horizons are dropped before parsing."""
     horizon = timedelta(minutes=max((each.steps + 1) * each.minutes for each in settings.granularities))
     window = min(run_times), max(run_times) + horizon
-    return _actual_speeds(restrict(restrict_days(history, *window, settings.dt_slack_days), *window), settings)
+    forecast = F.greatest(F.lit(False), *(bucket_between(each, each + horizon) for each in run_times))
+    spanned = restrict(restrict_days(history, *window, settings.dt_slack_days), *window)
+    return _actual_speeds(spanned.where(forecast), settings)
 
 
 def _mae(error: Column | str) -> Column:

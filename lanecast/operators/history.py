@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import PEAK_WINDOWS, bin_start, is_peak, parse_minute, wall_clock
@@ -21,12 +21,17 @@ def typed_rows(history: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("ts")).withColumn("free_flow_speed", parse_decimal("free_flow_speed"))
 
 
+def bucket_between(start: datetime, end: datetime) -> Column:
+    """Whether the unparsed `minute_bucket` lies in a time range, both ends included."""
+    return F.col("minute_bucket").between(*(edge.isoformat(" ", "seconds") for edge in (start, end)))
+
+
 def restrict(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Drop the history outside a time range before anything is parsed.
 
     Valid minutes sort like their text, so the scan can evaluate this filter and skip whole row groups.
     """
-    return history.where(F.col("minute_bucket").between(*(edge.isoformat(" ", "seconds") for edge in (start, end))))
+    return history.where(bucket_between(start, end))
 
 
 def restrict_days(rows: DataFrame, start: datetime, end: datetime, slack_days: int | None) -> DataFrame:
