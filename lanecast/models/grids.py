@@ -1,6 +1,6 @@
-"""Binning and gap filling of bounded series, on the Arrow batches of a task."""
+"""Binning, gap filling and lags of bounded series, on the Arrow batches of a task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from math import ceil, floor
 
 import numpy as np
@@ -116,8 +116,18 @@ def squared_deviation(values: np.ndarray) -> float:
     return np.square(values - values.cumsum()[-1] / len(values)).cumsum()[-1]
 
 
-def as_column(values: Sequence[np.ndarray | float]) -> pa.Array:
-    """An Arrow column of numbers, or of arrays of them."""
-    if not isinstance(values[0], np.ndarray):
-        return pa.array(np.array(values))
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype=np.int32), np.concatenate(values))
+def future_lags(speeds: np.ndarray, run_offset: int, steps: int, day_bins: int) -> list[tuple]:
+    """For each step after the run's bin, the speeds one and seven days earlier; None outside the series."""
+
+    def at(offset: int) -> float | None:
+        return speeds.item(offset) if 0 <= offset < len(speeds) else None
+
+    return [(at(ahead - day_bins), at(ahead - 7 * day_bins)) for ahead in range(run_offset + 1, run_offset + steps + 1)]
+
+
+def residuals(speeds: np.ndarray, median: float, day_bins: int, near: float, far: float) -> np.ndarray:
+    """The speeds less their baseline: the median for a day, then yesterday, and after a week the weighted mix."""
+    week_bins, baselines = 7 * day_bins, np.full(len(speeds), median)
+    baselines[day_bins:] = speeds[:-day_bins]
+    baselines[week_bins:] = near * baselines[week_bins:] + far * speeds[:-week_bins]
+    return speeds - baselines

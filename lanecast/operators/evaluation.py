@@ -17,7 +17,7 @@ from lanecast.operators.quantiles import summarise_with_quantiles
 from lanecast.operators.relational import join_lookup, shared_out, task_count
 from lanecast.operators.residual_models import fit_ar1, with_calibration
 from lanecast.operators.roads import free_flow_speeds
-from lanecast.operators.series import fill_gaps, observed_series
+from lanecast.operators.series import observed_series
 from lanecast.settings import ForecastSettings
 from lanecast.sources.files import checkpointed
 
@@ -174,7 +174,7 @@ def backtest(history: DataFrame, run_times: Sequence[datetime], settings: Foreca
 
 def compare_methods(history: DataFrame, run_time: datetime, settings: ForecastSettings) -> DataFrame:
     """The error of the fallback, the baseline, AR(1) and the configured model on the same bins after a run time."""
-    inputs = model_inputs(fill_gaps(modellable(observed_series(history, [run_time], settings), settings)), settings)
+    inputs = model_inputs(modellable(observed_series(history, [run_time], settings), settings), settings)
     with_ar1 = with_calibration(fit_ar1(inputs, settings), settings).select(
         *inputs.columns, F.col("model.path").alias("ar1_path"), F.col("bias").alias("ar1_bias")
     )

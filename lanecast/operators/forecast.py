@@ -3,22 +3,24 @@
 from collections.abc import Sequence
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions.clock import format_date, format_stamp, format_time
 from lanecast.functions.numeric import clip
 from lanecast.functions.traffic import congestion_index
-from lanecast.operators.baseline import fallback_prediction, future_steps, with_future_lags, with_residuals
+from lanecast.models import grids
+from lanecast.operators.baseline import fallback_prediction, future_steps
 from lanecast.operators.residual_models import ResidualModel, fit_configured, with_calibration
 from lanecast.operators.roads import free_flow_speeds
-from lanecast.operators.series import SERIES_KEY, fill_gaps, observed_series, with_spread
+from lanecast.operators.series import BIN_ARRAYS, SERIES_KEY, Derived, fill_gaps, observed_series, with_spread
 from lanecast.settings import ForecastSettings
 
 FALLBACK_VERSION = "fallback"
 WARNINGS_SHOWN = 20
 
-_HISTORY_ARRAYS = ("observed", "speeds", "baselines")
+_TERMS = "lags array<struct<yesterday_speed: double, lastweek_speed: double>>, residuals array<double>"
 
 
 def thin_data_reason(settings: ForecastSettings) -> Column:
@@ -33,10 +35,21 @@ def modellable(series: DataFrame, settings: ForecastSettings) -> DataFrame:
     return series.where(thin_data_reason(settings).isNull())
 
 
-def model_inputs(filled: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Reduce filled series to what a forecast needs: lags, statistics and, given enough data, `residuals`."""
-    series = with_residuals(with_future_lags(with_spread(filled)), settings, thin_data_reason(settings).isNull())
-    return series.drop(*_HISTORY_ARRAYS).withColumn("last_residual", F.element_at("residuals", -1))
+def model_inputs(series: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Fill series and reduce them to what a forecast needs: lags, statistics and, given enough data, `residuals`.
+
+    These equal the columns of `with_future_lags` and `with_residuals`. They are taken in the step that fills the
+    gaps, so weeks of filled bins are never handed on.
+    """
+    weights = settings.weights
+
+    def terms(speeds: np.ndarray, median: float, run_offset: int, steps: int, day_bins: int, enough: bool) -> tuple:
+        residuals = grids.residuals(speeds, median, day_bins, *weights) if enough else None
+        return grids.future_lags(speeds, run_offset, steps, day_bins), residuals
+
+    more = Derived(_TERMS, terms, ("run_offset", "steps", "day_bins", thin_data_reason(settings).isNull()))
+    inputs = with_spread(fill_gaps(series, more, drop=BIN_ARRAYS))
+    return inputs.withColumn("last_residual", F.element_at("residuals", -1))
 
 
 def apply_model(inputs: DataFrame, settings: ForecastSettings, fit: ResidualModel = fit_configured) -> DataFrame:
@@ -52,8 +65,7 @@ def outlooks_at(
     history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings, fit: ResidualModel = fit_configured
 ) -> DataFrame:
     """The outlook of every series of runs at these times."""
-    filled = fill_gaps(observed_series(history, run_times, settings))
-    return apply_model(model_inputs(filled, settings), settings, fit)
+    return apply_model(model_inputs(observed_series(history, run_times, settings), settings), settings, fit)
 
 
 def with_free_flow(series: DataFrame, road_list: DataFrame, settings: ForecastSettings) -> DataFrame:

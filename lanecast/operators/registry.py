@@ -17,7 +17,6 @@ from lanecast.functions.text import safe_name
 from lanecast.operators.forecast import apply_model, model_inputs
 from lanecast.operators.relational import greatest_row
 from lanecast.operators.residual_models import coefficient_parts, configured_orders, fit_arima
-from lanecast.operators.series import fill_gaps
 from lanecast.settings import AR1, DEFAULT_SETTINGS, ForecastSettings
 
 MODEL_KEY = ["road_id", "granularity"]
@@ -142,7 +141,7 @@ def outlooks_from_models(series: DataFrame, models: DataFrame, settings: Forecas
     entries = F.collect_list(F.struct("granularity", model))
     by_road = usable_models(models).groupBy("road_id").agg(F.map_from_entries(entries).alias("stored"))
     own = F.try_element_at("stored", F.col("granularity"))
-    inputs = model_inputs(fill_gaps(series), settings).join(by_road, "road_id", "left")
+    inputs = model_inputs(series, settings).join(by_road, "road_id", "left")
     outlooks = apply_model(
         inputs.withColumn("residuals", arrays.drop_first("residuals", own["lead_in"])),
         settings,

@@ -19,15 +19,18 @@ Columns of a series frame:
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from lanecast.functions.clock import MINUTES_PER_DAY, epoch_minute, from_epoch_minute, plus_minutes, wall_clock
-from lanecast.functions.columns import lookup
+from lanecast.functions.columns import ColumnOrName, as_column, lookup
 from lanecast.functions.numeric import clip
 from lanecast.models import grids
 from lanecast.operators.history import restrict_days, rows_between
@@ -36,6 +39,9 @@ from lanecast.settings import ForecastSettings
 
 SERIES_KEY = ("road_id", "run_time", "granularity")
 
+# The columns of a filled series that grow with its length.
+BIN_ARRAYS = ("observed", "speeds")
+
 # The spread that stands in for a standard deviation where there are too few values to have one.
 DEFAULT_SPREAD = 5.0
 
@@ -157,22 +163,42 @@ def where_observed(values: str) -> Column:
     return F.transform(_latest_observed(), lambda latest, offset: F.when(latest == offset, F.get(values, offset)))
 
 
-def _with_filled(series: DataFrame, columns: str, derive: Callable[[np.ndarray, np.ndarray], tuple]) -> DataFrame:
-    """Add the `columns` that `derive(speeds, sources)` gives for each series once its gaps are filled."""
-    added, limit = StructType.fromDDL(columns), _BINS_PER_BATCH
-    series = series.drop(*added.names)
-    schema = StructType([*series.schema, *added])
-    names = schema.names
+class Derived(NamedTuple):
+    """Further `columns` of a filled series, which `compute(speeds, median_speed, *arguments)` gives."""
+
+    columns: str
+    compute: Callable[..., tuple]
+    arguments: Sequence[ColumnOrName] = ()
+
+
+def _with_filled(
+    series: DataFrame,
+    columns: str,
+    derive: Callable[..., tuple],
+    arguments: Sequence[ColumnOrName] = (),
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """Add the `columns` that `derive(speeds, sources, *arguments)` gives for each series once its gaps are filled."""
+    derived, limit = StructType.fromDDL(columns), _BINS_PER_BATCH
+    kept = series.drop(*derived.names, *drop).schema
+    added = {place: to_arrow_type(field.dataType) for place, field in enumerate(derived) if field.name not in drop}
+    schema = StructType([*kept, *(derived[place] for place in added)])
+    scalars = {f"_argument{place}": as_column(each) for place, each in enumerate(("samples", "day_bins", *arguments))}
+    names, kept_names, scalar_names = schema.names, kept.names, list(scalars)
+
+    def fill_one(observed: pa.ListScalar, samples: int, day_bins: int, *values) -> tuple:
+        return derive(*grids.filled(observed.values, samples, day_bins), *values)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            observed, samples, day_bins = batch["observed"], batch["samples"].to_pylist(), batch["day_bins"].to_pylist()
-            cuts = np.flatnonzero(np.diff(np.cumsum(samples) // limit)) + 1
-            for rows in np.split(np.arange(len(batch)), cuts):
-                results = [derive(*grids.filled(observed[row].values, samples[row], day_bins[row])) for row in rows]
-                yield pa.record_batch([*batch.take(rows).columns, *map(grids.as_column, zip(*results))], names)
+            cuts = np.flatnonzero(np.diff(batch["samples"].to_numpy().cumsum() // limit)) + 1
+            for start, end in pairwise([0, *cuts, len(batch)]):
+                part = batch[start:end]
+                results = list(map(fill_one, part["observed"], *(part[name].to_pylist() for name in scalar_names)))
+                new = (pa.array([result[place] for result in results], kind) for place, kind in added.items())
+                yield pa.record_batch([*(part[name] for name in kept_names), *new], names)
 
-    return series.mapInArrow(fill, schema)
+    return series.drop(*derived.names).withColumns(scalars).mapInArrow(fill, schema)
 
 
 def filled_bins(series: DataFrame) -> DataFrame:
@@ -182,14 +208,21 @@ def filled_bins(series: DataFrame) -> DataFrame:
     return bin_rows(filled, speed="speeds", fill_source="sources").withColumn("fill_source", rule)
 
 
-def fill_gaps(series: DataFrame) -> DataFrame:
-    """Add `speeds`, those of `filled_bins` as one array, with `median_speed`, `p90_speed` and `squared_deviation`."""
-
-    def with_statistics(speeds: np.ndarray, _: np.ndarray) -> tuple:
-        return speeds, *grids.quantiles(speeds, 0.5, 0.9), grids.squared_deviation(speeds)
+def fill_gaps(series: DataFrame, more: Derived | None = None, drop: Sequence[str] = ()) -> DataFrame:
+    """Add `speeds`, those of `filled_bins` as one array, with `median_speed`, `p90_speed` and `squared_deviation`.
 
+    Args:
+        more: Columns to compute while the filled speeds are at hand.
+        drop: Columns to leave out of the result, such as `BIN_ARRAYS`. Spark cannot prune them from a Python step.
+    """
     columns = "speeds array<double>, median_speed double, p90_speed double, squared_deviation double"
-    return _with_filled(series, columns, with_statistics)
+    compute, arguments = (more.compute, more.arguments) if more else (lambda *_: (), ())
+
+    def with_statistics(speeds: np.ndarray, _: np.ndarray, *values) -> tuple:
+        median, p90 = grids.quantiles(speeds, 0.5, 0.9)
+        return speeds, median, p90, grids.squared_deviation(speeds), *compute(speeds, median, *values)
+
+    return _with_filled(series, f"{columns}, {more.columns}" if more else columns, with_statistics, arguments, drop)
 
 
 def with_spread(filled: DataFrame) -> DataFrame:
