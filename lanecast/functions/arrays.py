@@ -22,6 +22,8 @@ def mean(values: ColumnOrName) -> Column:
 
 def sum_of_squares(values: ColumnOrName, centre: Column | float = 0.0) -> Column:
     """The sum of squared distances from `centre`."""
+    if not isinstance(centre, Column) and centre == 0:
+        return F.aggregate(values, F.lit(0.0), lambda running, value: running + value * value)
     return F.aggregate(values, F.lit(0.0), lambda running, value: running + (value - centre) * (value - centre))
 
 

@@ -67,9 +67,9 @@ def fit_configured(series: DataFrame, settings: ForecastSettings) -> DataFrame:
 
 def fit_ar1(series: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Fit x(t) = phi x(t-1) + e(t) in closed form, which is both the least-squares and the likelihood estimate."""
-    earlier, later = arrays.drop_last("residuals"), arrays.drop_first("residuals")
-    phi, energy = F.col("phi"), F.col("energy")
-    fitted = computed_once(series, energy=arrays.sum_of_squares(earlier), overlap=arrays.dot(earlier, later))
+    earlier, later, phi, energy = map(F.col, ("earlier", "later", "phi", "energy"))
+    paired = series.withColumns({"earlier": arrays.drop_last("residuals"), "later": arrays.drop_first("residuals")})
+    fitted = computed_once(paired, energy=arrays.sum_of_squares(earlier), overlap=arrays.dot(earlier, later))
     fitted = computed_once(fitted, phi=F.when(energy < NOISE, 0.0).otherwise(F.col("overlap") / energy))
     fitted = computed_once(fitted, errors=F.zip_with(earlier, later, lambda before, value: value - phi * before))
     count = F.array_size("errors")
@@ -133,20 +133,21 @@ def with_calibration(modelled: DataFrame, settings: ForecastSettings) -> DataFra
     errors = F.col("model.errors")
     recent = F.greatest((F.lit(settings.bias_window_minutes) / F.col("bin_minutes")).cast("int"), F.lit(1))
     lower, upper = settings.band_quantiles
+    # Known to be free of nulls and outside any lambda, the errors are sorted as plain numbers rather than as objects.
+    ranked = modelled.withColumn("ascending", F.sort_array(F.array_compact(errors)))
     measured = computed_once(
-        modelled,
+        ranked,
         mse=F.try_divide(arrays.sum_of_squares(errors), F.array_size(errors)),
         bias=F.coalesce(arrays.mean(arrays.tail(errors, recent)), F.lit(0.0)),
-        band=arrays.quantiles(errors, lower=lower, upper=upper),
+        lower_delta=F.coalesce(arrays.sorted_quantile("ascending", lower), F.lit(-DEFAULT_SPREAD)),
+        upper_delta=F.coalesce(arrays.sorted_quantile("ascending", upper), F.lit(DEFAULT_SPREAD)),
     )
     return measured.withColumns(
         {
-            "lower_delta": F.coalesce("band.lower", F.lit(-DEFAULT_SPREAD)),
-            "upper_delta": F.coalesce("band.upper", F.lit(DEFAULT_SPREAD)),
             "aic": 2 * (F.array_size("model.coefficients") + 1 - F.col("model.log_likelihood")),
             "model": F.col("model").dropFields("errors"),
         }
-    ).drop("band")
+    ).drop("ascending")
 
 
 def coefficient_parts(settings: ForecastSettings) -> dict[str, Column]:
