@@ -203,7 +203,7 @@ def _with_filled(
 
 def filled_bins(series: DataFrame) -> DataFrame:
     """One row per bin with its filled `speed`, and the rule that gave it as `fill_source`."""
-    filled = _with_filled(series, "speeds array<double>, sources array<tinyint>", lambda *both: both)
+    filled = _with_filled(series, "speeds array<double>, sources array<tinyint>", lambda *both: both, drop=["observed"])
     rule = F.get(F.lit(list(grids.FILL_SOURCES)), F.col("fill_source").cast("int"))
     return bin_rows(filled, speed="speeds", fill_source="sources").withColumn("fill_source", rule)
 
