@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from math import lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.functions.clock import bin_start, is_peak, parse_time, wall_clock
-from lanecast.functions.columns import lookup
+from lanecast.functions import arrays
+from lanecast.functions.clock import bin_start, is_peak, parse_time, plus_minutes, wall_clock
+from lanecast.functions.columns import let, lookup
 from lanecast.functions.numeric import NOISE, finite, share
 from lanecast.functions.traffic import is_congested
 from lanecast.operators.baseline import fallback_prediction
 from lanecast.operators.forecast import apply_model, model_inputs, model_speed, modellable, outlooks_at, predictions
 from lanecast.operators.history import bucket_between, restrict, restrict_days, road_minutes
 from lanecast.operators.quantiles import summarise_with_quantiles
-from lanecast.operators.relational import join_lookup, shared_out, task_count
+from lanecast.operators.relational import computed_once, join_lookup, shared_out, task_count
 from lanecast.operators.residual_models import fit_ar1, with_calibration
 from lanecast.operators.roads import free_flow_speeds
 from lanecast.operators.series import observed_series
@@ -24,12 +26,12 @@ from lanecast.sources.files import checkpointed
 _BIN_KEY = ["road_id", "bin_minutes", "predict_ts"]
 
 
-def _actual_speeds(history: DataFrame, settings: ForecastSettings, tasks: int | None = None) -> DataFrame:
-    """The observed mean speed of every bin of every granularity, grouped by that many `tasks`. Gaps are not filled."""
+def _actual_speeds(history: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """The observed mean speed of every bin of every granularity. Gaps are not filled."""
     widths = F.lit([each.minutes for each in settings.granularities])
-    minutes = road_minutes(history, tasks=tasks).withColumn("bin_minutes", F.explode(widths))
+    minutes = road_minutes(history).withColumn("bin_minutes", F.explode(widths))
     minutes = minutes.withColumn("predict_ts", bin_start("ts", F.col("bin_minutes")))
-    return shared_out(minutes, tasks, *_BIN_KEY).groupBy(*_BIN_KEY).agg(F.avg("speed").alias("actual_speed"))
+    return minutes.groupBy(*_BIN_KEY).agg(F.avg("speed").alias("actual_speed"))
 
 
 def _actuals_after(history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
@@ -41,6 +43,26 @@ def _actuals_after(history: DataFrame, run_times: Sequence[datetime], settings:
     return _actual_speeds(spanned.where(forecast), settings)
 
 
+def _distinct_with_actuals(forecasts: DataFrame, history: DataFrame, widths: Sequence[int], tasks: int) -> DataFrame:
+    """The distinct forecasts with the `actual_speed` of their bins.
+
+    Both sides are dealt to the tasks by road and *span*: the shortest run of quarter-hours that holds whole bins of
+    every width, at most a day. Repeats are dropped and minutes are grouped and joined within those tasks.
+    """
+    span, keys = lcm(15, *widths), ["road_id", "span_ts"]
+    minutes = road_minutes(history, tasks=tasks).withColumnRenamed("quarter_ts", "span_ts")
+    if span > 15:
+        minutes = shared_out(minutes.withColumn("span_ts", bin_start("ts", span)), tasks, *keys)
+    observed = minutes.groupBy(*keys).agg(F.collect_list(F.struct("ts", "speed")).alias("minutes"))
+    distinct = shared_out(forecasts.withColumn("span_ts", bin_start("predict_ts", span)), tasks, *keys).distinct()
+
+    start, width = F.col("predict_ts"), F.col("bin_minutes")
+    end = F.when(bin_start(start, width) == start, plus_minutes(start, width))
+    paired = distinct.withColumn("bin_end", end).join(observed, keys, "left")
+    inside = F.filter("minutes", lambda minute: (start <= minute["ts"]) & (minute["ts"] < F.col("bin_end")))
+    return computed_once(paired, actual_speed=let(F.sort_array(inside)["speed"], arrays.mean))
+
+
 def _mae(error: Column | str) -> Column:
     return F.avg(F.abs(error))
 
@@ -58,17 +80,13 @@ def _scores() -> list[Column]:
 
 def pair_with_actuals(issued: DataFrame, history: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Each distinct issued forecast with the speed observed in its bin, its error, and whether its band held."""
-    forecasts = issued.distinct().withColumns(
-        {
-            "bin_minutes": lookup("granularity", {each.name: each.minutes for each in settings.granularities}),
-            "predict_ts": parse_time("predict_time"),
-            **{name: finite(name) for name in ("pred_speed", "lower_ci", "upper_ci")},
-        }
-    )
+    widths = {each.name: each.minutes for each in settings.granularities}
+    bins = {"bin_minutes": lookup("granularity", widths), "predict_ts": parse_time("predict_time")}
+    forecasts = computed_once(issued, **bins).dropna(subset=_BIN_KEY)
     # History from before the first forecast, which is usually most of it, is dropped before it is parsed.
     relevant = history.where(F.col("minute_bucket") >= issued.agg(F.min("predict_time")).scalar())
-    actuals = _actual_speeds(relevant, settings, task_count(history, issued))
-    paired = forecasts.dropna(subset=_BIN_KEY).join(actuals, _BIN_KEY, "left")
+    paired = _distinct_with_actuals(forecasts, relevant, [*widths.values()], task_count(history, issued))
+    paired = paired.withColumns({name: finite(name) for name in ("pred_speed", "lower_ci", "upper_ci")})
     actual, lower, upper = F.col("actual_speed"), F.col("lower_ci"), F.col("upper_ci")
     return paired.select(
         "road_id",

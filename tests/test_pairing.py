@@ -1,15 +1,17 @@
 """How forecasts meet the speeds that were observed."""
 
+import re
 from collections import Counter
+from math import inf
 
 from pyspark.sql import functions as F
 
 from lanecast.operators import relational
 from lanecast.operators.evaluation import pair_with_actuals
 from lanecast.session import temporary_defaults
-from lanecast.settings import DEFAULT_SETTINGS
+from lanecast.settings import AR1, DEFAULT_SETTINGS, Granularity
 from lanecast.sources.inputs import FORECAST, HISTORY
-from tests.builders import at, forecast_row, frame, history_row
+from tests.builders import at, forecast_row, frame, history_row, rows_of
 
 
 def test_a_longer_history_is_paired_by_more_tasks(spark, monkeypatch):
@@ -22,3 +24,20 @@ def test_a_longer_history_is_paired_by_more_tasks(spark, monkeypatch):
     shares = Counter(row.task for row in rows)
     assert len(shares) == 9 and max(shares.values()) < 60
     assert [row.error for row in rows] == [3] * 300
+
+
+def test_repeated_forecasts_are_dropped_in_the_tasks_that_pair_them(spark, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "MAX_TASK_ROWS", 1)
+    issued = frame(spark, FORECAST, [forecast_row(at(0), speed) for speed in (44.0, 44.0, 45.0, inf, -inf, inf)])
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = pair_with_actuals(issued, frame(spark, HISTORY, [history_row("r1", at(60), 40)]), DEFAULT_SETTINGS)
+        pairs.explain()
+        assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", capsys.readouterr().out) == ["7", "7"]
+        assert rows_of(pairs, "error") == [(None,), (None,), (4,), (5,)]
+
+
+def test_bins_may_straddle_quarter_hours_but_must_start_on_their_grid(spark):
+    history = frame(spark, HISTORY, [history_row("r1", at(60 * minute), minute) for minute in range(60)])
+    issued = frame(spark, FORECAST, [forecast_row(at(60 * n), 44.0, granularity="20m") for n in (0, 5, 20, 40, 60)])
+    pairs = pair_with_actuals(issued, history, DEFAULT_SETTINGS.only(Granularity(20, 3, AR1)))
+    assert [speed for _, speed in rows_of(pairs, "predict_ts", "actual_speed")] == [9.5, None, 29.5, 49.5, None]
