@@ -7,7 +7,7 @@ time zone, so results are the same in every session, on daylight-saving days too
 import logging
 from datetime import datetime, time
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ PEAK_WINDOWS = "07:00-09:00,17:00-19:00"
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 _UP_TO_MINUTE = r"^\d{4}-\d\d-\d\d \d\d:\d\d"
+_SEPARATORS = {5: b"-", 8: b"-", 11: b" ", 14: b":"}
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -41,8 +42,12 @@ def parse_time(text: ColumnOrName) -> Column:
 
 def parse_minute(text: ColumnOrName) -> Column:
     """A real time written exactly as yyyy-MM-dd HH:mm:00; anything else is null."""
-    text = as_column(text)
-    return F.when(text.rlike(_UP_TO_MINUTE + r":00\z"), text.try_cast("timestamp_ntz"))
+    text = as_column(text).cast("string")
+    # With every separator in its place the cast admits only digits between them, at a fraction of a pattern's cost.
+    raw = text.cast("binary")
+    separators = (raw.substr(place, 1) == F.lit(mark) for place, mark in _SEPARATORS.items())
+    laid_out = reduce(and_, separators, (F.octet_length(text) == 19) & text.endswith(":00"))
+    return F.when(laid_out, text.try_cast("timestamp_ntz"))
 
 
 def format_time(ts: ColumnOrName) -> Column:

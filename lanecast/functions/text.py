@@ -21,8 +21,10 @@ def parse_decimal(text: ColumnOrName) -> Column:
 
     A plain cast would also accept `NaN`, `inf`, `60d` and hexadecimal numbers.
     """
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    text = as_column(text).cast("string")
+    # None of those begins with 1 to 9 and ends with a digit, so the usual number needs no pattern.
+    plain = (text >= "1") & (text < ":") & text.cast("binary").substr(-1, 1).between(F.lit(b"0"), F.lit(b"9"))
+    return F.when(plain | text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
 def safe_name(text: ColumnOrName) -> Column:
