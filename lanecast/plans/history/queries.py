@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanecast.jobs.minute_table import backfill_minutes, compact_history, merge_backlog
 from lanecast.operators.history import rows_between
 from lanecast.operators.minutes import MEASURES, MINUTE_KEY
-from lanecast.operators.series import fill_gaps, filled_bins, observed_bins, with_spread
+from lanecast.operators.series import BIN_ARRAYS, fill_gaps, filled_bins, observed_bins, with_spread
 from lanecast.plans import inputs
 from lanecast.plans.inputs import RUN_TIME
 from lanecast.settings import DEFAULT_SETTINGS
@@ -64,7 +64,7 @@ def prepared_series(spark: SparkSession, tables: str, run_time: datetime = RUN_T
 
 def series_profile(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Name, extent, missing rate, median, high quantile and spread of each filled series."""
-    return with_spread(fill_gaps(inputs.series(spark, tables, run_time))).select(
+    return with_spread(fill_gaps(inputs.series(spark, tables, run_time), drop=BIN_ARRAYS)).select(
         "road_id",
         "granularity",
         "road_name",

@@ -22,3 +22,7 @@ def arrays_of(spark, tmp_path, capsys):
 
 def test_filled_bins_leave_the_observations_behind(arrays_of):
     assert arrays_of("prepared_series") == ["speeds", "sources"]
+
+
+def test_a_profile_takes_only_statistics(arrays_of):
+    assert arrays_of("series_profile") == []
