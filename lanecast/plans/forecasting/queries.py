@@ -10,7 +10,7 @@ from lanecast.jobs.chain import run_chain
 from lanecast.jobs.forecast import load_models, register_models, run_forecast, start_registry
 from lanecast.operators import baseline, forecast, registry
 from lanecast.operators.residual_models import coefficient_parts, compare_orders, lag_bins
-from lanecast.operators.series import bin_rows, fill_gaps, with_spread
+from lanecast.operators.series import BIN_ARRAYS, bin_rows, fill_gaps, with_spread
 from lanecast.operators.workdays import calendar_baselines
 from lanecast.plans import inputs
 from lanecast.plans.inputs import MINUTE_SETTINGS, QUARTER_HOUR_SETTINGS, RUN_TIME
@@ -79,21 +79,21 @@ def forecast_strategy(spark: SparkSession, tables: str, run_time: datetime = RUN
 
 def free_flow_estimate(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """A free-flow speed for every series, from the road list, the history or its own speeds."""
-    filled = fill_gaps(inputs.series(spark, tables, run_time))
+    filled = fill_gaps(inputs.series(spark, tables, run_time), drop=BIN_ARRAYS)
     rated = forecast.with_free_flow(filled, inputs.road_list(spark, tables), DEFAULT_SETTINGS)
     return rated.select(*_SERIES, "free_flow_speed", "origin")
 
 
 def baseline_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every road forecast from a weighted mix of the same time yesterday and last week."""
-    series = baseline.with_future_lags(fill_gaps(inputs.series(spark, tables, run_time)))
+    series = baseline.with_future_lags(fill_gaps(inputs.series(spark, tables, run_time), drop=["observed"]))
     steps = baseline.future_steps(series, DEFAULT_SETTINGS)
     return steps.select(*_STEP, "yesterday_speed", "lastweek_speed", "baseline")
 
 
 def calendar_baseline_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The baseline from comparable days, undistorted by holidays and make-up workdays, beside the plain one."""
-    filled = fill_gaps(inputs.series(spark, tables, run_time))
+    filled = fill_gaps(inputs.series(spark, tables, run_time), drop=["observed"])
     steps = calendar_baselines(filled, inputs.calendar(spark, tables), run_time.date(), DEFAULT_SETTINGS)
     plain = F.col("baseline").alias("plain_baseline")
     return steps.select(*_STEP, "near_date", "week_date", plain, "calendar_baseline")
@@ -101,13 +101,15 @@ def calendar_baseline_forecast(spark: SparkSession, tables: str, run_time: datet
 
 def baseline_residuals(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The baseline over the history, and the residuals that the models are fitted to."""
-    series = baseline.with_residuals(fill_gaps(inputs.series(spark, tables, run_time)), DEFAULT_SETTINGS)
+    filled = fill_gaps(inputs.series(spark, tables, run_time), drop=["observed"])
+    series = baseline.with_residuals(filled, DEFAULT_SETTINGS)
     return bin_rows(series, speed="speeds", baseline="baselines", residual="residuals").drop("run_time")
 
 
 def fallback_forecast(spark: SparkSession, tables: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The forecast without a model: yesterday, else last week, else the median."""
-    series = baseline.with_future_lags(with_spread(fill_gaps(inputs.series(spark, tables, run_time))))
+    filled = fill_gaps(inputs.series(spark, tables, run_time), drop=["observed"])
+    series = baseline.with_future_lags(with_spread(filled))
     steps = baseline.future_steps(series, DEFAULT_SETTINGS).withColumns(
         {"fallback": baseline.fallback_prediction(DEFAULT_SETTINGS), "origin": baseline.fallback_origin()}
     )

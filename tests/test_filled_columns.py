@@ -26,3 +26,8 @@ def test_filled_bins_leave_the_observations_behind(arrays_of):
 
 def test_a_profile_takes_only_statistics(arrays_of):
     assert arrays_of("series_profile") == []
+
+
+@pytest.mark.parametrize("query", ["baseline_forecast", "baseline_residuals", "fallback_forecast"])
+def test_baselines_take_only_the_filled_speeds(arrays_of, query):
+    assert arrays_of(query) == ["speeds"]
