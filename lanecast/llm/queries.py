@@ -35,14 +35,20 @@ def token_length_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_text_removal(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document, what removing all 400-byte strings that also occur elsewhere takes, and a digest of the rest."""
-    return remove_repeats(table(spark, tables, "documents"), min_bytes=400).select(
+    """Per document, what removing all 400-byte strings that also occur elsewhere takes, and a digest of the rest.
+
+    Repeated passages of over 50 words are reported as well, since many have fewer than 400 bytes and so stay.
+    """
+    passage_bytes = F.aggregate("passages", F.lit(0).cast("long"), lambda total, at: total + at["end"] - at["start"])
+    return remove_repeats(table(spark, tables, "documents"), min_bytes=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.size("spans") > 0).alias("has_repeats"),
+        passage_bytes.alias("n_passage_bytes"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 

@@ -10,9 +10,11 @@ No machine holds a suffix array of the whole corpus. Instead, text that could be
    `min_bytes` with a neighbour in the array, or stands for several copies.
 
 An anchor with too many variants for a block is split further, into its single windows.
+
+Passages that are measured in words are found by the same steps, in texts spelled with a code of fixed width per word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_digest
 
 from lanecast.llm import ragged
 from lanecast.llm.hashing import GOLDEN, eight_bytes, mix
@@ -35,9 +37,16 @@ _WINDOWS_PER_SCAN = 1 << 15
 _SALTS = 1024
 # UTF-8 never holds the bytes FE and FF. With every byte raised by one, 0 can end a block and 255 part its segments.
 _SEPARATOR, _BLOCK_END = b"\xfe", b"\xff"
+_WITHOUT_MARKS = bytes.maketrans(_SEPARATOR + _BLOCK_END, b"\x00\x01")
+_CODE_BYTES = 4
+_SPANS = "array<struct<start:long,end:long>>"
+
+Spelling = Callable[[bytes], bytes]
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 << 19, passage_words: int | None = None
+) -> DataFrame:
     """Remove every byte covered by a string of `min_bytes` that also starts elsewhere, in any document.
 
     Strings are judged on the input, may overlap and never cross documents. All occurrences go, the first too.
@@ -49,12 +58,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 <
 
     Args:
         block_bytes: A task sorts at most about twice this many bytes at once. The result does not depend on it.
+        passage_words: Adds `passages`: the byte spans of the maximal runs of words that are covered by this many
+            consecutive words which also start elsewhere, however few bytes they have. Words are parted by any ASCII
+            whitespace and compared by 32-bit hashes. This takes a second search, and removes nothing more.
     """
     if min_bytes < 8:
         raise ValueError("Repeats must be at least 8 bytes long")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("Passages must be at least 2 words long")
     texts = docs.select(document_key(docs).alias("document"), whole_text(docs).cast("binary").alias("data"))
-    with scratch_tables(docs.sparkSession, "repeats") as store:
-        segments = store(_segments(texts, min_bytes))
+    rows = texts.join(_repeated_ranges(texts, bytes, min_bytes, block_bytes), "document", "left")
+    results = {"result": batch_column(rows, _cut_out, f"spans {_SPANS}, kept binary", "data", "ranges")}
+    if passage_words:
+        coded = _repeated_ranges(texts, _word_codes, passage_words * _CODE_BYTES, block_bytes)
+        rows = rows.join(coded.withColumnRenamed("ranges", "code_ranges"), "document", "left")
+        results["passages"] = batch_column(rows, _passages, _SPANS, "data", "code_ranges")
+    rows = rows.withColumns({"n_bytes": F.length("data").cast("long"), **results})
+    return rows.select("document.doc_id", "n_bytes", "result.*", *(["passages"] if passage_words else []))
+
+
+def _repeated_ranges(texts: DataFrame, spell: Spelling, min_bytes: int, block_bytes: int) -> DataFrame:
+    """For each document with repeated windows, the possibly overlapping `ranges` they cover in its spelled text."""
+    with scratch_tables(texts.sparkSession, "repeats") as store:
+        segments = store(_segments(texts, spell, min_bytes))
         shared = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"))
         candidates = checkpointed(segments.join(store(shared.where("shared")), "anchor", "left_semi").drop("recurs"))
         example = F.min(F.struct("document", "start", "length")).alias("example")
@@ -63,16 +89,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = 1 <
         variants = checkpointed(variants.join(store(crowded.where("crowded")), "anchor", "left"))
 
     # From here on all is one plan, so that every join with the texts reads the same shuffle of them.
-    repeats = _sorted_repeats(_fetch(variants.where(F.isnull("crowded")), texts), min_bytes, block_bytes)
+    repeats = _sorted_repeats(_fetch(variants.where(F.isnull("crowded")), texts, spell), min_bytes, block_bytes)
     if not variants.where("crowded").isEmpty():
-        repeats = repeats.unionByName(_crowded_repeats(_fetch(variants.where("crowded"), texts), min_bytes))
+        repeats = repeats.unionByName(_crowded_repeats(_fetch(variants.where("crowded"), texts, spell), min_bytes))
     # A segment has at most `min_bytes` windows, so its first and last repeated one cover all that lies between.
     covered = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("last") + min_bytes)
-    ranges = candidates.join(repeats, _VARIANT).groupBy("document").agg(F.collect_set(covered).alias("ranges"))
-    rows = texts.join(ranges, "document", "left")
-    result = batch_column(rows, _cut_out, "spans array<struct<start:long,end:long>>, kept binary", "data", "ranges")
-    rows = rows.select("document.doc_id", F.length("data").cast("long").alias("n_bytes"), result.alias("result"))
-    return rows.select("doc_id", "n_bytes", "result.*")
+    return candidates.join(repeats, _VARIANT).groupBy("document").agg(F.collect_set(covered).alias("ranges"))
+
+
+def _word_codes(text: bytes) -> bytes:
+    """`_CODE_BYTES` bytes for each word of the text."""
+    return b"".join(map(xxh32_digest, text.split())).translate(_WITHOUT_MARKS)
 
 
 def _window_anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,52 +118,72 @@ def _window_anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.nd
     return anchors, (hashes[: len(anchors)] == anchors) & np.append(anchors[1:] == anchors[:-1], False)
 
 
-def _cut_segments(text: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Arrays of the anchors, variants, starts, lengths and recurrences of a text's segments, a stretch at a time."""
-    for offset in range(0, len(text) - min_bytes + 1, _WINDOWS_PER_SCAN):
-        stretch = text[offset : offset + _WINDOWS_PER_SCAN + min_bytes - 1]
-        anchors, recurs = _window_anchors(np.frombuffer(stretch, np.uint8), min_bytes)
-        changes = np.flatnonzero(ragged.run_starts(anchors))
-        starts = ragged.ranges(changes, -(-np.diff(changes, append=len(anchors)) // min_bytes), min_bytes)
-        ends = np.append(starts[1:], len(anchors)) + min_bytes - 1
-        digests = [xxh3_64_intdigest(stretch[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-        yield (
-            anchors[starts].view(np.int64),
-            np.array(digests, np.uint64).view(np.int64),
-            (offset + starts).astype(np.int32),
-            (ends - starts).astype(np.int32),
-            np.logical_or.reduceat(recurs, starts),
-        )
-
-
-def _segments(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _scans(texts: Iterable[bytes], min_bytes: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """The row, offset and bytes of stretches to scan at once. Long texts are cut up and short ones gathered."""
+    scan, size = [], 0
+    for row, text in enumerate(texts):
+        for offset in range(0, len(text) - min_bytes + 1, _WINDOWS_PER_SCAN):
+            stretch = text[offset : offset + _WINDOWS_PER_SCAN + min_bytes - 1]
+            scan.append((row, offset, stretch))
+            size += len(stretch)
+            if size >= _WINDOWS_PER_SCAN:
+                yield scan
+                scan, size = [], 0
+    if scan:
+        yield scan
+
+
+def _cut_segments(scan: list[tuple[int, int, bytes]], min_bytes: int) -> tuple[np.ndarray, ...]:
+    """Arrays of the rows, anchors, variants, starts, lengths and recurrences of the segments in a scan."""
+    rows, offsets, stretches = zip(*scan)
+    text, bounds = b"".join(stretches), ragged.bounds_of([len(stretch) for stretch in stretches])
+    anchors, recurs = _window_anchors(np.frombuffer(text, np.uint8), min_bytes)
+    # Windows that cross into the next stretch form segments of their own, which are left out.
+    crossing, changed = bounds[1:] - min_bytes + 1, ragged.run_starts(anchors)
+    changed[bounds[:-1]] = changed[crossing[:-1]] = True
+    recurs[crossing - 1] = False
+    changes = np.flatnonzero(changed)
+    starts = ragged.ranges(changes, -(-np.diff(changes, append=len(anchors)) // min_bytes), min_bytes)
+    ends, recurs = np.append(starts[1:], len(anchors)) + min_bytes - 1, np.logical_or.reduceat(recurs, starts)
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    inside = starts < crossing[owners]
+    owners, starts, ends = owners[inside], starts[inside], ends[inside]
+    digests = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return (
+        np.array(rows)[owners],
+        anchors[starts].view(np.int64),
+        np.array(digests, np.uint64).view(np.int64),
+        (np.array(offsets)[owners] + starts - bounds[owners]).astype(np.int32),
+        (ends - starts).astype(np.int32),
+        recurs[inside],
+    )
+
+
+def _segments(texts: DataFrame, spell: Spelling, min_bytes: int) -> DataFrame:
     """One row without text for every segment of every document."""
     names = ["document", *_VARIANT, "start", "length", "recurs"]
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stretches = [
-                (np.full(len(columns[0]), row), *columns)
-                for row, text in enumerate(batch["data"].to_pylist())
-                for columns in _cut_segments(text, min_bytes)
-            ]
-            if stretches:
-                rows, *columns = map(np.concatenate, zip(*stretches))
+            scans = _scans(map(spell, batch["data"].to_pylist()), min_bytes)
+            if found := [_cut_segments(scan, min_bytes) for scan in scans]:
+                rows, *columns = map(np.concatenate, zip(*found))
                 yield pa.record_batch([batch["document"].take(rows), *columns], names)
 
     schema = f"document {DOCUMENT_KEY}, anchor long, variant long, start int, length int, recurs boolean"
     return map_batches(texts, list_segments, schema)
 
 
-def _fetch(variants: DataFrame, texts: DataFrame) -> DataFrame:
+def _fetch(variants: DataFrame, texts: DataFrame, spell: Spelling) -> DataFrame:
     """The variants with their bytes. A document is handed over once, however many of them it holds."""
     request = F.struct(*_VARIANT, "copies", "start", "length")
     requests = variants.select("*", "example.*").groupBy("document").agg(F.collect_list(request).alias("wanted"))
 
     def cut_variants(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, wanted in rows:
+            spelled = spell(text)
             for anchor, variant, copies, start, length in map(dict.values, wanted):
-                yield anchor, variant, copies, text[start : start + length]
+                yield anchor, variant, copies, spelled[start : start + length]
 
     holders = texts.join(requests, "document").select("data", "wanted")
     return map_rows(holders, cut_variants, "anchor long, variant long, copies long, data binary")
@@ -147,9 +194,14 @@ def _sorted_repeats(variants: DataFrame, min_bytes: int, block_bytes: int) -> Da
 
     def sort_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
         block, size = [], 0
-        for _, of_anchor in groupby(rows, itemgetter(0)):
+        for anchor, of_anchor in groupby(rows, itemgetter(0)):
             # Repeated input rows each deliver the variant that was asked of them.
-            for row in dict.fromkeys(of_anchor):
+            distinct = dict.fromkeys(of_anchor)
+            if all(copies > 1 for _, _, copies, _ in distinct):
+                # Every window here stands for several copies, so sorting could find no more.
+                yield from ((anchor, variant, 0, len(data) - min_bytes) for _, variant, _, data in distinct)
+                continue
+            for row in distinct:
                 block.append(row)
                 size += len(row[-1])
             # Small blocks stay in the processor's cache.
@@ -196,17 +248,37 @@ def _crowded_repeats(variants: DataFrame, min_bytes: int) -> DataFrame:
     return by_variant.agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
 
 
+def _merged(ranges: Iterable) -> list[tuple[int, int]]:
+    """Ranges that overlap or touch joined into spans, in order."""
+    spans, position = [], 0
+    for start, end in sorted(ranges):
+        if spans and start <= position:
+            start = spans.pop()[0]
+        position = max(position, end)
+        spans.append((start, position))
+    return spans
+
+
 def _cut_out(texts: pa.Array, ranges: pa.Array) -> list[tuple]:
     """For each text, its possibly overlapping ranges merged into spans, and the bytes outside them."""
     results = []
     for text, covered in zip(texts.to_pylist(), ranges.to_pylist()):
-        spans, kept, position = [], [], 0
-        for start, end in sorted(covered or ()):
-            if spans and start <= position:
-                start = spans.pop()[0]
-            else:
-                kept.append(text[position:start])
-            position = max(position, end)
-            spans.append((start, position))
+        spans, kept, position = _merged(covered or ()), [], 0
+        for start, end in spans:
+            kept.append(text[position:start])
+            position = end
         results.append((spans, b"".join([*kept, text[position:]])))
     return results
+
+
+def _passages(texts: pa.Array, code_ranges: pa.Array) -> list[list[tuple]]:
+    """For each text, the byte spans of the runs of words whose codes lie wholly in one of its ranges."""
+    results = [[] for _ in range(len(texts))]
+    for row, covered in enumerate(code_ranges.to_pylist()):
+        if covered:
+            data = np.frombuffer(texts[row].as_buffer(), np.uint8)
+            blank = (data == 32) | ((data >= 9) & (data <= 13))
+            starts, ends = np.flatnonzero(np.diff(blank, prepend=True, append=True)).reshape(-1, 2).T
+            runs = _merged((-(-start // _CODE_BYTES), end // _CODE_BYTES) for start, end in covered)
+            results[row] = [(int(starts[first]), int(ends[end - 1])) for first, end in runs]
+    return results

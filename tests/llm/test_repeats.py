@@ -1,5 +1,6 @@
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from lanecast.llm.queries import repeated_text_removal
 from lanecast.llm.repeats import remove_repeats
 from lanecast.llm.suffix_array import common_prefixes, suffix_array
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.llm.corpus import documents, in_order, odd_rows, prose, words
 
 
 @settings(max_examples=300, deadline=None)
@@ -79,3 +80,44 @@ def test_the_report_says_which_documents_lose_text(spark, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     report = repeated_text_removal(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [(row.has_repeats, row.n_removed) for row in report] == [(True, 400)] * 2 + [(False, 0)] * 4
+
+
+def test_the_report_shows_passages_of_over_fifty_words_that_are_too_short_to_go(spark, tmp_path):
+    passage, fifty = " ".join(f"w{n}é" for n in range(51)), " ".join(f"v{n}" for n in range(50))
+    rewrapped = passage.replace(" ", "\r\n", 5)
+    texts = [f"a {passage} b", f"{passage}\n", f"c {rewrapped}", f"d {fifty} e", f"f {fifty} g", prose(1, 900), None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_text_removal(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_passage_bytes for row in report] == [295, 295, 300, 0, 0, 0, 0]
+    assert [row.has_repeated_passage for row in report] == [True] * 3 + [False] * 4
+    assert [row.n_removed for row in report] == [0] * 7
+
+
+def plain_passages(rows, length):
+    def runs(places):
+        return [tuple(word[0] for word in places[at : at + length]) for at in range(len(places) - length + 1)]
+
+    texts = [(row[0], list(re.finditer(rb"\S+", (row[1] or "").encode()))) for row in rows]
+    counts = Counter(run for _, places in texts for run in runs(places))
+    for doc_id, places in texts:
+        covered = {at + step for at, run in enumerate(runs(places)) if counts[run] > 1 for step in range(length)}
+        passages = [list(run) for inside, run in groupby(range(len(places)), covered.__contains__) if inside]
+        yield doc_id, [(places[run[0]].start(), places[run[-1]].end()) for run in passages]
+
+
+@pytest.mark.parametrize("length, block_bytes", [(2, 1 << 19), (12, 100), (51, 1 << 19)])
+def test_passages_equal_brute_force_and_change_nothing_that_is_removed(spark, length, block_bytes):
+    chance, stock = random.Random(length), words("stock", 60 * length, "de")
+
+    def patch():
+        start = chance.randrange(len(stock))
+        periodic = stock[start : start + chance.randint(1, 3)] * chance.randint(1, length)
+        chosen = chance.choice([stock[start : start + chance.randint(1, 3 * length)], periodic, words(start, 9)])
+        return "".join(word + chance.choice([" ", " ", "\n", "\t\x0b "]) for word in chosen)
+
+    rows = [(number, "".join(patch() for _ in range(chance.randint(0, 6)))) for number in range(90)] + odd_rows()
+    result = remove_repeats(documents(spark, rows), block_bytes=block_bytes, passage_words=length).collect()
+    passages = [(row.doc_id, [tuple(passage) for passage in row.passages]) for row in result]
+    assert in_order(passages) == in_order(plain_passages(rows, length))
+    removal = [(row.doc_id, row.n_bytes, [tuple(span) for span in row.spans], bytes(row.kept)) for row in result]
+    assert in_order(removal) == in_order(brute_force(rows, 400))
