@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lanecast.session import temporary_defaults
 from lanecast.sources import files
 from lanecast.sources.formats import PARQUET, FileFormat
 from lanecast.sources.receipts import Receipts, add_receipt, read_receipts
@@ -20,6 +21,9 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Days that are safe as a folder name anywhere, and the folder of all others.
 _SAFE_DAY, _OTHER_DAYS = r"^[ -~]{0,64}\z", "_other"
+# By default a task sorts all its rows by partition, to write one file at a time. With this it writes them as they
+# come, and sorts only what is left once it has more than a month's files open.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -64,7 +68,7 @@ class StoredTable:
         return StructType.fromDDL(self.schema).names
 
     def for_arranged_rows(self) -> "StoredTable":
-        """This table for writers whose tasks already hold even shares of few partitions, and need no shuffle."""
+        """This table for writers whose tasks already hold even shares of few partitions: no shuffle, and no sort."""
         return replace(self, rebalances=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -134,7 +138,8 @@ class StoredTable:
         # Rebalancing gives few files for a small partition and spreads a large one over many tasks.
         balanced = stored.hint("rebalance", *self.partition_by) if self.rebalances else stored
         writer = balanced.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.partitionBy(*self.partition_by).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        with temporary_defaults(rows.sparkSession, {} if self.rebalances else _UNSORTED_WRITES):
+            writer.partitionBy(*self.partition_by).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def _has_partitions(self, spark: SparkSession) -> bool:
         return any(_partition_folders(spark, self.path))
