peak_speed_report: rank and sum each road's minutes in one pass

Symptom: The report shuffled about 15 times as many bytes as it read.
Evidence: On 0.04 GB it wrote 609 MB and read 748 MB of shuffle. The histogram for the exact quantile scanned the history twice and moved the minutes again for every branch, while hardly reducing groups as small as one road.
Fix: summarise_with_quantiles can sort groups whole and take quantiles and totals in the same pass. The report does so, as the calendar bounds a road's minutes; other callers keep the histogram.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1994 -> 1045 s, shuffle 7.23 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 843 -> 810 MB; at 6 GB of input CPU 10564 -> 4932 s, shuffle 49.60 -> 19.44 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.87 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 822 -> 721 MB; with hot keys, at 1 GB of input CPU 1735 -> 972 s, shuffle 6.21 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.35 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 843 -> 810 MB.

@@ -16,19 +16,27 @@ from lanecast.operators.events import timed_events
 from lanecast.operators.quantiles import summarise_with_quantiles
 from lanecast.operators.relational import top_per_group
 from lanecast.operators.timeline import in_blocks, speed_runs
+from lanecast.session import shuffle_partitions
 from lanecast.sources.schemas import TRAFFIC_EVENT
 
 
 def peak_comparison(minutes: DataFrame) -> DataFrame:
-    """Each road's speed, congestion and travel-time reliability, in and outside peak hours."""
-    time_index = F.col("free_flow_speed") / F.greatest("speed", F.lit(1.0))
+    """Each road's speed, congestion and travel-time reliability, in and outside peak hours.
+
+    The calendar bounds a road's minutes however busy it is, so one shuffle and one sort serve every figure.
+    """
+    keys = ["road_id", "is_peak"]
+    # The sort gets small tasks of its own; otherwise it would share their memory with the join to the road list.
+    grouped = minutes.repartition(2 * shuffle_partitions(minutes.sparkSession), *keys)
+    indexed = grouped.withColumn("time_index", F.col("free_flow_speed") / F.greatest("speed", F.lit(1.0)))
+    time_index = F.col("time_index")
     aggregates = (
         F.count("*").alias("minutes"),
         F.avg("speed").alias("mean_speed"),
         share("congested").alias("congested_share"),
         F.avg(time_index).alias("mean_time_index"),
     )
-    return summarise_with_quantiles(minutes, ["road_id", "is_peak"], aggregates, time_index, p95_time_index=0.95)
+    return summarise_with_quantiles(indexed, keys, aggregates, time_index, split_groups=False, p95_time_index=0.95)
 
 
 def typical_week(quarters: DataFrame) -> DataFrame:

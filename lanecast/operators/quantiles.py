@@ -1,4 +1,4 @@
-"""Exact quantiles of groups that are too large for one task."""
+"""Exact quantiles that never need a whole group in memory."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,15 +13,41 @@ from lanecast.functions.numeric import interpolate
 _RESOLUTION = 4096
 
 
+def _quantile(value: Column, position: Column) -> Column:
+    """Aggregate: the value at a fractional rank. `through` counts a group's values up to and including the row's."""
+    low, high = (F.min(F.when(F.col("through") > rank, value)) for rank in (F.floor(position), F.ceil(position)))
+    return interpolate(low, high, F.min(position - F.floor(position)))
+
+
 def summarise_with_quantiles(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], value: Column, **levels: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    value: Column,
+    *,
+    split_groups: bool = True,
+    **levels: float,
 ) -> DataFrame:
     """Group by `keys` and compute `aggregates` plus exact, linearly interpolated quantiles of `value` by name.
 
     Spark's `percentile` gathers all values of a group in one task's memory. Here a histogram with logarithmic
     buckets first tells which buckets hold the wanted ranks, and only the distinct values in those are sorted.
     Null keys form groups like any other, null values are skipped, and `rows` is read twice.
+
+    That pays for a few huge groups. Where there are many and none outgrows a task, turn `split_groups` off: each is
+    then sorted whole, on disk if need be, and the same result takes one reading and at most one shuffle.
     """
+    positions = {name: (F.col("total") - 1) * q for name, q in levels.items()}
+
+    def quantiles_of(column: Column) -> list[Column]:
+        return [_quantile(column, position).alias(name) for name, position in positions.items()]
+
+    if not split_groups:
+        ascending = Window.partitionBy(*keys).orderBy(value.asc_nulls_last())
+        total = F.count(value).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        ranked = rows.withColumns({"through": F.row_number().over(ascending), "total": total})
+        return ranked.groupBy(*keys).agg(*aggregates, *quantiles_of(value))
+
     group = F.struct(*keys).alias("group")
     counts = rows.where(value.isNotNull()).groupBy(group, value.alias("value")).agg(F.count("*").alias("copies"))
     counts = counts.withColumn("bucket", F.floor(F.signum("value") * F.log1p(F.abs("value")) * _RESOLUTION))
@@ -31,19 +57,12 @@ def summarise_with_quantiles(
     histogram = histogram.withColumns(
         {"before": F.sum("size").over(whole.orderBy("bucket")) - F.col("size"), "total": F.sum("size").over(whole)}
     )
-    positions = {name: (F.col("total") - 1) * q for name, q in levels.items()}
     ranks = [rounding(position) for position in positions.values() for rounding in (F.floor, F.ceil)]
     needed = histogram.where(reduce(or_, ((rank - F.col("before")).between(0, F.col("size") - 1) for rank in ranks)))
 
     up_to_value = F.sum("copies").over(Window.partitionBy("group", "bucket").orderBy("value"))
     ranked = counts.join(needed, ["group", "bucket"]).withColumn("through", F.col("before") + up_to_value)
 
-    def quantile(position: Column) -> Column:
-        low, high = (
-            F.min(F.when(F.col("through") > rank, F.col("value"))) for rank in (F.floor(position), F.ceil(position))
-        )
-        return interpolate(low, high, F.min(position - F.floor(position)))
-
-    found = ranked.groupBy("group").agg(*(quantile(position).alias(name) for name, position in positions.items()))
+    found = ranked.groupBy("group").agg(*quantiles_of(F.col("value")))
     summary = rows.groupBy(group).agg(*aggregates)
     return summary.join(found, "group", "left").select("group.*", *summary.columns[1:], *levels)
