@@ -94,7 +94,7 @@ def forecast_from_models(
     `models` is the folder that runs store their models in, or a registry. A series without a usable one falls back.
     """
     run_times = _run_times(run_times)
-    series = observed_series(_history_for(spark, history, run_times, settings), run_times, settings)
+    series = observed_series(_history_for(spark, history, run_times, settings), run_times, settings, one_scan=True)
     outlooks = checkpointed(outlooks_from_models(series, load_models(spark, models), settings))
     _publish(outlooks, road_list, output, warnings, settings, F.col("model_version"))
     return [_summarise(outlooks, run_time) for run_time in run_times]

@@ -65,7 +65,8 @@ def outlooks_at(
     history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings, fit: ResidualModel = fit_configured
 ) -> DataFrame:
     """The outlook of every series of runs at these times."""
-    return apply_model(model_inputs(observed_series(history, run_times, settings), settings), settings, fit)
+    series = observed_series(history, run_times, settings, one_scan=True)
+    return apply_model(model_inputs(series, settings), settings, fit)
 
 
 def with_free_flow(series: DataFrame, road_list: DataFrame, settings: ForecastSettings) -> DataFrame:

speed_bins: shuffle only busy roads twice

Symptom: Putting roads on regular grids shuffled about 7 times as many bytes as it read.
Evidence: On 0.04 GB, 150 MB went by road and minute and another 124 MB by road, with 9.2 million rows each time. The first shuffle is needed only to keep a busy road from filling one task.
Fix: For a Parquet history with few repeated minutes, a count finds the busy roads. Only those are reduced first; the others go straight to their road's task, and tasks grow with the rows. Forecast jobs and CSV keep their single scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2206 -> 2083 s, shuffle 3.60 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.83 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 10855 -> 10288 s, shuffle 23.84 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 5.00 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 2022 -> 2123 s, shuffle 3.19 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.13 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 805 -> 570 MB.

@@ -20,6 +20,7 @@ Columns of a series frame:
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,8 @@ from lanecast.functions.clock import MINUTES_PER_DAY, epoch_minute, from_epoch_m
 from lanecast.functions.columns import ColumnOrName, as_column, lookup
 from lanecast.functions.numeric import clip
 from lanecast.models import grids
-from lanecast.operators.history import restrict_days, rows_between
+from lanecast.operators.history import restrict, restrict_days, rows_between
+from lanecast.operators.relational import MAX_TASK_ROWS
 from lanecast.session import shuffle_partitions
 from lanecast.settings import ForecastSettings
 
@@ -48,6 +50,11 @@ DEFAULT_SPREAD = 5.0
 # Two observations can stand for weeks of bins, so filled series are handed back whenever they hold this many.
 _BINS_PER_BATCH = 500_000
 
+# A minute that is reduced first is shuffled twice, so up to this many rows of it are better sent straight to its road.
+_DIRECT_ROWS_PER_MINUTE = 2
+# Busy roads are named in a filter. Beyond this many, all roads are treated as busy.
+_MAX_BUSY_ROADS = 1000
+
 _PACKED = """road_id string, first_bin bigint, samples bigint,
     observed array<struct<offset: int, speed: double, minutes: int>>, road_name string, free_flow_speed double,
     run int, bin_minutes int"""
@@ -72,17 +79,61 @@ def minute_values(rows: DataFrame, settings: ForecastSettings) -> DataFrame:
     )
 
 
-def observed_series(history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
-    """The series frame that runs at these times see. All runs and granularities share one pass over the history."""
-    window = settings.window(run_times)
-    rows = rows_between(restrict_days(history, *window, settings.dt_slack_days), *window)
-    return pack_series(minute_values(rows, settings), run_times, settings)
+class _Routing(NamedTuple):
+    """The roads whose rows must be reduced to minutes before they meet, and how many tasks share all roads."""
+
+    busy_roads: list[str]
+    tasks: int
+
+
+def _direct_routing(history: DataFrame, start: datetime, end: datetime) -> _Routing | None:
+    """Count each road's rows in a time range, to send most of them straight to its task. None if that does not pay.
 
+    It pays where few minutes are repeated, and only for Parquet, which can be counted without decoding whole rows.
+    """
+    if {name.rpartition(".")[2] for name in history.inputFiles()} != {"parquet"}:
+        return None
+    roads = restrict(history, start, end).where(F.isnotnull("road_id")).groupBy("road_id")
+    sizes = roads.agg(F.count("*").alias("rows"), F.approx_count_distinct("minute_bucket", 0.2).alias("minutes"))
+    is_busy = F.col("rows") > _DIRECT_ROWS_PER_MINUTE * (end - start) / timedelta(minutes=1)
+    totals = sizes.groupBy(F.when(is_busy, F.col("road_id")).alias("busy_road")).sum("rows", "minutes")
+    # The total of the ordinary roads has no name, and so comes first.
+    found = {road: size for road, *size in totals.orderBy("busy_road").take(_MAX_BUSY_ROADS + 2)}
+    rows, minutes = found.pop(None, (0, 0))
+    if len(found) > _MAX_BUSY_ROADS or rows >= _DIRECT_ROWS_PER_MINUTE * minutes:
+        return None
+    # With that many times the usual tasks, each sorts no more rows than it would have got minutes.
+    tasks = _DIRECT_ROWS_PER_MINUTE * shuffle_partitions(history.sparkSession)
+    return _Routing(list(found), max(tasks, ceil(rows / MAX_TASK_ROWS)))
+
+
+def observed_series(
+    history: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings, one_scan: bool = False
+) -> DataFrame:
+    """The series frame that runs at these times see. All runs and granularities share the same rows.
 
-def pack_series(minutes: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings) -> DataFrame:
+    Reducing rows to minutes takes a shuffle of its own, which only busy roads need. Unless `one_scan` is asked for,
+    a count finds those and they are read apart. The others are reduced in the task that bins them.
+    """
+    window = settings.window(run_times)
+    recent = restrict_days(history, *window, settings.dt_slack_days)
+    rows = rows_between(recent, *window)
+    routing = None if one_scan else _direct_routing(recent, *window)
+    if routing is None:
+        return pack_series(minute_values(rows, settings), run_times, settings)
+    is_busy = F.col("road_id").isin(routing.busy_roads)
+    reduced = minute_values(rows.where(is_busy), settings).withColumnRenamed("speed", "avg_speed")
+    by_road = rows.where(~is_busy).unionByName(reduced).repartition(routing.tasks, "road_id")
+    return pack_series(minute_values(by_road, settings), run_times, settings, routing.tasks)
+
+
+def pack_series(
+    minutes: DataFrame, run_times: Sequence[datetime], settings: ForecastSettings, tasks: int | None = None
+) -> DataFrame:
     """Turn `minute_values` into a series frame. They are sorted once, however many runs and granularities there are.
 
     A series runs from the bin of the road's first row to that of its last, whether or not these have a speed.
+    Minutes that are already dealt to that many `tasks` by road are not shuffled again.
     """
     runs = sorted({run_time.replace(tzinfo=None) for run_time in run_times})
 
@@ -100,7 +151,7 @@ def pack_series(minutes: DataFrame, run_times: Sequence[datetime], settings: For
             yield from grids.binned(roads, wanted)
 
     # These rows are small but much work follows, so a partition count keeps Spark from merging partitions by size.
-    by_road = minutes.repartition(shuffle_partitions(minutes.sparkSession), "road_id")
+    by_road = minutes.repartition(tasks or shuffle_partitions(minutes.sparkSession), "road_id")
     ordered = by_road.sortWithinPartitions("road_id", "ts")
     times = F.array(*map(wall_clock, runs))
     packed = ordered.mapInArrow(pack, _PACKED).withColumn("run_time", F.get(times, F.col("run")))
